@@ -1,43 +1,20 @@
-"""Passing numbers from domains to the resources they use, and back to the other users."""
+"""Spreading suspicion from flagged domains to those that share their infrastructure."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonetrail.graphs.resources import flagged_domains, resource_uses, with_resource_figures
-from zonetrail.operators import skew
+from zonetrail.graphs.resources import Edges, flagged_domains, resource_uses, with_resource_figures
 from zonetrail.operators.registry import domain_names
 from zonetrail.sources.scratch import materialize
 
-# Passes between two written tables. Within them the edges are shuffled once and the shuffle is reused.
-PASSES_PER_TABLE = 5
-
-
-def salted_edges(edges: DataFrame) -> DataFrame:
-    """Write ``domain_id, resource`` edges as a table with the salt counts that :func:`send` needs."""
-    salted = edges
-    for end in ("domain_id", "resource"):
-        salted = skew.with_salt_count(salted, [end], skew.hot_keys(edges, [end]), f"{end}_salts")
-    return materialize(salted, "edges")
-
-
-def gather(edges: DataFrame, end: str, *figures: Column) -> DataFrame:
-    """Aggregate salted edges at one of their ends, ``domain_id`` or ``resource``."""
-    return edges.groupBy(end, f"{end}_salts").agg(*figures)
-
-
-def send(nodes: DataFrame, end: str, edges: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Copy columns of gathered nodes onto their edges. The edges of a hot node stay in many tasks."""
-    salt = skew.one_salt(f"{end}_salts", ["domain_id", "resource"])
-    copies = nodes.select(end, *columns, skew.every_salt(f"{end}_salts").alias("salt"))
-    return edges.withColumn("salt", salt).join(copies.hint("shuffle_hash"), [end, "salt"])
+# Passes between two written tables. Within them the edges are shuffled once and that shuffle is reused.
+PASSES_PER_TABLE = 4
 
 
 def risk_propagation(
     domains: DataFrame, records: DataFrame, labels: DataFrame, passes: int = 10, damping: float = 0.85
 ) -> DataFrame:
-    """``name, flagged, risk``: suspicion spread from flagged domains over shared infrastructure.
+    """``name, flagged, risk`` for every domain.
 
     A domain starts at its prior, 1 if flagged and else 0. In each pass a resource takes the mean of
     its domains, and a domain takes ``damping`` times the mean of its resources plus the rest of its
@@ -45,16 +22,15 @@ def risk_propagation(
     """
     flagged = flagged_domains(labels)
     prior = F.col("flagged").isNotNull().cast("double")
-    edges = salted_edges(_folded_uses(resource_uses(domains, records), flagged))
+    edges = Edges(_weighted_edges(resource_uses(domains, records)).join(flagged, "domain_id", "left"))
 
-    scores = gather(edges, "domain_id", F.max(prior).alias("risk"))
     neighbourhood = F.sum(F.col("weight") * F.col("risk")) / F.sum("weight")
     next_risk = ((1 - damping) * F.max(prior) + damping * neighbourhood).alias("risk")
+    scores = edges.rows.groupBy("domain_id").agg(F.max(prior).alias("risk"))
     for done in range(passes):
         if done and done % PASSES_PER_TABLE == 0:
             scores = materialize(scores, "risk")
-        resources = gather(send(scores, "domain_id", edges, ["risk"]), "resource", F.avg("risk").alias("risk"))
-        scores = gather(send(resources, "resource", edges, ["risk"]), "domain_id", next_risk)
+        scores = edges.to_domains(edges.to_resources(scores, F.avg("risk").alias("risk")), next_risk)
 
     return (
         domain_names(domains)
@@ -64,15 +40,15 @@ def risk_propagation(
     )
 
 
-def _folded_uses(uses: DataFrame, flagged: DataFrame) -> DataFrame:
-    """``domain_id, resource, weight, flagged`` with numbers for resources, since every pass reads them.
+def _weighted_edges(uses: DataFrame) -> DataFrame:
+    """``domain_id, resource, weight``, made as small as possible because every pass reads it.
 
-    The resources that only one domain uses all behave alike, so they become one edge with a weight.
+    A resource is numbered after its first use. The resources that only one domain uses all behave
+    alike, so they become a single edge with their count as its weight.
     """
-    return materialize(
-        with_resource_figures(uses, F.min("domain_id").alias("first_user"))
-        .groupBy("domain_id", F.when(F.col("n_users") > 1, F.col("resource")).otherwise(F.col("first_user").cast("string")).alias("resource"))
-        .agg(F.count("*").alias("weight"))
-        .join(flagged, "domain_id", "left"),
-        "folded-uses",
+    numbered = with_resource_figures(uses, F.min("use_id").alias("number"))
+    return (
+        numbered.groupBy("domain_id", F.when(F.col("n_users") > 1, F.col("number")))
+        .agg(F.min("number").alias("resource"), F.count("*").alias("weight"))
+        .select("domain_id", "resource", "weight")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonetrail.operators.registry import of_registered
-from zonetrail.operators.skew import salted_join
+from zonetrail.operators.skew import HotKeys, salted_join
 from zonetrail.sources.scratch import materialize
 
 RESOURCE_TYPES = ("A", "AAAA", "MX", "NS")
@@ -15,10 +15,11 @@ RESOURCE_TYPES = ("A", "AAAA", "MX", "NS")
 def resource_uses(
     domains: DataFrame, records: DataFrame, record_types: Sequence[str] = RESOURCE_TYPES
 ) -> DataFrame:
-    """``domain_id, resource``: each type and raw value that a registered domain ever had, as a table."""
+    """``domain_id, resource, use_id``: each type and raw value that a registered domain ever had, as a table."""
     resource = F.concat_ws(" ", "record_type", "value").alias("resource")
     uses = records.where(F.col("record_type").isin(*record_types)).select("domain_id", resource).distinct()
-    return materialize(of_registered(uses, domains), "resource-uses")
+    numbered = of_registered(uses, domains).withColumn("use_id", F.monotonically_increasing_id())
+    return materialize(numbered, "resource-uses")
 
 
 def with_resource_figures(uses: DataFrame, *figures: Column, where: Column | None = None) -> DataFrame:
@@ -29,6 +30,25 @@ def with_resource_figures(uses: DataFrame, *figures: Column, where: Column | Non
     return salted_join(uses, resources, ["resource"], spread_by=["domain_id"])
 
 
+class Edges:
+    """``domain_id, resource`` rows, kept as a table so that numbers can be passed along them many times."""
+
+    def __init__(self, rows: DataFrame):
+        self.rows = materialize(rows, "edges")
+        self._hot_domains = HotKeys(self.rows, ["domain_id"])
+        self._hot_resources = HotKeys(self.rows, ["resource"])
+
+    def to_resources(self, per_domain: DataFrame, *figures: Column) -> DataFrame:
+        """For each resource, aggregate the columns of its domains and edges."""
+        sent = self._hot_domains.join(self.rows, per_domain.hint("shuffle_hash"), spread_by=["resource"])
+        return sent.groupBy("resource").agg(*figures)
+
+    def to_domains(self, per_resource: DataFrame, *figures: Column) -> DataFrame:
+        """For each domain, aggregate the columns of its resources and edges."""
+        sent = self._hot_resources.join(self.rows, per_resource.hint("shuffle_hash"), spread_by=["domain_id"])
+        return sent.groupBy("domain_id").agg(*figures)
+
+
 def flagged_domains(labels: DataFrame) -> DataFrame:
     """``domain_id, flagged`` for the domains that any analyst called malicious."""
     return labels.where(F.col("malicious") == 1).select("domain_id", F.lit(True).alias("flagged")).distinct()

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonetrail.graphs.resources import resource_uses, with_resource_figures
-from zonetrail.operators import skew
 from zonetrail.operators.registry import domain_names
+from zonetrail.operators.skew import HotKeys, salted_join
 from zonetrail.sources.scratch import materialize
 
 # The number of MinHash values in each band. Two domains of similarity s agree on a band of n values
@@ -36,7 +36,7 @@ def related_domains(domains: DataFrame, records: DataFrame, top: int = 5, max_us
     )
     # A circle is a resource's users, of which there are at most max_users. Equal circles are merged.
     circles = (
-        skew.salted_join(telling.where(is_shared), profiles, ["domain_id"], spread_by=["resource"])
+        salted_join(telling.where(is_shared), profiles, ["domain_id"], spread_by=["resource"])
         .groupBy("resource")
         .agg(F.sort_array(F.collect_list("member")).alias("members"))
         .groupBy("members")
@@ -44,12 +44,15 @@ def related_domains(domains: DataFrame, records: DataFrame, top: int = 5, max_us
     )
     # Among domains that share a single resource the smallest are the most similar, so only a circle's
     # first top + 1 members can place that way. Beyond them, a pair must be able to share a second one.
-    leaders = F.slice("members", 1, top + 1)
-    contenders = F.filter("members", lambda member, place: (place <= top) | member["shares_several"])
+    candidates = {
+        "leaders": F.slice("members", 1, top + 1),
+        "contenders": F.filter("members", lambda member, place: (place <= top) | member["shares_several"]),
+    }
+    others = F.when(F.col("shares_several"), F.col("contenders")).otherwise(F.col("leaders"))
     pairs = (
-        circles.select("*", leaders.alias("leaders"), contenders.alias("contenders"))
-        .select("*", F.inline("members"))
-        .withColumn("other", F.explode(F.when(F.col("shares_several"), F.col("contenders")).otherwise(F.col("leaders"))))
+        circles.withColumns(candidates)
+        .select("n_resources", *candidates, F.inline("members"))
+        .withColumn("other", F.explode(others))
         .where(F.col("name") != F.col("other.name"))
         .groupBy("name", "size", F.col("other.name").alias("related_name"), F.col("other.size").alias("other_size"))
         .agg(F.sum("n_resources").alias("n_shared"))
@@ -114,11 +117,11 @@ def _proposals(uses: DataFrame, band_lengths: Sequence[int]) -> DataFrame:
         .groupBy("domain_id")
         .agg(F.count("*").alias("size"), F.bit_xor(resource).alias("digest"), F.array(*buckets).alias("buckets"))
     )
-    members = materialize(signatures, "signatures").select("domain_id", "size", "digest", F.explode("buckets").alias("bucket"))
-    salted = skew.with_salt_count(members, ["bucket"], skew.hot_keys(members, ["bucket"]))
+    members = materialize(signatures, "signatures").select("*", F.explode("buckets").alias("bucket"))
+    salt = HotKeys(members, ["bucket"]).salt(["domain_id"])
     # The digest puts domains with identical resources next to each other.
-    chain = Window.partitionBy("bucket", skew.one_salt("n_salts", ["domain_id"])).orderBy("size", "digest", "domain_id")
-    neighbours = salted.select(
+    chain = Window.partitionBy("bucket", salt).orderBy("size", "digest", "domain_id")
+    neighbours = members.select(
         "domain_id",
         "size",
         F.lag("domain_id").over(chain).alias("other_id"),

@@ -8,10 +8,8 @@ that grows with the number of resources.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonetrail.graphs.propagation import gather, salted_edges, send
-from zonetrail.graphs.resources import resource_uses, with_resource_figures
+from zonetrail.graphs.resources import Edges, resource_uses, with_resource_figures
 from zonetrail.operators.registry import for_every_domain
-from zonetrail.sources.scratch import materialize
 
 
 def domain_embeddings(domains: DataFrame, records: DataFrame, dimensions: int = 32) -> DataFrame:
@@ -24,25 +22,27 @@ def domain_embeddings(domains: DataFrame, records: DataFrame, dimensions: int =
     """
     axes = [f"axis_{number}" for number in range(dimensions)]
     shared = with_resource_figures(resource_uses(domains, records), where=F.col("n_users") > 1)
-    weighted = shared.select("domain_id", F.xxhash64("resource").alias("resource"), (1 / F.log2("n_users")).alias("weight"))
-    edges = salted_edges(materialize(weighted, "shared-uses"))
-
-    def start(number: int) -> Column:
-        bit = F.getbit(F.xxhash64("resource", F.lit(number // 64)), F.lit(number % 64))
-        return (bit * 2 - 1) / dimensions**0.5
-
-    def domain_vectors(rows: DataFrame, parts: list[Column]) -> DataFrame:
-        totals = [F.sum(F.col("weight") * part).alias(axis) for axis, part in zip(axes, parts)]
-        sums = gather(rows, "domain_id", F.count("*").alias("n_shared"), *totals)
-        squares = F.aggregate(F.array(*axes), F.lit(0.0), lambda total, part: total + part * part)
-        measured = sums.withColumn("length", F.greatest(F.sqrt(squares), F.lit(1e-12)))
-        return measured.withColumns({axis: F.col(axis) / F.col("length") for axis in axes})
-
-    first = domain_vectors(edges, [start(number) for number in range(dimensions)])
-    resources = gather(send(first, "domain_id", edges, axes), "resource", *(F.avg(axis).alias(axis) for axis in axes))
-    moved = [start(number) + F.col(axis) for number, axis in enumerate(axes)]
-    second = domain_vectors(send(resources, "resource", edges, axes), moved)
-
-    vectors = second.select("domain_id", "n_shared", F.array(*axes).alias("embedding"))
-    embedding = F.coalesce("embedding", F.array_repeat(F.lit(0.0), dimensions)).cast("array<float>")
-    return for_every_domain(vectors, domains).fillna({"n_shared": 0}).withColumn("embedding", embedding)
+    rarity = (1 / F.log2("n_users")).alias("weight")
+    edges = Edges(shared.select("domain_id", F.xxhash64("resource").alias("resource"), rarity))
+    start = dict(zip(axes, _random_direction(F.col("resource"), dimensions)))
+    weight = F.col("weight")
+
+    first = edges.rows.groupBy("domain_id").agg(*(F.sum(weight * start[axis]).alias(axis) for axis in axes))
+    pull = edges.to_resources(_unit_length(first, axes), *(F.avg(axis).alias(axis) for axis in axes))
+    moved = (F.sum(weight * (start[axis] + F.col(axis))).alias(axis) for axis in axes)
+    second = _unit_length(edges.to_domains(pull, F.count("*").alias("n_shared"), *moved), axes)
+
+    embedding = F.array(*axes).cast("array<float>").alias("embedding")
+    return for_every_domain(second, domains).fillna(0).select("name", "n_shared", embedding)
+
+
+def _random_direction(seed: Column, dimensions: int) -> list[Column]:
+    """A unit vector whose signs are the bits of the seed's hashes."""
+    bits = (F.getbit(F.xxhash64(seed, F.lit(axis // 64)), F.lit(axis % 64)) for axis in range(dimensions))
+    return [(bit - 0.5) * (2 / dimensions**0.5) for bit in bits]
+
+
+def _unit_length(vectors: DataFrame, axes: list[str]) -> DataFrame:
+    squares = F.aggregate(F.array(*axes), F.lit(0.0), lambda total, part: total + part * part)
+    measured = vectors.withColumn("length", F.greatest(F.sqrt(squares), F.lit(1e-12)))
+    return measured.withColumns({axis: F.col(axis) / F.col("length") for axis in axes}).drop("length")

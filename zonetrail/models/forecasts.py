@@ -9,9 +9,9 @@ from zonetrail.functions.rdata import STANDARD_TYPES
 from zonetrail.functions.statuses import NXDOMAIN, OK, is_conclusive
 from zonetrail.models.behaviour import behaviour, feature_names, log_ttl
 from zonetrail.models.scoring import Scored, evaluate, fit_score
-from zonetrail.operators import sets
 from zonetrail.operators.availability import availability
-from zonetrail.operators.state import LOOKUP_ORDER
+from zonetrail.operators.changes import record_changes
+from zonetrail.operators.state import in_lookup_order
 from zonetrail.schemas import LOOKUP, SERIES, History
 from zonetrail.sources.scratch import materialize
 
@@ -73,9 +73,9 @@ def forecast_changes(log: DataFrame, records: DataFrame, min_lookups: int = 3) -
 def _described_steps(log: DataFrame, records: DataFrame) -> DataFrame:
     """Each conclusive lookup after a series' first: whether it ``changed``, and what was known before it."""
     conclusive = log.where(is_conclusive())
-    in_order = Window.partitionBy(*SERIES).orderBy(*LOOKUP_ORDER)
+    in_order = in_lookup_order()
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    differences = sets.compare_consecutive(conclusive, records, SERIES, LOOKUP_ORDER).where(sets.differs())
+    differences = record_changes(log, records)
     lookups = (
         conclusive.join(records.groupBy(*LOOKUP).agg(F.min("ttl").alias("ttl")), LOOKUP, "left")
         .join(differences.select(*LOOKUP, F.lit(True).alias("changed")).distinct(), LOOKUP, "left")

@@ -10,8 +10,9 @@ from zonetrail.functions.rdata import is_mx, mx_host, mx_priority
 from zonetrail.functions.statuses import is_conclusive
 from zonetrail.operators import sets
 from zonetrail.operators.registry import with_names
-from zonetrail.operators.state import LOOKUP_ORDER, RECORD_KEY
-from zonetrail.schemas import LOOKUP, SERIES
+from zonetrail.operators.state import RECORD_KEY, in_lookup_order
+from zonetrail.schemas import SERIES
+from zonetrail.sources.scratch import materialize
 
 
 def record_changes(log: DataFrame, records: DataFrame) -> DataFrame:
@@ -19,9 +20,11 @@ def record_changes(log: DataFrame, records: DataFrame) -> DataFrame:
 
     A first sighting is no change, and neither is a new TTL.
     """
-    compared = sets.compare_consecutive(log.where(is_conclusive()), records, SERIES, LOOKUP_ORDER)
-    change = F.when(sets.is_added(), "added").otherwise("removed").alias("change")
-    return compared.where(sets.differs()).select(*SERIES, "prev_run_id", "run_id", "value", change)
+    previous = F.lag("run_id").over(in_lookup_order()).alias("prev_run_id")
+    steps = log.where(is_conclusive()).select(*SERIES, previous, "run_id")
+    steps = steps.where(F.col("prev_run_id") != F.col("run_id"))
+    changes = sets.changed_values(steps, sets.presence(records, SERIES), SERIES)
+    return changes.withColumn("change", F.when(F.col("is_added"), "added").otherwise("removed")).drop("is_added")
 
 
 def record_validity_intervals(log: DataFrame, records: DataFrame) -> DataFrame:
@@ -29,29 +32,35 @@ def record_validity_intervals(log: DataFrame, records: DataFrame) -> DataFrame:
 
     A period ends at the first conclusive lookup without the value, and is open until there is one.
     """
-    in_order = Window.partitionBy(*SERIES).orderBy(*LOOKUP_ORDER)
-    lookups = log.where(is_conclusive()).select(
-        *LOOKUP,
-        "resolved_at",
-        F.row_number().over(in_order).alias("position"),
-        F.lead("resolved_at").over(in_order).alias("next_at"),
-        F.lead("run_id").over(in_order).isNull().alias("is_last"),
+    lookups = log.where(is_conclusive()).withColumns(
+        {
+            "position": F.row_number().over(in_lookup_order()).cast("long"),
+            "prev_run_id": F.lag("run_id").over(in_lookup_order()),
+            "is_last": F.lead("run_id").over(in_lookup_order()).isNull(),
+        }
     )
-    held = records.select(*LOOKUP, "value").join(lookups, LOOKUP).distinct()
-    # The number of earlier lookups that lacked a value stays the same throughout one period.
-    missed = F.col("position") - F.row_number().over(Window.partitionBy(*RECORD_KEY).orderBy("position"))
-    return (
-        held.withColumn("missed", missed)
-        .groupBy(*RECORD_KEY, "missed")
-        .agg(
-            F.min_by("run_id", "position").alias("first_run_id"),
-            F.min_by("resolved_at", "position").alias("valid_from"),
-            F.max_by("next_at", "position").alias("valid_to"),
-            F.count("*").alias("n_lookups"),
-            F.bool_or("is_last").alias("is_open"),
-        )
-        .drop("missed")
+    # With a step in from nothing and a step out into nothing, every period is an addition and a removal.
+    step_in = F.struct("position", "prev_run_id", "run_id", "resolved_at")
+    step_out = F.struct(
+        (F.col("position") + 1).alias("position"),
+        F.col("run_id").alias("prev_run_id"),
+        F.lit(None).alias("run_id"),
+        F.lit(None).alias("resolved_at"),
     )
+    own_steps = F.when(F.col("is_last"), F.array(step_in, step_out)).otherwise(F.array(step_in))
+    steps = lookups.select(*SERIES, F.inline(own_steps)).where(~F.col("prev_run_id").eqNullSafe(F.col("run_id")))
+
+    of_value = Window.partitionBy(*RECORD_KEY).orderBy("position")
+    periods = sets.changed_values(steps, sets.presence(records, SERIES), SERIES).select(
+        *RECORD_KEY,
+        "is_added",
+        F.col("run_id").alias("first_run_id"),
+        F.col("resolved_at").alias("valid_from"),
+        F.lead("resolved_at").over(of_value).alias("valid_to"),
+        (F.lead("position").over(of_value) - F.col("position")).alias("n_lookups"),
+        F.lead("run_id").over(of_value).isNull().alias("is_open"),
+    )
+    return periods.where("is_added").drop("is_added")
 
 
 def run_diff(log: DataFrame, records: DataFrame, old_run_id: int | None, new_run_id: int | None) -> DataFrame:
@@ -70,7 +79,7 @@ def run_diff(log: DataFrame, records: DataFrame, old_run_id: int | None, new_run
         sets.sides_holding(records.where(is_old | is_new).withColumn("is_new", is_new), SERIES)
         .where(sets.differs())
         .groupBy(*SERIES)
-        .agg(F.count_if(sets.is_added()).alias("n_added"), F.count_if(sets.is_removed()).alias("n_removed"))
+        .agg(F.count_if("in_new").alias("n_added"), F.count_if("in_old").alias("n_removed"))
     )
     comparable = is_conclusive("old_status") & is_conclusive("new_status")
     verdict = (
@@ -92,20 +101,30 @@ def address_rotation(domains: DataFrame, records: DataFrame) -> DataFrame:
     A step's turnover is the share of its addresses that only one of its two runs has.
     """
     addresses = records.where(F.col("record_type") == "A")
-    rotation = (
-        sets.compare_runs_with_values(addresses, ["domain_id"])
-        .groupBy("domain_id", "step")
-        .agg(F.avg(sets.differs().cast("int")).alias("turnover"))
+    held = materialize(sets.presence(addresses, ["domain_id"]), "addresses")
+    steps = materialize(sets.steps_between_runs(held, ["domain_id"]), "address-steps")
+    n_changed = F.count("*")
+    n_either = (F.col("prev_size") + F.col("size") + n_changed) / 2
+    rotations = (
+        sets.changed_values(steps, held, ["domain_id"])
+        .groupBy(*steps.columns)
+        .agg((n_changed / n_either).alias("turnover"))
         .groupBy("domain_id")
-        .agg(
-            (F.count("*") + 1).alias("n_snapshots"),
-            F.count_if(F.col("turnover") > 0).alias("n_rotations"),
-            F.avg("turnover").alias("mean_turnover"),
-        )
+        .agg(F.count("*").alias("n_rotations"), F.sum("turnover").alias("turnover"))
+    )
+    per_domain = (
+        steps.groupBy("domain_id")
+        .agg(F.count("*").alias("n_steps"))
+        .join(held.groupBy("domain_id").agg(F.count_distinct("value").alias("n_addresses")), "domain_id")
+        .join(rotations, "domain_id", "left")
+        .fillna({"n_rotations": 0, "turnover": 0.0})
     )
-    variety = addresses.groupBy("domain_id").agg(F.count_distinct("value").alias("n_addresses"))
-    return with_names(rotation.join(variety, "domain_id"), domains).select(
-        "name", "n_snapshots", "n_addresses", "n_rotations", "mean_turnover"
+    return with_names(per_domain, domains).select(
+        "name",
+        (F.col("n_steps") + 1).alias("n_snapshots"),
+        "n_addresses",
+        "n_rotations",
+        (F.col("turnover") / F.col("n_steps")).alias("mean_turnover"),
     )
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonetrail.operators.registry import domain_names
+from zonetrail.operators.skew import salted_join
 from zonetrail.schemas import LOOKUP, History
 
 
@@ -22,7 +23,8 @@ def explode_records(results: DataFrame) -> DataFrame:
 
 def lookups_with_answers(history: History) -> DataFrame:
     """Logged lookups with their ``name``, once for each answer or once with null ``value`` and ``ttl``."""
-    return _named_lookups(history).join(history.records.select(*LOOKUP, "value", "ttl"), LOOKUP, "left")
+    answers = history.records.select(*LOOKUP, "value", "ttl", F.col("id").alias("record_id"))
+    return salted_join(answers, _named_lookups(history), LOOKUP, spread_by=["record_id"], how="right")
 
 
 def lookups_with_answer_counts(history: History) -> DataFrame:

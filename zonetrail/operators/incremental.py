@@ -9,7 +9,7 @@ from zonetrail.functions.statuses import is_conclusive, record_values
 from zonetrail.functions.times import SECOND, micros
 from zonetrail.operators import sets
 from zonetrail.operators.registry import domain_names, with_names
-from zonetrail.operators.state import LOOKUP_ORDER, last_conclusive_lookups
+from zonetrail.operators.state import in_lookup_order, last_conclusive_lookups
 from zonetrail.schemas import LOOKUP, QUESTION, SERIES, History
 from zonetrail.sources.scratch import materialize
 
@@ -44,7 +44,7 @@ def incremental_lookups(
 
 def _last_lookups(log: DataFrame) -> DataFrame:
     """Each series' last lookup, with the run of the conclusive lookup before it."""
-    in_order = Window.partitionBy(*SERIES).orderBy(*LOOKUP_ORDER)
+    in_order = in_lookup_order()
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     conclusive_run = F.when(F.col("conclusive"), F.col("run_id"))
     return (

@@ -8,10 +8,9 @@ from zonetrail.operators import sets
 from zonetrail.sources.scratch import materialize
 
 
-def provider_use(records: DataFrame) -> DataFrame:
-    """``domain_id, run_id, provider``, each combination once."""
-    nameservers = records.where(F.col("record_type") == "NS")
-    return nameservers.select("domain_id", "run_id", provider_of("value").alias("provider")).distinct()
+def _provider_rows(records: DataFrame) -> DataFrame:
+    """The NS records with the provider as their ``value``."""
+    return records.where(F.col("record_type") == "NS").withColumn("value", provider_of("value"))
 
 
 def nameserver_migrations(records: DataFrame) -> DataFrame:
@@ -20,11 +19,12 @@ def nameserver_migrations(records: DataFrame) -> DataFrame:
     Between two runs of a domain, each provider that left makes a move with each one that joined.
     Merely gaining or merely losing a provider is no move.
     """
-    used = materialize(provider_use(records).withColumnRenamed("provider", "value"), "provider-use")
-    changes = sets.compare_runs_with_values(used, ["domain_id"]).where(sets.differs())
-    step = ["domain_id", "step"]
-    left = changes.where(sets.is_removed()).select(*step, F.col("value").alias("from_provider"))
-    joined = changes.where(sets.is_added()).select(*step, F.col("value").alias("to_provider"))
+    held = materialize(sets.presence(_provider_rows(records), ["domain_id"]), "providers")
+    changes = sets.changed_values(sets.steps_between_runs(held, ["domain_id"]), held, ["domain_id"])
+    changes = materialize(changes, "provider-changes")
+    step = ["domain_id", "run_id"]
+    left = changes.where(~F.col("is_added")).select(*step, F.col("value").alias("from_provider"))
+    joined = changes.where("is_added").select(*step, F.col("value").alias("to_provider"))
     return (
         left.join(joined, step)
         .groupBy("from_provider", "to_provider")
@@ -34,16 +34,21 @@ def nameserver_migrations(records: DataFrame) -> DataFrame:
 
 def provider_concentration(records: DataFrame) -> DataFrame:
     """Per run and provider: its domains, those that have no other provider, its share and its rank."""
-    used = provider_use(records)
-    per_domain = used.groupBy("run_id", "domain_id").agg(
-        F.count("*").alias("n_providers"), F.min("provider").alias("provider")
-    )
+    used = _provider_rows(records).select("run_id", "domain_id", F.col("value").alias("provider")).distinct()
     # Each domain is credited to exactly one of its providers, so the credits add up to the run's domains.
-    credits = per_domain.groupBy("run_id", "provider").agg(
-        F.count("*").alias("n_credited"), F.count_if(F.col("n_providers") == 1).alias("n_sole")
+    credits = used.groupBy("run_id", "domain_id").agg(
+        F.min("provider").alias("provider"), F.count("*").alias("n_providers")
+    )
+    sizes = (
+        used.unionByName(credits, allowMissingColumns=True)
+        .groupBy("run_id", "provider")
+        .agg(
+            F.count_if(F.col("n_providers").isNull()).alias("n_domains"),
+            F.count_if(F.col("n_providers") == 1).alias("n_sole"),
+            F.count("n_providers").alias("n_credited"),
+        )
     )
-    sizes = used.groupBy("run_id", "provider").agg(F.count("*").alias("n_domains"))
-    sizes = materialize(sizes.join(credits, ["run_id", "provider"], "left").fillna(0), "provider-sizes")
+    sizes = materialize(sizes, "provider-sizes")
 
     # A run can have millions of providers but few distinct sizes, so it is the sizes that are ranked.
     in_run = Window.partitionBy("run_id")

@@ -7,9 +7,11 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zonetrail.functions.bitmaps import bit_of, block_of
 from zonetrail.functions.statuses import OK, STATUSES
-from zonetrail.operators.skew import salted_join
+from zonetrail.operators.skew import HotKeys, salted_join
 from zonetrail.schemas import DNS_RECORDS, LOOKUP, History
+from zonetrail.sources.literals import literal_frame
 from zonetrail.sources.scratch import materialize
 
 REQUIRED_COLUMNS = {
@@ -32,18 +34,16 @@ def integrity_audit(history: History, staged_records: DataFrame | None = None) -
     if staged_records is not None:
         tables["staged_records"] = staged_records
     facts = {name: table for name, table in tables.items() if "run_id" in table.columns}
-    keys = [_key_checks(name, table, "id") for name, table in tables.items()]
-    names = _key_checks("domains", history.domains, "name")
-    return reduce(DataFrame.union, [*keys, names, _fact_checks(history, facts)])
-
-
-def _key_checks(table_name: str, table: DataFrame, key: str) -> DataFrame:
-    copies, is_null = F.col("count"), F.col(key).isNull()
-    checks = {
-        (table_name, f"null_{key}"): F.when(is_null, copies),
-        (table_name, f"unique_{key}"): F.when(~is_null, copies - 1),
-    }
-    return _sum_checks(table.groupBy(key).count(), checks)
+    keys = {name: table.select("id") for name, table in tables.items()}
+    keys["domains"] = history.domains.select("id", "name")
+    checks = F.create_map(
+        F.concat(F.lit("null_"), "column_name"),
+        F.col("n_nulls"),
+        F.concat(F.lit("unique_"), "column_name"),
+        F.col("n_rows") - F.col("n_nulls") - F.col("n_distinct"),
+    )
+    key_checks = describe_tables(keys).select("table_name", F.explode(checks).alias("check_name", "violations"))
+    return key_checks.union(_fact_checks(history, facts))
 
 
 def _fact_checks(history: History, facts: Mapping[str, DataFrame]) -> DataFrame:
@@ -74,40 +74,29 @@ def _fact_checks(history: History, facts: Mapping[str, DataFrame]) -> DataFrame:
         ("dns_records", "records_without_ok"): F.when(F.col("ok") == 0, F.col("dns_records")),
     }
     faults = {f"null_{column}": F.col(column).isNull() for column in LOOKUP} | {
-        "orphan_run_id": F.col("run_id").isNotNull() & ~F.col("known_run"),
-        "orphan_domain_id": F.col("domain_id").isNotNull() & ~F.col("known_domain"),
+        "orphan_run_id": F.col("run_id").isNotNull() & F.col("known_run").isNull(),
+        "orphan_domain_id": F.col("domain_id").isNotNull() & F.col("known_domain").isNull(),
     }
     for name in facts:
         checks[name, f"null_{REQUIRED_COLUMNS[name][-1]}"] = F.col(f"{name}_blank")
         checks |= {(name, check): F.when(fault, F.col(name)) for check, fault in faults.items()}
-    return _sum_checks(_with_known_parents(per_lookup, history), checks)
-
-
-def _sum_checks(rows: DataFrame, checks: Mapping[tuple[str, str], Column]) -> DataFrame:
     totals = [
-        F.struct(
-            F.lit(table_name).alias("table_name"),
-            F.lit(check_name).alias("check_name"),
-            F.coalesce(F.sum(violations), F.lit(0)).alias("violations"),
-        )
+        F.struct(F.lit(table_name), F.lit(check_name), F.coalesce(F.sum(violations), F.lit(0)))
         for (table_name, check_name), violations in checks.items()
     ]
-    return rows.agg(F.array(*totals).alias("totals")).select(F.inline("totals"))
-
-
-def _with_known_parents(rows: DataFrame, history: History) -> DataFrame:
-    """Add ``known_run`` and ``known_domain``."""
-    runs = history.runs.select(F.col("id").alias("run_id")).distinct()
-    domains = history.domains.select(F.col("id").alias("domain_id")).distinct()
-    # Ids may repeat in a store under audit, hence the distinct. The rebalance then gives the join a
-    # fresh shuffle on this side, without which adaptive execution would not split a hot domain.
     return (
-        rows.join(runs.withColumn("known_run", F.lit(True)), "run_id", "left")
-        .join(domains.hint("rebalance").withColumn("known_domain", F.lit(True)), "domain_id", "left")
-        .fillna({"known_run": False, "known_domain": False})
+        per_lookup.join(_known(history.runs, "run"), "run_id", "left")
+        .join(_known(history.domains, "domain"), "domain_id", "left")
+        .agg(F.array(*totals).alias("totals"))
+        .select(F.inline("totals"))
     )
 
 
+def _known(parents: DataFrame, kind: str) -> DataFrame:
+    """``<kind>_id, known_<kind>``. Ids may repeat in a store that is being checked, hence the distinct."""
+    return parents.select(F.col("id").alias(f"{kind}_id"), F.lit(True).alias(f"known_{kind}")).distinct()
+
+
 def check_staged_records(staged_records: DataFrame, history: History) -> DataFrame:
     """Each distinct staged row with ``n_copies`` and the ``outcome`` that loading it would have.
 
@@ -118,11 +107,16 @@ def check_staged_records(staged_records: DataFrame, history: History) -> DataFra
     incomplete = reduce(or_, (F.col(name).isNull() for name in REQUIRED_COLUMNS["staged_records"]))
     fault = (
         F.when(incomplete, "missing_value")
-        .when(~F.col("known_run"), "unknown_run")
-        .when(~F.col("known_domain"), "unknown_domain")
+        .when(F.col("known_run").isNull(), "unknown_run")
+        .when(F.col("known_domain").isNull(), "unknown_domain")
     )
     distinct = staged_records.groupBy(*columns).agg(F.count("*").alias("n_copies"))
-    screened = _with_known_parents(distinct, history).select(*columns, "n_copies", fault.alias("fault"))
+    screened = (
+        HotKeys(staged_records, ["domain_id"])
+        .join(distinct, _known(history.domains, "domain"), spread_by=columns, how="left")
+        .join(_known(history.runs, "run"), "run_id", "left")
+        .select(*columns, "n_copies", fault.alias("fault"))
+    )
     screened = materialize(screened, "screened-records")
 
     claims = screened.where(F.col("fault").isNull()).groupBy("id").agg(F.count("*").alias("n_claims"))
@@ -137,22 +131,40 @@ def check_staged_records(staged_records: DataFrame, history: History) -> DataFra
     return checked.select(*columns, "n_copies", outcome.alias("outcome"))
 
 
-def describe_tables(history: History) -> DataFrame:
-    """Each column of the four tables with its position, type, and exact row, null and distinct counts."""
-    return reduce(DataFrame.union, (_describe(name, table) for name, table in history.by_name().items()))
-
-
-def _describe(table_name: str, table: DataFrame) -> DataFrame:
+def describe_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Each column of the named tables with its position, its type, and exact row, null and distinct counts."""
     columns = [
-        F.struct(
-            F.lit(table_name).alias("table_name"),
-            F.lit(name).alias("column_name"),
-            F.lit(ordinal).alias("ordinal"),
-            F.lit(data_type).alias("data_type"),
-            F.count("*").alias("n_rows"),
-            F.count_if(F.col(name).isNull()).alias("n_nulls"),
-            F.count_distinct(name).alias("n_distinct"),
-        )
-        for ordinal, (name, data_type) in enumerate(table.dtypes, start=1)
+        (table_name, column_name, ordinal, data_type)
+        for table_name, table in tables.items()
+        for ordinal, (column_name, data_type) in enumerate(table.dtypes, start=1)
+    ]
+    cells = [
+        tables[table_name].select(F.lit(number).alias("column"), *_as_set_member(F.col(column_name), data_type))
+        for number, (table_name, column_name, _, data_type) in enumerate(columns)
     ]
-    return table.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+    counts = (
+        reduce(DataFrame.union, cells)
+        .toDF("column", "text", "block", "bit")
+        .groupBy("column", "text", "block")
+        .agg(F.count("*").alias("n_rows"), F.bit_or("bit").alias("word"))
+        .groupBy("column")
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.sum(F.when(F.col("word").isNull(), F.col("n_rows"))).alias("n_nulls"),
+            F.sum(F.bit_count("word")).alias("n_distinct"),
+        )
+    )
+    declared = literal_frame(
+        counts.sparkSession,
+        [(number, *column) for number, column in enumerate(columns)],
+        "column int, table_name string, column_name string, ordinal int, data_type string",
+    )
+    return declared.join(counts, "column", "left").drop("column").fillna(0)
+
+
+def _as_set_member(cell: Column, data_type: str) -> tuple[Column, Column, Column]:
+    """``text, block, bit`` of a cell. Ids lie close together, so bitmaps shrink their shuffle up to 64 times."""
+    if data_type in ("int", "bigint", "timestamp"):
+        number = F.unix_micros(cell) if data_type == "timestamp" else cell.cast("long")
+        return F.lit(None).cast("string"), block_of(number), bit_of(number)
+    return cell.cast("string"), F.lit(None).cast("long"), F.when(cell.isNotNull(), 1).cast("long")

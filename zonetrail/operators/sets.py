@@ -1,4 +1,4 @@
-"""Comparing sets of values that are held as rows.
+"""Comparing the sets of values that a key has in different runs.
 
 No set is ever gathered into an array. Each value is grouped on its own, so one enormous set, or one
 value repeated without end, spreads over the cluster or is combined before the shuffle.
@@ -9,65 +9,67 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def is_added() -> Column:
-    return F.col("in_new") & ~F.col("in_old")
-
-
-def is_removed() -> Column:
-    return F.col("in_old") & ~F.col("in_new")
+from zonetrail.functions.bitmaps import BLOCK_SIZE, bit_of, block_of, holds
 
 
 def differs() -> Column:
+    """Whether a value is on just one side of a comparison."""
     return F.col("in_old") != F.col("in_new")
 
 
 def sides_holding(rows: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
-    """``keys, value, in_old, in_new`` from rows whose ``is_new`` tells which side they are on."""
+    """``keys, value, in_old, in_new`` for one comparison, from rows whose ``is_new`` tells their side."""
     is_new = F.col("is_new")
     return rows.groupBy(*keys, "value").agg(
         F.bool_or(~is_new).alias("in_old"), F.bool_or(is_new).alias("in_new"), *measures
     )
 
 
-def compare_consecutive(
-    snapshots: DataFrame, values: DataFrame, keys: Sequence[str], order: Sequence[str] = ("run_id",)
-) -> DataFrame:
-    """Compare each snapshot of a key with the one before it.
+def presence(rows: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
+    """``keys, value, block, runs``: a bitmap of the runs in which each key had each value.
 
-    Args:
-        snapshots: ``keys, run_id`` and the ``order`` columns, one row for each time a key was observed.
-        values: ``keys, run_id, value``. A snapshot may have no values, and values may repeat.
+    Most answers come again in every run, so this is up to 64 times smaller than the history.
+    """
+    return rows.groupBy(*keys, "value", block_of("run_id").alias("block")).agg(
+        F.bit_or(bit_of("run_id")).alias("runs"), *measures
+    )
 
-    Returns:
-        ``keys, step, prev_run_id, run_id, value, in_old, in_new`` for each value in either snapshot of
-        a step. Step 2 leads to a key's second snapshot.
+
+def changed_values(steps: DataFrame, held: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each step once for every ``value`` that just one of its two runs has, and whether it ``is_added``.
+
+    Args:
+        steps: Distinct rows of ``keys, prev_run_id, run_id`` and anything else that describes the step.
+            A null run stands for the empty set.
+        held: The :func:`presence` of the values.
     """
-    in_order = Window.partitionBy(*keys).orderBy(*order)
-    placed = snapshots.select(
-        *keys,
-        "run_id",
-        F.row_number().over(in_order).alias("position"),
-        F.lag("run_id").over(in_order).alias("before"),
-        F.lead("run_id").over(in_order).alias("after"),
+    first, second = block_of("prev_run_id"), block_of("run_id")
+    blocks = F.when(first != second, F.array(first, second)).otherwise(F.array(F.coalesce(first, second)))
+    block, runs = F.col("block"), F.col("runs")
+    # Unchanged values drop out in the join itself. Only a step that spans two blocks needs the grouping.
+    return (
+        steps.withColumn("block", F.explode(blocks))
+        .join(held, [*keys, "block"])
+        .withColumns({"in_old": holds(block, runs, "prev_run_id"), "in_new": holds(block, runs, "run_id")})
+        .where(differs())
+        .groupBy(*steps.columns, "value")
+        .agg(F.bool_or("in_old").alias("in_old"), F.bool_or("in_new").alias("in_new"))
+        .where(differs())
+        .select(*steps.columns, "value", F.col("in_new").alias("is_added"))
     )
 
-    def side(step: Column, old_run: str, new_run: str, is_new: bool) -> Column:
-        return F.struct(
-            step.alias("step"),
-            F.col(old_run).alias("prev_run_id"),
-            F.col(new_run).alias("run_id"),
-            F.lit(is_new).alias("is_new"),
-        )
-
-    # A value is on the new side of the step into its snapshot and on the old side of the step out.
-    position = F.col("position")
-    both = F.array(side(position, "before", "run_id", True), side(position + 1, "run_id", "after", False))
-    sided = values.join(placed, [*keys, "run_id"]).select(*keys, "value", F.inline(both))
-    steps = sided.dropna(subset=["prev_run_id", "run_id"])
-    return sides_holding(steps, [*keys, "step", "prev_run_id", "run_id"])
-
-
-def compare_runs_with_values(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """:func:`compare_consecutive` where a key's snapshots are the runs in which it has values."""
-    return compare_consecutive(values.select(*keys, "run_id").distinct(), values, keys)
+
+def steps_between_runs(held: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``keys, prev_run_id, run_id, prev_size, size`` for consecutive runs in which a key has any values."""
+    offset = F.col("offset")
+    sizes = (
+        held.groupBy(*keys, "block", "runs")
+        .count()
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(BLOCK_SIZE - 1))))
+        .where(F.getbit("runs", offset) == 1)
+        .groupBy(*keys, (F.col("block") * BLOCK_SIZE + offset).alias("run_id"))
+        .agg(F.sum("count").alias("size"))
+    )
+    by_run = Window.partitionBy(*keys).orderBy("run_id")
+    previous = {f"prev_{name}": F.lag(name).over(by_run) for name in ("run_id", "size")}
+    return sizes.withColumns(previous).dropna(subset="prev_run_id")

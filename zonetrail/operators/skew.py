@@ -3,8 +3,12 @@
 One nameserver can serve half of all domains. Aggregations cope by combining before the shuffle,
 and adaptive execution splits a skewed join of two freshly shuffled sides. It cannot help a window,
 or a join whose other side is an aggregate on the join key. Those use the salting here.
+
+Which keys count as hot decides only where rows are processed. No result depends on it.
 """
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,54 +17,57 @@ from pyspark.sql import functions as F
 ROWS_PER_SALT_SETTING = "spark.zonetrail.skew.rowsPerSalt"
 DEFAULT_ROWS_PER_SALT = 100_000
 
-# This bounds the broadcast at 12 bytes times this many keys. A key beyond it holds under 0.01% of
-# the rows, and is processed whole like any cold key.
-MAX_HOT_KEYS = 10_000
-MAX_SALTS = 10_000
-
-
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``key_hash, n_salts`` for the keys that have more rows than one task should take."""
-    rows_per_salt = int(rows.sparkSession.conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
-    n_salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(MAX_SALTS)).cast("int")
-    return (
-        rows.groupBy(F.xxhash64(*keys).alias("key_hash"))
-        .count()
-        .where(F.col("count") > rows_per_salt)
-        .orderBy(F.desc("count"), "key_hash")
-        .limit(MAX_HOT_KEYS)
-        .select("key_hash", n_salts.alias("n_salts"))
-    )
-
+# Key sizes are estimated from about this many rows for each salt's worth, which is good to a tenth.
+PROBES_PER_SALT = 100
 
-def with_salt_count(rows: DataFrame, keys: Sequence[str], hot: DataFrame, name: str = "n_salts") -> DataFrame:
-    """Add the number of ways that each row's key is split, which is 1 unless the key is in ``hot``."""
-    return (
-        rows.withColumn("key_hash", F.xxhash64(*keys))
-        .join(F.broadcast(hot), "key_hash", "left")
-        .select(*rows.columns, F.coalesce("n_salts", F.lit(1)).alias(name))
-    )
-
-
-def one_salt(n_salts: str, spread_by: Sequence[str]) -> Column:
-    """A row's salt. It derives from the row's content, so a retried task picks the same one."""
-    return F.pmod(F.xxhash64(*spread_by), F.col(n_salts)).cast("int")
-
-
-def every_salt(n_salts: str) -> Column:
-    """Repeat a row once for each salt of its key."""
-    return F.explode(F.sequence(F.lit(0), F.col(n_salts) - 1))
+# Any key beyond this many holds under 0.01% of the rows, and is processed whole like a cold one.
+MAX_HOT_KEYS = 10_000
+MAX_SALTS = 2**14
+
+
+class HotKeys:
+    """The keys of a table that have more rows than one task should take. Finding them scans the key columns."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self.keys = list(keys)
+        # Equal numbers of different widths hash differently, so every side is hashed in this table's types.
+        self._hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+        rows_per_salt = int(rows.sparkSession.conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
+        probes_per_salt = min(PROBES_PER_SALT, rows_per_salt)
+        sizes = rows.sample(probes_per_salt / rows_per_salt, seed=0).groupBy(self._hash).count()
+        largest = sizes.where(F.col("count") > probes_per_salt).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+        self._hashes_by_salts = defaultdict(list)
+        for key_hash, size in largest:
+            n_salts = 2 ** math.ceil(math.log2(size / probes_per_salt))
+            self._hashes_by_salts[min(n_salts, MAX_SALTS)].append(key_hash)
+
+    def __bool__(self) -> bool:
+        return bool(self._hashes_by_salts)
+
+    def n_salts(self) -> Column:
+        """The number of ways that a row's key is split, which is 1 unless it is hot."""
+        count = F.lit(1)
+        for n_salts, hashes in self._hashes_by_salts.items():
+            count = F.when(self._hash.isin(hashes), n_salts).otherwise(count)
+        return count
+
+    def salt(self, spread_by: Sequence[str]) -> Column:
+        """A row's salt, from columns that vary within a key. A retried task therefore picks the same one."""
+        return F.pmod(F.xxhash64(*spread_by), self.n_salts()).cast("int")
+
+    def join(self, rows: DataFrame, per_key: DataFrame, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
+        """An ``inner``, ``left`` or ``right`` join of skewed rows with a side that has few rows for each key."""
+        if not self:
+            return rows.join(per_key, self.keys, how)
+        if how == "right":
+            unmatched = per_key.join(rows.select(*self.keys).distinct(), self.keys, "left_anti")
+            return self.join(rows, per_key, spread_by).unionByName(unmatched, allowMissingColumns=True)
+        copies = per_key.withColumn("salt", F.explode(F.sequence(F.lit(0), self.n_salts() - 1)))
+        return rows.withColumn("salt", self.salt(spread_by)).join(copies, [*self.keys, "salt"], how).drop("salt")
 
 
 def salted_join(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join of skewed ``rows`` with a side that has few rows for each key.
-
-    ``spread_by`` names columns that vary among the rows of one key. Both ``rows`` and its hot keys
-    are computed from the same plan, so materialise ``rows`` first if it is costly.
-    """
-    hot = hot_keys(rows, keys)
-    left = with_salt_count(rows, keys, hot).select(*rows.columns, one_salt("n_salts", spread_by).alias("salt"))
-    right = with_salt_count(per_key, keys, hot).select(*per_key.columns, every_salt("n_salts").alias("salt"))
-    return left.join(right, [*keys, "salt"], how).drop("salt")
+    """:meth:`HotKeys.join` with the hot keys of ``rows``. It reads ``rows`` twice, so they should be a table."""
+    return HotKeys(rows, keys).join(rows, per_key, spread_by, how)

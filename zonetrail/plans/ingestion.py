@@ -143,7 +143,7 @@ def scan_tables(spark: SparkSession, data_dir: str, output: str | None = None) -
     for name, location in locations.items():
         history = HistoryStore(spark, location).history()
         history.create_views(f"{name}_")
-        descriptions.append(quality.describe_tables(history).select(F.lit(name).alias("store"), "*"))
+        descriptions.append(quality.describe_tables(history.by_name()).select(F.lit(name).alias("store"), "*"))
     return DataFrame.union(*descriptions)
 
 

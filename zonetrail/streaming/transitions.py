@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from zonetrail.functions import statuses
 from zonetrail.functions.times import floor_time
 from zonetrail.operators.resolution import complete_results
+from zonetrail.operators.skew import salted_join
 from zonetrail.schemas import QUESTION
 from zonetrail.sources.upserts import UpsertTable
 from zonetrail.streaming.jobs import StreamJob, upsert_once
@@ -70,10 +71,9 @@ def _revised_steps(arrived: DataFrame, stored: DataFrame, keys: Sequence[str]) -
     """The steps into and out of newly arrived observations, marked ``deleted`` where no change is left."""
     observation = F.struct(*EVENT_ORDER, "state", "is_new").alias("observation")
     # Of a key's observations before its earliest arrival only the last can matter, so they collapse.
-    # The rebalance lets adaptive execution split a busy name if this side is too large to broadcast.
-    earliest = arrived.groupBy(*keys).agg(F.min("resolved_at").alias("earliest")).hint("rebalance")
+    earliest = arrived.groupBy(*keys).agg(F.min("resolved_at").alias("earliest"))
     context = (
-        stored.join(earliest, list(keys))
+        salted_join(stored, earliest, keys, spread_by=["result_id"])
         .withColumn("is_new", F.lit(False))
         .groupBy(*keys, F.when(F.col("resolved_at") >= F.col("earliest"), F.col("result_id")))
         .agg(F.max(observation).alias("observation"))
