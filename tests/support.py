@@ -1,11 +1,8 @@
 """Building small tables, and comparing results."""
 
-import inspect
-import pkgutil
 from collections import Counter
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime, timedelta
-from importlib import import_module
 from pathlib import Path
 
 import duckdb
@@ -15,24 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from zonetrail import History, plans
+from zonetrail import History
 from zonetrail.schemas import HISTORY_TABLES, INPUT_TABLES
 
 SCHEMAS = HISTORY_TABLES | INPUT_TABLES
 START = datetime(2025, 3, 10, tzinfo=UTC)
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every ready-made job by name."""
-    modules = [info.name for info in pkgutil.iter_modules(plans.__path__) if not info.ispkg]
-    return {
-        name: job
-        for module in (import_module(f"{plans.__name__}.{name}") for name in modules)
-        for name, job in inspect.getmembers(module, inspect.isfunction)
-        if job.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
 def at(minutes: float) -> datetime:
     return START + timedelta(minutes=minutes)
 
@@ -114,3 +100,8 @@ def assert_matches_sql(result: DataFrame | pa.Table, sql: str, folder: str | Pat
     expected = run_sql(sql, folder)
     assert table.column_names == expected.column_names
     assert_rows(table, rows_of(expected))
+
+
+def files_in(folder: str | Path) -> dict[Path, int]:
+    """Every file under the folder with the time it was last written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}

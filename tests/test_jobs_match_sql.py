@@ -2,12 +2,11 @@
 
 import pytest
 
-from tests.support import all_jobs, assert_matches_sql
+from tests.support import assert_matches_sql
+from zonetrail.plans.catalog import JOBS
 from zonetrail.plans.sql import has_statement, statement
 
-JOBS = {name: job for name, job in all_jobs().items() if has_statement(name)}
-
-pytestmark = pytest.mark.parametrize("name", JOBS)
+pytestmark = pytest.mark.parametrize("name", [name for name in JOBS if has_statement(name)])
 
 
 def test_on_sample_data(spark, samples, name):

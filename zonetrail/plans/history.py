@@ -24,17 +24,23 @@ def live_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def current_state_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Bring a table of first and last sightings up to the newest run, without reading older runs again.
 
-    The table is built from the older runs on first use. Merging repeats until it changes nothing, which
-    the second merge confirms.
+    On first use the table is built from the runs before the newest. Later calls merge every run from
+    the last merged one on, since that one may have been unfinished. The job ends by replaying its last
+    merge, which picks up rows that an open run stored in the meantime and otherwise changes nothing.
     """
-    records = HistoryStore(spark, data_dir).records
-    newest = F.lit(records.agg(F.max("run_id")).first()[0])
-    older = state.sightings(records.where(F.col("run_id") < newest))
+    store, run_id = HistoryStore(spark, data_dir), F.col("run_id")
+    run_ids = sorted(run.run_id for run in store.records.select("run_id").distinct().collect())
+    newest = run_ids[-1:]
+    older = state.sightings(store.records.where(~run_id.isin(newest)))
     table = UpsertTable(spark, output or scratch_path(spark, "sightings"), state.RECORD_KEY, older.schema)
-    if not table.has(0):
+    if table.has(0):
+        merged_up_to = table.read().agg(F.max("last_run_id")).first()[0]
+        pending = [number for number in run_ids if merged_up_to is None or number >= merged_up_to]
+    else:
         table.upsert(older)
-    for _ in range(2):
-        table.upsert(state.merge_sightings(table.read(), records.where(F.col("run_id") == newest)))
+        pending = newest
+    for number in pending + newest:
+        table.upsert(state.merge_sightings(table.read(), store.records.where(run_id == number)))
     return table.read().drop("last_run_id", "latest")
 
 

@@ -1,7 +1,7 @@
 """Folder operations on whichever file system a path names, and all-or-nothing Parquet writes.
 
-Nothing here deletes or overwrites. Output is written under a hidden name and renamed once it is
-complete, so it is as atomic as the file system's rename.
+Output is written under a hidden name and renamed once it is complete, so it is as atomic as the file
+system's rename. Nothing is ever overwritten, and only a :class:`TemporaryFolder` can be removed.
 """
 
 import uuid
@@ -39,13 +39,6 @@ class Location:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def make_temporary_folder(self, prefix: str) -> "Location":
-        """A new folder in this one, which goes away when the application ends."""
-        folder = self / f"{prefix}-{uuid.uuid4().hex}"
-        folder.make_folder()
-        self._fs.deleteOnExit(folder._path)
-        return folder
-
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
@@ -80,3 +73,16 @@ class Location:
     def _require_vacant(self) -> None:
         if self.exists():
             raise FileExistsError(f"{self} already exists")
+
+
+class TemporaryFolder(Location):
+    """A newly made folder with a random name. It goes away when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+        self.make_folder()
+        self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)

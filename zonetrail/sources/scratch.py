@@ -5,10 +5,12 @@ A written table cuts the lineage and, unlike a cached one, outlives the executor
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from zonetrail.sources.files import Location
+from zonetrail.sources.files import TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -17,10 +19,15 @@ _application_folders: dict[tuple[str, str], str] = {}
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path that every executor can reach. What is put there lasts until the application ends."""
-    key = (spark.sparkContext.applicationId, shared_folder(spark))
+    return f"{_application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def _application_folder(spark: SparkSession) -> str:
+    parent = shared_folder(spark)
+    key = (spark.sparkContext.applicationId, parent)
     if key not in _application_folders:
-        _application_folders[key] = Location(spark, key[1]).make_temporary_folder("zonetrail").uri
-    return f"{_application_folders[key]}/{purpose}-{uuid.uuid4().hex}"
+        _application_folders[key] = TemporaryFolder(spark, parent, "zonetrail").uri
+    return _application_folders[key]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,3 +53,13 @@ def materialize_measuring(rows: DataFrame, purpose: str, measure: Column) -> tup
     observation = Observation()
     stored = materialize(rows.observe(observation, measure.alias("measure")), purpose)
     return stored, observation.get["measure"]
+
+
+@contextmanager
+def temporary_table(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like :func:`materialize` for the length of a block, so that a stream does not pile up tables."""
+    folder = TemporaryFolder(rows.sparkSession, _application_folder(rows.sparkSession), purpose)
+    try:
+        yield (folder / "rows").publish(rows)
+    finally:
+        folder.remove()

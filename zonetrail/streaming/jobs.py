@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from zonetrail.sources.scratch import temporary_table
 from zonetrail.sources.upserts import UpsertTable
 
 
@@ -39,16 +40,14 @@ def upsert_once(
     changes_of: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
     """Store a micro-batch, or the changes derived from it, unless an earlier attempt already did."""
-    if not table.has(version) and changes_of is None:
+    if table.has(version):
+        # Stateful operators commit a micro-batch only once all of their output has been read.
+        batch.write.format("noop").mode("append").save()
+    elif changes_of is None:
         table.upsert(batch, version)
-        return
-    # Stateful operators commit only when all their output is read, which a join or a replay may not do.
-    batch.persist().count()
-    try:
-        if not table.has(version):
-            table.upsert(changes_of(batch), version)
-    finally:
-        batch.unpersist()
+    else:
+        with temporary_table(batch, "micro-batch") as rows:
+            table.upsert(changes_of(rows), version)
 
 
 def keep_table(updates: DataFrame, folder: str, key: Sequence[str]) -> StreamJob:
