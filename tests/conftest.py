@@ -17,7 +17,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    session = build_session("zonetrail-tests", "local[*]", settings)
+    # A failed task is tried once more, as it would be on a cluster.
+    session = build_session("zonetrail-tests", "local[*, 2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -42,7 +42,8 @@ def test_components_when_no_task_sees_more_than_a_few_edges(spark, monkeypatch):
     scattered = [(chance.randrange(2000, 2500), chance.randrange(2000, 2500)) for _ in range(250)]
     edges = chain + star + scattered + chain[:5] + [(2**63 - 1, 2**63 - 1)]
 
-    found = grouped(rows_of(components.connected_components(frame(session, "a long, b long", edges)), "component", "node"))
+    labelled = components.connected_components(frame(session, "a long, b long", edges))
+    found = grouped(rows_of(labelled, "component", "node"))
     neighbours = grouped(pair for a, b in edges if a != b for pair in ((a, b), (b, a)))
     assert sum(map(len, found.values())) == len(neighbours)
     for component, members in found.items():
@@ -62,7 +63,7 @@ def test_shortest_paths_equal_a_breadth_first_search(spark):
     tangle = {(chance.randrange(100, 140), chance.randrange(100, 150)) for _ in range(60)}
     links = sorted({(node, node + 1) for node in range(70)} | tangle | {(70, 100), (5, 5), (10, 30)})
     successors = grouped(links)
-    expected = [(start, *reached) for start in list(successors) for reached in distances_from(start, successors).items()]
+    expected = [(start, *path) for start in list(successors) for path in distances_from(start, successors).items()]
     table = frame(spark, "source int, target int", links)
     assert_rows(paths.extend_links(table, paths.shortest_paths(paths.inner_links(table))), expected)
 

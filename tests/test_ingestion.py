@@ -136,14 +136,16 @@ def test_merging_names_keeps_known_rows_and_numbers_new_ones(spark, awkward_dir)
 
 def test_every_planned_name_gets_one_id_of_its_own(spark, awkward_dir):
     plan = ingestion.attach_domain_ids(spark, awkward_dir)
-    assert_rows(plan.drop("domain_id"), rows_of(run_sql(statement("expand_lookups"), awkward_dir), "name", "record_type"))
+    planned = run_sql(statement("expand_lookups"), awkward_dir)
+    assert_rows(plan.drop("domain_id"), rows_of(planned, "name", "record_type"))
     pairs = set(rows_of(plan, "name", "domain_id")) | set(rows_of(run_sql("SELECT name, id FROM domains", awkward_dir)))
     assert len(pairs) == len(dict(pairs)) == len({domain_id for _, domain_id in pairs})
 
 
 def test_a_name_without_an_id_fails_the_job(spark):
+    stray = frame(spark, "name string", [("stray.test",)])
     with pytest.raises(Exception, match="not registered: stray.test"):
-        registry.attach_domain_ids(frame(spark, "name string", [("stray.test",)]), frame(spark, "domains", [])).collect()
+        registry.attach_domain_ids(stray, frame(spark, "domains", [])).collect()
 
 
 def test_a_checked_load_appends_once_and_quarantines_the_rest(spark, tmp_path):
@@ -156,7 +158,8 @@ def test_a_checked_load_appends_once_and_quarantines_the_rest(spark, tmp_path):
     loading.load_checked_records(store, staged)
     quarantine = spark.read.parquet(f"{store.root}/quarantine.parquet")
     assert_rows(quarantine.select("id", "outcome"), [(1, "id_conflict"), (51, "unknown_run"), (52, "missing_value")])
-    assert (50, 2, "already_stored") in rows_of(loading.load_checked_records(store, staged), "id", "n_copies", "outcome")
+    again = loading.load_checked_records(store, staged)
+    assert (50, 2, "already_stored") in rows_of(again, "id", "n_copies", "outcome")
     assert_rows(store.records.where("id > 1"), [sound])
 
 
@@ -182,7 +185,7 @@ def test_a_failing_report_stops_no_other_and_the_store_is_unchanged(spark, tmp_p
     folder = write_tables(tmp_path / "store", **history_rows([(1, "a.test", "A", "ok", ["192.0.2.1"])]))
     broken = [
         validation.Report("in_planning", "", "", lambda history: history.records.select("absent")),
-        validation.Report("in_a_task", "", "", lambda history: history.records.select(F.assert_true(F.col("ttl") < 0).cast("int"))),
+        validation.Report("in_a_task", "", "", lambda history: history.records.selectExpr("int(raise_error(value))")),
     ]
     before, suite = files_in(folder), [*broken, *validation.VALIDATION_REPORTS]
     summary = validation.validate(HistoryStore(spark, folder).history(), str(tmp_path / "out"), suite)

@@ -79,7 +79,18 @@ def test_settings_can_name_options_and_a_list_file(spark, tmp_path):
     assert_rows(settings.targets(spark), [("a.test",)])
 
 
-@pytest.mark.parametrize("text", ["", 'dns.record_types = ["A"]', "dns.domains.targets = []"])
-def test_incomplete_settings_are_an_error(tmp_path, text):
-    with pytest.raises(SettingsError):
+@pytest.mark.parametrize(
+    "text",
+    [
+        "[dns",
+        'dns.record_types = ["A"]',
+        "dns.domains.targets = []",
+        'dns = { record_types = ["A"], domains.targets = "a.test" }',
+        'dns = { record_types = ["A"], domains.targets = [], timeout = 0 }',
+        'dns = { record_types = ["A"], domains.targets = [], timout = 1 }',
+        'dns = { record_types = ["A"], domains.path = "list", domains.format = "xml" }',
+    ],
+)
+def test_faulty_settings_are_an_error(tmp_path, text):
+    with pytest.raises(SettingsError, match="config.toml"):
         settings_from(tmp_path, text)

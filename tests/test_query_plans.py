@@ -22,7 +22,7 @@ SHUFFLES = {
 @pytest.fixture(scope="module")
 def store_dir(spark, awkward_dir, tmp_path_factory):
     store = HistoryStore.create(spark, str(tmp_path_factory.mktemp("store")))
-    store.load(HistoryStore(spark, awkward_dir).history())
+    store.load(HistoryStore(spark, awkward_dir))
     return store.root.uri
 
 

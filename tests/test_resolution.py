@@ -46,9 +46,11 @@ def test_the_first_answer_wins_and_otherwise_the_second_try_stands(spark):
 
 def test_a_client_is_held_to_the_same_policy(spark):
     remaining = {name: list(rcodes) for name, (rcodes, _) in SCRIPTS.items()}
-    results = resolve_bulk(
-        plan_for(spark, SCRIPTS), lambda name, *_: Reply(remaining[name].pop(0), [name], 60), LookupOptions(retry_wait=0)
-    )
+
+    def client(name, *_):
+        return Reply(remaining[name].pop(0), [name], 60)
+
+    results = resolve_bulk(plan_for(spark, SCRIPTS), client, LookupOptions(retry_wait=0))
     assert_rows(results.select("name", "status", "records"), EXPECTED)
     assert dict(rows_of(results, "name", "tries")) == dict.fromkeys(SCRIPTS, 2) | {"first.test": 1}
 

@@ -1,6 +1,8 @@
 """The history store, upsert tables and scratch space."""
 
 import pytest
+from pyspark import TaskContext
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.support import START, assert_rows, files_in, frame, history_rows, rows_of, write_tables
@@ -8,6 +10,7 @@ from zonetrail import HistoryStore
 from zonetrail.schemas import HISTORY_TABLES
 from zonetrail.sources import scratch
 from zonetrail.sources.files import Location
+from zonetrail.sources.inputs import read_input
 from zonetrail.sources.upserts import UpsertTable
 
 
@@ -53,11 +56,28 @@ def test_a_failed_append_leaves_no_trace_in_the_table(spark, tmp_path):
     store = HistoryStore.create(spark, str(tmp_path))
     name = F.when(F.col("id") == 7, F.raise_error("lost")).otherwise(F.col("id").cast("string")).alias("name")
     with pytest.raises(Exception, match="lost"):
-        store.append("domains", spark.range(0, 8, 1, 8).select(name), "part")
+        store.append("domains", spark.range(0, 8, 1, 8).select(name, F.lit(START).alias("created_at")), "part")
     assert store.domains.isEmpty()
     assert store.append("domains", names(spark, "a"), "part") == store.domains.count() == 1
 
 
+def test_tasks_that_die_midway_neither_lose_rows_nor_repeat_ids(spark, tmp_path):
+    def dying_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("executor lost")
+
+    rows = names(spark, *map(str, range(500))).repartition(4, "name")
+    store = HistoryStore.create(spark, str(tmp_path))
+    assert store.append("domains", rows.mapInArrow(dying_once, rows.schema), "part") == 500
+    assert rows_of(store.domains.agg(F.count("*"), F.count_distinct("id"), F.count_distinct("name"))) == [(500,) * 3]
+
+
+def test_rows_that_lack_a_column_are_refused(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="created_at"):
+        HistoryStore.create(spark, str(tmp_path)).append("domains", names(spark, "a").drop("created_at"), "part")
+
+
 def test_a_store_continues_a_history_without_touching_it(spark, tmp_path, plain_history):
     before = files_in(plain_history)
     assert HistoryStore.create(spark, str(tmp_path / "store"), base=plain_history).start_run() == 8
@@ -74,13 +94,21 @@ def test_a_store_cannot_be_given_another_past(spark, tmp_path, plain_history):
 
 
 def test_a_loaded_history_reads_back_exactly_and_by_name(spark, tmp_path, awkward_dir):
-    source, store = HistoryStore(spark, awkward_dir).history(), HistoryStore.create(spark, str(tmp_path))
+    source, store = HistoryStore(spark, awkward_dir), HistoryStore.create(spark, str(tmp_path))
     store.load(source)
     store.history().create_views("loaded_")
-    for name, table in source.by_name().items():
+    for name, table in source.history().by_name().items():
         assert_rows(spark.sql(f"SELECT * FROM loaded_{name}"), rows_of(table))
 
 
+def test_wildcard_characters_in_a_path_are_taken_literally(spark, tmp_path):
+    folder = write_tables(tmp_path / "dns [2025] {a,b}*", targets=[("a.test",)])
+    store = HistoryStore.create(spark, f"{folder}/store?", base=folder)
+    store.append("dns_records", frame(spark, "dns_records", [(1, 2, 3, "A", "x", None, None)]), "part")
+    assert_rows(store.records, [(1, 2, 3, "A", "x", None, None)])
+    assert_rows(read_input(spark, folder, "targets"), [("a.test",)])
+
+
 def test_publishing_never_overwrites(spark, tmp_path):
     with pytest.raises(FileExistsError):
         Location(spark, str(tmp_path)).publish(spark.range(1))

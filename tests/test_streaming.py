@@ -87,6 +87,18 @@ def test_a_long_ttl_withdraws_a_fast_flux_alert(spark, tmp_path):
     assert_rows(inbox.catch_up([result(360, values="x", ttl=9000)]), [("a.test", at(-18 * 60), 3, 30.0)])
 
 
+@pytest.mark.parametrize("job", [monitors.status_windows, monitors.fast_flux])
+def test_a_watermark_set_by_the_caller_closes_old_windows(spark, tmp_path, job):
+    def bounded(session, folder, output):
+        feed = read_feed(session, folder, "lookup_results").withWatermark("resolved_at", "2 days")
+        return job(feed, output).catch_up()
+
+    inbox = Inbox(spark, tmp_path, bounded)
+    on_time = rows_of(inbox.catch_up([result(0, values="xyz"), result(10 * 1440, values="xyz")]))
+    assert at(0) in {cell for row in on_time for cell in row}
+    assert_rows(inbox.catch_up([result(1, values="w")]), on_time)
+
+
 def test_a_started_job_follows_its_feed(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, job=None)
     job = monitors.live_state(read_feed(spark, inbox.folder, "lookup_results"), inbox.output)

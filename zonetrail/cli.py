@@ -16,10 +16,12 @@ from zonetrail.operators.incremental import incremental_lookups
 from zonetrail.plans import catalog
 from zonetrail.session import build_session
 from zonetrail.sources.files import Location
-from zonetrail.sources.inputs import MissingColumnError, existing_path, read_input
+from zonetrail.sources.inputs import MissingColumnError, read_input
 from zonetrail.sources.scratch import materialize, scratch_path
 from zonetrail.sources.store import HistoryStore
 
+logger = logging.getLogger(__name__)
+
 PREVIEW_WIDTH = 80
 
 
@@ -101,7 +103,10 @@ def _collect(options: argparse.Namespace) -> int:
 def _validate(options: argparse.Namespace) -> int:
     """Run the six validation reports. The exit status is 1 if any of them failed."""
     spark = build_session()
-    history = HistoryStore(spark, options.store).history()
+    store = HistoryStore(spark, options.store)
+    if store.root.is_empty():
+        logger.warning("nothing has been collected into %s", store.root)
+    history = store.history()
     folder = options.output or scratch_path(spark, "reports")
     summary = validate(runs.run_snapshot(history) if options.latest_run else history, folder).collect()
     for report in summary:
@@ -109,7 +114,7 @@ def _validate(options: argparse.Namespace) -> int:
         if report.state == "ok":
             # A report's files hold consecutive ranges of its rows, so the first rows are in the first file.
             table = Location(spark, f"{folder}/{report.report}.parquet")
-            files = (spark.read.parquet((table / name).uri) for name in table.children())
+            files = ((table / name).read() for name in table.children())
             _preview(next(rows for rows in files if not rows.isEmpty()), options.rows)
     return int(any(report.state == "failed" for report in summary))
 
@@ -120,7 +125,7 @@ def _run(options: argparse.Namespace) -> int:
         raise UsageError(f"{options.job} keeps no tables of its own; use --result to save what it returns")
     spark = build_session()
     outputs = {"output": options.output} if options.output else {}
-    result = catalog.JOBS[options.job](spark, existing_path(spark, options.data), **outputs)
+    result = catalog.JOBS[options.job](spark, Location(spark, options.data).required().uri, **outputs)
     if options.result:
         Location(spark, options.result).publish(result)
     else:

@@ -22,11 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from zonetrail.schemas import INPUT_TABLES
 from zonetrail.sources.clients import LookupOptions
-from zonetrail.sources.inputs import read_targets
+from zonetrail.sources.inputs import TARGET_FORMATS, read_targets
 
 
 class SettingsError(ValueError):
-    """A settings file is incomplete or contradicts itself."""
+    """A settings file is malformed or incomplete."""
 
 
 @dataclass(frozen=True)
@@ -40,23 +40,34 @@ class CollectionSettings:
     targets_format: str = "parquet"
 
     def __post_init__(self):
-        if not isinstance(self.record_types, list | tuple):
-            raise SettingsError("dns.record_types must be a list")
         if (self.listed_targets is None) == (self.targets_path is None):
             raise SettingsError("dns.domains needs either targets or path")
+        if self.targets_format not in TARGET_FORMATS:
+            raise SettingsError(f"dns.domains.format must be one of {', '.join(TARGET_FORMATS)}")
+        lists = {
+            "dns.record_types": self.record_types,
+            "dns.nameservers": self.options.nameservers,
+            "dns.domains.targets": self.listed_targets or [],
+        }
+        for key, entries in lists.items():
+            if not isinstance(entries, list | tuple) or not all(isinstance(entry, str) for entry in entries):
+                raise SettingsError(f"{key} must be a list of strings")
 
     @classmethod
     def from_toml(cls, path: str | Path) -> "CollectionSettings":
-        section = tomllib.loads(Path(path).read_text(encoding="utf-8")).get("dns", {})
-        options = {field.name: section[field.name] for field in fields(LookupOptions) if field.name in section}
-        source = section.get("domains", {})
-        return cls(
-            record_types=section.get("record_types"),
-            options=LookupOptions(**options),
-            listed_targets=source.get("targets"),
-            targets_path=source.get("path"),
-            targets_format=source.get("format", cls.targets_format),
-        )
+        text = Path(path).read_text(encoding="utf-8")
+        try:
+            section = tomllib.loads(text).get("dns", {})
+            record_types, source = section.pop("record_types", None), section.pop("domains", {})
+            return cls(
+                record_types=record_types,
+                options=LookupOptions(**section),
+                listed_targets=source.get("targets"),
+                targets_path=source.get("path"),
+                targets_format=source.get("format", cls.targets_format),
+            )
+        except (TypeError, ValueError) as fault:
+            raise SettingsError(f"{path}: {fault}") from fault
 
     def targets(self, spark: SparkSession) -> DataFrame:
         if self.targets_path is not None:

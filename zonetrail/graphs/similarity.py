@@ -1,7 +1,5 @@
 """Finding domains with much the same infrastructure. Similarity is the Jaccard index of their resources."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,9 +8,10 @@ from zonetrail.operators.registry import domain_names
 from zonetrail.operators.skew import HotKeys, salted_join
 from zonetrail.sources.scratch import materialize
 
-# The number of MinHash values in each band. Two domains of similarity s agree on a band of n values
-# with probability s^n, so the long bands isolate near twins and the short ones catch looser matches.
-BAND_LENGTHS = (2, 2, 2, 3, 3, 3, 4, 4, 5, 6, 8)
+# Two domains of similarity s agree on any one MinHash value with probability s. A band is this many
+# values, which make a bucket, and the values that follow it order the bucket's members.
+BAND_LENGTH = 3
+ORDER_LENGTH = 6
 
 
 def _jaccard() -> Column:
@@ -67,10 +66,7 @@ def related_domains(domains: DataFrame, records: DataFrame, top: int = 5, max_us
 
 
 def approx_similar_domains(
-    domains: DataFrame,
-    records: DataFrame,
-    min_similarity: float = 0.5,
-    band_lengths: Sequence[int] = BAND_LENGTHS,
+    domains: DataFrame, records: DataFrame, min_similarity: float = 0.5, n_bands: int = 12
 ) -> DataFrame:
     """``name, similar_name, similarity``: for each domain, one that is nearly its best match.
 
@@ -78,7 +74,7 @@ def approx_similar_domains(
     exactly, so a similarity is never wrong but a better partner may have been missed.
     """
     uses = resource_uses(domains, records)
-    proposals = _proposals(uses, band_lengths).where(F.col("other_size") >= F.col("size") * min_similarity)
+    proposals = _proposals(uses, n_bands).where(F.col("size") >= F.col("other_size") * min_similarity)
     pairs = (
         proposals.join(uses, "domain_id")
         .join(uses.withColumnRenamed("domain_id", "other_id"), ["other_id", "resource"])
@@ -102,29 +98,31 @@ def approx_similar_domains(
     return named.select("name", "similar_name", "similarity")
 
 
-def _proposals(uses: DataFrame, band_lengths: Sequence[int]) -> DataFrame:
-    """``domain_id, size, other_id, other_size``: each domain with the next smaller one in each of its buckets.
+def _proposals(uses: DataFrame, n_bands: int) -> DataFrame:
+    """``domain_id, size, other_id, other_size``: domains that are neighbours in some bucket, each pair once.
 
-    Chaining a bucket's members gives each of them a partner at a cost linear in the bucket's size.
+    Members that agree on more of their signature sort closer together, so linking each to the next
+    finds its best partners at a cost linear in the bucket's size.
     """
     resource = F.col("resource_hash")
-    buckets = [
-        F.xxhash64(*(F.min(F.xxhash64(resource, F.lit(band), F.lit(row))) for row in range(length)))
-        for band, length in enumerate(band_lengths)
-    ]
+    signature = F.array(*(F.min(F.hash(resource, F.lit(seed))) for seed in range(n_bands * BAND_LENGTH + ORDER_LENGTH)))
     signatures = (
         uses.withColumn("resource_hash", F.xxhash64("resource"))
         .groupBy("domain_id")
-        .agg(F.count("*").alias("size"), F.bit_xor(resource).alias("digest"), F.array(*buckets).alias("buckets"))
+        .agg(F.count("*").alias("size"), F.bit_xor(resource).alias("digest"), signature.alias("signature"))
+    )
+    start = F.col("band") * BAND_LENGTH + 1
+    members = (
+        materialize(signatures, "signatures")
+        .withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(n_bands - 1))))
+        .withColumn("bucket", F.xxhash64(F.slice("signature", start, BAND_LENGTH)))
+        .withColumn("rest", F.slice("signature", start + BAND_LENGTH, ORDER_LENGTH))
     )
-    members = materialize(signatures, "signatures").select("*", F.explode("buckets").alias("bucket"))
     salt = HotKeys(members, ["bucket"]).salt(["domain_id"])
     # The digest puts domains with identical resources next to each other.
-    chain = Window.partitionBy("bucket", salt).orderBy("size", "digest", "domain_id")
-    neighbours = members.select(
-        "domain_id",
-        "size",
-        F.lag("domain_id").over(chain).alias("other_id"),
-        F.lag("size").over(chain).alias("other_size"),
-    )
-    return neighbours.dropna().distinct()
+    chain = Window.partitionBy("bucket", salt).orderBy("rest", "size", "digest", "domain_id")
+    member = F.struct("size", "domain_id")
+    neighbours = members.select(member.alias("a"), F.lag(member).over(chain).alias("b")).dropna(subset="b")
+    # The smaller domain comes first, since it is that one's resources which are looked up in the other.
+    pairs = neighbours.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).select("a.*", "b.*")
+    return pairs.toDF("size", "domain_id", "other_size", "other_id").distinct()

@@ -9,19 +9,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonetrail.functions.statuses import is_failure
-from zonetrail.ingestion.staging import Staging, register_names
+from zonetrail.ingestion.staging import Staging, with_registered_ids
 from zonetrail.operators.bulk import resolve_bulk
-from zonetrail.operators.registry import with_names
 from zonetrail.operators.resolution import resolve_captured
 from zonetrail.operators.targets import expand_lookups, target_names
-from zonetrail.schemas import QUESTION
+from zonetrail.schemas import SERIES
 from zonetrail.sources.clients import LookupClient, LookupOptions, dnspython_client
 from zonetrail.sources.inputs import require_columns
 from zonetrail.sources.store import HistoryStore
 
 logger = logging.getLogger(__name__)
 
-# Turns a plan of name and record_type into one result for each of its rows.
+# Adds status, records and resolved_at to each row of a plan, which has a name and a record_type.
 Resolver = Callable[[DataFrame, LookupOptions], DataFrame]
 
 
@@ -54,9 +53,8 @@ def collect(
 ) -> RunReport:
     """Look up every target with every type, as one new run. A failed lookup is logged, not raised."""
     require_columns(targets, ["domain"], "the target list")
-    names = target_names(targets)
     run_id = store.start_run()
-    register_names(store, names)
+    names = with_registered_ids(store, target_names(targets))
     return _finish(store, run_id, resolver(expand_lookups(names, record_types), options))
 
 
@@ -65,13 +63,12 @@ def collect_plan(
 ) -> RunReport:
     """Make just the planned lookups, as one new run. The run is closed even if the plan is empty."""
     run_id = store.start_run()
-    register_names(store, plan.select("name").distinct())
-    return _finish(store, run_id, resolver(plan, options))
+    return _finish(store, run_id, resolver(with_registered_ids(store, plan), options))
 
 
 def append_results(store: HistoryStore, results: DataFrame) -> RunReport:
     """Store lookups that were made elsewhere, one result for each question, as one new run."""
-    return collect_plan(store, results, lambda plan, options: results)
+    return collect_plan(store, results, lambda resolved, options: resolved)
 
 
 def resume_run(
@@ -89,10 +86,8 @@ def resume_run(
     staging = Staging(store, run_id)
     staging.append_records()
     staging.append_log()
-    names = target_names(targets)
-    register_names(store, names)
-    logged = with_names(store.log.where(F.col("run_id") == run_id), store.domains)
-    missing = expand_lookups(names, record_types).join(logged, QUESTION, "left_anti")
+    plan = expand_lookups(with_registered_ids(store, target_names(targets)), record_types)
+    missing = plan.join(store.log.where(F.col("run_id") == run_id), SERIES, "left_anti")
     return _finish(store, run_id, resolver(missing, options))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonetrail.operators import facts, registry
-from zonetrail.schemas import STAGED_RESULTS
+from zonetrail.schemas import STAGED_RESULTS, conform
 from zonetrail.sources.store import HistoryStore
 
 
@@ -26,6 +26,12 @@ def register_names(store: HistoryStore, names: DataFrame, at: datetime | None =
     return store.append("domains", unseen, f"names-{uuid.uuid4().hex}")
 
 
+def with_registered_ids(store: HistoryStore, rows: DataFrame) -> DataFrame:
+    """The rows with the ``domain_id`` of their ``name``, which is registered first if need be."""
+    register_names(store, rows.select("name").distinct())
+    return registry.attach_domain_ids(rows, store.domains)
+
+
 class Staging:
     """The staged results of one open run, or of consecutive runs that are written together."""
 
@@ -47,9 +53,8 @@ class Staging:
         return [staging for staging in stagings if staging._folder.children()]
 
     def add(self, results: DataFrame) -> None:
-        """Fix results that have a ``run_id``, so that records and log rows derive from the same answers."""
-        keyed = registry.attach_domain_ids(results, self.store.domains).to(STAGED_RESULTS)
-        (self._folder / str(len(self._folder.children()))).publish(keyed)
+        """Fix results that have their ids, so that records and log rows derive from the same answers."""
+        (self._folder / str(len(self._folder.children()))).publish(conform(results, STAGED_RESULTS))
 
     def append_records(self) -> None:
         """Append the staged answers that are not stored yet."""
@@ -67,5 +72,5 @@ class Staging:
 
     def _append(self, table: str, rows_of: Callable[[DataFrame], DataFrame]) -> None:
         for number in self._folder.children():
-            results = self.store.spark.read.schema(STAGED_RESULTS).parquet((self._folder / number).uri)
+            results = (self._folder / number).read(STAGED_RESULTS)
             self.store.append(table, rows_of(results), f"{self._name}-{number}")

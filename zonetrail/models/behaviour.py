@@ -58,18 +58,23 @@ def _publishing(records: DataFrame) -> DataFrame:
 
 
 def _reliability(log: DataFrame) -> DataFrame:
-    shares = {
-        "nxdomain_rate": F.col("status") == statuses.NXDOMAIN,
-        "noanswer_rate": F.col("status") == statuses.NOANSWER,
-        "failure_rate": ~statuses.is_conclusive(),
+    outcomes = {
+        "nxdomain": F.col("status") == statuses.NXDOMAIN,
+        "noanswer": F.col("status") == statuses.NOANSWER,
+        "failure": ~statuses.is_conclusive(),
     }
     per_run = log.groupBy("domain_id", "run_id").agg(
-        *(F.avg(condition.cast("double")).alias(name) for name, condition in shares.items())
+        F.count("*").alias("n_lookups"), *(F.count_if(condition).alias(name) for name, condition in outcomes.items())
     )
     age = F.row_number().over(Window.partitionBy("domain_id").orderBy(F.desc("run_id")))
-    recent_failure_rate = F.sum(F.col("weight") * F.col("failure_rate")) / F.sum("weight")
+    weight = F.col("weight")
+    # The root keeps the few domains that always fail from flattening the slope for all the others.
+    recent_failures = F.sqrt(F.sum(weight * F.col("failure")) / F.sum(weight * F.col("n_lookups")))
     return (
         per_run.withColumn("weight", F.pow(RECENCY_DECAY, age))
         .groupBy("domain_id")
-        .agg(*(F.avg(name).alias(name) for name in shares), recent_failure_rate.alias("recent_failure_rate"))
+        .agg(
+            *((F.sum(name) / F.sum("n_lookups")).alias(f"{name}_rate") for name in outcomes),
+            recent_failures.alias("recent_failures"),
+        )
     )

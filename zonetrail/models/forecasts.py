@@ -16,7 +16,7 @@ from zonetrail.schemas import LOOKUP, SERIES, History
 from zonetrail.sources.scratch import materialize
 
 # For training, this share of the past runs gives the features and the rest gives the outcomes.
-FEATURE_SHARE_OF_PAST = 0.6
+FEATURE_SHARE_OF_PAST = 0.5
 
 
 def forecast_stops(history: History, cutoff: datetime) -> Scored:

@@ -27,7 +27,7 @@ class Scored:
 
 
 def fit_score(
-    examples: DataFrame, features: Sequence[str], outcome: str, weight: str | None = None, l2: float = 0.02
+    examples: DataFrame, features: Sequence[str], outcome: str, weight: str | None = None, l2: float = 0.05
 ) -> Column:
     """Fit a logistic regression, and return the chance of the outcome as an expression over the features.
 

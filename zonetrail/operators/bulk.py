@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from zonetrail.operators.resolution import with_outcome
 from zonetrail.schemas import QUESTION
@@ -15,7 +16,7 @@ MAX_THREADS_PER_TASK = 64
 
 
 def resolve_bulk(plan: DataFrame, client: LookupClient, options: LookupOptions = LookupOptions()) -> DataFrame:
-    """Make every planned lookup now, and return one result for each with its number of ``tries``.
+    """Make every planned lookup now, and return the plan with each result and its number of ``tries``.
 
     Lookups have side effects and their answers change, so the replies are written to a table: using
     the results again, or losing an executor later, repeats none. A task that fails midway repeats its
@@ -24,9 +25,10 @@ def resolve_bulk(plan: DataFrame, client: LookupClient, options: LookupOptions =
     tasks, threads = share_out(options.max_concurrency, plan.sparkSession.sparkContext.defaultParallelism)
     ask = partial(ask_in_batches, client=client, options=options, threads=threads)
     # The count is explicit because adaptive execution sizes tasks by bytes, and this work is waiting.
-    questions = plan.select(*QUESTION).repartition(tasks, *QUESTION)
-    replies = materialize(questions.mapInArrow(ask, from_arrow_schema(REPLY_SCHEMA)), "replies")
-    return with_outcome(replies).select(*QUESTION, "status", "tries", "records", "resolved_at")
+    questions = plan.repartition(tasks, *QUESTION)
+    answered = StructType([*plan.schema, *from_arrow_schema(REPLY_SCHEMA)])
+    replies = materialize(questions.mapInArrow(ask, answered), "replies")
+    return with_outcome(replies).select(*plan.columns, "status", "tries", "records", "resolved_at")
 
 
 def share_out(max_concurrency: int, cores: int) -> tuple[int, int]:

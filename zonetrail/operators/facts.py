@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonetrail.operators.registry import domain_names
 from zonetrail.operators.skew import salted_join
 from zonetrail.schemas import LOOKUP, History
 
@@ -34,4 +33,4 @@ def lookups_with_answer_counts(history: History) -> DataFrame:
 
 
 def _named_lookups(history: History) -> DataFrame:
-    return history.log.join(domain_names(history.domains), "domain_id")
+    return history.log.join(history.domains.withColumnRenamed("id", "domain_id"), "domain_id")

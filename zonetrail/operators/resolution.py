@@ -63,9 +63,9 @@ def collapse_retries(responses: DataFrame, max_attempts: int = MAX_ATTEMPTS) ->
 
 
 def resolve_captured(plan: DataFrame, responses: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
-    """One result for each planned lookup, taken from captured tries. Without a try it is an error."""
+    """The plan with each lookup's result, taken from captured tries. Without a try it is an error."""
     return plan.join(collapse_retries(responses, max_attempts), QUESTION, "left").select(
-        *QUESTION,
+        *plan.columns,
         F.coalesce("status", F.lit(ERROR)).alias("status"),
         F.coalesce("records", F.array().cast(ANSWER_RECORDS)).alias("records"),
         "resolved_at",

@@ -42,7 +42,6 @@ def distinct_record_types(record_types: Iterable[str]) -> Column:
 
 
 def expand_lookups(names: DataFrame, record_types: Iterable[str]) -> DataFrame:
-    """``name, record_type, type_position``: every name with every distinct type, without a join."""
-    return names.select("name", distinct_record_types(record_types)).select(
-        "name", "record_type", "type_position"
-    )
+    """The plan: each row of ``names`` once for every distinct ``record_type``, with its ``type_position``."""
+    expanded = names.select("*", distinct_record_types(record_types))
+    return expanded.select(*names.columns, "record_type", "type_position")

@@ -5,12 +5,13 @@ in the data folder without copying it. Pass the data folder itself to append in
 """
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonetrail.ingestion import collection, loading
-from zonetrail.ingestion.staging import register_names
+from zonetrail.ingestion.staging import register_names, with_registered_ids
 from zonetrail.operators import facts, incremental, quality, registry, resolution, runs, targets
 from zonetrail.plans import planning, reporting
 from zonetrail.schemas import QUESTION, History
@@ -64,10 +65,8 @@ def ingest_resume_partial_run(spark: SparkSession, data_dir: str, output: str |
 def ingest_restart_after_stop(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A recovery drill: stop a run between its two fact writes, recover it, and total every run."""
     store = _continuing(spark, data_dir, output)
-    results = planning.resolve_captured(spark, data_dir)
     run_id = store.start_run()
-    _register_targets(spark, data_dir, store)
-    collection.stage_run(store, run_id, results).append_records()
+    collection.stage_run(store, run_id, _captured_results(spark, data_dir, store)).append_records()
 
     reopened = HistoryStore(spark, store.root.uri)
     collection.recover(reopened)
@@ -104,9 +103,7 @@ def upsert_domains(spark: SparkSession, data_dir: str, output: str | None = None
 
 def attach_domain_ids(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Register the target list's new names, and give the full plan with each name's id."""
-    store = _continuing(spark, data_dir, output)
-    _register_targets(spark, data_dir, store)
-    return registry.attach_domain_ids(planning.expand_lookups(spark, data_dir).select(*QUESTION), store.domains)
+    return _plan_with_ids(spark, data_dir, _continuing(spark, data_dir, output)).select(*QUESTION, "domain_id")
 
 
 def log_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +135,7 @@ def scan_tables(spark: SparkSession, data_dir: str, output: str | None = None) -
     Both can then be queried in SQL, as ``filled_<table>`` and ``new_<table>``.
     """
     locations = {"filled": output or scratch_path(spark, "store"), "new": scratch_path(spark, "store")}
-    HistoryStore.create(spark, locations["filled"]).load(HistoryStore(spark, data_dir).history())
+    HistoryStore.create(spark, locations["filled"]).load(HistoryStore(spark, data_dir))
     descriptions = []
     for name, location in locations.items():
         history = HistoryStore(spark, location).history()
@@ -159,8 +156,13 @@ def _captured(spark: SparkSession, data_dir: str) -> collection.Resolver:
     return collection.captured(read_input(spark, data_dir, "responses"))
 
 
-def _register_targets(spark: SparkSession, data_dir: str, store: HistoryStore) -> None:
-    register_names(store, targets.target_names(read_input(spark, data_dir, "targets")))
+def _plan_with_ids(spark: SparkSession, data_dir: str, store: HistoryStore) -> DataFrame:
+    listed, record_types = _targets_and_types(spark, data_dir)
+    return targets.expand_lookups(with_registered_ids(store, targets.target_names(listed)), record_types)
+
+
+def _captured_results(spark: SparkSession, data_dir: str, store: HistoryStore) -> DataFrame:
+    return resolution.resolve_captured(_plan_with_ids(spark, data_dir, store), read_input(spark, data_dir, "responses"))
 
 
 def _collect_and_list(
@@ -176,12 +178,12 @@ def _collect_and_list(
 
 def _stored_answers(store: HistoryStore, before: History, run_id: int) -> DataFrame:
     """A run as read back from the store, with the ``known_id`` that each name had before it."""
-    known = before.domains.select(F.col("id").alias("domain_id"), F.col("id").alias("known_id"))
-    return facts.lookups_with_answers(runs.facts_of_run(store.history(), run_id)).join(known, "domain_id", "left")
+    run = runs.facts_of_run(store.history(), run_id)
+    known = before.domains.select("id", F.col("id").alias("known_id"))
+    return facts.lookups_with_answers(replace(run, domains=run.domains.join(known, "id", "left")))
 
 
 def _dry_run(spark: SparkSession, data_dir: str, rows_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
     store = _continuing(spark, data_dir, None)
-    _register_targets(spark, data_dir, store)
-    results = planning.resolve_captured(spark, data_dir).withColumn("run_id", F.lit(store.next_run_id()).cast("long"))
-    return registry.with_names(rows_of(registry.attach_domain_ids(results, store.domains)), store.domains)
+    results = _captured_results(spark, data_dir, store).withColumn("run_id", F.lit(store.next_run_id()).cast("long"))
+    return registry.with_names(rows_of(results), store.domains)

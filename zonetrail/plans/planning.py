@@ -50,4 +50,5 @@ def collapse_retries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_captured(spark: SparkSession, data_dir: str) -> DataFrame:
     """One result for each lookup of the full plan, taken from the captured tries."""
-    return resolution.resolve_captured(expand_lookups(spark, data_dir), read_input(spark, data_dir, "responses"))
+    plan = expand_lookups(spark, data_dir).drop("type_position")
+    return resolution.resolve_captured(plan, read_input(spark, data_dir, "responses"))

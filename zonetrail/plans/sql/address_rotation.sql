@@ -6,7 +6,9 @@ WITH snapshots AS (
     GROUP BY name, run_id
 ), steps AS (
     SELECT *,
-           if(previous IS NULL, NULL, 1 - len(list_intersect(addresses, previous)) / list_unique(addresses || previous)) AS turnover
+           CASE WHEN previous IS NOT NULL
+               THEN 1 - len(list_intersect(addresses, previous)) / list_unique(addresses || previous)
+           END AS turnover
     FROM snapshots
 )
 SELECT name, count(*) AS n_snapshots, list_unique(flatten(list(addresses)))::BIGINT AS n_addresses,

@@ -9,6 +9,10 @@ WITH RECURSIVE aliases AS (
     SELECT aliases.name, final_name, hops + 1 FROM aliases JOIN ended ON ended.name = aliases.target
 )
 SELECT name, final_name, hops,
-       CASE WHEN hops IS NULL THEN 'loop' WHEN final_name IN (SELECT name FROM domains) THEN 'tracked' ELSE 'external' END AS ending
+       CASE
+           WHEN hops IS NULL THEN 'loop'
+           WHEN final_name IN (SELECT name FROM domains) THEN 'tracked'
+           ELSE 'external'
+       END AS ending
 FROM aliases
 LEFT JOIN ended USING (name)

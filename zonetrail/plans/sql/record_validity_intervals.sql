@@ -8,7 +8,8 @@ WITH series AS (
            min(later.position) FILTER (NOT list_contains(later.answers, s.value)) AS end_position,
            count(*) AS n_remaining
     FROM starts s
-    JOIN series later ON later.domain_id = s.domain_id AND later.record_type = s.record_type AND later.position >= s.position
+    JOIN series later
+        ON later.domain_id = s.domain_id AND later.record_type = s.record_type AND later.position >= s.position
     GROUP BY ALL
 )
 SELECT s.domain_id, s.record_type, s.value, s.run_id AS first_run_id, s.resolved_at AS valid_from,

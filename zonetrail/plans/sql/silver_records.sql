@@ -23,7 +23,8 @@ WITH tokenized AS (
 SELECT id, run_id, domain_id, record_type, value, ttl, collected_at,
        if(is_mx, try_cast(split_part(value, ' ', 1) AS INT), NULL) AS mx_priority,
        if(is_mx, nullif(rtrim(lower(split_part(value, ' ', 2)), '.'), ''), NULL) AS mx_host,
-       if(record_type IN ('NS', 'CNAME') AND NOT contains(value, ' '), nullif(rtrim(lower(value), '.'), ''), NULL) AS target_host,
+       if(record_type IN ('NS', 'CNAME') AND NOT contains(value, ' '),
+          nullif(rtrim(lower(value), '.'), ''), NULL) AS target_host,
        if(tokens IS NULL, NULL, try(decode(unhex(coalesce(octets, ''))))) AS txt_content,
        CASE
            WHEN regexp_matches(txt_content, '^[vV]=[sS][pP][fF]1( |$)') THEN 'spf'

@@ -1,5 +1,6 @@
 WITH hosts AS (
-    SELECT regexp_replace(regexp_replace(regexp_extract(url, '^[A-Za-z]+://([^/?#]*)', 1), '(?s)^.*@', ''), ':[0-9]*$', '') AS host
+    SELECT regexp_extract(url, '^[A-Za-z]+://([^/?#]*)', 1) AS authority,
+           regexp_replace(regexp_replace(authority, '(?s)^.*@', ''), ':[0-9]*$', '') AS host
     FROM pages
 )
 SELECT rtrim(lower(host), '.') AS name, count(*) AS n_urls

@@ -71,6 +71,11 @@ SERIES = ["domain_id", "record_type"]
 LOOKUP = ["domain_id", "record_type", "run_id"]
 
 
+def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """Just the schema's columns, in its order and types. A missing column is an error."""
+    return rows.selectExpr(*schema.fieldNames()).to(schema)
+
+
 @dataclass(frozen=True)
 class History:
     """The four history tables as they stood when they were read."""

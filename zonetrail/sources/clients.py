@@ -18,8 +18,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 REPLY_SCHEMA = pa.schema(
     {
-        "name": pa.string(),
-        "record_type": pa.string(),
         "rcode": pa.string(),
         "answers": pa.list_(pa.string()),
         "ttl": pa.int32(),
@@ -84,7 +82,7 @@ def dnspython_client(name: str, record_type: str, timeout: float, nameservers: S
 
 @dataclass
 class _Lookup:
-    """One lookup and its latest try. The fields are the columns of ``REPLY_SCHEMA``."""
+    """One lookup and its latest try. The fields with defaults are the columns of ``REPLY_SCHEMA``."""
 
     name: str
     record_type: str
@@ -110,7 +108,7 @@ class _Lookup:
 def ask_in_batches(
     batches: Iterator[pa.RecordBatch], client: LookupClient, options: LookupOptions, threads: int
 ) -> Iterator[pa.RecordBatch]:
-    """Turn batches of ``name, record_type`` into batches of final replies.
+    """Add the final reply to each row of batches that have ``name`` and ``record_type``.
 
     A batch's retries start after all of its first tries, so their waits overlap instead of adding up.
     """
@@ -121,4 +119,5 @@ def ask_in_batches(
             for _ in range(options.max_attempts):
                 pending = [lookup for lookup in lookups if not lookup.is_answered()]
                 list(apply(lambda lookup: lookup.try_once(client, options), pending))
-            yield pa.RecordBatch.from_pylist(list(map(vars, lookups)), REPLY_SCHEMA)
+            replies = pa.RecordBatch.from_pylist(list(map(vars, lookups)), REPLY_SCHEMA)
+            yield pa.record_batch(batch.columns + replies.columns, batch.column_names + replies.column_names)

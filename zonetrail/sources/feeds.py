@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from zonetrail.schemas import INPUT_TABLES
-from zonetrail.sources.inputs import existing_path
+from zonetrail.sources.files import Location
 
 # A backlog is worked off in micro-batches of about this size, which also bounds what any one key can
 # send to a single task. No row is skipped.
@@ -17,7 +17,7 @@ def read_feed(
 
     To deliver several files as a whole, move a finished subfolder in and pass ``max_batch_bytes=None``.
     """
-    parent, _, table = existing_path(spark, f"{folder}/{name}.parquet").rpartition("/")
+    parent, _, table = Location(spark, f"{folder}/{name}.parquet").required().pattern.rpartition("/")
     reader = spark.readStream.schema(INPUT_TABLES[name]).option("recursiveFileLookup", "true")
     if max_batch_bytes:
         reader = reader.option("maxBytesPerTrigger", max_batch_bytes)

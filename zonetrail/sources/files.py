@@ -4,11 +4,14 @@ Output is written under a hidden name and renamed once it is complete, so it is
 system's rename. Nothing is ever overwritten, and only a :class:`TemporaryFolder` can be removed.
 """
 
+import copy
+import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 class Location:
@@ -16,12 +19,24 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
-        self.uri = self._fs.makeQualified(self._path).toString()
+        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        given = self._path_class(str(path))
+        self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = self._fs.makeQualified(given)
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self.spark, f"{self.uri}/{name}")
+        child = copy.copy(self)
+        child._path = self._path_class(self._path, name)
+        return child
+
+    @property
+    def uri(self) -> str:
+        return self._path.toString()
+
+    @property
+    def pattern(self) -> str:
+        """The path as Spark's readers need it, which is with its wildcard characters escaped."""
+        return re.sub(r"[][{}*?\\]", r"\\\g<0>", self.uri)
 
     def __str__(self) -> str:
         return self.uri
@@ -29,6 +44,16 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def required(self) -> "Location":
+        """This location, or :class:`FileNotFoundError` if nothing is there."""
+        if not self.exists():
+            raise FileNotFoundError(f"{self} does not exist")
+        return self
+
+    def is_empty(self) -> bool:
+        """Whether there is nothing here, or just a folder with nothing in it."""
+        return not (self.exists() and self._fs.listStatusIterator(self._path).hasNext())
+
     def children(self) -> list[str]:
         """The visible names in this folder, sorted. A missing folder has none."""
         if not self.exists():
@@ -39,6 +64,12 @@ class Location:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
+    def read(self, schema: StructType | None = None) -> DataFrame:
+        """The Parquet table here. With a schema it has just those columns, and no file is opened to infer them."""
+        if schema is None:
+            return self.spark.read.parquet(self.pattern)
+        return self.spark.read.schema(schema).parquet(self.pattern).to(schema.toNullable())
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
@@ -58,7 +89,7 @@ class Location:
     def drafting(self) -> Iterator[str]:
         """Give a hidden path to write to, and move it here if the block ends without an error."""
         self._require_vacant()
-        draft = Location(self.spark, self._path.getParent().toString()) / f"_draft-{uuid.uuid4().hex}"
+        draft = self / f"../_draft-{uuid.uuid4().hex}"
         yield draft.uri
         self._require_vacant()
         if not self._fs.rename(draft._path, self._path):
@@ -68,7 +99,7 @@ class Location:
         """Write the rows here as a new Parquet table, and return that table."""
         with self.drafting() as draft:
             rows.write.partitionBy(*partition_by).parquet(draft)
-        return self.spark.read.schema(rows.schema).parquet(self.uri).select(*rows.columns)
+        return self.read(rows.schema)
 
     def _require_vacant(self) -> None:
         if self.exists():

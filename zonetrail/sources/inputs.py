@@ -34,10 +34,9 @@ def require_columns(table: DataFrame, columns: list[str], source: str) -> None:
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet`` as its declared columns. A missing path or column is an error."""
-    path = existing_path(spark, f"{folder}/{name}.parquet")
-    schema = INPUT_TABLES[name]
-    table = spark.read.parquet(path)
-    require_columns(table, schema.fieldNames(), path)
+    location = Location(spark, f"{folder}/{name}.parquet").required()
+    table, schema = location.read(), INPUT_TABLES[name]
+    require_columns(table, schema.fieldNames(), location.uri)
     return table.select(*(F.col(field.name).cast(field.dataType) for field in schema))
 
 
@@ -61,7 +60,7 @@ def read_targets(
     A missing path or column is an error, since an empty run would hide the mistake.
     """
     _require_target_format(file_format)
-    path = existing_path(spark, path)
+    path = Location(spark, path).required().pattern
     declared = StructType().add(column, StringType())
     if file_format == "text":
         entries = spark.read.schema(declared).text(path)
@@ -87,14 +86,6 @@ def write_targets(targets: DataFrame, path: str, file_format: str = "parquet") -
     targets.select("domain").write.format(file_format).options(**options).save(path)
 
 
-def existing_path(spark: SparkSession, path: str) -> str:
-    """The path in full, or :class:`FileNotFoundError`."""
-    location = Location(spark, path)
-    if not location.exists():
-        raise FileNotFoundError(f"{location} does not exist")
-    return location.uri
-
-
 def _require_target_format(file_format: str) -> None:
     if file_format not in TARGET_FORMATS:
         raise ValueError(f"unknown format {file_format!r}; expected one of {', '.join(TARGET_FORMATS)}")

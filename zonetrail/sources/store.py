@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from zonetrail.concurrency import run_concurrently
-from zonetrail.schemas import HISTORY_TABLES, RUNS, History
+from zonetrail.schemas import HISTORY_TABLES, RUNS, History, conform
 from zonetrail.sources.files import Location
 from zonetrail.sources.literals import literal_frame
 
@@ -39,18 +39,19 @@ class HistoryStore:
         self.root = Location(spark, root)
         pointer = self.root / "_base"
         self.base = HistoryStore(spark, pointer.read_text()) if pointer.exists() else None
+        self._inherited: dict[str, DataFrame] = {}
 
     @classmethod
     def create(cls, spark: SparkSession, root: str, base: str | None = None) -> "HistoryStore":
         """Open a store for writing, and create whatever it still lacks.
 
         With ``base``, the store continues the history in that folder without copying or changing it:
-        reads see both, and appends go to ``root``.
+        reads see both, and appends go to ``root``. Nothing may be added to the base after that.
         """
         store = cls(spark, root)
         base_uri = Location(spark, base or root).uri
         if base_uri != store.root.uri and base_uri != (store.base and store.base.root.uri):
-            if store.base or any(store._folder(table).children() for table in HISTORY_TABLES):
+            if store.base or not all(store._folder(table).is_empty() for table in HISTORY_TABLES):
                 raise ValueError(f"{store.root} holds a history that does not continue {base_uri}")
             (store.root / "_base").write_text(base_uri)
             store.base = cls(spark, base_uri)
@@ -121,7 +122,7 @@ class HistoryStore:
         if "id" not in rows.columns:
             rows = rows.withColumn("id", F.monotonically_increasing_id() + F.lit(last_id) + 1)
         written = Observation()
-        rows = rows.to(_STORED_SCHEMAS[table]).observe(
+        rows = conform(rows, _STORED_SCHEMAS[table]).observe(
             written, F.count("*").alias("n_rows"), F.greatest(F.max("id"), F.lit(last_id)).alias("last_id")
         )
         writer = rows.write
@@ -133,11 +134,11 @@ class HistoryStore:
             self._reserve_ids(table, written.get["last_id"])
         return written.get["n_rows"]
 
-    def load(self, history: History) -> None:
-        """Fill an empty store with a history, keeping its ids. This also compacts a store of many parts."""
+    def load(self, source: "HistoryStore") -> None:
+        """Fill an empty store with another's history, keeping its ids. This compacts a store of many parts."""
         if self.base or any(set(self._folder(table).children()) - {"part=load"} for table in HISTORY_TABLES):
             raise ValueError(f"{self.root} is not empty")
-        tables = history.by_name()
+        tables = source.history().by_name() | {"runs": source.ledger}
         run_concurrently(self.spark, lambda table: self.append(table, tables[table], "load"), tables)
 
     def _enter(self, event: str, entries: list[tuple]) -> None:
@@ -154,18 +155,20 @@ class HistoryStore:
 
     def _read(self, table: str) -> DataFrame:
         schema, folder = _STORED_SCHEMAS[table], self._folder(table)
-        if folder.exists():
-            rows = self.spark.read.schema(schema).parquet(folder.uri).select(*schema.fieldNames())
-        else:
-            rows = literal_frame(self.spark, [], schema)
-        return self.base._read(table).unionByName(rows) if self.base else rows
+        # The base does not change, so its files are listed only once.
+        if self.base and table not in self._inherited:
+            self._inherited[table] = self.base._read(table)
+        if folder.is_empty():
+            return self._inherited[table] if self.base else literal_frame(self.spark, [], schema)
+        rows = folder.read(schema)
+        return self._inherited[table].union(rows) if self.base else rows
 
     def _last_id(self, table: str) -> int:
         # Each append leaves its greatest id as a file name, so only the first one has to scan the table.
         reserved = (self.root / f"_last_ids/{table}").children()
         if reserved:
             return max(map(int, reserved))
-        if self._folder(table).children():
+        if not self._folder(table).is_empty():
             return self._read(table).agg(F.max("id")).first()[0] or 0
         return self.base._last_id(table) if self.base else 0
 

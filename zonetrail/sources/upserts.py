@@ -66,7 +66,7 @@ class UpsertTable:
         stored = StructType([*self.schema, StructField("deleted", BooleanType()), StructField("version", LongType())])
         if not folders:
             return literal_frame(self.spark, [], stored)
-        return self.spark.read.schema(stored).parquet(*(f"{self.root}/{folder}" for folder in folders))
+        return self.spark.read.schema(stored).parquet(*((self.root / folder).pattern for folder in folders))
 
     def _folders(self, before: int | None) -> list[str]:
         """The last snapshot before a version, and the changes between the two."""

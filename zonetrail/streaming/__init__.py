@@ -1,5 +1,6 @@
 """Structured Streaming jobs over feeds of tries and of finished lookups.
 
 They count a repeated row once and a late row however late it is, so their results do not depend on
-the order or batching of arrivals. For that reason they set no watermark.
+the order or batching of arrivals. For that reason they set no watermark. A caller that can bound the
+lateness of lookups may set one on ``resolved_at``; ids and windows older than that are then forgotten.
 """

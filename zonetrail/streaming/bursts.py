@@ -13,7 +13,7 @@ from zonetrail.functions.statuses import NXDOMAIN, is_failure
 from zonetrail.functions.times import floor_time, seconds_between
 from zonetrail.operators.resolution import complete_results
 from zonetrail.sources.upserts import UpsertTable
-from zonetrail.streaming.jobs import StreamJob, upsert_once
+from zonetrail.streaming.jobs import StreamJob, once_each, upsert_once
 
 BURST_KEY = ["name", "first_at"]
 
@@ -29,7 +29,7 @@ def failure_bursts(
         complete_results(feed)
         .where(is_failure())
         .select("result_id", "name", "status", "resolved_at")
-        .dropDuplicates(["result_id"])
+        .transform(once_each)
         .select(
             "name",
             F.col("resolved_at").alias("first_at"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from zonetrail.ingestion.collection import recover
 from zonetrail.ingestion.staging import Staging, register_names
 from zonetrail.operators.facts import lookups_with_answers
+from zonetrail.operators.registry import attach_domain_ids
 from zonetrail.operators.resolution import complete_results, latest_results
 from zonetrail.sources.store import HistoryStore
 from zonetrail.streaming.jobs import StreamJob
@@ -47,5 +48,5 @@ def ingest_deliveries(store: HistoryStore, rows: DataFrame) -> None:
         assigned = rows.withColumn("run_id", run_of.cast("map<long,long>")[F.col("batch_id")]).dropna(subset="run_id")
         register_names(store, complete_results(assigned).select("name").distinct())
         staging = Staging(store, run_ids[0], run_ids[-1])
-        staging.add(latest_results(assigned, within=["run_id"]))
+        staging.add(attach_domain_ids(latest_results(assigned, within=["run_id"]), store.domains))
         staging.complete()

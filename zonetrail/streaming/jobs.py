@@ -33,6 +33,11 @@ class StreamJob:
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint")
 
 
+def once_each(results: DataFrame) -> DataFrame:
+    """Drop the copies in a lookup feed. They share their time, and naming it lets a watermark expire their ids."""
+    return results.dropDuplicates(["result_id", "resolved_at"])
+
+
 def upsert_once(
     table: UpsertTable,
     batch: DataFrame,

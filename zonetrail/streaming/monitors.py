@@ -15,13 +15,17 @@ from zonetrail.operators.state import RECORD_KEY
 from zonetrail.schemas import QUESTION
 from zonetrail.sources.scratch import materialize
 from zonetrail.sources.upserts import UpsertTable
-from zonetrail.streaming.jobs import StreamJob, keep_table, upsert_once
+from zonetrail.streaming.jobs import StreamJob, keep_table, once_each, upsert_once
 
 
 def _windows(length: timedelta, slide: timedelta) -> Column:
     return F.window("resolved_at", f"{micros(length)} microseconds", f"{micros(slide)} microseconds")
 
 
+def _by_window_start(windowed: DataFrame) -> DataFrame:
+    return windowed.withColumn("window", F.col("window.start")).withColumnRenamed("window", "window_start")
+
+
 def collapse_retries(responses: DataFrame, folder: str, max_attempts: int = MAX_ATTEMPTS) -> StreamJob:
     """One outcome for each question in a stream of tries, revised whenever another try arrives."""
     tries = usable_tries(responses, max_attempts).dropDuplicates(["response_id"])
@@ -43,8 +47,8 @@ def status_windows(feed: DataFrame, folder: str, length: timedelta = HOUR) -> St
     figures = (
         complete_results(feed)
         .select("result_id", "record_type", "status", "resolved_at")
-        .dropDuplicates(["result_id"])
-        .groupBy(_windows(length, length)["start"].alias("window_start"), "record_type")
+        .transform(once_each)
+        .groupBy(_windows(length, length), "record_type")
         .agg(
             F.count("*").alias("n_lookups"),
             *(F.count_if(status == name).alias(f"n_{name}") for name in named),
@@ -52,7 +56,7 @@ def status_windows(feed: DataFrame, folder: str, length: timedelta = HOUR) -> St
             (F.count_if(~statuses.is_failure()) / F.count("*")).alias("success_rate"),
         )
     )
-    return keep_table(figures, folder, ["window_start", "record_type"])
+    return keep_table(_by_window_start(figures), folder, ["window_start", "record_type"])
 
 
 def fast_flux(
@@ -67,26 +71,26 @@ def fast_flux(
 
     An alert is withdrawn if later rows lift its window's mean TTL above ``max_ttl``.
     """
-    key = ["name", "window_start"]
     lookups = complete_results(feed).where(
         (F.col("status") == statuses.OK) & F.col("record_type").isin(*ADDRESS_TYPES)
     )
 
     def windowed_answers(rows: DataFrame) -> DataFrame:
         answers = rows.select("name", "resolved_at", F.inline("records")).dropna(subset="value")
-        return answers.select("name", _windows(length, slide)["start"].alias("window_start"), "value", "ttl")
+        return answers.select("name", _windows(length, slide), "value", "ttl")
 
     # A stream cannot count distinct values, and a set in the state could grow without bound. Instead
     # one branch passes each address once per window, and the other passes every TTL.
     addresses = windowed_answers(lookups).drop("ttl").dropDuplicates()
-    ttls = windowed_answers(lookups.dropDuplicates(["result_id"])).drop("value")
+    ttls = windowed_answers(once_each(lookups)).drop("value")
     windows = (
         addresses.unionByName(ttls, allowMissingColumns=True)
-        .groupBy(*key)
+        .groupBy("name", "window")
         .agg(F.count("value").alias("n_addresses"), F.avg("ttl").alias("avg_ttl"))
+        .where(F.col("n_addresses") >= min_addresses)
     )
     is_calm = F.coalesce(F.col("avg_ttl") > max_ttl, F.lit(True))
-    return keep_table(windows.where(F.col("n_addresses") >= min_addresses).withColumn("deleted", is_calm), folder, key)
+    return keep_table(_by_window_start(windows).withColumn("deleted", is_calm), folder, ["name", "window_start"])
 
 
 def new_values(feed: DataFrame, folder: str, domains: DataFrame, records: DataFrame) -> StreamJob:
@@ -99,7 +103,7 @@ def new_values(feed: DataFrame, folder: str, domains: DataFrame, records: DataFr
     sightings = (
         complete_results(feed)
         .where(F.col("status") == statuses.OK)
-        .dropDuplicates(["result_id"])
+        .transform(once_each)
         .withColumn("value", F.explode(statuses.record_values()))
         .groupBy(*key)
         .agg(F.min("resolved_at").alias("first_seen"), F.count("*").alias("n_sightings"))

@@ -16,7 +16,7 @@ from zonetrail.operators.resolution import complete_results
 from zonetrail.operators.skew import salted_join
 from zonetrail.schemas import QUESTION
 from zonetrail.sources.upserts import UpsertTable
-from zonetrail.streaming.jobs import StreamJob, upsert_once
+from zonetrail.streaming.jobs import StreamJob, once_each, upsert_once
 
 EVENT_ORDER = ["resolved_at", "result_id"]
 
@@ -54,7 +54,7 @@ def _track(
 ) -> StreamJob:
     """Keep one row for each observation whose ``state`` differs from the ``previous`` one of its key."""
     spark = observations.sparkSession
-    stream = observations.select(*keys, *EVENT_ORDER, "state").dropDuplicates(["result_id"])
+    stream = once_each(observations.select(*keys, *EVENT_ORDER, "state"))
     seen = UpsertTable(spark, f"{folder}/observations", [*keys, "result_id"], stream.schema)
     with_previous = stream.withColumn("previous", F.struct("resolved_at", "state"))
     steps = UpsertTable(spark, f"{folder}/table", ["result_id"], with_previous.schema)
