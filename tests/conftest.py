@@ -28,6 +28,7 @@ def strained_spark(spark):
     """A session that treats small tables as large and skewed ones, in a time zone off the whole hour."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "4k")
     session.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
     session.conf.set(ROWS_PER_SALT_SETTING, "3")
     return session

@@ -1,22 +1,30 @@
 """Every job that SQL can state gives what its statement gives."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_matches_sql
 from zonetrail.plans.catalog import JOBS
 from zonetrail.plans.sql import has_statement, statement
 
-pytestmark = pytest.mark.parametrize("name", [name for name in JOBS if has_statement(name)])
-
-
-def test_on_sample_data(spark, samples, name):
-    folder = str(samples / "sf0.001")
-    assert_matches_sql(JOBS[name](spark, folder), statement(name), folder)
-
-
-def test_on_awkward_data(strained_spark, awkward_dir, name):
-    assert_matches_sql(JOBS[name](strained_spark, awkward_dir), statement(name), awkward_dir)
-
 
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(JOBS[name](spark, empty_dir), statement(name), empty_dir)
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def running(request, spark, strained_spark, samples, awkward_dir, empty_dir):
+    """A data folder, and the selected jobs running on it side by side, since tiny jobs leave most cores idle."""
+    session, folder = {
+        "sample": (spark, str(samples / "sf0.001")),
+        "awkward": (strained_spark, awkward_dir),
+        "empty": (spark, empty_dir),
+    }[request.param]
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    names = [params["name"] for params in selected if params["running"] == request.param]
+    pool = ThreadPoolExecutor(4)
+    yield folder, {name: pool.submit(lambda job: job(session, folder).toArrow(), JOBS[name]) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if has_statement(name)])
+def test_job_matches_its_statement(running, name):
+    folder, results = running
+    assert_matches_sql(results[name].result(), statement(name), folder)

@@ -71,6 +71,13 @@ def test_using_results_twice_repeats_no_lookup(spark):
     assert_rows(results, rows_of(results))
 
 
+def test_a_plan_of_several_waves_is_resolved_whole(spark, monkeypatch):
+    monkeypatch.setattr("zonetrail.operators.bulk.LOOKUPS_PER_TASK", 20)
+    names = [f"d{number}.test" for number in range(100)]
+    results = resolve_bulk(plan_for(spark, names), lambda *_: Reply("NOERROR", ["x"]), LookupOptions(max_concurrency=2))
+    assert_rows(results.select("name", "status"), [(name, "ok") for name in names])
+
+
 def test_a_fault_in_the_client_stops_the_job(spark):
     def client(*_):
         raise RuntimeError("misconfigured client")

@@ -4,31 +4,41 @@ import math
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from zonetrail.operators.resolution import with_outcome
 from zonetrail.schemas import QUESTION
 from zonetrail.sources.clients import REPLY_SCHEMA, LookupClient, LookupOptions, ask_in_batches
-from zonetrail.sources.scratch import materialize
+from zonetrail.sources.files import Location
+from zonetrail.sources.scratch import materialize_measuring, scratch_path
 
 MAX_THREADS_PER_TASK = 64
 
+# A task that dies repeats its lookups, so a large plan is worked off in waves of tasks about this big.
+LOOKUPS_PER_TASK = 250_000
+
 
 def resolve_bulk(plan: DataFrame, client: LookupClient, options: LookupOptions = LookupOptions()) -> DataFrame:
     """Make every planned lookup now, and return the plan with each result and its number of ``tries``.
 
-    Lookups have side effects and their answers change, so the replies are written to a table: using
-    the results again, or losing an executor later, repeats none. A task that fails midway repeats its
-    own lookups.
+    Lookups have side effects and their answers change, so the replies are written to a table. Using
+    the results again, or losing an executor later, repeats none of them.
     """
-    tasks, threads = share_out(options.max_concurrency, plan.sparkSession.sparkContext.defaultParallelism)
+    spark = plan.sparkSession
+    tasks, threads = share_out(options.max_concurrency, spark.sparkContext.defaultParallelism)
     ask = partial(ask_in_batches, client=client, options=options, threads=threads)
-    # The count is explicit because adaptive execution sizes tasks by bytes, and this work is waiting.
-    questions = plan.repartition(tasks, *QUESTION)
-    answered = StructType([*plan.schema, *from_arrow_schema(REPLY_SCHEMA)])
-    replies = materialize(questions.mapInArrow(ask, answered), "replies")
-    return with_outcome(replies).select(*plan.columns, "status", "tries", "records", "resolved_at")
+    questions, n_questions = materialize_measuring(plan, "plan", F.count("*"))
+    n_waves = max(math.ceil(n_questions / (tasks * LOOKUPS_PER_TASK)), 1)
+
+    replies = Location(spark, scratch_path(spark, "replies"))
+    schema = StructType([*questions.schema, *from_arrow_schema(REPLY_SCHEMA)])
+    for wave in range(n_waves):
+        in_wave = questions.where(F.pmod(F.xxhash64(*QUESTION), F.lit(n_waves)) == wave)
+        # The count is explicit because adaptive execution sizes tasks by bytes, and this work is waiting.
+        (replies / f"wave={wave}").publish(in_wave.repartition(tasks, *QUESTION).mapInArrow(ask, schema))
+    return with_outcome(replies.read(schema)).select(*plan.columns, "status", "tries", "records", "resolved_at")
 
 
 def share_out(max_concurrency: int, cores: int) -> tuple[int, int]:

@@ -5,24 +5,20 @@ in a table, and each micro-batch compares its own rows, and the rows they now pr
 """
 
 from collections.abc import Callable, Sequence
-from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonetrail.functions import statuses
-from zonetrail.functions.times import floor_time
 from zonetrail.operators.resolution import complete_results
 from zonetrail.operators.skew import salted_join
 from zonetrail.schemas import QUESTION
+from zonetrail.sources.scratch import temporary_table
 from zonetrail.sources.upserts import UpsertTable
 from zonetrail.streaming.jobs import StreamJob, once_each, upsert_once
 
 EVENT_ORDER = ["resolved_at", "result_id"]
 
-# The observations of one name are sorted in slots of this length, so a busy name is many small sorts.
-SLOT = timedelta(minutes=10)
-
 
 def record_changes(feed: DataFrame, folder: str) -> StreamJob:
     """Each value ``added`` or ``removed`` between consecutive conclusive lookups of a question."""
@@ -61,42 +57,52 @@ def _track(
 
     def write_batch(batch: DataFrame, version: int) -> None:
         upsert_once(seen, batch, version)
-        if not steps.has(version):
-            steps.upsert(_revised_steps(seen.upserted_in(version), seen.appended(before=version), keys), version)
+        if steps.has(version):
+            return
+        timeline = _timeline(seen.upserted_in(version), seen.appended(before=version), keys)
+        with temporary_table(_in_stretches(timeline, keys), "timeline") as stretches:
+            steps.upsert(_revised_steps(_with_previous(stretches, keys)), version)
 
     return StreamJob(stream, folder, write_batch, lambda: describe(steps.read()))
 
 
-def _revised_steps(arrived: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The steps into and out of newly arrived observations, marked ``deleted`` where no change is left."""
-    observation = F.struct(*EVENT_ORDER, "state", "is_new").alias("observation")
-    # Of a key's observations before its earliest arrival only the last can matter, so they collapse.
+def _observation() -> Column:
+    return F.struct(*EVENT_ORDER, "state", "is_new")
+
+
+def _timeline(arrived: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The arrived observations, marked ``is_new``, with the stored ones that they could be next to."""
     earliest = arrived.groupBy(*keys).agg(F.min("resolved_at").alias("earliest"))
+    # Of a key's observations before its earliest arrival only the last can matter, so they collapse.
     context = (
         salted_join(stored, earliest, keys, spread_by=["result_id"])
         .withColumn("is_new", F.lit(False))
         .groupBy(*keys, F.when(F.col("resolved_at") >= F.col("earliest"), F.col("result_id")))
-        .agg(F.max(observation).alias("observation"))
-    )
-    rows = arrived.withColumn("is_new", F.lit(True)).select(*keys, observation)
-    ordered = _with_previous(rows.union(context.select(*rows.columns)), keys)
-    differs = F.col("state") != F.col("previous.state")
-    return (
-        ordered.select(*keys, "observation.*", "previous")
-        .where(F.when(F.col("is_new"), differs).otherwise(F.col("previous.is_new")))
-        .withColumns({"deleted": ~differs, "previous": F.struct("previous.resolved_at", "previous.state")})
+        .agg(F.max(_observation()).alias("observation"))
     )
+    return arrived.withColumn("is_new", F.lit(True)).unionByName(context.select(*keys, "observation.*"))
 
 
-def _with_previous(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the ``previous`` observation of the same key, without sending a whole key to one task."""
-    slot_key = [*keys, "slot"]
-    slotted = rows.withColumn("slot", floor_time("observation.resolved_at", SLOT))
-    last_of_earlier_slot = F.lag("last").over(Window.partitionBy(*keys).orderBy("slot"))
-    carried = (
-        slotted.groupBy(*slot_key)
-        .agg(F.max("observation").alias("last"))
-        .select(*slot_key, last_of_earlier_slot.alias("carried"))
-    )
-    within_slot = F.lag("observation").over(Window.partitionBy(*slot_key).orderBy("observation"))
-    return slotted.join(carried, slot_key).withColumn("previous", F.coalesce(within_slot, "carried"))
+def _in_stretches(timeline: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Cut the timeline into numbered stretches of even size. Write them out to fix their boundaries."""
+    return timeline.repartitionByRange(*keys, *EVENT_ORDER).withColumn("stretch", F.spark_partition_id())
+
+
+def _with_previous(stretches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the ``previous`` observation of the same key.
+
+    Each stretch is sorted on its own and is handed the last row of the stretch before it, so even the
+    busiest key never goes to one task.
+    """
+    stretch = [*keys, "stretch"]
+    handed_over = F.lag("last").over(Window.partitionBy(*keys).orderBy("stretch")).alias("handed_over")
+    seams = stretches.groupBy(*stretch).agg(F.max(_observation()).alias("last")).select(*stretch, handed_over)
+    within = F.lag(_observation()).over(Window.partitionBy(*stretch).orderBy(*EVENT_ORDER))
+    return stretches.join(seams, stretch).withColumn("previous", F.coalesce(within, "handed_over"))
+
+
+def _revised_steps(steps: DataFrame) -> DataFrame:
+    """The steps into and out of new observations. A stored one that no longer differs is ``deleted``."""
+    differs = F.col("state") != F.col("previous.state")
+    affected = steps.where(F.when(F.col("is_new"), differs).otherwise(F.col("previous.is_new")))
+    return affected.withColumns({"deleted": ~differs, "previous": F.struct("previous.resolved_at", "previous.state")})
