@@ -93,6 +93,13 @@ def test_a_store_cannot_be_given_another_past(spark, tmp_path, plain_history):
         HistoryStore.create(spark, str(tmp_path / "store"), base=plain_history)
 
 
+def test_plain_tables_are_not_appended_to(spark, plain_history):
+    with pytest.raises(ValueError, match="not created as a store"):
+        HistoryStore.create(spark, plain_history)
+    with pytest.raises(ValueError, match="not created as a store"):
+        HistoryStore(spark, plain_history).start_run()
+
+
 def test_a_loaded_history_reads_back_exactly_and_by_name(spark, tmp_path, awkward_dir):
     source, store = HistoryStore(spark, awkward_dir), HistoryStore.create(spark, str(tmp_path))
     store.load(source)

@@ -18,7 +18,7 @@ from zonetrail.session import build_session
 from zonetrail.sources.files import Location
 from zonetrail.sources.inputs import MissingColumnError, read_input
 from zonetrail.sources.scratch import materialize, scratch_path
-from zonetrail.sources.store import HistoryStore
+from zonetrail.sources.store import HistoryStore, StoreError
 
 logger = logging.getLogger(__name__)
 
@@ -37,7 +37,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("zonetrail").setLevel(logging.INFO)
     try:
         return options.command(options)
-    except (FileNotFoundError, FileExistsError, MissingColumnError, SettingsError, UsageError) as mistake:
+    except (FileNotFoundError, FileExistsError, MissingColumnError, SettingsError, StoreError, UsageError) as mistake:
         parser.exit(2, f"{parser.prog}: {mistake}\n")
 
 

@@ -16,7 +16,7 @@ from zonetrail.operators.targets import expand_lookups, target_names
 from zonetrail.schemas import SERIES
 from zonetrail.sources.clients import LookupClient, LookupOptions, dnspython_client
 from zonetrail.sources.inputs import require_columns
-from zonetrail.sources.store import HistoryStore
+from zonetrail.sources.store import HistoryStore, StoreError
 
 logger = logging.getLogger(__name__)
 
@@ -82,7 +82,7 @@ def resume_run(
     """Finish an interrupted run by making only the lookups that it has neither logged nor staged."""
     require_columns(targets, ["domain"], "the target list")
     if store.runs.where((F.col("id") == run_id) & F.col("finished_at").isNull()).isEmpty():
-        raise ValueError(f"{store.root} has no unfinished run {run_id}")
+        raise StoreError(f"{store.root} has no unfinished run {run_id}")
     staging = Staging(store, run_id)
     staging.append_records()
     staging.append_log()

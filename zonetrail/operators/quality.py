@@ -1,17 +1,16 @@
 """Keys, references and required columns. Parquet enforces none of them, so they are checked as data."""
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonetrail.functions.bitmaps import bit_of, block_of
 from zonetrail.functions.statuses import OK, STATUSES
+from zonetrail.operators.profiles import describe_tables
 from zonetrail.operators.skew import HotKeys, salted_join
 from zonetrail.schemas import DNS_RECORDS, LOOKUP, History
-from zonetrail.sources.literals import literal_frame
 from zonetrail.sources.scratch import materialize
 
 REQUIRED_COLUMNS = {
@@ -33,63 +32,60 @@ def integrity_audit(history: History, staged_records: DataFrame | None = None) -
     tables = history.by_name()
     if staged_records is not None:
         tables["staged_records"] = staged_records
-    facts = {name: table for name, table in tables.items() if "run_id" in table.columns}
+    null_checks = [_null_checks(name, table) for name, table in tables.items()]
+    return reduce(DataFrame.union, [*null_checks, _uniqueness_checks(tables), _lookup_checks(tables)])
+
+
+def _null_checks(table_name: str, table: DataFrame) -> DataFrame:
+    required = REQUIRED_COLUMNS[table_name]
+    return _totals(table, {(table_name, f"null_{name}"): F.col(name).isNull().cast("int") for name in required})
+
+
+def _uniqueness_checks(tables: Mapping[str, DataFrame]) -> DataFrame:
     keys = {name: table.select("id") for name, table in tables.items()}
-    keys["domains"] = history.domains.select("id", "name")
-    checks = F.create_map(
-        F.concat(F.lit("null_"), "column_name"),
-        F.col("n_nulls"),
-        F.concat(F.lit("unique_"), "column_name"),
-        F.col("n_rows") - F.col("n_nulls") - F.col("n_distinct"),
-    )
-    key_checks = describe_tables(keys).select("table_name", F.explode(checks).alias("check_name", "violations"))
-    return key_checks.union(_fact_checks(history, facts))
-
-
-def _fact_checks(history: History, facts: Mapping[str, DataFrame]) -> DataFrame:
-    """Check all fact tables in one shuffle, by first reducing them to counts per lookup."""
-    tagged = []
-    for name, table in facts.items():
-        payload = F.col(REQUIRED_COLUMNS[name][-1])
-        status = F.col("status") if "status" in table.columns else F.lit(None).cast("string")
-        tagged.append(
-            table.select(
-                *LOOKUP, F.lit(name).alias("source"), payload.isNull().alias("blank"), status.alias("status")
-            )
-        )
-    source = F.col("source")
-    per_lookup = (
-        reduce(DataFrame.union, tagged)
+    keys["domains"] = tables["domains"].select("id", "name")
+    repeats = F.col("n_rows") - F.col("n_nulls") - F.col("n_distinct")
+    return describe_tables(keys).select("table_name", F.concat(F.lit("unique_"), "column_name"), repeats)
+
+
+def _lookup_checks(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """References to runs and domains, and the agreement of the log with the records."""
+    facts = {name: table for name, table in tables.items() if "run_id" in table.columns}
+    checks = {
+        ("resolution_log", "unknown_status"): F.col("n_unknown"),
+        ("resolution_log", "ok_without_records"): F.when(F.col("n_dns_records") == 0, F.col("n_ok")),
+        ("dns_records", "records_without_ok"): F.when(F.col("n_ok") == 0, F.col("n_dns_records")),
+    }
+    lookups = _rows_per_lookup(facts)
+    for kind, parents in {"run": tables["runs"], "domain": tables["domains"]}.items():
+        lookups = lookups.join(_known(parents, kind), f"{kind}_id", "left")
+        is_orphan = F.col(f"{kind}_id").isNotNull() & F.col(f"known_{kind}").isNull()
+        checks |= {(name, f"orphan_{kind}_id"): F.when(is_orphan, F.col(f"n_{name}")) for name in facts}
+    return _totals(lookups, checks)
+
+
+def _rows_per_lookup(facts: Mapping[str, DataFrame]) -> DataFrame:
+    """Per lookup, ``n_<table>`` for each fact table and its ``n_ok`` and ``n_unknown`` statuses, in one shuffle."""
+    tagged = [table.withColumn("source", F.lit(name)) for name, table in facts.items()]
+    return (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
         .groupBy(*LOOKUP)
         .agg(
-            F.count_if(F.col("status") == OK).alias("ok"),
-            F.count_if(~F.col("status").isin(*STATUSES)).alias("unknown"),
-            *(F.count_if(source == name).alias(name) for name in facts),
-            *(F.count_if((source == name) & F.col("blank")).alias(f"{name}_blank") for name in facts),
+            *(F.count_if(F.col("source") == name).alias(f"n_{name}") for name in facts),
+            F.count_if(F.col("status") == OK).alias("n_ok"),
+            F.count_if(~F.col("status").isin(*STATUSES)).alias("n_unknown"),
         )
     )
-    checks = {
-        ("resolution_log", "unknown_status"): F.col("unknown"),
-        ("resolution_log", "ok_without_records"): F.when(F.col("dns_records") == 0, F.col("ok")),
-        ("dns_records", "records_without_ok"): F.when(F.col("ok") == 0, F.col("dns_records")),
-    }
-    faults = {f"null_{column}": F.col(column).isNull() for column in LOOKUP} | {
-        "orphan_run_id": F.col("run_id").isNotNull() & F.col("known_run").isNull(),
-        "orphan_domain_id": F.col("domain_id").isNotNull() & F.col("known_domain").isNull(),
-    }
-    for name in facts:
-        checks[name, f"null_{REQUIRED_COLUMNS[name][-1]}"] = F.col(f"{name}_blank")
-        checks |= {(name, check): F.when(fault, F.col(name)) for check, fault in faults.items()}
+
+
+def _totals(rows: DataFrame, checks: Mapping[tuple[str, str], Column]) -> DataFrame:
+    """One result row for each table and check name, with the sum of its violations over the rows."""
     totals = [
         F.struct(F.lit(table_name), F.lit(check_name), F.coalesce(F.sum(violations), F.lit(0)))
         for (table_name, check_name), violations in checks.items()
     ]
-    return (
-        per_lookup.join(_known(history.runs, "run"), "run_id", "left")
-        .join(_known(history.domains, "domain"), "domain_id", "left")
-        .agg(F.array(*totals).alias("totals"))
-        .select(F.inline("totals"))
-    )
+    listed = rows.agg(F.array(*totals).alias("totals")).select(F.inline("totals"))
+    return listed.toDF("table_name", "check_name", "violations")
 
 
 def _known(parents: DataFrame, kind: str) -> DataFrame:
@@ -129,42 +125,3 @@ def check_staged_records(staged_records: DataFrame, history: History) -> DataFra
     )
     checked = salted_join(screened, claims.join(holders, "id", "left"), ["id"], spread_by=columns, how="left")
     return checked.select(*columns, "n_copies", outcome.alias("outcome"))
-
-
-def describe_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Each column of the named tables with its position, its type, and exact row, null and distinct counts."""
-    columns = [
-        (table_name, column_name, ordinal, data_type)
-        for table_name, table in tables.items()
-        for ordinal, (column_name, data_type) in enumerate(table.dtypes, start=1)
-    ]
-    cells = [
-        tables[table_name].select(F.lit(number).alias("column"), *_as_set_member(F.col(column_name), data_type))
-        for number, (table_name, column_name, _, data_type) in enumerate(columns)
-    ]
-    counts = (
-        reduce(DataFrame.union, cells)
-        .toDF("column", "text", "block", "bit")
-        .groupBy("column", "text", "block")
-        .agg(F.count("*").alias("n_rows"), F.bit_or("bit").alias("word"))
-        .groupBy("column")
-        .agg(
-            F.sum("n_rows").alias("n_rows"),
-            F.sum(F.when(F.col("word").isNull(), F.col("n_rows"))).alias("n_nulls"),
-            F.sum(F.bit_count("word")).alias("n_distinct"),
-        )
-    )
-    declared = literal_frame(
-        counts.sparkSession,
-        [(number, *column) for number, column in enumerate(columns)],
-        "column int, table_name string, column_name string, ordinal int, data_type string",
-    )
-    return declared.join(counts, "column", "left").drop("column").fillna(0)
-
-
-def _as_set_member(cell: Column, data_type: str) -> tuple[Column, Column, Column]:
-    """``text, block, bit`` of a cell. Ids lie close together, so bitmaps shrink their shuffle up to 64 times."""
-    if data_type in ("int", "bigint", "timestamp"):
-        number = F.unix_micros(cell) if data_type == "timestamp" else cell.cast("long")
-        return F.lit(None).cast("string"), block_of(number), bit_of(number)
-    return cell.cast("string"), F.lit(None).cast("long"), F.when(cell.isNotNull(), 1).cast("long")

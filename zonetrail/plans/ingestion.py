@@ -1,7 +1,7 @@
 """Jobs that write to a history store.
 
 ``output`` is the store. Unless a job says that it starts a new store, the store continues the history
-in the data folder without copying it. Pass the data folder itself to append in place.
+in the data folder without copying it. If that folder is a store, pass it to append in place.
 """
 
 from collections.abc import Callable
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from zonetrail.ingestion import collection, loading
 from zonetrail.ingestion.staging import register_names, with_registered_ids
-from zonetrail.operators import facts, incremental, quality, registry, resolution, runs, targets
+from zonetrail.operators import facts, incremental, profiles, registry, resolution, runs, targets
 from zonetrail.plans import planning, reporting
 from zonetrail.schemas import QUESTION, History
 from zonetrail.sources.clients import LookupClient, LookupOptions, dnspython_client
@@ -140,7 +140,7 @@ def scan_tables(spark: SparkSession, data_dir: str, output: str | None = None) -
     for name, location in locations.items():
         history = HistoryStore(spark, location).history()
         history.create_views(f"{name}_")
-        descriptions.append(quality.describe_tables(history.by_name()).select(F.lit(name).alias("store"), "*"))
+        descriptions.append(profiles.describe_tables(history.by_name()).select(F.lit(name).alias("store"), "*"))
     return DataFrame.union(*descriptions)
 
 

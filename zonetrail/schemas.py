@@ -73,7 +73,7 @@ LOOKUP = ["domain_id", "record_type", "run_id"]
 
 def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """Just the schema's columns, in its order and types. A missing column is an error."""
-    return rows.selectExpr(*schema.fieldNames()).to(schema)
+    return rows.selectExpr(*(f"CAST({field.name} AS {field.dataType.simpleString()})" for field in schema))
 
 
 @dataclass(frozen=True)

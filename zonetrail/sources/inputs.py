@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from zonetrail.schemas import INPUT_TABLES
+from zonetrail.schemas import INPUT_TABLES, conform
 from zonetrail.sources.files import Location
 
 TARGET_FORMATS = ("parquet", "csv", "json", "text")
@@ -37,14 +37,13 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     location = Location(spark, f"{folder}/{name}.parquet").required()
     table, schema = location.read(), INPUT_TABLES[name]
     require_columns(table, schema.fieldNames(), location.uri)
-    return table.select(*(F.col(field.name).cast(field.dataType) for field in schema))
+    return conform(table, schema)
 
 
 def read_record_types(spark: SparkSession, folder: str) -> list[str]:
     """The distinct types in the folder's ``record_types`` table, in the order they were first listed."""
-    first_listed = read_input(spark, folder, "record_types").groupBy("record_type").agg(
-        F.min("entry_no").alias("entry_no")
-    )
+    listed = read_input(spark, folder, "record_types")
+    first_listed = listed.groupBy("record_type").agg(F.min("entry_no").alias("entry_no"))
     entries = first_listed.orderBy("entry_no").take(MAX_RECORD_TYPES + 1)
     if len(entries) > MAX_RECORD_TYPES:
         raise ValueError(f"{folder} lists more than {MAX_RECORD_TYPES} record types")

@@ -31,12 +31,17 @@ LEDGER = StructType([*RUNS.fields, StructField("delivery", LongType())])
 _STORED_SCHEMAS = {**HISTORY_TABLES, "runs": LEDGER}
 
 
+class StoreError(ValueError):
+    """A store is not in a state that allows the write."""
+
+
 class HistoryStore:
     """Reads and appends to the history in ``root``. Tables that do not exist yet read as empty."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Location(spark, root)
+        self._last_ids = self.root / "_last_ids"
         pointer = self.root / "_base"
         self.base = HistoryStore(spark, pointer.read_text()) if pointer.exists() else None
         self._inherited: dict[str, DataFrame] = {}
@@ -49,12 +54,11 @@ class HistoryStore:
         reads see both, and appends go to ``root``. Nothing may be added to the base after that.
         """
         store = cls(spark, root)
-        base_uri = Location(spark, base or root).uri
-        if base_uri != store.root.uri and base_uri != (store.base and store.base.root.uri):
-            if store.base or not all(store._folder(table).is_empty() for table in HISTORY_TABLES):
-                raise ValueError(f"{store.root} holds a history that does not continue {base_uri}")
-            (store.root / "_base").write_text(base_uri)
-            store.base = cls(spark, base_uri)
+        if store._is_blank():
+            store._last_ids.make_folder()
+        store._require_writable()
+        if base is not None:
+            store._continue_from(cls(spark, base))
         for table in HISTORY_TABLES:
             store._folder(table).make_folder()
         return store
@@ -107,16 +111,15 @@ class HistoryStore:
         at = at or datetime.now(UTC)
         self._enter("finish", [(run_id, None, at, None) for run_id in run_ids])
 
-    def has_part(self, table: str, label: str) -> bool:
-        return self._part(table, label).exists()
-
     def append(self, table: str, rows: DataFrame, label: str) -> int:
         """Add the rows as the part ``label`` unless it exists, and return how many were added.
 
         Rows without an ``id`` column get ids above all earlier ones. The ids are unique but not
         consecutive, so that tasks number their rows independently.
         """
-        if self.has_part(table, label):
+        self._require_writable()
+        part = self._folder(table) / f"part={label}"
+        if part.exists():
             return 0
         last_id = self._last_id(table)
         if "id" not in rows.columns:
@@ -129,18 +132,34 @@ class HistoryStore:
         if table in FACT_TABLES:
             # Most jobs want one run or one record type. This layout lets their scans skip the rest.
             writer = rows.sortWithinPartitions("run_id", "record_type", "domain_id").write.partitionBy("run_id")
-        with self._part(table, label).drafting() as draft:
+        with part.drafting() as draft:
             writer.parquet(draft)
             self._reserve_ids(table, written.get["last_id"])
         return written.get["n_rows"]
 
     def load(self, source: "HistoryStore") -> None:
         """Fill an empty store with another's history, keeping its ids. This compacts a store of many parts."""
-        if self.base or any(set(self._folder(table).children()) - {"part=load"} for table in HISTORY_TABLES):
-            raise ValueError(f"{self.root} is not empty")
+        if not self._is_blank():
+            raise StoreError(f"{self.root} is not empty")
         tables = source.history().by_name() | {"runs": source.ledger}
         run_concurrently(self.spark, lambda table: self.append(table, tables[table], "load"), tables)
 
+    def _is_blank(self) -> bool:
+        return self.base is None and all(self._folder(table).is_empty() for table in HISTORY_TABLES)
+
+    def _require_writable(self) -> None:
+        # Spark would stop seeing the files of a plain table once a part lay beside them.
+        if not self._last_ids.exists():
+            raise StoreError(f"{self.root} was not created as a store; continue it or load it into one")
+
+    def _continue_from(self, base: "HistoryStore") -> None:
+        if base.root.uri in (store.root.uri for store in (self, self.base) if store):
+            return
+        if not self._is_blank():
+            raise StoreError(f"{self.root} holds a history that does not continue {base.root}")
+        (self.root / "_base").write_text(base.root.uri)
+        self.base = base
+
     def _enter(self, event: str, entries: list[tuple]) -> None:
         if entries:
             run_ids = [entry[0] for entry in entries]
@@ -150,9 +169,6 @@ class HistoryStore:
     def _folder(self, table: str) -> Location:
         return self.root / f"{table}.parquet"
 
-    def _part(self, table: str, label: str) -> Location:
-        return self.root / f"{table}.parquet/part={label}"
-
     def _read(self, table: str) -> DataFrame:
         schema, folder = _STORED_SCHEMAS[table], self._folder(table)
         # The base does not change, so its files are listed only once.
@@ -165,7 +181,7 @@ class HistoryStore:
 
     def _last_id(self, table: str) -> int:
         # Each append leaves its greatest id as a file name, so only the first one has to scan the table.
-        reserved = (self.root / f"_last_ids/{table}").children()
+        reserved = (self._last_ids / table).children()
         if reserved:
             return max(map(int, reserved))
         if not self._folder(table).is_empty():
@@ -173,6 +189,6 @@ class HistoryStore:
         return self.base._last_id(table) if self.base else 0
 
     def _reserve_ids(self, table: str, last_id: int) -> None:
-        marker = self.root / f"_last_ids/{table}/{last_id}"
+        marker = self._last_ids / f"{table}/{last_id}"
         if not marker.exists():
             marker.write_text("")
