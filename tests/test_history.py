@@ -3,8 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, at, history_of, history_rows, rows_of, write_tables
-from zonetrail.operators import availability, changes, incremental, runs, state, targets
+from tests.support import assert_rows, at, files_in, history_of, history_rows, rows_of, write_tables
+from zonetrail.ingestion.derived import refresh_silver
+from zonetrail.operators import availability, changes, incremental, parsing, runs, state, targets
 from zonetrail.plans import history as history_jobs
 
 DAY = 1440
@@ -54,6 +55,15 @@ def test_a_kept_sightings_table_catches_up_over_several_runs(spark, tmp_path):
     assert_rows(table.drop("domain_id", "record_type"), expected)
 
 
+def test_the_parsed_table_gains_only_the_rows_it_lacks(story, tmp_path):
+    refresh_silver(story.records.where("id <= 2"), str(tmp_path))
+    first_part = files_in(tmp_path / "part=0")
+    for _ in range(2):
+        assert_rows(refresh_silver(story.records, str(tmp_path)), rows_of(parsing.silver_records(story.records)))
+    assert files_in(tmp_path / "part=0") == first_part
+    assert sorted(path.name for path in tmp_path.glob("part=[12]/run_id=*")) == ["run_id=3", "run_id=4", "run_id=6"]
+
+
 def test_a_snapshot_can_be_of_any_run(spark):
     history = history_of(spark, [(1, "old", "A", "ok", ["x"]), (2, "new", "A", "ok", ["y"])])
     for run_id, name in {1: "old", None: "new"}.items():

@@ -33,9 +33,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = edges.select("a", "b")
     merges = []
     for seed in itertools.count():
-        ranked = edges.where(F.col("a") != F.col("b")).distinct().withColumns(
-            {f"{end}_rank": F.xxhash64(end, F.lit(seed)) for end in "ab"}
-        )
+        ranks = {f"{end}_rank": F.xxhash64(end, F.lit(seed)) for end in ("a", "b")}
+        ranked = edges.where(F.col("a") != F.col("b")).distinct().withColumns(ranks)
         stars, n_edges = materialize_measuring(ranked.mapInArrow(_as_stars, ranked.schema), "stars", F.count("*"))
         if not n_edges:
             break
@@ -74,15 +73,21 @@ def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a, b, a_rank, b_rank = (column.to_numpy() for column in pa.Table.from_batches(chunk).columns)
         nodes, first, ends = np.unique(np.concatenate([a, b]), return_index=True, return_inverse=True)
         ranks = np.concatenate([a_rank, b_rank])[first]
+        # With the nodes numbered by rank, the best of a group is simply its least.
         by_rank = np.argsort(ranks)
-        nodes, ranks, ends = nodes[by_rank], ranks[by_rank], np.argsort(by_rank)[ends].reshape(2, -1)
+        nodes, ranks = nodes[by_rank], ranks[by_rank]
+        centres = _least_connected(len(nodes), np.argsort(by_rank)[ends].reshape(2, -1))
+        leaves = np.flatnonzero(centres != np.arange(len(nodes)))
+        columns = [nodes[leaves], nodes[centres[leaves]], ranks[leaves], ranks[centres[leaves]]]
+        yield pa.RecordBatch.from_arrays(columns, schema=chunk[0].schema)
 
-        centre = np.arange(len(nodes))
-        while (centre[ends[0]] != centre[ends[1]]).any():
-            np.minimum.at(centre, centre[ends].max(axis=0), centre[ends].min(axis=0))
-            while (centre[centre] != centre).any():
-                centre = centre[centre]
 
-        leaves = np.flatnonzero(centre != np.arange(len(nodes)))
-        columns = [nodes[leaves], nodes[centre[leaves]], ranks[leaves], ranks[centre[leaves]]]
-        yield pa.RecordBatch.from_arrays(columns, schema=chunk[0].schema)
+def _least_connected(n_nodes: int, ends: np.ndarray) -> np.ndarray:
+    """For each node number, the least one connected to it. The two rows of ``ends`` are the edges' ends."""
+    roots = np.arange(n_nodes)
+    while (roots[ends[0]] != roots[ends[1]]).any():
+        # Hang the greater root of each edge under the lesser, then flatten the trees.
+        np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    return roots

@@ -1 +1 @@
-"""Jobs that add to a history store, and the validation that follows them."""
+"""Jobs that add to a history store, the validation that follows them, and tables derived from it."""

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonetrail.functions.rdata import STANDARD_TYPES
-from zonetrail.functions.statuses import NXDOMAIN, OK, is_conclusive
+from zonetrail.functions.statuses import NXDOMAIN, OK
 from zonetrail.models.behaviour import behaviour, feature_names, log_ttl
 from zonetrail.models.scoring import Scored, evaluate, fit_score
 from zonetrail.operators.availability import availability
-from zonetrail.operators.changes import record_changes
+from zonetrail.operators.changes import conclusive_steps, record_changes
 from zonetrail.operators.state import in_lookup_order
 from zonetrail.schemas import LOOKUP, SERIES, History
 from zonetrail.sources.scratch import materialize
@@ -62,28 +62,26 @@ def forecast_changes(log: DataFrame, records: DataFrame, min_lookups: int = 3) -
     it, learned from the earlier steps of all series, and ``changed`` is what happened.
     """
     steps = materialize(_described_steps(log, records), "series-steps")
-    features = steps.drop(*SERIES, "step", "is_last", "changed").columns
+    features = steps.drop(*SERIES, "position", "is_last", "changed").columns
     # The features take few values, so equal examples are counted and the fit stays small.
     examples = steps.where(~F.col("is_last")).groupBy(*features, "changed").count()
     score = fit_score(examples, features, "changed", weight="count", l2=0.002)
-    held_out = steps.where(F.col("is_last") & (F.col("step") >= min_lookups))
+    held_out = steps.where(F.col("is_last") & (F.col("position") >= min_lookups))
     return evaluate(held_out.select(*SERIES, "changed", score.alias("score")), F.col("changed"), "record changes")
 
 
 def _described_steps(log: DataFrame, records: DataFrame) -> DataFrame:
     """Each conclusive lookup after a series' first: whether it ``changed``, and what was known before it."""
-    conclusive = log.where(is_conclusive())
     in_order = in_lookup_order()
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    differences = record_changes(log, records)
-    lookups = (
-        conclusive.join(records.groupBy(*LOOKUP).agg(F.min("ttl").alias("ttl")), LOOKUP, "left")
-        .join(differences.select(*LOOKUP, F.lit(True).alias("changed")).distinct(), LOOKUP, "left")
-        .fillna({"changed": False})
+    ttls = records.groupBy(*LOOKUP).agg(F.min("ttl").alias("ttl"))
+    changes = record_changes(log, records).select(*LOOKUP, F.lit(True).alias("changed")).distinct()
+    is_step = F.col("position") > 1
+    lookups = conclusive_steps(log.join(ttls, LOOKUP, "left").join(changes, LOOKUP, "left")).withColumn(
+        "changed", is_step & F.col("changed").isNotNull()
     )
-    step = F.row_number().over(in_order)
     # The half and the one make the rate of a series without earlier steps an even chance.
-    change_rate = (F.count_if("changed").over(earlier) + 0.5) / (F.greatest(step - 2, F.lit(0)) + 1)
+    change_rate = (F.count_if("changed").over(earlier) + 0.5) / (F.count_if(is_step).over(earlier) + 1)
     features = {
         "change_odds": F.round(F.log(change_rate / (1 - change_rate)), 1),
         "ever_changed": F.bool_or("changed").over(earlier),
@@ -93,10 +91,5 @@ def _described_steps(log: DataFrame, records: DataFrame) -> DataFrame:
         "last_ttl": F.round(log_ttl(F.lag("ttl").over(in_order))),
         **{f"is_{kind}": F.col("record_type") == kind for kind in STANDARD_TYPES},
     }
-    return lookups.select(
-        *SERIES,
-        step.alias("step"),
-        F.lead("run_id").over(in_order).isNull().alias("is_last"),
-        "changed",
-        *(feature.cast("double").alias(name) for name, feature in features.items()),
-    ).where(F.col("step") > 1)
+    numbers = (feature.cast("double").alias(name) for name, feature in features.items())
+    return lookups.select(*SERIES, "position", "is_last", "changed", *numbers).where(is_step)

@@ -15,16 +15,31 @@ from zonetrail.schemas import SERIES
 from zonetrail.sources.scratch import materialize
 
 
+def conclusive_steps(log: DataFrame) -> DataFrame:
+    """The conclusive lookups, each with its ``position`` in its series, its ``prev_run_id`` and ``is_last``."""
+    in_order = in_lookup_order()
+    return log.where(is_conclusive()).withColumns(
+        {
+            "position": F.row_number().over(in_order).cast("long"),
+            "prev_run_id": F.lag("run_id").over(in_order),
+            "is_last": F.lead("run_id").over(in_order).isNull(),
+        }
+    )
+
+
+def _changed_values(steps: DataFrame, records: DataFrame) -> DataFrame:
+    return sets.changed_values(steps, sets.presence(records, SERIES), SERIES)
+
+
 def record_changes(log: DataFrame, records: DataFrame) -> DataFrame:
     """Every value ``added`` or ``removed`` between consecutive conclusive lookups of a series.
 
     A first sighting is no change, and neither is a new TTL.
     """
-    previous = F.lag("run_id").over(in_lookup_order()).alias("prev_run_id")
-    steps = log.where(is_conclusive()).select(*SERIES, previous, "run_id")
-    steps = steps.where(F.col("prev_run_id") != F.col("run_id"))
-    changes = sets.changed_values(steps, sets.presence(records, SERIES), SERIES)
-    return changes.withColumn("change", F.when(F.col("is_added"), "added").otherwise("removed")).drop("is_added")
+    steps = conclusive_steps(log).where(F.col("prev_run_id") != F.col("run_id"))
+    changes = _changed_values(steps.select(*SERIES, "position", "prev_run_id", "run_id"), records)
+    change = F.when(F.col("is_added"), "added").otherwise("removed").alias("change")
+    return changes.select(*SERIES, "prev_run_id", "run_id", "value", change)
 
 
 def record_validity_intervals(log: DataFrame, records: DataFrame) -> DataFrame:
@@ -32,13 +47,6 @@ def record_validity_intervals(log: DataFrame, records: DataFrame) -> DataFrame:
 
     A period ends at the first conclusive lookup without the value, and is open until there is one.
     """
-    lookups = log.where(is_conclusive()).withColumns(
-        {
-            "position": F.row_number().over(in_lookup_order()).cast("long"),
-            "prev_run_id": F.lag("run_id").over(in_lookup_order()),
-            "is_last": F.lead("run_id").over(in_lookup_order()).isNull(),
-        }
-    )
     # With a step in from nothing and a step out into nothing, every period is an addition and a removal.
     step_in = F.struct("position", "prev_run_id", "run_id", "resolved_at")
     step_out = F.struct(
@@ -48,10 +56,11 @@ def record_validity_intervals(log: DataFrame, records: DataFrame) -> DataFrame:
         F.lit(None).alias("resolved_at"),
     )
     own_steps = F.when(F.col("is_last"), F.array(step_in, step_out)).otherwise(F.array(step_in))
-    steps = lookups.select(*SERIES, F.inline(own_steps)).where(~F.col("prev_run_id").eqNullSafe(F.col("run_id")))
+    steps = conclusive_steps(log).select(*SERIES, F.inline(own_steps))
+    steps = steps.where(~F.col("prev_run_id").eqNullSafe(F.col("run_id")))
 
     of_value = Window.partitionBy(*RECORD_KEY).orderBy("position")
-    periods = sets.changed_values(steps, sets.presence(records, SERIES), SERIES).select(
+    periods = _changed_values(steps, records).select(
         *RECORD_KEY,
         "is_added",
         F.col("run_id").alias("first_run_id"),

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from zonetrail.ingestion.derived import refresh_value_sketches
 from zonetrail.operators import sketches
 from zonetrail.sources.scratch import scratch_path
 from zonetrail.sources.store import HistoryStore
-from zonetrail.sources.upserts import UpsertTable
 
 
 def approx_nameserver_reach(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,16 +14,9 @@ def approx_nameserver_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_values_by_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """About how many distinct values each run saw, and all runs up to it.
-
-    One sketch per run and type is kept in ``output``. A later call reads only the runs from the newest
-    sketched one on, since that one may have been unfinished.
-    """
-    every_run = sketches.value_sketches(HistoryStore(spark, data_dir).records)
-    table = UpsertTable(spark, output or scratch_path(spark, "sketches"), ["run_id", "record_type"], every_run.schema)
-    newest = table.read().agg({"run_id": "max"}).first()[0] if table.has(0) else None
-    table.upsert(every_run if newest is None else every_run.where(every_run.run_id >= newest))
-    return sketches.distinct_values_by_run(table.read())
+    """About how many distinct values each run saw, and all runs up to it, from stored sketches."""
+    stored = refresh_value_sketches(HistoryStore(spark, data_dir).records, output or scratch_path(spark, "sketches"))
+    return sketches.distinct_values_by_run(stored)
 
 
 def approx_ttl_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,12 @@
 """Jobs about the present state of the records, and how they came to be that way."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from zonetrail.ingestion.derived import refresh_sightings
 from zonetrail.operators import availability, changes, facts, providers, runs, state
 from zonetrail.sources.inputs import read_input
 from zonetrail.sources.scratch import scratch_path
 from zonetrail.sources.store import HistoryStore
-from zonetrail.sources.upserts import UpsertTable
 
 
 def current_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,24 +23,11 @@ def live_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def current_state_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Bring a table of first and last sightings up to the newest run, without reading older runs again.
 
-    On first use the table is built from the runs before the newest. Later calls merge every run from
-    the last merged one on, since that one may have been unfinished. The job ends by replaying its last
-    merge, which picks up rows that an open run stored in the meantime and otherwise changes nothing.
+    The merge is then replayed, as a scheduler's retry would replay it, which leaves the table as it is.
     """
-    store, run_id = HistoryStore(spark, data_dir), F.col("run_id")
-    run_ids = sorted(run.run_id for run in store.records.select("run_id").distinct().collect())
-    newest = run_ids[-1:]
-    older = state.sightings(store.records.where(~run_id.isin(newest)))
-    table = UpsertTable(spark, output or scratch_path(spark, "sightings"), state.RECORD_KEY, older.schema)
-    if table.has(0):
-        merged_up_to = table.read().agg(F.max("last_run_id")).first()[0]
-        pending = [number for number in run_ids if merged_up_to is None or number >= merged_up_to]
-    else:
-        table.upsert(older)
-        pending = newest
-    for number in pending + newest:
-        table.upsert(state.merge_sightings(table.read(), store.records.where(run_id == number)))
-    return table.read().drop("last_run_id", "latest")
+    records, folder = HistoryStore(spark, data_dir).records, output or scratch_path(spark, "sightings")
+    refresh_sightings(records, folder)
+    return refresh_sightings(records, folder)
 
 
 def run_snapshot(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:

@@ -27,6 +27,7 @@ class UpsertTable:
         self.snapshot_every = snapshot_every
 
     def has(self, version: int) -> bool:
+        """Whether this version was stored."""
         return (self.root / f"changes/{version}").exists()
 
     def upsert(self, changes: DataFrame, version: int | None = None) -> None:
@@ -46,8 +47,8 @@ class UpsertTable:
             rows = rows.withColumn("age", F.row_number().over(newest_first)).where(F.col("age") == 1)
         return self._present(rows)
 
-    def appended(self, before: int | None = None) -> DataFrame:
-        """:meth:`read` without its shuffle, for a table in which no key was written twice."""
+    def all_versions(self, before: int | None = None) -> DataFrame:
+        """:meth:`read` without its shuffle, so a key that was written twice may appear twice."""
         return self._present(self._scan(self._folders(before)))
 
     def upserted_in(self, version: int) -> DataFrame:

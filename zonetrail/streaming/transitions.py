@@ -59,7 +59,7 @@ def _track(
         upsert_once(seen, batch, version)
         if steps.has(version):
             return
-        timeline = _timeline(seen.upserted_in(version), seen.appended(before=version), keys)
+        timeline = _timeline(seen.upserted_in(version), seen.all_versions(before=version), keys)
         with temporary_table(_in_stretches(timeline, keys), "timeline") as stretches:
             steps.upsert(_revised_steps(_with_previous(stretches, keys)), version)
 
