@@ -37,7 +37,7 @@ def auc_by_all_pairs(scores, outcome):
 
 def assert_same_scores(first, second, *key):
     one, other = ({row[:-1]: row[-1] for row in rows_of(scored.scores, *key, "score")} for scored in (first, second))
-    assert one == pytest.approx(other, abs=2e-8)
+    assert one == other
 
 
 def distinct_counts(*record_types):

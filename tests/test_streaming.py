@@ -54,9 +54,9 @@ def fail_after(monkeypatch, owner, method):
 
 
 @pytest.mark.parametrize("name", TABLE_JOBS)
-def test_shuffled_arrivals_with_a_crash_give_the_batch_result(spark, tmp_path, monkeypatch, name):
+def test_shuffled_arrivals_with_a_crash_give_the_batch_result(strained_spark, tmp_path, monkeypatch, name):
     tables, feed = awkward_tables(seed=2), "responses" if name == "stream_collapse_retries" else "lookup_results"
-    inbox = Inbox(spark, tmp_path, JOBS[name], feed, **tables)
+    inbox = Inbox(strained_spark, tmp_path, JOBS[name], feed, **tables)
     rows = random.Random(0).sample(tables[feed], len(tables[feed]))
 
     inbox.catch_up(rows[0::3])

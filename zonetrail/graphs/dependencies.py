@@ -79,6 +79,7 @@ def spf_include_closure(domains: DataFrame, records: DataFrame) -> DataFrame:
 def _newest_values(domains: DataFrame, records: DataFrame, record_type: str) -> DataFrame:
     """``source, value``: each domain's name with its values from the last run in which it had the type."""
     typed = records.where(F.col("record_type") == record_type)
-    last_runs = typed.groupBy("domain_id").agg(F.max("run_id").alias("run_id"))
-    newest = typed.join(last_runs, ["domain_id", "run_id"]).select("domain_id", "value")
+    last_seen = typed.groupBy("domain_id", "value").agg(F.max("run_id").alias("run_id"))
+    last_runs = last_seen.groupBy("domain_id").agg(F.max("run_id").alias("run_id"))
+    newest = last_seen.join(last_runs, ["domain_id", "run_id"]).select("domain_id", "value")
     return with_names(newest, domains).withColumnRenamed("name", "source")

@@ -14,7 +14,8 @@ from zonetrail.sources.scratch import materialize_measuring
 
 logger = logging.getLogger(__name__)
 
-# Scores are cut to this many decimals, which hides the noise of summing partitions in varying order.
+# Partitions are summed in varying order. Cutting off that noise makes equal examples give equal scores.
+COEFFICIENT_DECIMALS = 5
 SCORE_DECIMALS = 8
 
 
@@ -43,8 +44,10 @@ def fit_score(
         return F.lit(0.5)
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(training)
     model = LogisticRegression(regParam=l2, weightCol="weight", maxIter=50).fit(vectors)
-    terms = (F.col(name) * float(slope) for name, slope in zip(features, model.coefficients.toArray()))
-    return F.round(1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))), SCORE_DECIMALS)
+    fitted = [model.intercept, *model.coefficients.toArray().tolist()]
+    intercept, *slopes = (round(coefficient, COEFFICIENT_DECIMALS) for coefficient in fitted)
+    log_odds = sum((F.col(name) * slope for name, slope in zip(features, slopes)), F.lit(intercept))
+    return F.round(1 / (1 + F.exp(-log_odds)), SCORE_DECIMALS)
 
 
 def evaluate(scores: DataFrame, held_out_outcome: Column, model_name: str) -> Scored:

@@ -3,12 +3,15 @@
 The windows here are over aggregates with one row per run, or over a series with one lookup per run.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonetrail.functions.statuses import OK, is_conclusive, is_failure
 from zonetrail.functions.times import seconds_between
 from zonetrail.schemas import History
+from zonetrail.sources.scratch import materialize
 
 
 def _for_every_run(runs: DataFrame, *per_run: DataFrame) -> DataFrame:
@@ -124,8 +127,9 @@ def facts_of_run(history: History, run_id: int | None) -> History:
 def run_snapshot(history: History, run_id: int | None = None) -> History:
     """One run and the domains it visited. The default is the latest finished run, or else nothing."""
     run = facts_of_run(history, latest_run_id(history.runs) if run_id is None else run_id)
-    visited = run.log.select(F.col("domain_id").alias("id")).distinct()
-    return History(run.runs, run.domains.join(visited, "id", "left_semi"), run.records, run.log)
+    visited = run.domains.join(run.log.select(F.col("domain_id").alias("id")).distinct(), "id", "left_semi")
+    # Most reports read the domains, and each would otherwise work them out from the log again.
+    return replace(run, domains=materialize(visited, "visited-domains"))
 
 
 def failure_spikes(log: DataFrame, factor: float = 2.0) -> DataFrame:

@@ -74,18 +74,22 @@ class HistoryStore:
 
     @property
     def runs(self) -> DataFrame:
+        """One row per collection."""
         return self.ledger.drop("delivery")
 
     @property
     def domains(self) -> DataFrame:
+        """One row per name ever registered."""
         return self._read("domains")
 
     @property
     def records(self) -> DataFrame:
+        """``dns_records``: one row per answer of a lookup."""
         return self._read("dns_records")
 
     @property
     def log(self) -> DataFrame:
+        """``resolution_log``: one row per lookup, failures included."""
         return self._read("resolution_log")
 
     def history(self) -> History:
@@ -93,6 +97,7 @@ class HistoryStore:
         return History(self.runs, self.domains, self.records, self.log)
 
     def next_run_id(self) -> int:
+        """One more than the greatest run id so far."""
         return self._last_id("runs") + 1
 
     def start_run(self, at: datetime | None = None) -> int:

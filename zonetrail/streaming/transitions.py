@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from zonetrail.functions import statuses
 from zonetrail.operators.resolution import complete_results
-from zonetrail.operators.skew import salted_join
+from zonetrail.operators.skew import HotKeys
 from zonetrail.schemas import QUESTION
 from zonetrail.sources.scratch import temporary_table
 from zonetrail.sources.upserts import UpsertTable
@@ -59,9 +59,15 @@ def _track(
         upsert_once(seen, batch, version)
         if steps.has(version):
             return
-        timeline = _timeline(seen.upserted_in(version), seen.all_versions(before=version), keys)
-        with temporary_table(_in_stretches(timeline, keys), "timeline") as stretches:
-            steps.upsert(_revised_steps(_with_previous(stretches, keys)), version)
+        busy = HotKeys(seen.all_versions(), keys)
+        timeline = _timeline(seen.upserted_in(version), seen.all_versions(before=version), busy)
+        if not busy:
+            steps.upsert(_revised_steps(timeline, keys), version)
+            return
+        # Range partitioning cuts even the busiest key into stretches of equal size. Writing fixes the cuts.
+        cut = timeline.repartitionByRange(*keys, *EVENT_ORDER).withColumn("stretch", F.spark_partition_id())
+        with temporary_table(cut, "timeline") as stretches:
+            steps.upsert(_revised_steps(_overlapping(stretches, keys), [*keys, "stretch"]), version)
 
     return StreamJob(stream, folder, write_batch, lambda: describe(steps.read()))
 
@@ -70,12 +76,13 @@ def _observation() -> Column:
     return F.struct(*EVENT_ORDER, "state", "is_new")
 
 
-def _timeline(arrived: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _timeline(arrived: DataFrame, stored: DataFrame, busy: HotKeys) -> DataFrame:
     """The arrived observations, marked ``is_new``, with the stored ones that they could be next to."""
+    keys = busy.keys
     earliest = arrived.groupBy(*keys).agg(F.min("resolved_at").alias("earliest"))
     # Of a key's observations before its earliest arrival only the last can matter, so they collapse.
     context = (
-        salted_join(stored, earliest, keys, spread_by=["result_id"])
+        busy.join(stored, earliest, spread_by=["result_id"])
         .withColumn("is_new", F.lit(False))
         .groupBy(*keys, F.when(F.col("resolved_at") >= F.col("earliest"), F.col("result_id")))
         .agg(F.max(_observation()).alias("observation"))
@@ -83,26 +90,19 @@ def _timeline(arrived: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Dat
     return arrived.withColumn("is_new", F.lit(True)).unionByName(context.select(*keys, "observation.*"))
 
 
-def _in_stretches(timeline: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Cut the timeline into numbered stretches of even size. Write them out to fix their boundaries."""
-    return timeline.repartitionByRange(*keys, *EVENT_ORDER).withColumn("stretch", F.spark_partition_id())
-
-
-def _with_previous(stretches: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the ``previous`` observation of the same key.
+def _overlapping(stretches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Repeat the last row of each stretch in its key's next one, so that every stretch can be sorted alone."""
+    next_stretch = F.lead("stretch").over(Window.partitionBy(*keys).orderBy("stretch"))
+    last_rows = stretches.groupBy(*keys, "stretch").agg(F.max(_observation()).alias("last"))
+    handed_over = last_rows.select(*keys, "last.*", next_stretch.alias("stretch")).dropna(subset="stretch")
+    return stretches.unionByName(handed_over)
 
-    Each stretch is sorted on its own and is handed the last row of the stretch before it, so even the
-    busiest key never goes to one task.
-    """
-    stretch = [*keys, "stretch"]
-    handed_over = F.lag("last").over(Window.partitionBy(*keys).orderBy("stretch")).alias("handed_over")
-    seams = stretches.groupBy(*stretch).agg(F.max(_observation()).alias("last")).select(*stretch, handed_over)
-    within = F.lag(_observation()).over(Window.partitionBy(*stretch).orderBy(*EVENT_ORDER))
-    return stretches.join(seams, stretch).withColumn("previous", F.coalesce(within, "handed_over"))
 
-
-def _revised_steps(steps: DataFrame) -> DataFrame:
+def _revised_steps(timeline: DataFrame, within: Sequence[str]) -> DataFrame:
     """The steps into and out of new observations. A stored one that no longer differs is ``deleted``."""
     differs = F.col("state") != F.col("previous.state")
-    affected = steps.where(F.when(F.col("is_new"), differs).otherwise(F.col("previous.is_new")))
-    return affected.withColumns({"deleted": ~differs, "previous": F.struct("previous.resolved_at", "previous.state")})
+    return (
+        timeline.withColumn("previous", F.lag(_observation()).over(Window.partitionBy(*within).orderBy(*EVENT_ORDER)))
+        .where(F.when(F.col("is_new"), differs).otherwise(F.col("previous.is_new")))
+        .withColumns({"deleted": ~differs, "previous": F.struct("previous.resolved_at", "previous.state")})
+    )
