@@ -112,6 +112,12 @@ def test_resuming_asks_only_what_was_never_staged(spark, store, inputs, monkeypa
         collection.resume_run(reopened, 1, *inputs)
 
 
+def test_a_run_from_a_feed_is_not_resumed_with_a_target_list(store, inputs):
+    store.start_runs({1: 42})
+    with pytest.raises(ValueError, match="came from a feed"):
+        collection.resume_run(store, 1, *inputs)
+
+
 def test_a_live_collection_stores_what_the_client_says(spark, tmp_path):
     folder = write_tables(tmp_path, targets=TARGETS, record_types=[(1, "A")])
 

@@ -81,8 +81,11 @@ def resume_run(
 ) -> RunReport:
     """Finish an interrupted run by making only the lookups that it has neither logged nor staged."""
     require_columns(targets, ["domain"], "the target list")
-    if store.runs.where((F.col("id") == run_id) & F.col("finished_at").isNull()).isEmpty():
+    run = store.ledger.where(F.col("id") == run_id).first()
+    if run is None or run.finished_at is not None:
         raise StoreError(f"{store.root} has no unfinished run {run_id}")
+    if run.delivery is not None:
+        raise StoreError(f"run {run_id} came from a feed; restart its stream to complete it")
     staging = Staging(store, run_id)
     staging.append_records()
     staging.append_log()

@@ -106,14 +106,15 @@ class Location:
             raise FileExistsError(f"{self} already exists")
 
 
-class TemporaryFolder(Location):
+class TemporaryFolder:
     """A newly made folder with a random name. It goes away when the application ends, if not before."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
-        self.make_folder()
-        self._fs.deleteOnExit(self._path)
+        self._made = Location(spark, parent) / f"{prefix}-{uuid.uuid4().hex}"
+        self._made.make_folder()
+        self._made._fs.deleteOnExit(self._made._path)
+        self.uri = self._made.uri
 
     def remove(self) -> None:
-        self._fs.delete(self._path, True)
-        self._fs.cancelDeleteOnExit(self._path)
+        self._made._fs.delete(self._made._path, True)
+        self._made._fs.cancelDeleteOnExit(self._made._path)

@@ -10,7 +10,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from zonetrail.sources.files import TemporaryFolder
+from zonetrail.sources.files import Location, TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -42,10 +42,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once, and return a frame that reads them back."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, purpose)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_path(rows.sparkSession, purpose))
 
 
 def materialize_measuring(rows: DataFrame, purpose: str, measure: Column) -> tuple[DataFrame, int | None]:
@@ -60,6 +57,12 @@ def temporary_table(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """Like :func:`materialize` for the length of a block, so that a stream does not pile up tables."""
     folder = TemporaryFolder(rows.sparkSession, _application_folder(rows.sparkSession), purpose)
     try:
-        yield (folder / "rows").publish(rows)
+        yield _written(rows, f"{folder.uri}/rows")
     finally:
         folder.remove()
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    # Nobody else knows the path, so there is no need for a draft and a rename.
+    rows.write.parquet(path)
+    return Location(rows.sparkSession, path).read(rows.schema)

@@ -1,6 +1,6 @@
 """A feed of finished lookups as runs of a history store: one run for each delivery."""
 
-from itertools import groupby
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,11 +42,21 @@ def ingest_deliveries(store: HistoryStore, rows: DataFrame) -> None:
     pending = {run.id: run.delivery for run in known if run.finished_at is None} | opened
 
     # Consecutive runs are written together, so a backlog takes no more jobs than one delivery.
-    for _, span in groupby(enumerate(sorted(pending)), key=lambda entry: entry[1] - entry[0]):
-        run_ids = [run_id for _, run_id in span]
+    for run_ids in _consecutive(pending):
         run_of = F.map_from_arrays(F.lit([pending[run_id] for run_id in run_ids]), F.lit(run_ids))
         assigned = rows.withColumn("run_id", run_of.cast("map<long,long>")[F.col("batch_id")]).dropna(subset="run_id")
         register_names(store, complete_results(assigned).select("name").distinct())
         staging = Staging(store, run_ids[0], run_ids[-1])
         staging.add(attach_domain_ids(latest_results(assigned, within=["run_id"]), store.domains))
         staging.complete()
+
+
+def _consecutive(numbers: Iterable[int]) -> list[list[int]]:
+    """The numbers in unbroken spans: 1, 2 and 5 give ``[[1, 2], [5]]``."""
+    spans = []
+    for number in sorted(numbers):
+        if spans and spans[-1][-1] == number - 1:
+            spans[-1].append(number)
+        else:
+            spans.append([number])
+    return spans
