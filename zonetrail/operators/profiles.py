@@ -18,14 +18,16 @@ def describe_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
         for ordinal, (column_name, data_type) in enumerate(table.dtypes, start=1)
     ]
     cells = [
-        tables[table_name].select(F.lit(number).alias("column"), *_as_set_member(F.col(column_name), data_type))
+        tables[table_name].select(F.lit(number), *_text_or_number(column_name, data_type))
         for number, (table_name, column_name, _, data_type) in enumerate(columns)
     ]
+    # Ids lie close together, so bitmaps shrink their shuffle up to 64 times. A text is a word of one bit.
+    bit = F.when(F.col("text").isNotNull(), 1).otherwise(bit_of("number"))
     counts = (
         reduce(DataFrame.union, cells)
-        .toDF("column", "text", "block", "bit")
-        .groupBy("column", "text", "block")
-        .agg(F.count("*").alias("n_rows"), F.bit_or("bit").alias("word"))
+        .toDF("column", "text", "number")
+        .groupBy("column", "text", block_of("number"))
+        .agg(F.count("*").alias("n_rows"), F.bit_or(bit).alias("word"))
         .groupBy("column")
         .agg(
             F.sum("n_rows").alias("n_rows"),
@@ -41,9 +43,10 @@ def describe_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     return declared.join(counts, "column", "left").drop("column").fillna(0)
 
 
-def _as_set_member(cell: Column, data_type: str) -> tuple[Column, Column, Column]:
-    """``text, block, bit`` of a cell. Ids lie close together, so bitmaps shrink their shuffle up to 64 times."""
-    if data_type in ("int", "bigint", "timestamp"):
-        number = F.unix_micros(cell) if data_type == "timestamp" else cell.cast("long")
-        return F.lit(None).cast("string"), block_of(number), bit_of(number)
-    return cell.cast("string"), F.lit(None).cast("long"), F.when(cell.isNotNull(), 1).cast("long")
+def _text_or_number(name: str, data_type: str) -> tuple[Column, Column]:
+    """A column as ``text`` or as a 64-bit ``number``, with the other left null."""
+    if data_type == "timestamp":
+        return F.lit(None), F.unix_micros(name)
+    if data_type in ("int", "bigint"):
+        return F.lit(None), F.col(name).cast("long")
+    return F.col(name).cast("string"), F.lit(None).cast("long")

@@ -136,7 +136,7 @@ class HistoryStore:
         writer = rows.write
         if table in FACT_TABLES:
             # Most jobs want one run or one record type. This layout lets their scans skip the rest.
-            writer = rows.sortWithinPartitions("run_id", "record_type", "domain_id").write.partitionBy("run_id")
+            writer = rows.sortWithinPartitions("run_id", "record_type").write.partitionBy("run_id")
         with part.drafting() as draft:
             writer.parquet(draft)
             self._reserve_ids(table, written.get["last_id"])
