@@ -144,6 +144,19 @@ def test_scratch_tables_lie_in_the_sessions_checkpoint_folder(spark):
     assert files and all(spark.conf.get(scratch.CHECKPOINT_DIR) in path for path in files)
 
 
+def test_clearing_scratch_removes_only_what_the_application_made(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_folder", lambda session: str(tmp_path))
+    (tmp_path / "theirs").write_text("kept")
+    with scratch.temporary_table(spark.range(3), "passing") as rows:
+        assert rows.count() == 3
+    assert list(files_in(tmp_path)) == [tmp_path / "theirs"]
+
+    scratch.materialize(spark.range(3), "lasting")
+    scratch.clear_scratch(spark)
+    assert list(tmp_path.iterdir()) == [tmp_path / "theirs"]
+    assert scratch.materialize(spark.range(3), "afterwards").count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(spark.conf, "get", lambda key, default: default)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

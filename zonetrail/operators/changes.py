@@ -1,6 +1,6 @@
 """How records change over time.
 
-Only conclusive lookups take part, so a timeout or a skipped run never looks like a removal.
+A failed lookup or a skipped run says nothing about the records, so it never counts as a removal.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -112,6 +112,7 @@ def address_rotation(domains: DataFrame, records: DataFrame) -> DataFrame:
     addresses = records.where(F.col("record_type") == "A")
     held = materialize(sets.presence(addresses, ["domain_id"]), "addresses")
     steps = materialize(sets.steps_between_runs(held, ["domain_id"]), "address-steps")
+    # The two sizes count every kept address twice and every changed one once.
     n_changed = F.count("*")
     n_either = (F.col("prev_size") + F.col("size") + n_changed) / 2
     rotations = (

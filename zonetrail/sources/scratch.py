@@ -14,7 +14,7 @@ from zonetrail.sources.files import Location, TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-_application_folders: dict[tuple[str, str], str] = {}
+_application_folders: dict[tuple[str, str], TemporaryFolder] = {}
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -22,12 +22,22 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def clear_scratch(spark: SparkSession) -> None:
+    """Free this application's scratch space between jobs. Results that were not saved become unreadable."""
+    folder = _application_folders.pop(_folder_key(spark), None)
+    if folder:
+        folder.remove()
+
+
+def _folder_key(spark: SparkSession) -> tuple[str, str]:
+    return spark.sparkContext.applicationId, shared_folder(spark)
+
+
 def _application_folder(spark: SparkSession) -> str:
-    parent = shared_folder(spark)
-    key = (spark.sparkContext.applicationId, parent)
+    key = _folder_key(spark)
     if key not in _application_folders:
-        _application_folders[key] = TemporaryFolder(spark, parent, "zonetrail").uri
-    return _application_folders[key]
+        _application_folders[key] = TemporaryFolder(spark, shared_folder(spark), "zonetrail")
+    return _application_folders[key].uri
 
 
 def shared_folder(spark: SparkSession) -> str:
