@@ -29,6 +29,7 @@ def strained_spark(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "4k")
+    session.conf.set("spark.sql.shuffle.partitions", "3")
     session.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
     session.conf.set(ROWS_PER_SALT_SETTING, "3")
     return session

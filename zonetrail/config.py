@@ -55,6 +55,7 @@ class CollectionSettings:
 
     @classmethod
     def from_toml(cls, path: str | Path) -> "CollectionSettings":
+        """Read a settings file. An unknown option is an error, so that a typo cannot go unnoticed."""
         text = Path(path).read_text(encoding="utf-8")
         try:
             section = tomllib.loads(text).get("dns", {})
@@ -70,6 +71,7 @@ class CollectionSettings:
             raise SettingsError(f"{path}: {fault}") from fault
 
     def targets(self, spark: SparkSession) -> DataFrame:
+        """The raw target list, as the one column ``domain``."""
         if self.targets_path is not None:
             return read_targets(spark, self.targets_path, self.targets_format)
         return spark.createDataFrame([(entry,) for entry in self.listed_targets], INPUT_TABLES["targets"])

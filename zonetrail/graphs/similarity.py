@@ -26,6 +26,20 @@ def related_domains(domains: DataFrame, records: DataFrame, top: int = 5, max_us
     """
     uses = resource_uses(domains, records)
     telling = materialize(with_resource_figures(uses, where=F.col("n_users") <= max_users), "telling-uses")
+    pairs = _candidate_pairs(_circles(telling, domains), top).withColumn("similarity", _jaccard())
+    closest_first = Window.partitionBy("name").orderBy(F.desc("similarity"), "related_name")
+    return (
+        pairs.withColumn("related_rank", F.row_number().over(closest_first))
+        .where(F.col("related_rank") <= top)
+        .select("name", "related_rank", "related_name", "n_shared", "similarity")
+    )
+
+
+def _circles(telling: DataFrame, domains: DataFrame) -> DataFrame:
+    """``members, n_resources``: each set of domains that shares telling resources, smallest domain first.
+
+    A telling resource has at most ``max_users`` domains, which bounds every list.
+    """
     is_shared = F.col("n_users") > 1
     profiles = (
         telling.groupBy("domain_id")
@@ -33,35 +47,33 @@ def related_domains(domains: DataFrame, records: DataFrame, top: int = 5, max_us
         .join(domain_names(domains), "domain_id")
         .select("domain_id", F.struct("size", "name", "shares_several").alias("member"))
     )
-    # A circle is a resource's users, of which there are at most max_users. Equal circles are merged.
-    circles = (
+    return (
         salted_join(telling.where(is_shared), profiles, ["domain_id"], spread_by=["resource"])
         .groupBy("resource")
         .agg(F.sort_array(F.collect_list("member")).alias("members"))
         .groupBy("members")
         .agg(F.count("*").alias("n_resources"))
     )
-    # Among domains that share a single resource the smallest are the most similar, so only a circle's
-    # first top + 1 members can place that way. Beyond them, a pair must be able to share a second one.
+
+
+def _candidate_pairs(circles: DataFrame, top: int) -> DataFrame:
+    """``name, size, related_name, other_size, n_shared`` for every pair that could place in the ``top``.
+
+    Among domains that share a single resource the smallest are the most similar, so only a circle's
+    first ``top + 1`` members can place that way. Beyond them, a pair must be able to share a second one.
+    """
     candidates = {
         "leaders": F.slice("members", 1, top + 1),
         "contenders": F.filter("members", lambda member, place: (place <= top) | member["shares_several"]),
     }
     others = F.when(F.col("shares_several"), F.col("contenders")).otherwise(F.col("leaders"))
-    pairs = (
+    return (
         circles.withColumns(candidates)
         .select("n_resources", *candidates, F.inline("members"))
         .withColumn("other", F.explode(others))
         .where(F.col("name") != F.col("other.name"))
         .groupBy("name", "size", F.col("other.name").alias("related_name"), F.col("other.size").alias("other_size"))
         .agg(F.sum("n_resources").alias("n_shared"))
-        .withColumn("similarity", _jaccard())
-    )
-    closest_first = Window.partitionBy("name").orderBy(F.desc("similarity"), "related_name")
-    return (
-        pairs.withColumn("related_rank", F.row_number().over(closest_first))
-        .where(F.col("related_rank") <= top)
-        .select("name", "related_rank", "related_name", "n_shared", "similarity")
     )
 
 

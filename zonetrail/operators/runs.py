@@ -70,6 +70,7 @@ def run_ledger(history: History) -> DataFrame:
     A name is credited to the last run that had started when it was registered.
     """
     starts = history.runs.select(F.col("started_at").alias("at"), F.col("id").alias("run_id")).dropna()
+    # The timetable has one entry per run, so it can go to every task in place of a range join.
     timetable = starts.agg(F.sort_array(F.collect_list(F.struct("at", "run_id")))).scalar()
     stamps = history.domains.groupBy("created_at").count().withColumn("timetable", timetable)
     last_started = F.array_max(F.filter("timetable", lambda start: start["at"] <= F.col("created_at")))

@@ -15,4 +15,5 @@ def statement(name: str) -> str:
 
 
 def has_statement(name: str) -> bool:
+    """Whether SQL can state this job's result."""
     return (files(__name__) / f"{name}.sql").is_file()

@@ -34,6 +34,7 @@ def ingest_deliveries(store: HistoryStore, rows: DataFrame) -> None:
     finished, and otherwise completes that run, even if the stream's checkpoint was lost.
     """
     recover(store)
+    # Only ledger entries are collected: one number for each delivery, whatever its size.
     deliveries = sorted(row.batch_id for row in rows.select("batch_id").distinct().collect())
     known = store.ledger.where(F.col("delivery").isin(deliveries)).collect()
     unseen = sorted(set(deliveries) - {run.delivery for run in known})
