@@ -32,6 +32,21 @@ def test_names_are_stripped_then_lowered_then_lose_their_dots(spark, entries):
     assert applied(spark, names.normalize_name, entries) == [entry.strip().lower().rstrip(".") for entry in entries]
 
 
+def test_names_do_not_depend_on_the_machines_locale(spark):
+    locales = spark._jvm.java.util.Locale
+    usual = locales.getDefault()
+    locales.setDefault(locales.forLanguageTag("tr-TR"))
+    try:
+        assert_maps(spark, names.normalize_name, {"BÜCHER.INVALID": "bücher.invalid"})
+    finally:
+        locales.setDefault(usual)
+
+
+def test_normalised_names_still_compare_by_code_point(spark):
+    entries = frame(spark, "targets", [("É.test",), ("E\N{COMBINING ACUTE ACCENT}.test",), ("é.test",)])
+    assert entries.select(names.normalize_name("domain")).distinct().count() == 2
+
+
 def test_provider_is_the_last_two_labels(spark):
     cases = {"NS1.Host.Example.": "host.example", "host.example": "host.example", "one.": "one", "a..b": ".b", ".": ""}
     assert_maps(spark, names.provider_of, cases)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from zonetrail.functions.names import lowercase
 from zonetrail.functions.rdata import unquoted_txt
 
 # What each form of the catch-all term says about senders that no other term matched (RFC 7208).
@@ -24,7 +25,7 @@ def opens_with_spf(value: Column) -> Column:
 
 def spf_terms(policy: Column) -> Column:
     """The lower-case terms that follow the version in a policy."""
-    words = F.array_remove(F.split(F.lower(unquoted_txt(policy)), " "), "")
+    words = F.array_remove(F.split(lowercase(unquoted_txt(policy)), " "), "")
     return F.slice(words, 2, F.length(policy))
 
 

@@ -19,9 +19,14 @@ _WHITE_SPACE_RANGES = (
 WHITE_SPACE = "".join(chr(code) for first, last in _WHITE_SPACE_RANGES for code in range(first, last + 1))
 
 
+def lowercase(text: Column | str) -> Column:
+    """Unicode lower case. Plain ``lower`` follows the JVM's locale, and a Turkish one would change names."""
+    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
+
+
 def canonical_host(host: Column | str) -> Column:
     """The host in lower case and without trailing dots."""
-    return F.rtrim(F.lower(host), F.lit("."))
+    return F.rtrim(lowercase(host), F.lit("."))
 
 
 def normalize_name(entry: Column | str) -> Column:
