@@ -16,7 +16,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonetrail.sources.scratch import materialize, materialize_measuring
+from zonetrail.sources.scratch import discard, materialize, materialize_measuring
 
 # The combiner travels with its tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -31,11 +31,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Nodes are 64-bit ids. A component is named after an arbitrary one of its nodes.
     """
     edges = edges.select("a", "b")
-    merges = []
+    merges, superseded = [], []
     for seed in itertools.count():
         ranks = {f"{end}_rank": F.xxhash64(end, F.lit(seed)) for end in ("a", "b")}
         ranked = edges.where(F.col("a") != F.col("b")).distinct().withColumns(ranks)
         stars, n_edges = materialize_measuring(ranked.mapInArrow(_as_stars, ranked.schema), "stars", F.count("*"))
+        discard(*superseded)
+        superseded = [stars]
         if not n_edges:
             break
         merges.append(materialize(_best_neighbours(stars), "merges"))
@@ -43,10 +45,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     if not merges:
         return stars.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    discard(stars)
     # Later passes are smaller, so composing from the last one reads each table once.
     components = merges.pop()
     while merges:
-        components = materialize(_renamed(merges.pop(), "component", components), "components")
+        earlier, later = merges.pop(), components
+        components = materialize(_renamed(earlier, "component", later), "components")
+        discard(earlier, later)
     return components
 
 
@@ -76,13 +81,13 @@ def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # With the nodes numbered by rank, the best of a group is simply its least.
         by_rank = np.argsort(ranks)
         nodes, ranks = nodes[by_rank], ranks[by_rank]
-        centres = _least_connected(len(nodes), np.argsort(by_rank)[ends].reshape(2, -1))
+        centres = least_connected(len(nodes), np.argsort(by_rank)[ends].reshape(2, -1))
         leaves = np.flatnonzero(centres != np.arange(len(nodes)))
         columns = [nodes[leaves], nodes[centres[leaves]], ranks[leaves], ranks[centres[leaves]]]
         yield pa.RecordBatch.from_arrays(columns, schema=chunk[0].schema)
 
 
-def _least_connected(n_nodes: int, ends: np.ndarray) -> np.ndarray:
+def least_connected(n_nodes: int, ends: np.ndarray) -> np.ndarray:
     """For each node number, the least one connected to it. The two rows of ``ends`` are the edges' ends."""
     roots = np.arange(n_nodes)
     while (roots[ends[0]] != roots[ends[1]]).any():

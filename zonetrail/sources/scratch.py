@@ -7,14 +7,17 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from zonetrail.sources.files import Location, TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _application_folders: dict[tuple[str, str], TemporaryFolder] = {}
+_table_folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -22,6 +25,11 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
+    """A new folder that every executor can reach, and that its maker can remove early."""
+    return TemporaryFolder(spark, _application_folder(spark), purpose)
+
+
 def clear_scratch(spark: SparkSession) -> None:
     """Free this application's scratch space between jobs. Results that were not saved become unreadable."""
     folder = _application_folders.pop(_folder_key(spark), None)
@@ -50,9 +58,17 @@ def shared_folder(spark: SparkSession) -> str:
     return f"file://{tempfile.gettempdir()}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute the rows once, and return a frame that reads them back."""
-    return _written(rows, scratch_path(rows.sparkSession, purpose))
+def materialize(rows: DataFrame, purpose: str, **layout: str) -> DataFrame:
+    """Compute the rows once, and return a frame that reads them back.
+
+    ``layout`` goes to the Parquet writer, and may name a ``partitionBy`` column and a ``compression``.
+    """
+    folder = scratch_folder(rows.sparkSession, purpose)
+    # Nobody else knows the path, so there is no need for a draft and a rename.
+    rows.write.parquet(f"{folder.uri}/rows", **layout)
+    table = Location(rows.sparkSession, f"{folder.uri}/rows").read(rows.schema)
+    _table_folders[table] = folder
+    return table
 
 
 def materialize_measuring(rows: DataFrame, purpose: str, measure: Column) -> tuple[DataFrame, int | None]:
@@ -62,17 +78,28 @@ def materialize_measuring(rows: DataFrame, purpose: str, measure: Column) -> tup
     return stored, observation.get["measure"]
 
 
+def discard(*tables: DataFrame) -> None:
+    """Free tables that :func:`materialize` returned, once nothing will read them again."""
+    for table in tables:
+        _table_folders.pop(table).remove()
+
+
 @contextmanager
-def temporary_table(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+def temporary_table(rows: DataFrame, purpose: str, **layout: str) -> Iterator[DataFrame]:
     """Like :func:`materialize` for the length of a block, so that a stream does not pile up tables."""
-    folder = TemporaryFolder(rows.sparkSession, _application_folder(rows.sparkSession), purpose)
+    table = materialize(rows, purpose, **layout)
     try:
-        yield _written(rows, f"{folder.uri}/rows")
+        yield table
     finally:
-        folder.remove()
+        discard(table)
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
-    # Nobody else knows the path, so there is no need for a draft and a rename.
-    rows.write.parquet(path)
-    return Location(rows.sparkSession, path).read(rows.schema)
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark drops the shuffle files of each write when it ends, not at some later collection."""
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
