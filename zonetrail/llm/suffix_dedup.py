@@ -156,9 +156,10 @@ class _Level:
         self.n_batches = n_batches
         self._name = f"zonetrail_suffixes_{uuid.uuid4().hex}"
         self._folder = scratch_folder(suffixes.sparkSession, "level")
-        writer = suffixes.write.bucketBy(n_buckets, "head").sortBy("head")
+        writer = suffixes.withColumnRenamed("head", "prefix").write.bucketBy(n_buckets, "prefix").sortBy("prefix")
         writer.saveAsTable(self._name, format="parquet", path=f"{self._folder.uri}/rows", compression="zstd")
-        self.suffixes = suffixes.sparkSession.table(self._name)
+        # A union keeps its tables' buckets only if the column no longer carries each table's own name.
+        self.suffixes = suffixes.sparkSession.table(self._name).withColumnRenamed("prefix", "head")
 
     def remove(self) -> None:
         self.suffixes.sparkSession.sql(f"DROP TABLE {self._name}")
