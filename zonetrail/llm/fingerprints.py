@@ -81,9 +81,10 @@ def with_fingerprint(
         partial = F.transform(F.array(*(in_subset(terms, *subset) for subset in subsets)), _signature)
         return F.lower(F.array_join(F.array_prepend(partial, whole), SEPARATOR, ""))
 
-    texts = rows.drop(name).select(F.struct("*").alias("row"), whole_text(text))
     with_terms = _looked_up if lexicon.size <= MAX_SHARED_TERMS else _joined
-    return with_terms(texts, lexicon).select("row.*", let(F.sort_array("terms"), signatures).alias(name))
+    texts = with_terms(rows.select(F.struct("*").alias("row"), whole_text(text)), lexicon)
+    others = (F.col("row")[column].alias(column) for column in rows.drop(name).columns)
+    return texts.select("row", let(F.sort_array("terms"), signatures).alias("signed")).select(*others, F.col("signed").alias(name))
 
 
 def likeness(fingerprint: Column, other: Column) -> Column:
