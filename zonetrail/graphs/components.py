@@ -23,25 +23,28 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A task combines this many Arrow batches at a time, which bounds its memory.
 BATCHES_PER_COMBINE = 200
+EDGES_PER_TASK = 500_000
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, n_edges: int | None = None) -> DataFrame:
     """``node, component`` for every node linked to another by the undirected ``a, b`` edges.
 
-    Nodes are 64-bit ids. A component is named after an arbitrary one of its nodes.
+    Nodes are 64-bit ids. A component is named after an arbitrary one of its nodes. Giving the number of
+    edges, where that is cheap to know, can save a pass.
     """
     edges = edges.select("a", "b")
     merges, superseded = [], []
     for seed in itertools.count():
         ranks = {f"{end}_rank": F.xxhash64(end, F.lit(seed)) for end in ("a", "b")}
-        ranked = edges.where(F.col("a") != F.col("b")).distinct().withColumns(ranks)
+        ranked = _in_full_tasks(edges.where(F.col("a") != F.col("b")).distinct(), n_edges).withColumns(ranks)
         stars, n_edges = materialize_measuring(ranked.mapInArrow(_as_stars, ranked.schema), "stars", F.count("*"))
         discard(*superseded)
         superseded = [stars]
         if not n_edges:
             break
-        merges.append(materialize(_best_neighbours(stars), "merges"))
-        edges = _renamed(_renamed(stars.select("a", "b"), "a", merges[-1]), "b", merges[-1])
+        merged = materialize(_in_full_tasks(_best_neighbours(stars), n_edges), "merges")
+        edges = _renamed(_renamed(stars.select("a", "b"), "a", merged), "b", merged)
+        merges.append(merged)
 
     if not merges:
         return stars.select(F.col("a").alias("node"), F.col("b").alias("component"))
@@ -55,6 +58,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
+def _in_full_tasks(rows: DataFrame, n_edges: int | None) -> DataFrame:
+    """The more edges a task holds, the more it can combine, and the fewer passes are needed."""
+    return rows if n_edges is None else rows.coalesce(n_edges // EDGES_PER_TASK + 1)
+
+
 def _best_neighbours(edges: DataFrame) -> DataFrame:
     better_end = F.when(F.col("a_rank") < F.col("b_rank"), F.col("a")).otherwise(F.col("b"))
     offers = edges.select(
