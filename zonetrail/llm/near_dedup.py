@@ -115,7 +115,8 @@ def _candidate_groups(nodes: DataFrame, n_nodes: int, threshold: JaccardThreshol
     schema = "node long, size long, payload binary, lists array<long>"
     with temporary_table(nodes.select("node", "size", "sketch").mapInArrow(index_entries, schema), "index") as index:
         postings = index.select(F.explode("lists").alias("group"), "node", "size", "payload")
-        return connected_components(link_within_groups(postings, threshold.overlap_test, F.lit(1), MEMBERS_PER_BLOCK))
+        links = link_within_groups(postings, threshold.overlap_test, F.lit(1), MEMBERS_PER_BLOCK)
+    return connected_components(links, links.count())
 
 
 def _confirmed_components(
@@ -136,7 +137,8 @@ def _confirmed_components(
     with temporary_table(found.mapInArrow(with_sets, "group long, node long, size long, payload binary"), "sets") as sets:
         discard(candidates)
         weight = F.greatest("size", F.lit(SHINGLES_PER_BLOCK // MEMBERS_PER_BLOCK))
-        return connected_components(link_within_groups(sets, threshold.exact_test, weight, SHINGLES_PER_BLOCK))
+        links = link_within_groups(sets, threshold.exact_test, weight, SHINGLES_PER_BLOCK)
+    return connected_components(links, links.count())
 
 
 def _keepers(nodes: DataFrame, components: DataFrame) -> DataFrame:
@@ -144,7 +146,7 @@ def _keepers(nodes: DataFrame, components: DataFrame) -> DataFrame:
     placed = nodes.join(components, "node", "left").select(
         "digest", F.struct("key", "node").alias("own"), F.coalesce("component", "node").alias("component")
     )
-    # Joins of stored tables are the kind in which adaptive execution can split a huge component.
-    with temporary_table(placed, "placed") as placed:
-        with temporary_table(placed.groupBy("component").agg(F.min("own").alias("keeper")), "firsts") as firsts:
-            return materialize(placed.join(firsts, "component").select("digest", "keeper"), "keepers")
+    # A join of stored tables is the kind in which adaptive execution can split a huge component.
+    placed = materialize(placed, "placed")
+    firsts = materialize(placed.groupBy("component").agg(F.min("own").alias("keeper")), "firsts")
+    return placed.join(firsts, "component").select("digest", "keeper")
