@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from tests.support import START, assert_rows, frame, rows_of
-from zonetrail.operators.bulk import resolve_bulk, share_out
+from zonetrail.operators.bulk import lookup_waves, resolve_bulk, share_out
 from zonetrail.operators.resolution import resolve_captured
 from zonetrail.sources.clients import LookupOptions, Reply, ask_in_batches, dnspython_client
 
@@ -71,11 +71,13 @@ def test_using_results_twice_repeats_no_lookup(spark):
     assert_rows(results, rows_of(results))
 
 
-def test_a_plan_of_several_waves_is_resolved_whole(spark, monkeypatch):
-    monkeypatch.setattr("zonetrail.operators.bulk.LOOKUPS_PER_TASK", 20)
+def test_a_plan_of_several_waves_is_resolved_whole_and_read_once(spark):
     names = [f"d{number}.test" for number in range(100)]
-    results = resolve_bulk(plan_for(spark, names), lambda *_: Reply("NOERROR", ["x"]), LookupOptions(max_concurrency=2))
-    assert_rows(results.select("name", "status"), [(name, "ok") for name in names])
+    job = plan_for(spark, names), lambda *_: Reply("NOERROR", ["x"]), LookupOptions(max_concurrency=2, wave_size=40)
+    assert_rows(resolve_bulk(*job).select("name", "status"), [(name, "ok") for name in names])
+    waves = lookup_waves(*job)
+    files = [file for wave in waves for file in wave.inputFiles()]
+    assert len(files) == len(set(files)) and max(wave.count() for wave in waves) <= 40
 
 
 def test_a_fault_in_the_client_stops_the_job(spark):
@@ -145,7 +147,7 @@ def test_the_dnspython_client_turns_dns_failures_into_replies(monkeypatch):
 
     assert dnspython_client("ok", "A", 2.0, ["192.0.2.53"]) == Reply("NOERROR", ["192.0.2.1"], 30)
     replies = [dnspython_client(name, "A", 5.0, ()) for name in ("bare", "gone", "slow", "bad")]
-    assert replies == [Reply("NOERROR"), Reply("NXDOMAIN"), Reply("TIMEOUT"), Reply("SERVFAIL")]
+    assert replies == [Reply("NOERROR"), Reply("NXDOMAIN"), Reply("TIMEOUT"), Reply("DNSException")]
     assert asked[:2] == [(["192.0.2.53"], 2.0), (["system"], 5.0)]
     with pytest.raises(KeyError):
         dnspython_client("bug", "A", 5.0, ())

@@ -55,3 +55,12 @@ def url_host(url: Column | str) -> Column:
     host_and_port = F.substring_index(authority, "@", -1)
     host = F.regexp_extract(host_and_port, r"\A([A-Za-z0-9.-]*)(?::[0-9]*)?\z", 1)
     return F.nullif(canonical_host(host), F.lit(""))
+
+
+def is_malformed(name: Column) -> Column:
+    """Whether DNS cannot carry a name: it exceeds 253 characters, or has a label that is empty or exceeds 63.
+
+    The empty name is the root, and is well formed.
+    """
+    has_bad_label = F.exists(F.split(name, r"\."), lambda label: ~F.length(label).between(1, 63))
+    return (F.length(name) > 253) | ((name != "") & has_bad_label)

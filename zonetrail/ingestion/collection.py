@@ -5,33 +5,36 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from zonetrail.functions.statuses import is_failure
-from zonetrail.ingestion.staging import Staging, with_registered_ids
-from zonetrail.operators.bulk import resolve_bulk
+from zonetrail.ingestion.staging import Staging, registered
+from zonetrail.operators import facts
+from zonetrail.operators.bulk import lookup_waves
+from zonetrail.operators.registry import attach_domain_ids, domain_names, with_names
 from zonetrail.operators.resolution import resolve_captured
 from zonetrail.operators.targets import expand_lookups, target_names
-from zonetrail.schemas import SERIES
+from zonetrail.schemas import ANSWER_RECORDS, LOOKUP, SERIES
 from zonetrail.sources.clients import LookupClient, LookupOptions, dnspython_client
 from zonetrail.sources.inputs import require_columns
 from zonetrail.sources.store import HistoryStore, StoreError
 
 logger = logging.getLogger(__name__)
 
-# Adds status, records and resolved_at to each row of a plan, which has a name and a record_type.
-Resolver = Callable[[DataFrame, LookupOptions], DataFrame]
+# Adds status, records, resolved_at and perhaps rcode to each row of a plan, which has a name and a record_type.
+# It returns the rows in one or more waves, and each wave is stored before the next is computed.
+Resolver = Callable[[DataFrame, LookupOptions], Sequence[DataFrame]]
 
 
 def captured(responses: DataFrame) -> Resolver:
     """Resolve from a table of captured tries. Their timeout and nameservers were fixed at capture."""
-    return lambda plan, options: resolve_captured(plan, responses, options.max_attempts)
+    return lambda plan, options: [resolve_captured(plan, responses, options.max_attempts, keep=["rcode"])]
 
 
 def live(client: LookupClient = dnspython_client) -> Resolver:
     """Resolve by calling a client from the executors."""
-    return lambda plan, options: resolve_bulk(plan, client, options)
+    return lambda plan, options: lookup_waves(plan, client, options)
 
 
 @dataclass(frozen=True)
@@ -54,8 +57,8 @@ def collect(
     """Look up every target with every type, as one new run. A failed lookup is logged, not raised."""
     require_columns(targets, ["domain"], "the target list")
     run_id = store.start_run()
-    names = with_registered_ids(store, target_names(targets))
-    return _finish(store, run_id, resolver(expand_lookups(names, record_types), options))
+    with registered(store, target_names(targets)) as domains:
+        return _finish(store, run_id, resolver(expand_lookups(domain_names(domains), record_types), options))
 
 
 def collect_plan(
@@ -63,12 +66,13 @@ def collect_plan(
 ) -> RunReport:
     """Make just the planned lookups, as one new run. The run is closed even if the plan is empty."""
     run_id = store.start_run()
-    return _finish(store, run_id, resolver(with_registered_ids(store, plan), options))
+    with registered(store, plan) as domains:
+        return _finish(store, run_id, resolver(attach_domain_ids(plan, domains), options))
 
 
 def append_results(store: HistoryStore, results: DataFrame) -> RunReport:
     """Store lookups that were made elsewhere, one result for each question, as one new run."""
-    return collect_plan(store, results, lambda resolved, options: resolved)
+    return collect_plan(store, results, lambda resolved, options: [resolved])
 
 
 def resume_run(
@@ -89,32 +93,52 @@ def resume_run(
     staging = Staging(store, run_id)
     staging.append_records()
     staging.append_log()
-    plan = expand_lookups(with_registered_ids(store, target_names(targets)), record_types)
-    missing = plan.join(store.log.where(F.col("run_id") == run_id), SERIES, "left_anti")
-    return _finish(store, run_id, resolver(missing, options))
+    in_run = F.col("run_id") == run_id
+    logged, n_records = store.log.where(in_run), store.records.where(in_run).count()
+    n_lookups, n_errors = logged.agg(F.count("*"), F.count_if(is_failure())).first()
+    with registered(store, target_names(targets)) as domains:
+        missing = expand_lookups(domain_names(domains), record_types).join(logged, SERIES, "left_anti")
+        return _finish(store, run_id, resolver(missing, options), totals=(n_lookups, n_records, n_errors))
 
 
 def recover(store: HistoryStore) -> list[int]:
-    """Complete every run that was interrupted after staging its results, and return their ids."""
+    """Complete every run that was interrupted after staging all its results, and return their ids."""
     stagings = Staging.interrupted(store)
     for staging in stagings:
         staging.complete()
     return [run_id for staging in stagings for run_id in staging.run_ids]
 
 
-def stage_run(store: HistoryStore, run_id: int, results: DataFrame) -> Staging:
-    """Stage results for an open run. A lookup without a time of its own is stamped with the present."""
-    stamped = {"run_id": F.lit(run_id), "resolved_at": F.coalesce("resolved_at", F.lit(datetime.now(UTC)))}
-    staging = Staging(store, run_id)
-    staging.add(results.withColumns(stamped))
-    return staging
-
-
-def _finish(store: HistoryStore, run_id: int, results: DataFrame) -> RunReport:
-    stage_run(store, run_id, results).complete()
+def stored_lookups(store: HistoryStore, run_id: int) -> DataFrame:
+    """A run's log rows with their ``name``, the ``rcode`` that was staged and their sorted ``records``."""
     in_run = F.col("run_id") == run_id
-    n_records = store.records.where(in_run).agg(F.count("*")).scalar()
-    lookups = store.log.where(in_run).agg(F.count("*").alias("n"), F.count_if(is_failure()).alias("n_errors"))
-    report = RunReport(run_id, *lookups.select("n", n_records, "n_errors").first())
+    # One lookup's answers came in one DNS message, which bounds the list.
+    answers = F.sort_array(F.collect_list(F.struct("value", "ttl"))).alias("records")
+    lookups = (
+        store.log.where(in_run)
+        .join(Staging(store, run_id).results().select(*LOOKUP, "rcode"), LOOKUP, "left")
+        .join(store.records.where(in_run).groupBy(*LOOKUP).agg(answers), LOOKUP, "left")
+    )
+    return with_names(lookups.withColumn("records", F.coalesce("records", F.array().cast(ANSWER_RECORDS))), store.domains)
+
+
+def _finish(store: HistoryStore, run_id: int, waves: Sequence[DataFrame], totals: Sequence[int] = (0, 0, 0)) -> RunReport:
+    """Store the waves one by one and close the run. Its totals are counted on the way, not read back."""
+    n_answers = F.size(F.filter("records", lambda record: record["value"].isNotNull()))
+    figures = {
+        "n_lookups": F.count("*"),
+        "total_records": F.sum(F.greatest(n_answers, F.lit(0))),
+        "total_errors": F.count_if(is_failure()),
+    }
+    staging = Staging(store, run_id)
+    for results in waves:
+        counted = Observation()
+        observed = results.observe(counted, *(figure.alias(name) for name, figure in figures.items()))
+        staging.add(facts.in_run(observed, run_id), last=results is waves[-1])
+        staging.append_records()
+        staging.append_log()
+        totals = [total + (counted.get[name] or 0) for total, name in zip(totals, figures)]
+    staging.complete()
+    report = RunReport(run_id, *totals)
     logger.info("finished %s", report)
     return report

@@ -1,13 +1,14 @@
 """The way of lookup results into a store.
 
-Every writer takes the same steps in the same order: start the run, register new names, stage the
-results, append the records, append the log rows, finish the run. A log row therefore never lacks
-its records, an interrupted run shows as unfinished, and a run whose results were staged can be
-completed from the store alone.
+Every writer takes the same steps in the same order: start the run, register new names, and then for each
+wave of results stage it, append its records and append its log rows, and last finish the run. A log row
+therefore never lacks its records, an interrupted run shows as unfinished with the lookups that it has made,
+and a run whose last wave was staged can be completed from the store alone.
 """
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -15,21 +16,35 @@ from pyspark.sql import functions as F
 
 from zonetrail.operators import facts, registry
 from zonetrail.schemas import STAGED_RESULTS, conform
+from zonetrail.sources.literals import literal_frame
+from zonetrail.sources.scratch import temporary_table
 from zonetrail.sources.store import HistoryStore
 
+# Ends the name of a staged wave that is not its run's last.
+MORE_TO_COME = "-partial"
+
 
 def register_names(store: HistoryStore, names: DataFrame, at: datetime | None = None) -> int:
     """Add the distinct names that the registry lacks, and return their number. Known names are untouched."""
-    created_at = F.lit(at or datetime.now(UTC)).alias("created_at")
-    unseen = registry.unregistered(names, store.domains).select("name", created_at)
-    # Every call needs a part of its own. It is the anti join that makes a repeat harmless.
-    return store.append("domains", unseen, f"names-{uuid.uuid4().hex}")
+    return _append_names(store, registry.unregistered(names, store.domains), at)[1]
+
+
+@contextmanager
+def registered(store: HistoryStore, rows: DataFrame, known: DataFrame | None = None) -> Iterator[DataFrame]:
+    """``id, name`` for each distinct name in the rows, which is registered first if need be.
 
+    The rows and the registry are each read once. ``known`` may be the registry cut down to the rows' names.
+    """
+    looked_up = rows.select("name").distinct().join(store.domains if known is None else known, "name", "left")
+    with temporary_table(looked_up.groupBy("name").agg(F.min("id").alias("id")), "names") as names:
+        label, _ = _append_names(store, names.where(F.col("id").isNull()))
+        yield names.dropna(subset="id").unionByName(store.part("domains", label).drop("created_at"))
 
-def with_registered_ids(store: HistoryStore, rows: DataFrame) -> DataFrame:
-    """The rows with the ``domain_id`` of their ``name``, which is registered first if need be."""
-    register_names(store, rows.select("name").distinct())
-    return registry.attach_domain_ids(rows, store.domains)
+
+def _append_names(store: HistoryStore, unseen: DataFrame, at: datetime | None = None) -> tuple[str, int]:
+    # Every call needs a part of its own. It is looking the names up first that makes a repeat harmless.
+    label, created_at = f"names-{uuid.uuid4().hex}", F.lit(at or datetime.now(UTC)).alias("created_at")
+    return label, store.append("domains", unseen.select("name", created_at), label)
 
 
 class Staging:
@@ -40,21 +55,31 @@ class Staging:
         self.run_ids = range(first_run_id, (first_run_id if last_run_id is None else last_run_id) + 1)
         self._name = f"runs_{self.run_ids[0]}_{self.run_ids[-1]}"
         self._folder = store.root / f"staging/{self._name}"
+        self._appended: set[tuple[str, str]] = set()
 
     @classmethod
     def interrupted(cls, store: HistoryStore) -> list["Staging"]:
-        """The stagings that hold results of unfinished runs."""
+        """The stagings that hold all the results of unfinished runs."""
         names = (store.root / "staging").children()
         if not names:
             return []
         unfinished = {run.id for run in store.runs.where(F.col("finished_at").isNull()).collect()}
         spans = sorted(tuple(map(int, name.split("_")[1:])) for name in names)
         stagings = (cls(store, first, last) for first, last in spans if first in unfinished)
-        return [staging for staging in stagings if staging._folder.children()]
+        return [staging for staging in stagings if any(map(str.isdigit, staging._folder.children()))]
+
+    def add(self, results: DataFrame, last: bool = True) -> None:
+        """Fix a wave of results that have their ids, so that records and log rows derive from the same answers."""
+        if "rcode" not in results.columns:
+            results = results.withColumn("rcode", F.lit(None))
+        wave = f"{len(self._folder.children())}{'' if last else MORE_TO_COME}"
+        (self._folder / wave).publish(conform(results, STAGED_RESULTS))
 
-    def add(self, results: DataFrame) -> None:
-        """Fix results that have their ids, so that records and log rows derive from the same answers."""
-        (self._folder / str(len(self._folder.children()))).publish(conform(results, STAGED_RESULTS))
+    def results(self) -> DataFrame:
+        """All that was staged. Unlike the log, it has the response code behind each status."""
+        waves = [(self._folder / wave).pattern for wave in self._folder.children()]
+        spark = self.store.spark
+        return spark.read.schema(STAGED_RESULTS).parquet(*waves) if waves else literal_frame(spark, [], STAGED_RESULTS)
 
     def append_records(self) -> None:
         """Append the staged answers that are not stored yet."""
@@ -71,6 +96,7 @@ class Staging:
         self.store.finish_runs(self.run_ids)
 
     def _append(self, table: str, rows_of: Callable[[DataFrame], DataFrame]) -> None:
-        for number in self._folder.children():
-            results = (self._folder / number).read(STAGED_RESULTS)
-            self.store.append(table, rows_of(results), f"{self._name}-{number}")
+        for wave in self._folder.children():
+            if (table, wave) not in self._appended:
+                self.store.append(table, rows_of((self._folder / wave).read(STAGED_RESULTS)), f"{self._name}-{wave}")
+                self._appended.add((table, wave))

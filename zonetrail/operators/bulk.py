@@ -3,7 +3,7 @@
 import math
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
@@ -12,33 +12,53 @@ from zonetrail.operators.resolution import with_outcome
 from zonetrail.schemas import QUESTION
 from zonetrail.sources.clients import REPLY_SCHEMA, LookupClient, LookupOptions, ask_in_batches
 from zonetrail.sources.files import Location
-from zonetrail.sources.scratch import materialize_measuring, scratch_path
+from zonetrail.sources.scratch import scratch_path
 
 MAX_THREADS_PER_TASK = 64
 
-# A task that dies repeats its lookups, so a large plan is worked off in waves of tasks about this big.
-LOOKUPS_PER_TASK = 250_000
-
 
 def resolve_bulk(plan: DataFrame, client: LookupClient, options: LookupOptions = LookupOptions()) -> DataFrame:
     """Make every planned lookup now, and return the plan with each result and its number of ``tries``.
 
-    Lookups have side effects and their answers change, so the replies are written to a table. Using
-    the results again, or losing an executor later, repeats none of them.
+    Lookups have side effects and their answers change, so the results are written to a table. Using
+    them again, or losing an executor later, repeats none of them.
     """
-    spark = plan.sparkSession
-    tasks, threads = share_out(options.max_concurrency, spark.sparkContext.defaultParallelism)
+    results = Location(plan.sparkSession, scratch_path(plan.sparkSession, "results"))
+    waves = [wave.drop("rcode") for wave in lookup_waves(plan, client, options)]
+    for number, wave in enumerate(waves):
+        (results / f"wave={number}").publish(wave)
+    return results.read(waves[0].schema)
+
+
+def lookup_waves(plan: DataFrame, client: LookupClient, options: LookupOptions) -> list[DataFrame]:
+    """The plan with its results and their ``rcode``, in one or more waves of at most ``options.wave_size`` lookups.
+
+    A wave asks the client whenever it is computed, so each must be written once and then read back.
+    """
+    tasks, threads = share_out(options.max_concurrency, plan.sparkSession.sparkContext.defaultParallelism)
     ask = partial(ask_in_batches, client=client, options=options, threads=threads)
-    questions, n_questions = materialize_measuring(plan, "plan", F.count("*"))
-    n_waves = max(math.ceil(n_questions / (tasks * LOOKUPS_PER_TASK)), 1)
-
-    replies = Location(spark, scratch_path(spark, "replies"))
-    schema = StructType([*questions.schema, *from_arrow_schema(REPLY_SCHEMA)])
-    for wave in range(n_waves):
-        in_wave = questions.where(F.pmod(F.xxhash64(*QUESTION), F.lit(n_waves)) == wave)
-        # The count is explicit because adaptive execution sizes tasks by bytes, and this work is waiting.
-        (replies / f"wave={wave}").publish(in_wave.repartition(tasks, *QUESTION).mapInArrow(ask, schema))
-    return with_outcome(replies.read(schema)).select(*plan.columns, "status", "tries", "records", "resolved_at")
+    schema = StructType([*plan.schema, *from_arrow_schema(REPLY_SCHEMA)]).toNullable()
+    columns = [*plan.columns, "status", "rcode", "tries", "records", "resolved_at"]
+    # The count is explicit because adaptive execution sizes tasks by bytes, and this work is waiting.
+    spread = (wave.repartition(tasks, *QUESTION) for wave in _in_waves(plan, options.wave_size))
+    return [with_outcome(wave.mapInArrow(ask, schema)).select(*columns) for wave in spread]
+
+
+def _in_waves(plan: DataFrame, wave_size: int) -> list[DataFrame]:
+    """Write the plan once, and deal its files out to waves, so that each wave reads only its own rows."""
+    spark, counted = plan.sparkSession, Observation()
+    folder = Location(spark, scratch_path(spark, "plan"))
+    plan.observe(counted, F.count("*").alias("n")).write.option("maxRecordsPerFile", wave_size).parquet(folder.uri)
+    stored = spark.read.schema(plan.schema).parquet(folder.pattern)
+    if counted.get["n"] <= wave_size:
+        return [stored]
+    waves, room = [], 0
+    for name, n_lookups in sorted(stored.groupBy("_metadata.file_name").count().collect()):
+        if n_lookups > room:
+            waves, room = [*waves, []], wave_size
+        waves[-1].append((folder / name).pattern)
+        room -= n_lookups
+    return [spark.read.schema(plan.schema).parquet(*files) for files in waves]
 
 
 def share_out(max_concurrency: int, cores: int) -> tuple[int, int]:

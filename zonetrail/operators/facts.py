@@ -1,5 +1,7 @@
 """Between lookup results and the rows of the two fact tables."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,15 +9,21 @@ from zonetrail.operators.skew import salted_join
 from zonetrail.schemas import LOOKUP, History
 
 
-def log_lookups(results: DataFrame) -> DataFrame:
+def in_run(results: DataFrame, run_id: int, at: datetime | None = None) -> DataFrame:
+    """Results as part of a run. A lookup without a time of its own is stamped with ``at``, by default the present."""
+    stamp = F.coalesce("resolved_at", F.lit(at or datetime.now(UTC)))
+    return results.withColumns({"run_id": F.lit(run_id).cast("long"), "resolved_at": stamp})
+
+
+def log_lookups(results: DataFrame, domain: str = "domain_id") -> DataFrame:
     """One ``resolution_log`` row for each result, failures included. The store adds the ``id``."""
-    return results.select("run_id", "domain_id", "record_type", "status", "resolved_at")
+    return results.select(domain, "run_id", "record_type", "status", "resolved_at")
 
 
-def explode_records(results: DataFrame) -> DataFrame:
+def explode_records(results: DataFrame, domain: str = "domain_id") -> DataFrame:
     """One ``dns_records`` row for each answer with a value, whatever the status. The store adds the ``id``."""
     answers = results.select(
-        "run_id", "domain_id", "record_type", F.inline("records"), F.col("resolved_at").alias("collected_at")
+        domain, "run_id", "record_type", F.inline("records"), F.col("resolved_at").alias("collected_at")
     )
     return answers.where(F.col("value").isNotNull())
 

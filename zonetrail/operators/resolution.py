@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zonetrail.functions.names import is_malformed
 from zonetrail.functions.statuses import ERROR, OK, is_failure, reply_records, reply_status
 from zonetrail.schemas import ANSWER_RECORDS, QUESTION
 
@@ -35,10 +36,11 @@ def usable_tries(responses: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> Data
     return responses.dropna(subset=QUESTION).where(F.col("attempt").between(1, max_attempts))
 
 
-def deciding_tries(tries: DataFrame, *measures: Column) -> DataFrame:
+def deciding_tries(tries: DataFrame, *measures: Column, keep: Sequence[str] = ()) -> DataFrame:
     """Per question, the try that settles it: the first ``ok`` one, or else the last.
 
-    This is one aggregation with a fixed-size buffer, so it also runs on a stream.
+    This is one aggregation with a fixed-size buffer, so it also runs on a stream. ``keep`` names columns of
+    that try to pass on, such as ``rcode`` and ``resolver``.
     """
     is_ok = reply_status(F.col("rcode"), F.col("answers")) == OK
 
@@ -47,31 +49,53 @@ def deciding_tries(tries: DataFrame, *measures: Column) -> DataFrame:
         return F.when(is_ok, F.bitwise_not(column)).otherwise(F.col(column)).alias(column)
 
     precedence = F.struct(is_ok.alias("is_ok"), towards_decider("attempt"), towards_decider("response_id"))
-    reply = F.struct("response_id", "rcode", "answers", "ttl", "resolved_at")
+    raw = [name for name in ("rcode", "answers", "ttl") if name not in keep]
+    reply = F.struct("response_id", "resolved_at", *raw, *keep)
     decided = (
         tries.withColumn("precedence", precedence)
         .groupBy(*QUESTION)
         .agg(F.max_by(reply, "precedence").alias("reply"), *measures)
     )
-    return with_outcome(decided.select("*", "reply.*")).drop("reply", "rcode", "answers", "ttl")
+    return with_outcome(decided.select("*", "reply.*")).drop("reply", *raw)
 
 
-def collapse_retries(responses: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+def collapse_retries(responses: DataFrame, max_attempts: int = MAX_ATTEMPTS, keep: Sequence[str] = ()) -> DataFrame:
     """One result for each question that has captured tries. Tries beyond ``max_attempts`` never count."""
-    decided = deciding_tries(usable_tries(responses, max_attempts))
-    return decided.select(*QUESTION, "status", "records", "resolved_at")
+    decided = deciding_tries(usable_tries(responses, max_attempts), keep=keep)
+    return decided.select(*QUESTION, "status", "records", "resolved_at", *keep)
 
 
-def resolve_captured(plan: DataFrame, responses: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+def resolve_captured(
+    plan: DataFrame, responses: DataFrame, max_attempts: int = MAX_ATTEMPTS, keep: Sequence[str] = ()
+) -> DataFrame:
     """The plan with each lookup's result, taken from captured tries. Without a try it is an error."""
-    return plan.join(collapse_retries(responses, max_attempts), QUESTION, "left").select(
+    return plan.join(collapse_retries(responses, max_attempts, keep), QUESTION, "left").select(
         *plan.columns,
         F.coalesce("status", F.lit(ERROR)).alias("status"),
         F.coalesce("records", F.array().cast(ANSWER_RECORDS)).alias("records"),
         "resolved_at",
+        *keep,
     )
 
 
+def error_causes(plan: DataFrame, responses: DataFrame) -> DataFrame:
+    """``name, record_type, cause, rcode, resolver`` for each planned lookup that ends in ``error``.
+
+    The cause is the first that applies of ``malformed_name``, ``no_response``, ``server_failure``, ``refused``
+    and ``other``. The code and the resolver are those of the deciding try.
+    """
+    tries = responses.withColumn("answered", F.lit(True))
+    errors = resolve_captured(plan, tries, keep=["rcode", "resolver", "answered"]).where(F.col("status") == ERROR)
+    cause = (
+        F.when(is_malformed(F.col("name")), "malformed_name")
+        .when(F.col("answered").isNull(), "no_response")
+        .when(F.col("rcode") == "SERVFAIL", "server_failure")
+        .when(F.col("rcode") == "REFUSED", "refused")
+        .otherwise("other")
+    )
+    return errors.select(*QUESTION, cause.alias("cause"), "rcode", "resolver")
+
+
 def complete_results(feed: DataFrame) -> DataFrame:
     """The rows of a lookup feed that say what was asked, how it went and when."""
     return feed.dropna(subset=[*QUESTION, "status", "resolved_at"])

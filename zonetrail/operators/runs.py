@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from zonetrail.functions.statuses import OK, is_conclusive, is_failure
 from zonetrail.functions.times import seconds_between
+from zonetrail.operators.registry import of_registered
 from zonetrail.schemas import History
 from zonetrail.sources.scratch import materialize
 
@@ -64,19 +65,20 @@ def run_summary(runs: DataFrame, log: DataFrame, records: DataFrame) -> DataFram
     )
 
 
-def run_ledger(history: History) -> DataFrame:
-    """:func:`run_totals` with ``new_domains``, the number of names that each run registered.
-
-    A name is credited to the last run that had started when it was registered.
-    """
-    starts = history.runs.select(F.col("started_at").alias("at"), F.col("id").alias("run_id")).dropna()
-    # The timetable has one entry per run, so it can go to every task in place of a range join.
-    timetable = starts.agg(F.sort_array(F.collect_list(F.struct("at", "run_id")))).scalar()
-    stamps = history.domains.groupBy("created_at").count().withColumn("timetable", timetable)
-    last_started = F.array_max(F.filter("timetable", lambda start: start["at"] <= F.col("created_at")))
-    registered = stamps.groupBy(last_started["run_id"].alias("run_id")).agg(
-        F.sum("count").alias("new_domains")
+def domain_totals(log: DataFrame, records: DataFrame) -> DataFrame:
+    """``run_id, domain_id, n_lookups, n_errors, n_records`` for each domain of each run that has a fact about it."""
+    facts = log.unionByName(records.withColumn("is_record", F.lit(True)), allowMissingColumns=True)
+    return facts.groupBy("run_id", "domain_id").agg(
+        F.count_if(F.col("is_record").isNull()).alias("n_lookups"),
+        F.count_if(F.col("is_record").isNull() & is_failure()).alias("n_errors"),
+        F.count("is_record").alias("n_records"),
     )
+
+
+def run_ledger(history: History) -> DataFrame:
+    """:func:`run_totals` with ``new_domains``, the number of registered names that each run was the first to log."""
+    first_runs = of_registered(history.log.groupBy("domain_id").agg(F.min("run_id").alias("run_id")), history.domains)
+    registered = first_runs.groupBy("run_id").agg(F.count("*").alias("new_domains"))
     return (
         run_totals(history.runs, history.log, history.records)
         .join(registered, "run_id", "left")

@@ -4,14 +4,14 @@
 in the data folder without copying it. If that folder is a store, pass it to append in place.
 """
 
-from collections.abc import Callable
 from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonetrail.ingestion import collection, loading
-from zonetrail.ingestion.staging import register_names, with_registered_ids
+from zonetrail.ingestion import collection, importing, loading
+from zonetrail.ingestion.staging import Staging, register_names
 from zonetrail.operators import facts, incremental, profiles, registry, resolution, runs, targets
 from zonetrail.plans import planning, reporting
 from zonetrail.schemas import QUESTION, History
@@ -66,7 +66,10 @@ def ingest_restart_after_stop(spark: SparkSession, data_dir: str, output: str |
     """A recovery drill: stop a run between its two fact writes, recover it, and total every run."""
     store = _continuing(spark, data_dir, output)
     run_id = store.start_run()
-    collection.stage_run(store, run_id, _captured_results(spark, data_dir, store)).append_records()
+    results = resolution.resolve_captured(_plan_with_ids(spark, data_dir, store), read_input(spark, data_dir, "responses"))
+    staging = Staging(store, run_id)
+    staging.add(facts.in_run(results, run_id))
+    staging.append_records()
 
     reopened = HistoryStore(spark, store.root.uri)
     collection.recover(reopened)
@@ -89,6 +92,25 @@ def append_history(spark: SparkSession, data_dir: str, output: str | None = None
     return stored.select("run_id", "name", "known_id", "record_type", "status", "value", "ttl", "resolved_at")
 
 
+def import_collector_store(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Start a shared store from ``lookup_results``, import the history into it, and total each run and name.
+
+    The import is then replayed, as a scheduler's retry would replay it, which leaves the store as it is.
+    """
+    store, source = HistoryStore.create(spark, output or scratch_path(spark, "store")), HistoryStore(spark, data_dir)
+    if store.next_run_id() == 1:
+        collection.append_results(store, resolution.latest_results(read_input(spark, data_dir, "lookup_results")))
+    for _ in range(2):
+        importing.import_store(store, source, source.root.uri)
+    finished = store.runs.select(F.col("id").alias("run_id"), F.col("finished_at").isNotNull().alias("finished"))
+    return (
+        runs.domain_totals(store.log, store.records)
+        .join(finished.join(importing.imported_runs(store, source.root.uri), "run_id", "left"), "run_id")
+        .join(registry.domain_names(store.domains), "domain_id")
+        .select("run_id", "source_run_id", "finished", "name", "domain_id", "n_lookups", "n_errors", "n_records")
+    )
+
+
 def upsert_domains(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Register the target list's new names, confirm that a second merge adds none, and list the registry."""
     store = _continuing(spark, data_dir, output)
@@ -106,14 +128,14 @@ def attach_domain_ids(spark: SparkSession, data_dir: str, output: str | None = N
     return _plan_with_ids(spark, data_dir, _continuing(spark, data_dir, output)).select(*QUESTION, "domain_id")
 
 
-def log_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_lookups(spark: SparkSession, data_dir: str, at: datetime | None = None) -> DataFrame:
     """A dry run: the rows that collecting the captured tries would add to ``resolution_log``."""
-    return _dry_run(spark, data_dir, facts.log_lookups)
+    return facts.log_lookups(_next_run(spark, data_dir, at), domain="name")
 
 
-def explode_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def explode_records(spark: SparkSession, data_dir: str, at: datetime | None = None) -> DataFrame:
     """A dry run: the rows that collecting the captured tries would add to ``dns_records``."""
-    return _dry_run(spark, data_dir, facts.explode_records)
+    return facts.explode_records(_next_run(spark, data_dir, at), domain="name")
 
 
 def delta_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -158,11 +180,9 @@ def _captured(spark: SparkSession, data_dir: str) -> collection.Resolver:
 
 def _plan_with_ids(spark: SparkSession, data_dir: str, store: HistoryStore) -> DataFrame:
     listed, record_types = _targets_and_types(spark, data_dir)
-    return targets.expand_lookups(with_registered_ids(store, targets.target_names(listed)), record_types)
-
-
-def _captured_results(spark: SparkSession, data_dir: str, store: HistoryStore) -> DataFrame:
-    return resolution.resolve_captured(_plan_with_ids(spark, data_dir, store), read_input(spark, data_dir, "responses"))
+    names = materialize(targets.target_names(listed), "names")
+    register_names(store, names)
+    return targets.expand_lookups(registry.attach_domain_ids(names, store.domains), record_types)
 
 
 def _collect_and_list(
@@ -183,7 +203,5 @@ def _stored_answers(store: HistoryStore, before: History, run_id: int) -> DataFr
     return facts.lookups_with_answers(replace(run, domains=run.domains.join(known, "id", "left")))
 
 
-def _dry_run(spark: SparkSession, data_dir: str, rows_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    store = _continuing(spark, data_dir, None)
-    results = _captured_results(spark, data_dir, store).withColumn("run_id", F.lit(store.next_run_id()).cast("long"))
-    return registry.with_names(rows_of(results), store.domains)
+def _next_run(spark: SparkSession, data_dir: str, at: datetime | None) -> DataFrame:
+    return facts.in_run(planning.resolve_captured(spark, data_dir), HistoryStore(spark, data_dir).next_run_id(), at)

@@ -52,3 +52,8 @@ def resolve_captured(spark: SparkSession, data_dir: str) -> DataFrame:
     """One result for each lookup of the full plan, taken from the captured tries."""
     plan = expand_lookups(spark, data_dir).drop("type_position")
     return resolution.resolve_captured(plan, read_input(spark, data_dir, "responses"))
+
+
+def lookup_error_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each lookup of the full plan that ends in error does so: a malformed name or a failing resolver."""
+    return resolution.error_causes(expand_lookups(spark, data_dir), read_input(spark, data_dir, "responses"))

@@ -1,6 +1,6 @@
 WITH credited AS (
-    SELECT arg_max(r.id, (r.started_at, r.id)) AS run_id
-    FROM domains d JOIN runs r ON r.started_at <= d.created_at
+    SELECT min(run_id) AS run_id
+    FROM domains d JOIN resolution_log ON domain_id = d.id
     GROUP BY d.id
 )
 SELECT s.run_id, finished_at IS NOT NULL AS finished,

@@ -17,8 +17,7 @@ from zonetrail.streaming.jobs import StreamJob
 
 def stream_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store each delivery of finished lookups as a run, and list the store's lookups and answers."""
-    feed = read_feed(spark, data_dir, "lookup_results", max_batch_bytes=None)
-    return ingest.ingest(feed, HistoryStore.create(spark, output or scratch_path(spark, "store"))).catch_up()
+    return ingest.ingest(data_dir, HistoryStore.create(spark, output or scratch_path(spark, "store"))).catch_up()
 
 
 def stream_collapse_retries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

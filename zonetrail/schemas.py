@@ -32,7 +32,13 @@ ANSWER_RECORDS = T.ArrayType(_columns(value=_TEXT, ttl=_INT))
 
 # Lookup results that have a run and a domain id, from which both fact tables are written.
 STAGED_RESULTS = _columns(
-    run_id=_LONG, domain_id=_LONG, record_type=_TEXT, status=_TEXT, records=ANSWER_RECORDS, resolved_at=_TIME
+    run_id=_LONG,
+    domain_id=_LONG,
+    record_type=_TEXT,
+    status=_TEXT,
+    rcode=_TEXT,
+    records=ANSWER_RECORDS,
+    resolved_at=_TIME,
 )
 
 INPUT_TABLES = {

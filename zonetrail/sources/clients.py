@@ -28,7 +28,7 @@ REPLY_SCHEMA = pa.schema(
 
 
 class Reply(NamedTuple):
-    """What one try gave. ``rcode`` is a DNS response code, or ``TIMEOUT`` if nothing came back."""
+    """What one try gave. ``rcode`` is a DNS response code, ``TIMEOUT``, or the client's name for another failure."""
 
     rcode: str
     answers: Sequence[str] = ()
@@ -50,6 +50,7 @@ class LookupOptions:
         max_attempts: Tries per lookup. Every outcome but an answer is tried again.
         retry_wait: Least number of seconds between two tries of a lookup.
         max_concurrency: Most lookups in flight at once, over the whole cluster.
+        wave_size: Most lookups made before their results are stored, and so the most that a stop can lose.
     """
 
     timeout: float = 5.0
@@ -57,9 +58,11 @@ class LookupOptions:
     max_attempts: int = 2
     retry_wait: float = 1.0
     max_concurrency: int = 256
+    wave_size: int = 1_000_000
 
     def __post_init__(self):
-        if self.timeout <= 0 or self.retry_wait < 0 or min(self.max_attempts, self.max_concurrency) < 1:
+        counts = (self.max_attempts, self.max_concurrency, self.wave_size)
+        if self.timeout <= 0 or self.retry_wait < 0 or min(counts) < 1:
             raise ValueError(f"lookup options out of range: {self}")
 
 
@@ -74,7 +77,8 @@ def dnspython_client(name: str, record_type: str, timeout: float, nameservers: S
         answer_set = stub.resolve(name, record_type, lifetime=timeout, raise_on_no_answer=False).rrset
     except dns.exception.DNSException as failure:
         rcodes = {dns.resolver.NXDOMAIN: "NXDOMAIN", dns.exception.Timeout: "TIMEOUT"}
-        return Reply(next((rcode for kind, rcode in rcodes.items() if isinstance(failure, kind)), "SERVFAIL"))
+        known = (rcode for kind, rcode in rcodes.items() if isinstance(failure, kind))
+        return Reply(next(known, type(failure).__name__))
     if answer_set is None:
         return Reply("NOERROR")
     return Reply("NOERROR", [answer.to_text() for answer in answer_set], answer_set.ttl)

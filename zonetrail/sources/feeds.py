@@ -9,17 +9,20 @@ from zonetrail.sources.files import Location
 # send to a single task. No row is skipped.
 MAX_BATCH_BYTES = 8 * 2**30
 
+# The file source skips files that are this much older than the newest it has seen, by default a week.
+# Files that are moved in keep their old times, so the limit must be out of reach.
+MAX_FILE_AGE = "36500d"
 
-def read_feed(
-    spark: SparkSession, folder: str, name: str, max_batch_bytes: int | None = MAX_BATCH_BYTES
-) -> DataFrame:
+
+def read_feed(spark: SparkSession, folder: str, name: str, whole_deliveries: bool = False) -> DataFrame:
     """Stream ``<folder>/<name>.parquet`` with its declared schema. It may be one file or a growing folder.
 
-    To deliver several files as a whole, move a finished subfolder in and pass ``max_batch_bytes=None``.
+    With ``whole_deliveries`` a micro-batch takes all files that have arrived, so those of a subfolder that
+    was moved in are never parted.
     """
     parent, _, table = Location(spark, f"{folder}/{name}.parquet").required().pattern.rpartition("/")
-    reader = spark.readStream.schema(INPUT_TABLES[name]).option("recursiveFileLookup", "true")
-    if max_batch_bytes:
-        reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
+    reader = spark.readStream.schema(INPUT_TABLES[name]).options(recursiveFileLookup=True, maxFileAge=MAX_FILE_AGE)
+    if not whole_deliveries:
+        reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
     # The file source accepts a single file only if it is named by a pattern.
     return reader.parquet(f"{parent}/{{{table}}}")

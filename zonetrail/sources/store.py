@@ -17,7 +17,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from zonetrail.concurrency import run_concurrently
 from zonetrail.schemas import HISTORY_TABLES, RUNS, History, conform
@@ -30,6 +30,9 @@ FACT_TABLES = ("dns_records", "resolution_log")
 LEDGER = StructType([*RUNS.fields, StructField("delivery", LongType())])
 _STORED_SCHEMAS = {**HISTORY_TABLES, "runs": LEDGER}
 
+# Rows that came from another collector's store also note which one that was, and the id they had there.
+PROVENANCE = [StructField("origin", StringType()), StructField("source_id", LongType())]
+
 
 class StoreError(ValueError):
     """A store is not in a state that allows the write."""
@@ -44,7 +47,7 @@ class HistoryStore:
         self._last_ids = self.root / "_last_ids"
         pointer = self.root / "_base"
         self.base = HistoryStore(spark, pointer.read_text()) if pointer.exists() else None
-        self._inherited: dict[str, DataFrame] = {}
+        self._inherited: dict[tuple, DataFrame] = {}
 
     @classmethod
     def create(cls, spark: SparkSession, root: str, base: str | None = None) -> "HistoryStore":
@@ -66,17 +69,19 @@ class HistoryStore:
     @property
     def ledger(self) -> DataFrame:
         """The ``runs`` table with the delivery behind each run, if any."""
-        return (
-            self._read("runs")
-            .groupBy("id")
-            .agg(*(F.max(name).alias(name) for name in ("started_at", "finished_at", "delivery")))
-        )
+        return _folded(self._read("runs"))
 
     @property
     def runs(self) -> DataFrame:
         """One row per collection."""
         return self.ledger.drop("delivery")
 
+    @property
+    def opened_runs(self) -> DataFrame:
+        """``runs`` as it was written, before rows with one id are folded, without this library's finish entries."""
+        entries = self._read("runs", StructField("part", StringType()))
+        return entries.where(~F.col("part").startswith("finish-").eqNullSafe(True)).select(*RUNS.fieldNames())
+
     @property
     def domains(self) -> DataFrame:
         """One row per name ever registered."""
@@ -96,6 +101,14 @@ class HistoryStore:
         """All four tables as they are now. Later appends do not show in them."""
         return History(self.runs, self.domains, self.records, self.log)
 
+    def with_provenance(self, table: str) -> DataFrame:
+        """A table's stored rows with ``origin`` and ``source_id``, which are null unless a row was imported."""
+        return self._read(table, *PROVENANCE)
+
+    def part(self, table: str, label: str) -> DataFrame:
+        """The rows that one append added."""
+        return (self._folder(table) / f"part={label}").read(_STORED_SCHEMAS[table])
+
     def next_run_id(self) -> int:
         """One more than the greatest run id so far."""
         return self._last_id("runs") + 1
@@ -130,7 +143,8 @@ class HistoryStore:
         if "id" not in rows.columns:
             rows = rows.withColumn("id", F.monotonically_increasing_id() + F.lit(last_id) + 1)
         written = Observation()
-        rows = conform(rows, _STORED_SCHEMAS[table]).observe(
+        schema = StructType([*_STORED_SCHEMAS[table], *(field for field in PROVENANCE if field.name in rows.columns)])
+        rows = conform(rows, schema).observe(
             written, F.count("*").alias("n_rows"), F.greatest(F.max("id"), F.lit(last_id)).alias("last_id")
         )
         writer = rows.write
@@ -146,7 +160,8 @@ class HistoryStore:
         """Fill an empty store with another's history, keeping its ids. This compacts a store of many parts."""
         if not self._is_blank():
             raise StoreError(f"{self.root} is not empty")
-        tables = source.history().by_name() | {"runs": source.ledger}
+        tables = {table: source.with_provenance(table) for table in FACT_TABLES}
+        tables |= {"runs": _folded(source.with_provenance("runs")), "domains": source.domains}
         run_concurrently(self.spark, lambda table: self.append(table, tables[table], "load"), tables)
 
     def _is_blank(self) -> bool:
@@ -174,15 +189,15 @@ class HistoryStore:
     def _folder(self, table: str) -> Location:
         return self.root / f"{table}.parquet"
 
-    def _read(self, table: str) -> DataFrame:
-        schema, folder = _STORED_SCHEMAS[table], self._folder(table)
+    def _read(self, table: str, *more: StructField) -> DataFrame:
+        schema, folder, view = StructType([*_STORED_SCHEMAS[table], *more]), self._folder(table), (table, *more)
         # The base does not change, so its files are listed only once.
-        if self.base and table not in self._inherited:
-            self._inherited[table] = self.base._read(table)
+        if self.base and view not in self._inherited:
+            self._inherited[view] = self.base._read(table, *more)
         if folder.is_empty():
-            return self._inherited[table] if self.base else literal_frame(self.spark, [], schema)
+            return self._inherited[view] if self.base else literal_frame(self.spark, [], schema)
         rows = folder.read(schema)
-        return self._inherited[table].union(rows) if self.base else rows
+        return self._inherited[view].union(rows) if self.base else rows
 
     def _last_id(self, table: str) -> int:
         # Each append leaves its greatest id as a file name, so only the first one has to scan the table.
@@ -197,3 +212,8 @@ class HistoryStore:
         marker = self._last_ids / f"{table}/{last_id}"
         if not marker.exists():
             marker.write_text("")
+
+
+def _folded(entries: DataFrame) -> DataFrame:
+    """One row for each run, from the entries that opened and closed it."""
+    return entries.groupBy("id").agg(*(F.max(name).alias(name) for name in entries.drop("id").columns))

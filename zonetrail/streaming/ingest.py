@@ -6,19 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonetrail.ingestion.collection import recover
-from zonetrail.ingestion.staging import Staging, register_names
+from zonetrail.ingestion.staging import Staging, registered
 from zonetrail.operators.facts import lookups_with_answers
 from zonetrail.operators.registry import attach_domain_ids
-from zonetrail.operators.resolution import complete_results, latest_results
+from zonetrail.operators.resolution import latest_results
+from zonetrail.sources.feeds import read_feed
+from zonetrail.sources.scratch import temporary_table
 from zonetrail.sources.store import HistoryStore
 from zonetrail.streaming.jobs import StreamJob
 
 
-def ingest(feed: DataFrame, store: HistoryStore) -> StreamJob:
-    """Store each delivery, named by ``batch_id``, as a run. Deliveries must arrive whole.
+def ingest(inbox: str, store: HistoryStore) -> StreamJob:
+    """Store each delivery in the folder's ``lookup_results``, named by ``batch_id``, as a run.
 
-    The job's table is the store's lookups with their answers.
+    A delivery must arrive whole, as one file or one subfolder. The job opens the feed itself, so that no
+    limit on a micro-batch's size can cut one. Its table is the store's lookups with their answers.
     """
+    feed = read_feed(store.spark, inbox, "lookup_results", whole_deliveries=True)
 
     def read() -> DataFrame:
         columns = ["run_id", "name", "record_type", "status", "value", "ttl", "resolved_at"]
@@ -46,9 +50,12 @@ def ingest_deliveries(store: HistoryStore, rows: DataFrame) -> None:
     for run_ids in _consecutive(pending):
         run_of = F.map_from_arrays(F.lit([pending[run_id] for run_id in run_ids]), F.lit(run_ids))
         assigned = rows.withColumn("run_id", run_of.cast("map<long,long>")[F.col("batch_id")]).dropna(subset="run_id")
-        register_names(store, complete_results(assigned).select("name").distinct())
         staging = Staging(store, run_ids[0], run_ids[-1])
-        staging.add(attach_domain_ids(latest_results(assigned, within=["run_id"]), store.domains))
+        with temporary_table(latest_results(assigned, within=["run_id"]), "results") as results:
+            # Cut to the batch's names first, the registry is scanned once and need not be shuffled.
+            known = store.domains.join(results, "name", "left_semi")
+            with registered(store, results, known) as domains:
+                staging.add(attach_domain_ids(results, domains))
         staging.complete()
 
 
