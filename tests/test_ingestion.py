@@ -1,13 +1,25 @@
 """Collection runs, their recovery, checked loads and validation."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import START, assert_rows, files_in, frame, history_of, history_rows, rows_of, run_sql, write_tables
+from tests.support import (
+    START,
+    assert_rows,
+    at,
+    files_in,
+    frame,
+    history_of,
+    history_rows,
+    rows_of,
+    run_sql,
+    write_tables,
+)
 from zonetrail import HistoryStore
 from zonetrail.ingestion import collection, loading, validation
 from zonetrail.ingestion.collection import RunReport
-from zonetrail.operators import facts, quality, registry
+from zonetrail.operators import facts, quality, registry, reports, runs
 from zonetrail.plans import ingestion
 from zonetrail.plans.sql import statement
 from zonetrail.sources.clients import LookupOptions, Reply
@@ -131,6 +143,60 @@ def test_a_live_collection_stores_what_the_client_says(spark, tmp_path):
     )
 
 
+def test_a_stopped_live_run_keeps_its_waves_and_repeats_at_most_one(spark, store, tmp_path):
+    targets = frame(spark, "targets", [(f"d{number}.test",) for number in range(100)])
+    calls, repaired = tmp_path / "calls", tmp_path / "repaired"
+    calls.touch()
+
+    def client(name, *_):
+        if len(calls.read_text().split()) >= 90 and not repaired.exists():
+            raise RuntimeError("stopped on purpose")
+        with calls.open("a") as log:
+            print(name, file=log)
+        return Reply("REFUSED") if name == "d7.test" else Reply("NOERROR", [name], 5)
+
+    options = LookupOptions(max_attempts=1, max_concurrency=1, wave_size=40)
+    with pytest.raises(Exception, match="stopped on purpose"):
+        collection.collect(store, targets, ["A"], collection.live(client), options)
+    reopened = HistoryStore(spark, store.root.uri)
+    assert collection.recover(reopened) == []
+    assert rows_of(runs.partial_runs(reopened.runs, reopened.log), "run_id", "n_lookups") == [(1, 80)]
+
+    repaired.touch()
+    assert collection.resume_run(reopened, 1, targets, ["A"], collection.live(client), options) == RunReport(1, 100, 99, 1)
+    assert len(calls.read_text().split()) == 110
+    stored = collection.stored_lookups(reopened, 1).select("name", "status", "rcode", "records")
+    answered = [(name, "ok", "NOERROR", [(name, 5)]) for name, in rows_of(targets) if name != "d7.test"]
+    assert_rows(stored, [*answered, ("d7.test", "error", "REFUSED", [])])
+
+
+def test_previews_show_what_a_run_stores(spark, awkward_dir, tmp_path, monkeypatch):
+    stamp, in_run = at(10**6), facts.in_run
+    monkeypatch.setattr(facts, "in_run", lambda results, run_id, at=stamp: in_run(results, run_id, at))
+    run_id = ingestion.ingest_run(spark, awkward_dir, str(tmp_path)).first().run_id
+    run = runs.facts_of_run(HistoryStore(spark, str(tmp_path)).history(), run_id)
+    for job, stored, unstamped in [
+        (ingestion.log_lookups, run.log, "unstamped_log_rows"),
+        (ingestion.explode_records, run.records, "unstamped_records"),
+    ]:
+        preview = job(spark, awkward_dir, stamp).toArrow()
+        assert_rows(preview, rows_of(registry.with_names(stored, run.domains), *preview.column_names))
+        assert_rows(preview, [(*row, time or stamp) for *row, time in rows_of(run_sql(statement(unstamped), awkward_dir))])
+
+
+def test_the_nameserver_report_is_written_down_the_rows_and_loses_no_name(strained_spark, awkward_dir, tmp_path):
+    history = HistoryStore(strained_spark, awkward_dir).history()
+    suite = [report for report in validation.VALIDATION_REPORTS if report.name == "shared_nameservers"]
+    summary = validation.validate(history, str(tmp_path), suite)
+    lists = []
+    for nameserver, domain_count, name, copies, opens in rows_of(pq.read_table(tmp_path / "shared_nameservers.parquet")):
+        lists += [(nameserver, domain_count, [])] if opens else []
+        lists[-1][2].extend([name] * copies)
+    expected = rows_of(reports.shared_nameservers(history.domains, history.records))
+    assert [(*head, tuple(names)) for *head, names in lists] == expected
+    assert summary.first().row_count == len(expected) > 1
+
+
 def test_merging_names_keeps_known_rows_and_numbers_new_ones(spark, awkward_dir):
     merged = ingestion.upsert_domains(spark, awkward_dir)
     known = run_sql("SELECT name, id, created_at FROM domains", awkward_dir)

@@ -5,6 +5,8 @@ import re
 import pytest
 
 from zonetrail import HistoryStore
+from zonetrail.operators.features import domain_features
+from zonetrail.operators.quality import integrity_audit
 from zonetrail.plans.catalog import JOBS
 
 SHUFFLES = {
@@ -12,7 +14,7 @@ SHUFFLES = {
     "resolve_captured": 3,
     "current_state": 1,
     "spf_terms": 1,
-    "records_per_domain": 3,
+    "records_per_domain": 4,
     "ttl_by_domain": 3,
     "record_changes": 5,
     "approx_nameserver_reach": 1,
@@ -42,6 +44,19 @@ def test_jobs_stay_in_the_jvm_and_within_their_shuffles(plan_of, name):
     assert not re.search("Python|Arrow|CartesianProduct|NestedLoop|Broadcast|SinglePartition", plan)
 
 
+def test_the_audit_and_the_features_scan_each_fact_table_just_twice(spark, awkward_dir, capsys):
+    history = HistoryStore(spark, awkward_dir).history()
+    for result in (integrity_audit(history), domain_features(history.domains, history.log, history.records)):
+        result.explain("formatted")
+        scanned = re.findall(r"^Location: .*/(\w+)\.parquet", capsys.readouterr().out, re.MULTILINE)
+        assert scanned.count("dns_records") == scanned.count("resolution_log") == 2
+
+
+def test_nameserver_lists_are_assembled_after_the_last_shuffle(plan_of):
+    tree = plan_of("shared_nameservers").split("\n\n")[0]
+    assert tree.rindex("ObjectHashAggregate") < tree.index("Exchange")
+
+
 def test_type_filters_and_column_choices_reach_the_scan(plan_of):
     plan = plan_of("ipv6_readiness")
     assert "EqualTo(record_type,AAAA)" in plan

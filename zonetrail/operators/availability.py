@@ -1,6 +1,6 @@
 """When domains stop existing, and whether they come back."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonetrail.functions.statuses import NXDOMAIN, OK
@@ -8,13 +8,14 @@ from zonetrail.functions.times import seconds_between
 from zonetrail.operators.registry import with_names
 
 
-def availability(log: DataFrame) -> DataFrame:
-    """``domain_id, run_id, is_up`` for the runs that tell whether a domain exists.
+def is_up() -> Column:
+    """An aggregate of lookups: true with any ``ok``, false with an ``nxdomain`` and no ``ok``, and otherwise null."""
+    return F.bool_or(F.when(F.col("status").isin(OK, NXDOMAIN), F.col("status") == OK)).alias("is_up")
+
 
-    It is up with any ``ok`` lookup, and down with an ``nxdomain`` and no ``ok``.
-    """
-    telling = log.where(F.col("status").isin(OK, NXDOMAIN))
-    return telling.groupBy("domain_id", "run_id").agg(F.bool_or(F.col("status") == OK).alias("is_up"))
+def availability(log: DataFrame) -> DataFrame:
+    """``domain_id, run_id, is_up`` for the runs that tell whether a domain exists."""
+    return log.where(F.col("status").isin(OK, NXDOMAIN)).groupBy("domain_id", "run_id").agg(is_up())
 
 
 def stopped_resolving(domains: DataFrame, log: DataFrame) -> DataFrame:

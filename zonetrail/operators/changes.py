@@ -76,13 +76,17 @@ def run_diff(log: DataFrame, records: DataFrame, old_run_id: int | None, new_run
     """Each series logged in either run, with both statuses and a verdict.
 
     The verdict is ``only_new``, ``only_old``, ``unknown`` if either lookup was inconclusive,
-    ``changed`` or ``same``. Only the last two come with counts of added and removed values.
+    ``changed`` or ``same``. Only the last two come with counts of added and removed values. If a run
+    logged a series more than once, its row with the greatest id counts.
     """
     is_old, is_new = F.col("run_id") == F.lit(old_run_id), F.col("run_id") == F.lit(new_run_id)
     statuses = (
-        log.where(is_old)
-        .select(*SERIES, F.col("status").alias("old_status"))
-        .join(log.where(is_new).select(*SERIES, F.col("status").alias("new_status")), SERIES, "full")
+        log.where(is_old | is_new)
+        .groupBy(*SERIES)
+        .agg(
+            F.max_by("status", F.when(is_old, F.col("id"))).alias("old_status"),
+            F.max_by("status", F.when(is_new, F.col("id"))).alias("new_status"),
+        )
     )
     differences = (
         sets.sides_holding(records.where(is_old | is_new).withColumn("is_new", is_new), SERIES)

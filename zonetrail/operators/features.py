@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from zonetrail.functions.mail import opens_with_spf
 from zonetrail.functions.rdata import STANDARD_TYPES
-from zonetrail.operators.availability import availability
+from zonetrail.functions.statuses import is_failure
+from zonetrail.operators.availability import is_up
 from zonetrail.operators.changes import record_changes
 from zonetrail.operators.registry import domain_names
-from zonetrail.operators.reports import lookup_success
 
 
 def count_column(record_type: str) -> str:
@@ -33,17 +33,24 @@ def domain_features(domains: DataFrame, log: DataFrame, records: DataFrame) -> D
         F.bool_or(F.col("record_type") == "AAAA").alias("has_ipv6"),
         F.bool_or((F.col("record_type") == "TXT") & opens_with_spf(F.col("value"))).alias("has_spf"),
     )
-    reliability = lookup_success(log).select("domain_id", "success_rate")
     changes = record_changes(log, records).groupBy("domain_id").agg(F.count("*").alias("n_changes"))
-    first_up = F.min(F.when(F.col("is_up"), F.col("run_id")))
-    last_down = F.max(F.when(~F.col("is_up"), F.col("run_id")))
-    stops = availability(log).groupBy("domain_id").agg((first_up < last_down).alias("stopped"))
-
     features = domain_names(domains)
-    for figures in (published, reliability, changes, stops):
+    for figures in (published, _reliability(log), changes):
         features = features.join(figures, "domain_id", "left")
     counts = [*map(count_column, STANDARD_TYPES), "n_changes"]
-    return features.drop("domain_id").fillna(0, counts).fillna(False)
+    columns = [*features.drop("domain_id", "stopped").columns, "stopped"]
+    return features.select(*columns).fillna(0, counts).fillna(False)
+
+
+def _reliability(log: DataFrame) -> DataFrame:
+    """``domain_id, success_rate, stopped``, from one pass over the log."""
+    per_run = log.groupBy("domain_id", "run_id").agg(
+        F.count("*").alias("attempts"), F.count_if(is_failure()).alias("failures"), is_up()
+    )
+    first_up = F.min(F.when(F.col("is_up"), F.col("run_id")))
+    last_down = F.max(F.when(~F.col("is_up"), F.col("run_id")))
+    success_rate = (F.sum("attempts") - F.sum("failures")) / F.sum("attempts")
+    return per_run.groupBy("domain_id").agg(success_rate.alias("success_rate"), (first_up < last_down).alias("stopped"))
 
 
 def value_variety(records: DataFrame) -> DataFrame:

@@ -32,30 +32,31 @@ def integrity_audit(history: History, staged_records: DataFrame | None = None) -
     tables = history.by_name()
     if staged_records is not None:
         tables["staged_records"] = staged_records
-    null_checks = [_null_checks(name, table) for name, table in tables.items()]
-    return reduce(DataFrame.union, [*null_checks, _uniqueness_checks(tables), _lookup_checks(tables)])
+    return _key_checks(tables).union(_lookup_checks(tables))
 
 
-def _null_checks(table_name: str, table: DataFrame) -> DataFrame:
-    required = REQUIRED_COLUMNS[table_name]
-    return _totals(table, {(table_name, f"null_{name}"): F.col(name).isNull().cast("int") for name in required})
-
-
-def _uniqueness_checks(tables: Mapping[str, DataFrame]) -> DataFrame:
+def _key_checks(tables: Mapping[str, DataFrame]) -> DataFrame:
     keys = {name: table.select("id") for name, table in tables.items()}
     keys["domains"] = tables["domains"].select("id", "name")
-    repeats = F.col("n_rows") - F.col("n_nulls") - F.col("n_distinct")
-    return describe_tables(keys).select("table_name", F.concat(F.lit("unique_"), "column_name"), repeats)
+    violations = {"null_": F.col("n_nulls"), "unique_": F.col("n_rows") - F.col("n_nulls") - F.col("n_distinct")}
+    checks = [
+        F.struct(F.concat(F.lit(kind), "column_name").alias("check_name"), count.alias("violations"))
+        for kind, count in violations.items()
+    ]
+    return describe_tables(keys).select("table_name", F.inline(F.array(*checks)))
 
 
 def _lookup_checks(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """References to runs and domains, and the agreement of the log with the records."""
+    """The facts' required columns, their references, and the agreement of the log with the records."""
     facts = {name: table for name, table in tables.items() if "run_id" in table.columns}
     checks = {
         ("resolution_log", "unknown_status"): F.col("n_unknown"),
         ("resolution_log", "ok_without_records"): F.when(F.col("n_dns_records") == 0, F.col("n_ok")),
         ("dns_records", "records_without_ok"): F.when(F.col("n_ok") == 0, F.col("n_dns_records")),
     }
+    for name in facts:
+        checks |= {(name, f"null_{key}"): F.when(F.col(key).isNull(), F.col(f"n_{name}")) for key in LOOKUP}
+        checks[name, f"null_{REQUIRED_COLUMNS[name][-1]}"] = F.col(f"n_blank_{name}")
     lookups = _rows_per_lookup(facts)
     for kind, parents in {"run": tables["runs"], "domain": tables["domains"]}.items():
         lookups = lookups.join(_known(parents, kind), f"{kind}_id", "left")
@@ -65,13 +66,15 @@ def _lookup_checks(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _rows_per_lookup(facts: Mapping[str, DataFrame]) -> DataFrame:
-    """Per lookup, ``n_<table>`` for each fact table and its ``n_ok`` and ``n_unknown`` statuses, in one shuffle."""
+    """Per lookup, in one shuffle: each table's rows, those without a value or status, and ok and unknown statuses."""
+    is_blank = {name: (F.col("source") == name) & F.col(REQUIRED_COLUMNS[name][-1]).isNull() for name in facts}
     tagged = [table.withColumn("source", F.lit(name)) for name, table in facts.items()]
     return (
         reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
         .groupBy(*LOOKUP)
         .agg(
             *(F.count_if(F.col("source") == name).alias(f"n_{name}") for name in facts),
+            *(F.count_if(is_blank[name]).alias(f"n_blank_{name}") for name in facts),
             F.count_if(F.col("status") == OK).alias("n_ok"),
             F.count_if(~F.col("status").isin(*STATUSES)).alias("n_unknown"),
         )

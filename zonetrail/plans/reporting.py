@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from zonetrail.ingestion.validation import validate
 from zonetrail.operators import quality, reports, resolvers, runs
+from zonetrail.schemas import History
 from zonetrail.sources.inputs import read_input, read_record_types
 from zonetrail.sources.scratch import scratch_path
 from zonetrail.sources.store import HistoryStore
@@ -101,8 +102,8 @@ def failure_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of keys, references and required columns in the history and in ``staged_records``."""
-    staged = read_input(spark, data_dir, "staged_records")
-    return quality.integrity_audit(HistoryStore(spark, data_dir).history(), staged)
+    store, staged = HistoryStore(spark, data_dir), read_input(spark, data_dir, "staged_records")
+    return quality.integrity_audit(History(store.opened_runs, store.domains, store.records, store.log), staged)
 
 
 def resolver_health(spark: SparkSession, data_dir: str) -> DataFrame:

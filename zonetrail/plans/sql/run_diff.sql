@@ -2,6 +2,7 @@ WITH finished AS (
     SELECT list(id ORDER BY id DESC) AS ids FROM runs WHERE finished_at IS NOT NULL HAVING count(*) > 1
 ), lookups AS (
     SELECT * FROM {{answered_lookups}}
+    QUALIFY id = max(id) OVER (PARTITION BY run_id, domain_id, record_type)
 )
 SELECT domain_id, record_type, o.status AS old_status, n.status AS new_status,
        CASE
