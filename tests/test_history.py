@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, at, files_in, history_of, history_rows, rows_of, write_tables
+from tests.support import assert_rows, at, files_in, frame, history_of, history_rows, rows_of, write_tables
+from zonetrail.ingestion import derived
 from zonetrail.ingestion.derived import refresh_silver
 from zonetrail.operators import availability, changes, incremental, parsing, runs, state, targets
 from zonetrail.plans import history as history_jobs
@@ -55,6 +56,20 @@ def test_a_kept_sightings_table_catches_up_over_several_runs(spark, tmp_path):
     assert_rows(table.drop("domain_id", "record_type"), expected)
 
 
+@pytest.mark.parametrize("refresh", [derived.refresh_sightings, derived.refresh_value_sketches, derived.refresh_known_values])
+def test_a_kept_table_picks_up_rows_added_to_old_runs_and_reads_just_those(spark, story, tmp_path, monkeypatch, refresh):
+    added = [(90, 1, 1, "A", "y", 7, at(9 * DAY)), (91, 1, 1, "A", "x", 7, at(0)), (92, 3, 1, "A", "z", 7, None)]
+    grown = story.records.union(frame(spark, "dns_records", added))
+    fresh = rows_of(refresh(grown, str(tmp_path / "fresh")).drop("sketch"))
+    refresh(story.records, str(tmp_path / "kept"))
+
+    of_runs, read = derived._of_runs, []
+    monkeypatch.setattr(derived, "_of_runs", lambda records, run_ids: read.append(run_ids) or of_runs(records, run_ids))
+    for _ in range(2):
+        assert_rows(refresh(grown, str(tmp_path / "kept")).drop("sketch"), fresh)
+    assert read == [[1, 3]]
+
+
 def test_the_parsed_table_gains_only_the_rows_it_lacks(story, tmp_path):
     refresh_silver(story.records.where("id <= 2"), str(tmp_path))
     first_part = files_in(tmp_path / "part=0")

@@ -3,6 +3,10 @@
 Each function builds its table in ``folder`` on first use, and returns the table as it is afterwards.
 """
 
+import json
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,33 +30,56 @@ def refresh_silver(records: DataFrame, folder: str) -> DataFrame:
 
 
 def refresh_sightings(records: DataFrame, folder: str) -> DataFrame:
-    """Keep the first and last sighting of every value, by merging in one run at a time.
-
-    The last merged run is merged again, in case it was unfinished; if not, that changes nothing.
-    Rows that are added to still older runs are not picked up.
-    """
-    run_ids = _run_ids(records)
-    pending = run_ids[-1:]
-    earlier = state.sightings(records.where(~F.col("run_id").isin(pending)))
-    table = UpsertTable(records.sparkSession, folder, state.RECORD_KEY, earlier.schema)
-    if table.has(0):
-        merged_up_to = table.all_versions().agg(F.max("last_run_id")).first()[0]
-        pending = [run_id for run_id in run_ids if merged_up_to is None or run_id >= merged_up_to]
-    else:
-        table.upsert(earlier)
-    for run_id in pending:
-        table.upsert(state.merge_sightings(table.read(), records.where(F.col("run_id") == run_id)))
-    return table.read().drop("last_run_id", "latest")
+    """Keep the first and last sighting of every value, by merging in the runs that are new or have grown."""
+    table = UpsertTable(records.sparkSession, folder, state.SIGHTING_KEY, state.sightings(records).schema)
+    with _grown_runs(records, folder) as run_ids:
+        if not table.has(0):
+            table.upsert(state.sightings(_of_runs(records, run_ids[:-1])))
+            run_ids = run_ids[-1:]
+        if run_ids:
+            table.upsert(state.merge_sightings(table.read(), _of_runs(records, run_ids)))
+    return state.first_and_last_seen(table.read())
 
 
 def refresh_value_sketches(records: DataFrame, folder: str) -> DataFrame:
-    """Keep one sketch per run and type. The last sketched run is done again, in case it was unfinished."""
-    fresh = sketches.value_sketches(records)
-    table = UpsertTable(records.sparkSession, folder, ["run_id", "record_type"], fresh.schema)
-    sketched_up_to = table.read().agg(F.max("run_id")).first()[0] if table.has(0) else None
-    table.upsert(fresh if sketched_up_to is None else fresh.where(F.col("run_id") >= sketched_up_to))
+    """Keep one sketch per run and type, by sketching the runs that are new or have grown."""
+    table = UpsertTable(records.sparkSession, folder, ["run_id", "record_type"], sketches.value_sketches(records).schema)
+    with _grown_runs(records, folder) as run_ids:
+        if run_ids:
+            table.upsert(sketches.value_sketches(_of_runs(records, run_ids)))
     return table.read()
 
 
+def refresh_known_values(records: DataFrame, folder: str) -> DataFrame:
+    """Keep the distinct ``domain_id, record_type, value`` of the history, from the runs that are new or have grown."""
+    key = state.RECORD_KEY
+    table = UpsertTable(records.sparkSession, folder, key, records.select(*key).schema)
+    with _grown_runs(records, folder) as run_ids:
+        if run_ids:
+            table.upsert(_of_runs(records, run_ids).select(*key).distinct().join(table.all_versions(), key, "left_anti"))
+    return table.all_versions()
+
+
+@contextmanager
+def _grown_runs(records: DataFrame, folder: str) -> Iterator[list[int]]:
+    """The runs, however old, that have gained rows since a block for this folder last ended without an error.
+
+    The history is append-only, so a run's number of rows tells, and counting them reads no other column.
+    """
+    notes = Location(records.sparkSession, folder) / "run_sizes"
+    n_notes = len(notes.children())
+    known = json.loads((notes / str(n_notes - 1)).read_text()) if n_notes else {}
+    sizes = dict(records.groupBy("run_id").count().collect())
+    grown = sorted(run_id for run_id, size in sizes.items() if known.get(str(run_id)) != size)
+    yield grown
+    if grown:
+        with (notes / str(n_notes)).drafting() as draft:
+            Location(records.sparkSession, draft).write_text(json.dumps(sizes))
+
+
+def _of_runs(records: DataFrame, run_ids: list[int]) -> DataFrame:
+    return records.where(F.col("run_id").isin(run_ids))
+
+
 def _run_ids(rows: DataFrame) -> list[int]:
     return sorted(run.run_id for run in rows.select("run_id").distinct().collect())
