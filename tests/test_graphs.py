@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame, history_of, rows_of, run_sql
 from zonetrail.graphs import components, paths, similarity
+from zonetrail.graphs.reach import Reach
 from zonetrail.plans import graphs
 from zonetrail.plans.sql import statement
 
@@ -58,14 +59,34 @@ def test_pointers_are_followed_down_long_chains_and_into_loops(spark):
     assert_rows(walked, [(f"c{n}", "c0", n) for n in range(1, 301)] + [(name, None, None) for name, _ in looping])
 
 
-def test_shortest_paths_equal_a_breadth_first_search(spark):
-    chance = random.Random(0)
-    tangle = {(chance.randrange(100, 140), chance.randrange(100, 150)) for _ in range(60)}
-    links = sorted({(node, node + 1) for node in range(70)} | tangle | {(70, 100), (5, 5), (10, 30)})
-    successors = grouped(links)
-    expected = [(start, *path) for start in list(successors) for path in distances_from(start, successors).items()]
-    table = frame(spark, "source int, target int", links)
-    assert_rows(paths.extend_links(table, paths.shortest_paths(paths.inner_links(table))), expected)
+def tangle(seed):
+    """Chains, rings and random links between them, with many sources that have the same targets."""
+    chance = random.Random(seed)
+    links = {(node, node + 1) for node in range(70)} | {(200 + n, 200 + (n + 1) % 9) for n in range(9)}
+    links |= {(chance.randrange(100, 140), chance.randrange(100, 150)) for _ in range(45)}
+    links |= {(source, chance.choice([3, 50, 105, 110, 203, 207])) for source in range(300, 330) for _ in range(2)}
+    return sorted(links | {(70, 100), (5, 5), (10, 30), (60, 40), (400, 400), (401, 402)})
+
+
+@pytest.mark.parametrize(
+    "links",
+    [tangle(0), [(n, n + 1) for n in range(600)] + [(-1 - n, -1 - (n + 7) % 400) for n in range(400)]],
+    ids=["tangle", "chain and ring"],
+)
+def test_reach_equals_a_breadth_first_search_and_lists_no_pairs(spark, links):
+    successors, predecessors = grouped(links), grouped((b, a) for a, b in links)
+    of_sources, of_targets = [], []
+    for node in {end for link in links for end in link}:
+        onward, backward = distances_from(node, successors), distances_from(node, predecessors)
+        in_loop, _ = bool(onward.pop(node, 0)), backward.pop(node, 0)
+        of_sources.append((node, len(onward), max(onward.values(), default=0), in_loop))
+        of_targets += [(node, len(backward), max(backward.values()))] if backward else []
+
+    reach = Reach(frame(spark, "source int, target int", links))
+    assert_rows(reach.of_sources(), of_sources)
+    assert_rows(reach.of_targets(), of_targets)
+    if len(links) == 1000:
+        assert reach._paths.count() == 1 and reach._runs.count() < 1.5 * len(links)
 
 
 def test_related_domains_equal_a_comparison_of_all_pairs(spark):
@@ -98,6 +119,11 @@ def test_similar_domains_are_exact_and_nearly_the_best(spark, samples, scale):
     assert sum(close_enough) >= 0.95 * len(close_enough)
 
 
+def test_similar_domains_do_not_depend_on_how_buckets_are_split(spark, strained_spark, samples):
+    whole, split = (graphs.approx_similar_domains(session, str(samples / "sf0.01")) for session in (spark, strained_spark))
+    assert_rows(split, rows_of(whole))
+
+
 def test_a_crowd_of_identical_domains_all_find_a_twin(spark):
     lookups = [(1, f"parked{number}", "NS", "ok", ["ns1.", "ns2."]) for number in range(3000)]
     history = history_of(spark, [*lookups, (1, "alone", "NS", "ok", ["own."]), (1, "bare", "NS", "timeout", [])])

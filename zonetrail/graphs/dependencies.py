@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from zonetrail.functions import mail
 from zonetrail.functions.names import canonical_host, provider_of
-from zonetrail.graphs.paths import extend_links, follow_pointers, inner_links, shortest_paths
+from zonetrail.graphs.paths import follow_pointers
+from zonetrail.graphs.reach import Reach
 from zonetrail.operators.registry import with_names
 from zonetrail.sources.scratch import materialize
 
@@ -39,17 +40,8 @@ def nameserver_dependents(domains: DataFrame, records: DataFrame) -> DataFrame:
     nameservers = _newest_values(domains, records, "NS")
     links = nameservers.select("source", provider_of("value").alias("target")).distinct()
     links = materialize(links, "provider-links")
-    paths = shortest_paths(inner_links(links))
-    return (
-        extend_links(links, paths)
-        .where(F.col("source") != F.col("target"))
-        .groupBy(F.col("target").alias("provider"))
-        .agg(
-            F.count_if(F.col("depth") == 1).alias("n_direct"),
-            F.count("*").alias("n_total"),
-            F.max("depth").alias("max_depth"),
-        )
-    )
+    direct = links.where(F.col("source") != F.col("target")).groupBy("target").count()
+    return direct.join(Reach(links).of_targets(), "target").toDF("provider", "n_direct", "n_total", "max_depth")
 
 
 def spf_include_closure(domains: DataFrame, records: DataFrame) -> DataFrame:
@@ -63,17 +55,8 @@ def spf_include_closure(domains: DataFrame, records: DataFrame) -> DataFrame:
         .select("source", mail.spf_link(F.col("term")).alias("target"))
     )
     links = materialize(links.distinct(), "policy-links")
-    paths = shortest_paths(inner_links(links.dropna()))
-    is_other = F.col("target") != F.col("source")
-    return (
-        extend_links(links, paths)
-        .groupBy(F.col("source").alias("name"))
-        .agg(
-            F.count_if(is_other).alias("n_reached"),
-            F.max(F.when(is_other, F.col("depth")).otherwise(0)).alias("max_depth"),
-            (F.count_if(~is_other) > 0).alias("in_loop"),
-        )
-    )
+    policies = links.select("source").distinct().join(Reach(links.dropna()).of_sources(), "source", "left")
+    return policies.withColumnRenamed("source", "name").fillna(0).fillna(False)
 
 
 def _newest_values(domains: DataFrame, records: DataFrame, record_type: str) -> DataFrame:

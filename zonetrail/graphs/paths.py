@@ -1,13 +1,13 @@
 """Following directed links to any depth.
 
-Both algorithms double the distance covered in each pass and write each pass to a table. A chain of
+These algorithms double the distance covered in each pass and write each pass to a table. A chain of
 a million links takes twenty passes, and a lost executor costs part of one.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonetrail.sources.scratch import materialize_measuring
+from zonetrail.sources.scratch import discard, materialize_measuring
 
 
 def follow_pointers(pointers: DataFrame) -> DataFrame:
@@ -34,44 +34,36 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
             return ended.drop("ended").unionByName(walking.select("source"), allowMissingColumns=True)
 
 
+def ring_leaders(pointers: DataFrame) -> DataFrame:
+    """``source``: the least node of each ring, for ``source, target`` links that form nothing but rings."""
+    walks, superseded = pointers.select("source", "target", F.col("source").alias("least")), []
+    while True:
+        joined = walks.join(walks.toDF("target", "next_target", "next_least"), "target")
+        improves = F.col("next_least") < F.col("least")
+        doubled = joined.select("source", "next_target", F.least("least", "next_least"), improves)
+        doubled, go_on = materialize_measuring(doubled.toDF(*walks.columns, "improves"), "rings", F.bool_or("improves"))
+        discard(*superseded)
+        walks, superseded = doubled.drop("improves"), [doubled]
+        if not go_on:
+            return walks.where(F.col("source") == F.col("least")).select("source")
+
+
 def shortest_paths(links: DataFrame) -> DataFrame:
-    """``source, target, depth`` for every pair that distinct ``source, target`` links connect.
+    """``source, target, depth`` for every pair that distinct ``source, target, depth`` links connect.
 
-    A node on a cycle reaches itself. Pass only links out of nodes that are themselves targets, and
-    add the others with :func:`extend_links`: they are usually the vast majority.
+    A link's depth is its length, and a node on a cycle reaches itself.
     """
     span = 1
-    paths, deepest = materialize_measuring(links.withColumn("depth", F.lit(1)), "paths", F.max("depth"))
-    while deepest == span:
-        # A shortest path of up to twice the span starts with a shortest path of exactly the span.
-        longer = _joined_paths(paths.where(F.col("depth") == span), paths)
-        paths, deepest = materialize_measuring(_shortest(paths.unionByName(longer)), "paths", F.max("depth"))
+    paths, most_links = materialize_measuring(links.withColumn("n_links", F.lit(1)), "paths", F.max("n_links"))
+    while most_links == span:
+        # A shortest path of up to twice the span of links starts with a shortest path of exactly the span.
+        onward = paths.select(F.col("source").alias("target"), F.struct("target", "depth", "n_links").alias("next"))
+        summed = {name: F.col(name) + F.col(f"next.{name}") for name in ("depth", "n_links")}
+        longer = paths.where(F.col("n_links") == span).join(onward, "target")
+        longer = longer.withColumns({"target": F.col("next.target"), **summed}).drop("next")
+        best = paths.unionByName(longer).groupBy("source", "target").agg(F.min(F.struct("depth", "n_links")).alias("best"))
+        superseded = paths
+        paths, most_links = materialize_measuring(best.select("source", "target", "best.*"), "paths", F.max("n_links"))
+        discard(superseded)
         span *= 2
-    return paths
-
-
-def inner_links(links: DataFrame) -> DataFrame:
-    """The links out of nodes that some link points to."""
-    return links.join(links.select(F.col("target").alias("source")).distinct(), "source", "left_semi")
-
-
-def extend_links(links: DataFrame, paths: DataFrame) -> DataFrame:
-    """Everything that the links reach, directly or onward along ``paths``, with its least ``depth``.
-
-    All columns of ``links`` other than ``target`` identify the start and are kept.
-    """
-    direct = links.withColumn("depth", F.lit(1))
-    return _shortest(direct.unionByName(_joined_paths(direct, paths)))
-
-
-def _joined_paths(first: DataFrame, second: DataFrame) -> DataFrame:
-    onward = second.select("source", "target", "depth").toDF("target", "next_target", "next_depth")
-    return (
-        first.join(onward, "target")
-        .withColumns({"target": F.col("next_target"), "depth": F.col("depth") + F.col("next_depth")})
-        .select(*first.columns)
-    )
-
-
-def _shortest(paths: DataFrame) -> DataFrame:
-    return paths.groupBy(*paths.drop("depth").columns).agg(F.min("depth").alias("depth"))
+    return paths.drop("n_links")

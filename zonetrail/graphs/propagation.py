@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from zonetrail.graphs.resources import Edges, flagged_domains, resource_uses, with_resource_figures
 from zonetrail.operators.registry import domain_names
-from zonetrail.sources.scratch import materialize
+from zonetrail.sources.scratch import discard, materialize
 
 # Passes between two written tables. Within them the edges are shuffled once and that shuffle is reused.
 PASSES_PER_TABLE = 4
@@ -27,9 +27,12 @@ def risk_propagation(
     neighbourhood = F.sum(F.col("weight") * F.col("risk")) / F.sum("weight")
     next_risk = ((1 - damping) * F.max(prior) + damping * neighbourhood).alias("risk")
     scores = edges.rows.groupBy("domain_id").agg(F.max(prior).alias("risk"))
+    superseded = []
     for done in range(passes):
         if done and done % PASSES_PER_TABLE == 0:
             scores = materialize(scores, "risk")
+            discard(*superseded)
+            superseded = [scores]
         scores = edges.to_domains(edges.to_resources(scores, F.avg("risk").alias("risk")), next_risk)
 
     return (

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from zonetrail.graphs.resources import resource_uses, with_resource_figures
 from zonetrail.operators.registry import domain_names
-from zonetrail.operators.skew import HotKeys, salted_join
+from zonetrail.operators.skew import salted_join, with_previous
 from zonetrail.sources.scratch import materialize
 
 # Two domains of similarity s agree on any one MinHash value with probability s. A band is this many
@@ -130,11 +130,11 @@ def _proposals(uses: DataFrame, n_bands: int) -> DataFrame:
         .withColumn("bucket", F.xxhash64(F.slice("signature", start, BAND_LENGTH)))
         .withColumn("rest", F.slice("signature", start + BAND_LENGTH, ORDER_LENGTH))
     )
-    salt = HotKeys(members, ["bucket"]).salt(["domain_id"])
     # The digest puts domains with identical resources next to each other.
-    chain = Window.partitionBy("bucket", salt).orderBy("rest", "size", "digest", "domain_id")
-    member = F.struct("size", "domain_id")
-    neighbours = members.select(member.alias("a"), F.lag(member).over(chain).alias("b")).dropna(subset="b")
-    # The smaller domain comes first, since it is that one's resources which are looked up in the other.
-    pairs = neighbours.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).select("a.*", "b.*")
-    return pairs.toDF("size", "domain_id", "other_size", "other_id").distinct()
+    members = members.withColumn("member", F.struct("rest", "size", "digest", "domain_id", "band"))
+    with with_previous(members, ["bucket"], "member") as neighbours:
+        a, b = (F.struct(f"{side}.size", f"{side}.domain_id") for side in ("member", "previous"))
+        # The smaller domain comes first, since it is that one's resources which are looked up in the other.
+        pairs = neighbours.where(a["domain_id"] != b["domain_id"]).select(F.least(a, b), F.greatest(a, b)).toDF("a", "b")
+        pairs = pairs.select("a.*", "b.*").toDF("size", "domain_id", "other_size", "other_id")
+        return materialize(pairs.distinct(), "proposals")

@@ -2,18 +2,21 @@
 
 One nameserver can serve half of all domains. Aggregations cope by combining before the shuffle,
 and adaptive execution splits a skewed join of two freshly shuffled sides. It cannot help a window,
-or a join whose other side is an aggregate on the join key. Those use the salting here.
+or a join whose other side is an aggregate on the join key. Those use the ranges and the salting here.
 
 Which keys count as hot decides only where rows are processed. No result depends on it.
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from zonetrail.sources.scratch import temporary_table
+
 ROWS_PER_SALT_SETTING = "spark.zonetrail.skew.rowsPerSalt"
 DEFAULT_ROWS_PER_SALT = 100_000
 
@@ -71,3 +74,22 @@ def salted_join(
 ) -> DataFrame:
     """:meth:`HotKeys.join` with the hot keys of ``rows``. It reads ``rows`` twice, so they should be a table."""
     return HotKeys(rows, keys).join(rows, per_key, spread_by, how)
+
+
+@contextmanager
+def with_previous(rows: DataFrame, keys: Sequence[str], item: str) -> Iterator[DataFrame]:
+    """``keys, item, previous``: each item beside the one that sorts just before it among those of its key.
+
+    It equals a ``lag`` over the key, but ranges cut even the busiest key into stretches of equal size, and
+    each stretch hands its last item to the next. Items must be distinct within a key. The rows are read twice.
+    """
+    cut = rows.select(*keys, item).repartitionByRange(*keys, item).withColumn("stretch", F.spark_partition_id())
+    # Writing fixes the cuts, which are sampled.
+    with temporary_table(cut, "stretches") as stretches:
+        # Only the last key of a stretch can go on in the next, so there is one row here for each partition.
+        ends = stretches.groupBy("stretch").agg(F.max(F.struct(*keys, item)).alias("last"))
+        next_stretch = F.lead("stretch").over(Window.partitionBy(F.lit(0)).orderBy("stretch"))
+        handed_over = ends.select("last.*", next_stretch.alias("stretch"), F.lit(True).alias("borrowed"))
+        previous = F.lag(item).over(Window.partitionBy(*keys, "stretch").orderBy(item))
+        lagged = stretches.unionByName(handed_over, allowMissingColumns=True).withColumn("previous", previous)
+        yield lagged.where(F.col("borrowed").isNull()).select(*keys, item, "previous")
