@@ -1,6 +1,8 @@
 """Streaming results do not depend on arrival order, batching, restarts or replays."""
 
+import os
 import random
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,14 +10,24 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward import awkward_tables
-from tests.support import SCHEMAS, arrow_table, assert_matches_sql, assert_rows, at, frame, rows_of, write_tables
+from tests.support import (
+    SCHEMAS,
+    arrow_table,
+    assert_matches_sql,
+    assert_rows,
+    at,
+    frame,
+    history_rows,
+    rows_of,
+    write_tables,
+)
 from zonetrail import HistoryStore
-from zonetrail.plans import streams
+from zonetrail.plans import reporting, streams
 from zonetrail.plans.catalog import JOBS
 from zonetrail.plans.sql import statement
 from zonetrail.sources.feeds import read_feed
 from zonetrail.sources.upserts import UpsertTable
-from zonetrail.streaming import ingest, monitors
+from zonetrail.streaming import bursts, ingest, monitors, transitions
 
 TABLE_JOBS = [name for name in JOBS if name.startswith("stream_") and name != "stream_ingest"]
 
@@ -30,12 +42,14 @@ class Inbox:
         self.files.unlink()
         self.files.mkdir()
 
-    def deliver(self, rows):
-        pq.write_table(arrow_table(SCHEMAS[self.feed], rows), self.files / f"{len(list(self.files.iterdir()))}.parquet")
+    def deliver(self, rows, days_old=0):
+        file = self.files / f"{len(list(self.files.iterdir()))}.parquet"
+        pq.write_table(arrow_table(SCHEMAS[self.feed], rows), file)
+        os.utime(file, (time.time(), time.time() - days_old * 86_400))
 
-    def catch_up(self, *deliveries):
+    def catch_up(self, *deliveries, days_old=0):
         for rows in deliveries:
-            self.deliver(rows)
+            self.deliver(rows, days_old)
         return self.job(self.spark, self.folder, self.output)
 
 
@@ -54,7 +68,7 @@ def fail_after(monkeypatch, owner, method):
 
 
 @pytest.mark.parametrize("name", TABLE_JOBS)
-def test_shuffled_arrivals_with_a_crash_give_the_batch_result(strained_spark, tmp_path, monkeypatch, name):
+def test_shuffled_arrivals_a_crash_and_an_old_file_give_the_batch_result(strained_spark, tmp_path, monkeypatch, name):
     tables, feed = awkward_tables(seed=2), "responses" if name == "stream_collapse_retries" else "lookup_results"
     inbox = Inbox(strained_spark, tmp_path, JOBS[name], feed, **tables)
     rows = random.Random(0).sample(tables[feed], len(tables[feed]))
@@ -63,7 +77,7 @@ def test_shuffled_arrivals_with_a_crash_give_the_batch_result(strained_spark, tm
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped on purpose"):
         fail_after(patch, UpsertTable, "upsert")
         inbox.catch_up(rows[1::3])
-    final = inbox.catch_up(rows[2::3] + rows[:50])
+    final = inbox.catch_up(rows[2::3] + rows[:50], days_old=30)
     assert_matches_sql(final, statement(name), write_tables(tmp_path / "whole", **tables))
 
 
@@ -75,6 +89,53 @@ def test_a_late_row_revises_the_changes_after_it(spark, tmp_path):
     assert_rows(changes.select("result_id", "value", "change"), [(300, "x", "removed"), (300, "y", "added")])
 
 
+def test_changes_read_the_archive_only_from_the_day_of_a_late_row(spark, tmp_path, monkeypatch):
+    day, timeline, sizes = 1440, transitions._timeline, []
+
+    def measured(*arguments):
+        sizes.append((rows := timeline(*arguments)).count())
+        return rows
+
+    monkeypatch.setattr(transitions, "_timeline", measured)
+    inbox = Inbox(spark, tmp_path, streams.stream_record_changes)
+    inbox.catch_up([result(minute, values="x") for minute in range(500)] + [result(9 * day, values="y")])
+    # The first day's files are deliberately corrupted, so that reading them would fail.
+    for file in min(Path(inbox.output).glob("archive/version=0/day=*")).glob("*.parquet"):
+        file.write_bytes(b"unreadable")
+
+    inbox.catch_up([result(10 * day, values="y")])
+    changes = inbox.catch_up([result(5 * day, values="y")])
+    assert sizes == [501, 2, 4]
+    assert_rows(changes.select("result_id", "value", "change"), [(5 * day, "x", "removed"), (5 * day, "y", "added")])
+
+
+def test_bursts_that_ended_long_before_a_batch_are_not_read(spark, tmp_path, monkeypatch):
+    revised, sizes = bursts._revised, []
+    monkeypatch.setattr(bursts, "_revised", lambda stored, *rest: sizes.append(stored.count()) or revised(stored, *rest))
+    inbox = Inbox(spark, tmp_path, streams.stream_failure_bursts)
+    inbox.catch_up([result(100 * n, "timeout") for n in range(200)])
+    assert_rows(inbox.catch_up([result(m, "error") for m in (19_930, 19_931)]), [("a.test", at(19_900), at(19_931), 3, 0)])
+    assert sizes == [0, 1]
+
+
+def test_values_that_were_judged_before_need_no_history(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, streams.stream_new_values, **history_rows([(1, "a.test", "A", "ok", "x")]))
+    inbox.catch_up([result(5, values="xy")])
+    # The kept values are deliberately corrupted, so that reading them would fail.
+    for file in Path(inbox.output).glob("known/changes/*/*.parquet"):
+        file.write_bytes(b"unreadable")
+    assert_rows(inbox.catch_up([result(2, values="xy")]), [("a.test", "A", "y", True, at(2), 2)])
+
+
+def test_a_delivery_of_several_files_is_stored_whole_under_a_tiny_batch_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("zonetrail.sources.feeds.MAX_BATCH_BYTES", 1)
+    names = [(1, "a"), (1, "b"), (1, "c"), (2, "a"), (2, "d"), (3, "b")]
+    inbox = Inbox(spark, tmp_path, streams.stream_ingest)
+    stored = inbox.catch_up(*([(n, *delivered, "A", "ok", [], at(n))] for n, delivered in enumerate(names)))
+    assert_rows(stored.select("run_id", "name"), names)
+    assert_rows(reporting.run_ledger(spark, inbox.output).select("run_id", "new_domains"), [(1, 3), (2, 1), (3, 0)])
+
+
 def test_a_late_failure_joins_two_bursts(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, streams.stream_failure_bursts)
     assert inbox.catch_up([result(minute, "timeout") for minute in (0, 1, 2, 62, 63, 64)]).count() == 2
@@ -133,5 +194,5 @@ def test_a_stream_that_stops_after_opening_runs_completes_them(spark, tmp_path,
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped on purpose"):
         fail_after(patch, HistoryStore, "start_runs")
         inbox.catch_up([row for row in tables["lookup_results"] if row[1] < 5])
-    final = inbox.catch_up([row for row in tables["lookup_results"] if row[1] >= 4])
+    final = inbox.catch_up([row for row in tables["lookup_results"] if row[1] >= 4], days_old=30)
     assert_matches_sql(final, statement("stream_ingest"), write_tables(tmp_path / "whole", **tables))

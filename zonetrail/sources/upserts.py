@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
@@ -15,16 +15,24 @@ class UpsertTable:
 
     A write costs as much as its changes, whatever the size of the table. Every ``snapshot_every``
     versions the whole table is also written out, so that no read has to merge more than that many.
+    Such a snapshot is in the order of ``sorted_by``, which lets filters on that column skip most of it.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str], schema: StructType, snapshot_every: int = 24
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        schema: StructType,
+        snapshot_every: int = 24,
+        sorted_by: str | None = None,
     ):
         self.spark = spark
         self.root = Location(spark, path)
         self.key = list(key)
         self.schema = schema.toNullable()
         self.snapshot_every = snapshot_every
+        self.sorted_by = sorted_by
 
     def has(self, version: int) -> bool:
         """Whether this version was stored."""
@@ -36,12 +44,16 @@ class UpsertTable:
             version = max(map(int, (self.root / "changes").children()), default=-1) + 1
         self._write(changes, "changes", version)
         if len(self._folders(version + 1)) > self.snapshot_every:
-            self._write(self.read(version + 1), "snapshots", version)
+            whole = self.read(version + 1)
+            self._write(whole.orderBy(self.sorted_by) if self.sorted_by else whole, "snapshots", version)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was before the given version."""
+    def read(self, before: int | None = None, where: Column | None = None) -> DataFrame:
+        """The table as it is now, or as it was before the given version.
+
+        ``where`` goes straight to the files, so once it holds for a key it must hold for its later versions too.
+        """
         folders = self._folders(before)
-        rows = self._scan(folders)
+        rows = self._scan(folders) if where is None else self._scan(folders).where(where)
         if len(folders) > 1:
             newest_first = Window.partitionBy(*self.key).orderBy(F.desc("version"))
             rows = rows.withColumn("age", F.row_number().over(newest_first)).where(F.col("age") == 1)
@@ -51,10 +63,6 @@ class UpsertTable:
         """:meth:`read` without its shuffle, so a key that was written twice may appear twice."""
         return self._present(self._scan(self._folders(before)))
 
-    def upserted_in(self, version: int) -> DataFrame:
-        """The rows that one version added or replaced."""
-        return self._present(self._scan([f"changes/{version}"]))
-
     def _present(self, rows: DataFrame) -> DataFrame:
         return rows.where(~F.col("deleted")).select(*self.schema.fieldNames())
 

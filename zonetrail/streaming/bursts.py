@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonetrail.functions.statuses import NXDOMAIN, is_failure
-from zonetrail.functions.times import floor_time, seconds_between
+from zonetrail.functions.times import floor_time, micros, seconds_between
 from zonetrail.operators.resolution import complete_results
 from zonetrail.sources.upserts import UpsertTable
 from zonetrail.streaming.jobs import StreamJob, once_each, upsert_once
@@ -38,10 +38,16 @@ def failure_bursts(
             (F.col("status") == NXDOMAIN).cast("long").alias("n_nxdomain"),
         )
     )
-    table = UpsertTable(feed.sparkSession, f"{folder}/table", BURST_KEY, failures.schema)
+    table = UpsertTable(feed.sparkSession, f"{folder}/table", BURST_KEY, failures.schema, sorted_by="last_at")
 
     def write_batch(batch: DataFrame, version: int) -> None:
-        upsert_once(table, batch, version, lambda rows: _revised(table.read(before=version), rows, max_gap))
+        def changes_of(arrived: DataFrame) -> DataFrame:
+            # A burst that ended too long before the batch's first failure cannot change, and is not read.
+            earliest = arrived.agg(F.unix_micros(F.min("first_at")) - micros(max_gap)).first()[0]
+            within_reach = F.col("last_at") >= F.timestamp_micros(F.lit(earliest).cast("long"))
+            return _revised(table.read(before=version, where=within_reach), arrived, max_gap)
+
+        upsert_once(table, batch, version, changes_of)
 
     return StreamJob(failures, folder, write_batch, lambda: table.read().where(F.col("n_failures") >= min_failures))
 

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from zonetrail.functions import statuses
 from zonetrail.functions.rdata import ADDRESS_TYPES
 from zonetrail.functions.times import HOUR, micros
-from zonetrail.operators.registry import with_names
+from zonetrail.ingestion.derived import refresh_known_values
+from zonetrail.operators.registry import domain_names
 from zonetrail.operators.resolution import MAX_ATTEMPTS, complete_results, deciding_tries, latest_results, usable_tries
 from zonetrail.operators.signals import FAST_FLUX_MAX_TTL, FAST_FLUX_MIN_ADDRESSES
 from zonetrail.operators.state import RECORD_KEY
 from zonetrail.schemas import QUESTION
-from zonetrail.sources.scratch import materialize
 from zonetrail.sources.upserts import UpsertTable
 from zonetrail.streaming.jobs import StreamJob, keep_table, once_each, upsert_once
 
@@ -96,10 +96,11 @@ def fast_flux(
 def new_values(feed: DataFrame, folder: str, domains: DataFrame, records: DataFrame) -> StreamJob:
     """Answers that the history has never held for their name and type, with their first sighting.
 
-    The history is reduced to its distinct answers once, now, so that no micro-batch reads all of it.
+    An answer is judged once, when it first arrives. The history's distinct answers are kept in ``folder`` for
+    that, and are brought up to date now. A micro-batch that brings nothing new does not read them.
     """
     key = [*QUESTION, "value"]
-    known = materialize(with_names(records.select(*RECORD_KEY).distinct(), domains), "known-values")
+    known = refresh_known_values(records, f"{folder}/known")
     sightings = (
         complete_results(feed)
         .where(F.col("status") == statuses.OK)
@@ -108,13 +109,22 @@ def new_values(feed: DataFrame, folder: str, domains: DataFrame, records: DataFr
         .groupBy(*key)
         .agg(F.min("resolved_at").alias("first_seen"), F.count("*").alias("n_sightings"))
     )
-
-    def unseen(batch: DataFrame) -> DataFrame:
-        # The stored side is cut to the batch first, so it is scanned but need not be shuffled.
-        registered = domains.join(batch, "name", "left_semi").select("name", F.lit(True).alias("known_domain"))
-        novel = batch.join(known.join(batch, key, "left_semi"), key, "left_anti")
-        flagged = novel.join(registered, "name", "left").fillna({"known_domain": False})
-        return flagged.select(*key, "known_domain", "first_seen", "n_sightings")
-
-    table = UpsertTable(feed.sparkSession, f"{folder}/table", key, unseen(sightings).schema)
-    return StreamJob(sightings, folder, lambda batch, version: upsert_once(table, batch, version, unseen), table.read)
+    verdict = {"known_domain": F.lit(True), "known_value": F.lit(True)}
+    table = UpsertTable(feed.sparkSession, f"{folder}/table", key, sightings.withColumns(verdict).schema)
+
+    def judged(batch: DataFrame) -> DataFrame:
+        # Each stored side is cut to the batch first, so it is scanned but need not be shuffled.
+        verdicts = table.all_versions().join(batch, key, "left_semi").select(*key, *verdict).distinct()
+        unjudged = batch.join(verdicts, key, "left_anti")
+        if unjudged.isEmpty():
+            return batch.join(verdicts, key)
+        asked = unjudged.join(domain_names(domains).join(batch, "name", "left_semi"), "name", "left")
+        held = known.join(asked, RECORD_KEY, "left_semi").withColumn("held", F.lit(True))
+        flags = [(F.count(seen) > 0).alias(name) for seen, name in zip(("domain_id", "held"), verdict)]
+        newly_judged = asked.join(held, RECORD_KEY, "left").groupBy(*batch.columns).agg(*flags)
+        return batch.join(verdicts, key).unionByName(newly_judged)
+
+    def read() -> DataFrame:
+        return table.read(where=~F.col("known_value")).select(*key, "known_domain", "first_seen", "n_sightings")
+
+    return StreamJob(sightings, folder, lambda batch, version: upsert_once(table, batch, version, judged), read)

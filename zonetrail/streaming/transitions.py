@@ -1,21 +1,23 @@
 """Events that arise between one lookup and the next, in event time.
 
-A late row can land between two rows that were already compared. The observations are therefore kept
-in a table, and each micro-batch compares its own rows, and the rows they now precede, afresh.
+A row that arrives on time is compared with its key's latest observation, and needs nothing else. A late
+row can land between two rows that were already compared, so all observations are also archived by day,
+each with the one before it. A micro-batch reads that archive only from the day of its earliest late row.
 """
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonetrail.functions import statuses
 from zonetrail.operators.resolution import complete_results
-from zonetrail.operators.skew import HotKeys
+from zonetrail.operators.skew import with_previous
 from zonetrail.schemas import QUESTION
+from zonetrail.sources.files import Location
 from zonetrail.sources.scratch import temporary_table
 from zonetrail.sources.upserts import UpsertTable
-from zonetrail.streaming.jobs import StreamJob, once_each, upsert_once
+from zonetrail.streaming.jobs import StreamJob, once_each
 
 EVENT_ORDER = ["resolved_at", "result_id"]
 
@@ -51,58 +53,62 @@ def _track(
     """Keep one row for each observation whose ``state`` differs from the ``previous`` one of its key."""
     spark = observations.sparkSession
     stream = once_each(observations.select(*keys, *EVENT_ORDER, "state"))
-    seen = UpsertTable(spark, f"{folder}/observations", [*keys, "result_id"], stream.schema)
-    with_previous = stream.withColumn("previous", F.struct("resolved_at", "state"))
-    steps = UpsertTable(spark, f"{folder}/table", ["result_id"], with_previous.schema)
+    latest = UpsertTable(spark, f"{folder}/latest", keys, stream.select(*keys, _observation()).schema)
+    steps = UpsertTable(spark, f"{folder}/table", ["result_id"], stream.withColumn("previous", _observation()).schema)
+    archive = Location(spark, f"{folder}/archive")
 
     def write_batch(batch: DataFrame, version: int) -> None:
-        upsert_once(seen, batch, version)
-        if steps.has(version):
-            return
-        busy = HotKeys(seen.all_versions(), keys)
-        timeline = _timeline(seen.upserted_in(version), seen.all_versions(before=version), busy)
-        if not busy:
-            steps.upsert(_revised_steps(timeline, keys), version)
-            return
-        # Range partitioning cuts even the busiest key into stretches of equal size. Writing fixes the cuts.
-        cut = timeline.repartitionByRange(*keys, *EVENT_ORDER).withColumn("stretch", F.spark_partition_id())
-        with temporary_table(cut, "timeline") as stretches:
-            steps.upsert(_revised_steps(_overlapping(stretches, keys), [*keys, "stretch"]), version)
+        # Everything is read as it was before this version, so a replay does just the writes that are missing.
+        with temporary_table(batch.select(*keys, _observation()), "micro-batch") as arrived:
+            known = latest.all_versions(before=version).join(arrived, keys, "left_semi")
+            with (
+                temporary_table(_timeline(arrived, known, archive, version), "timeline") as timeline,
+                with_previous(timeline, keys, "entry") as compared,
+            ):
+                changed = compared.where(F.col("entry.is_new") | F.col("previous.is_new"))
+                changed = changed.select(*keys, "entry.*", F.col("previous.observation").alias("previous"))
+                if not (part := archive / f"version={version}").exists():
+                    part.publish(changed.withColumn("day", _day(F.col("observation.resolved_at"))), ["day"])
+                if not steps.has(version):
+                    steps.upsert(_revised_steps(changed), version)
+                if not latest.has(version):
+                    latest.upsert(timeline.groupBy(*keys).agg(F.max("entry.observation").alias("observation")), version)
 
     return StreamJob(stream, folder, write_batch, lambda: describe(steps.read()))
 
 
 def _observation() -> Column:
-    return F.struct(*EVENT_ORDER, "state", "is_new")
+    return F.struct(*EVENT_ORDER, "state").alias("observation")
 
 
-def _timeline(arrived: DataFrame, stored: DataFrame, busy: HotKeys) -> DataFrame:
-    """The arrived observations, marked ``is_new``, with the stored ones that they could be next to."""
-    keys = busy.keys
-    earliest = arrived.groupBy(*keys).agg(F.min("resolved_at").alias("earliest"))
-    # Of a key's observations before its earliest arrival only the last can matter, so they collapse.
-    context = (
-        busy.join(stored, earliest, spread_by=["result_id"])
-        .withColumn("is_new", F.lit(False))
-        .groupBy(*keys, F.when(F.col("resolved_at") >= F.col("earliest"), F.col("result_id")))
-        .agg(F.max(_observation()).alias("observation"))
-    )
-    return arrived.withColumn("is_new", F.lit(True)).unionByName(context.select(*keys, "observation.*"))
+def _day(time: Column) -> Column:
+    return F.floor(F.unix_seconds(time) / 86_400).cast("int")
 
 
-def _overlapping(stretches: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Repeat the last row of each stretch in its key's next one, so that every stretch can be sorted alone."""
-    next_stretch = F.lead("stretch").over(Window.partitionBy(*keys).orderBy("stretch"))
-    last_rows = stretches.groupBy(*keys, "stretch").agg(F.max(_observation()).alias("last"))
-    handed_over = last_rows.select(*keys, "last.*", next_stretch.alias("stretch")).dropna(subset="stretch")
-    return stretches.unionByName(handed_over)
+def _timeline(arrived: DataFrame, known: DataFrame, archive: Location, version: int) -> DataFrame:
+    """``keys, entry``: the arrived observations, marked ``is_new``, and the stored ones that they could be next to."""
+    keys = arrived.drop("observation").columns
+    firsts = arrived.groupBy(*keys).agg(F.min("observation").alias("first"))
+    stored = known.join(firsts, keys)
+    late = stored.where(F.col("observation") > F.col("first"))
+    first_day = late.agg(F.min(_day(F.col("first.resolved_at")))).first()[0] if archive.children() else None
+    if first_day is not None:
+        layout = arrived.withColumns({"previous": F.col("observation"), "version": F.lit(0), "day": F.lit(0)})
+        recent = archive.read(layout.schema).where((F.col("version") < version) & (F.col("day") >= first_day))
+        recent = recent.join(late, keys, "left_semi").select(*keys, F.explode(F.array("observation", "previous")))
+        stored = stored.union(recent.toDF(*arrived.columns).dropna().join(firsts, keys))
 
+    # Of a key's observations before its first arrival only the last can matter, so they collapse.
+    apart = F.when(F.col("observation") > F.col("first"), F.col("observation.result_id"))
+    context = stored.groupBy(*keys, apart).agg(F.max("observation").alias("observation"))
 
-def _revised_steps(timeline: DataFrame, within: Sequence[str]) -> DataFrame:
+    def entries(rows: DataFrame, is_new: bool) -> DataFrame:
+        return rows.select(*keys, F.struct("observation", F.lit(is_new).alias("is_new")).alias("entry"))
+
+    return entries(arrived, True).union(entries(context, False))
+
+
+def _revised_steps(changed: DataFrame) -> DataFrame:
     """The steps into and out of new observations. A stored one that no longer differs is ``deleted``."""
-    differs = F.col("state") != F.col("previous.state")
-    return (
-        timeline.withColumn("previous", F.lag(_observation()).over(Window.partitionBy(*within).orderBy(*EVENT_ORDER)))
-        .where(F.when(F.col("is_new"), differs).otherwise(F.col("previous.is_new")))
-        .withColumns({"deleted": ~differs, "previous": F.struct("previous.resolved_at", "previous.state")})
-    )
+    differs = F.col("observation.state") != F.col("previous.state")
+    return changed.where(differs | ~F.col("is_new")).select("*", "observation.*", (~differs).alias("deleted"))
