@@ -120,7 +120,8 @@ def test_similar_domains_are_exact_and_nearly_the_best(spark, samples, scale):
 
 
 def test_similar_domains_do_not_depend_on_how_buckets_are_split(spark, strained_spark, samples):
-    whole, split = (graphs.approx_similar_domains(session, str(samples / "sf0.01")) for session in (spark, strained_spark))
+    folder = str(samples / "sf0.01")
+    whole, split = (graphs.approx_similar_domains(session, folder) for session in (spark, strained_spark))
     assert_rows(split, rows_of(whole))
 
 

@@ -56,8 +56,10 @@ def test_a_kept_sightings_table_catches_up_over_several_runs(spark, tmp_path):
     assert_rows(table.drop("domain_id", "record_type"), expected)
 
 
-@pytest.mark.parametrize("refresh", [derived.refresh_sightings, derived.refresh_value_sketches, derived.refresh_known_values])
-def test_a_kept_table_picks_up_rows_added_to_old_runs_and_reads_just_those(spark, story, tmp_path, monkeypatch, refresh):
+@pytest.mark.parametrize(
+    "refresh", [derived.refresh_sightings, derived.refresh_value_sketches, derived.refresh_known_values]
+)
+def test_a_kept_table_reads_just_the_old_runs_that_have_grown(spark, story, tmp_path, monkeypatch, refresh):
     added = [(90, 1, 1, "A", "y", 7, at(9 * DAY)), (91, 1, 1, "A", "x", 7, at(0)), (92, 3, 1, "A", "z", 7, None)]
     grown = story.records.union(frame(spark, "dns_records", added))
     fresh = rows_of(refresh(grown, str(tmp_path / "fresh")).drop("sketch"))

@@ -13,7 +13,7 @@ from zonetrail.plans import ingestion
 from zonetrail.plans.sql import statement
 
 DAY = 1440
-LOOKUPS = [(5, "new.test", "A", "ok", ["x", "x"]), (5, "both.test", "A", "ok", ["y"]), (9, "new.test", "A", "error", [])]
+LOOKUPS = [(5, "new.test", "A", "ok", "xx"), (5, "both.test", "A", "ok", "y"), (9, "new.test", "A", "error", [])]
 
 
 @pytest.mark.parametrize("data", ["awkward", "empty"])

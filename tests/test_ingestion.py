@@ -163,7 +163,8 @@ def test_a_stopped_live_run_keeps_its_waves_and_repeats_at_most_one(spark, store
     assert rows_of(runs.partial_runs(reopened.runs, reopened.log), "run_id", "n_lookups") == [(1, 80)]
 
     repaired.touch()
-    assert collection.resume_run(reopened, 1, targets, ["A"], collection.live(client), options) == RunReport(1, 100, 99, 1)
+    report = collection.resume_run(reopened, 1, targets, ["A"], collection.live(client), options)
+    assert report == RunReport(1, 100, 99, 1)
     assert len(calls.read_text().split()) == 110
     stored = collection.stored_lookups(reopened, 1).select("name", "status", "rcode", "records")
     answered = [(name, "ok", "NOERROR", [(name, 5)]) for name, in rows_of(targets) if name != "d7.test"]
@@ -181,15 +182,16 @@ def test_previews_show_what_a_run_stores(spark, awkward_dir, tmp_path, monkeypat
     ]:
         preview = job(spark, awkward_dir, stamp).toArrow()
         assert_rows(preview, rows_of(registry.with_names(stored, run.domains), *preview.column_names))
-        assert_rows(preview, [(*row, time or stamp) for *row, time in rows_of(run_sql(statement(unstamped), awkward_dir))])
+        expected = rows_of(run_sql(statement(unstamped), awkward_dir))
+        assert_rows(preview, [(*row, time or stamp) for *row, time in expected])
 
 
 def test_the_nameserver_report_is_written_down_the_rows_and_loses_no_name(strained_spark, awkward_dir, tmp_path):
     history = HistoryStore(strained_spark, awkward_dir).history()
     suite = [report for report in validation.VALIDATION_REPORTS if report.name == "shared_nameservers"]
     summary = validation.validate(history, str(tmp_path), suite)
-    lists = []
-    for nameserver, domain_count, name, copies, opens in rows_of(pq.read_table(tmp_path / "shared_nameservers.parquet")):
+    lists, written = [], rows_of(pq.read_table(tmp_path / "shared_nameservers.parquet"))
+    for nameserver, domain_count, name, copies, opens in written:
         lists += [(nameserver, domain_count, [])] if opens else []
         lists[-1][2].extend([name] * copies)
     expected = rows_of(reports.shared_nameservers(history.domains, history.records))

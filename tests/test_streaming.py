@@ -111,10 +111,11 @@ def test_changes_read_the_archive_only_from_the_day_of_a_late_row(spark, tmp_pat
 
 def test_bursts_that_ended_long_before_a_batch_are_not_read(spark, tmp_path, monkeypatch):
     revised, sizes = bursts._revised, []
-    monkeypatch.setattr(bursts, "_revised", lambda stored, *rest: sizes.append(stored.count()) or revised(stored, *rest))
+    monkeypatch.setattr(bursts, "_revised", lambda read, *rest: sizes.append(read.count()) or revised(read, *rest))
     inbox = Inbox(spark, tmp_path, streams.stream_failure_bursts)
     inbox.catch_up([result(100 * n, "timeout") for n in range(200)])
-    assert_rows(inbox.catch_up([result(m, "error") for m in (19_930, 19_931)]), [("a.test", at(19_900), at(19_931), 3, 0)])
+    extended = inbox.catch_up([result(minute, "error") for minute in (19_930, 19_931)])
+    assert_rows(extended, [("a.test", at(19_900), at(19_931), 3, 0)])
     assert sizes == [0, 1]
 
 

@@ -166,7 +166,8 @@ def test_lookup_error_causes(run):
 
 def test_run_diff(run):
     lookups = answered("A", same=["xy", "yxx"], changed=["xy", "yzw"], failed=["x", None], dropped=["x"])
-    lookups += [(2, "joined", "A", "ok", "x"), *outcomes("A", twice="noanswer timeout"), (2, "twice", "A", "nxdomain", "")]
+    lookups += [(2, "joined", "A", "ok", "x"), *outcomes("A", twice="noanswer timeout")]
+    lookups += [(2, "twice", "A", "nxdomain", "")]
     assert_rows(
         run("run_diff", lookups, runs=[(3, START, None)]).drop("record_type"),
         [
@@ -224,7 +225,8 @@ def test_ipv6_adoption_by_run(run):
 
 def test_mail_posture(run):
     lookups = answered("MX", a=[["5 old."], ["1 x.", "2 y."], None], b=[["0 ."]], d=[None])
-    lookups += answered("TXT", a=[['"V=spf1 mx ~a" "ll -all"', '"note"']], b=[['"v=spf1"', '"v=spf1 a"']], c=[['"v=spf1"']])
+    lookups += answered("TXT", a=[['"V=spf1 mx ~a" "ll -all"', '"note"']], b=[['"v=spf1"', '"v=spf1 a"']])
+    lookups += answered("TXT", c=[['"v=spf1"']])
     assert_rows(
         run("mail_posture", lookups),
         [("a", 2, False, 1, "softfail"), ("b", 0, True, 2, "multiple"), ("c", 0, False, 1, "unstated")]

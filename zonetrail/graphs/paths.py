@@ -61,7 +61,7 @@ def shortest_paths(links: DataFrame) -> DataFrame:
         summed = {name: F.col(name) + F.col(f"next.{name}") for name in ("depth", "n_links")}
         longer = paths.where(F.col("n_links") == span).join(onward, "target")
         longer = longer.withColumns({"target": F.col("next.target"), **summed}).drop("next")
-        best = paths.unionByName(longer).groupBy("source", "target").agg(F.min(F.struct("depth", "n_links")).alias("best"))
+        best = paths.unionByName(longer).groupBy("source", "target").agg(F.min(F.struct(*summed)).alias("best"))
         superseded = paths
         paths, most_links = materialize_measuring(best.select("source", "target", "best.*"), "paths", F.max("n_links"))
         discard(superseded)

@@ -18,38 +18,35 @@ class Reach:
 
     def __init__(self, links: DataFrame):
         nodes = materialize(links.select(F.col("target").alias("node")).distinct(), "nodes")
-        inner = materialize(links.join(nodes.toDF("source"), "source", "left_semi"), "inner-links")
+        inner, outer = (links.join(nodes.toDF("source"), "source", how) for how in ("left_semi", "left_anti"))
+        inner = materialize(inner, "inner-links")
         self._places = _segments(nodes, inner)
-        sources, targets = (self._places.select(F.col("node").alias(end), _place().alias(f"{end}_place")) for end in links.columns)
+        self._paths = shortest_paths(self._between_segments(inner))
 
-        # A link between segments leaves from the end of one, so it is as long as that segment.
-        jumps = inner.join(sources, "source").join(targets, "target").where(F.col("target_place.position") == 0)
-        jumps = jumps.select("source_place.segment", "target_place", "source_place.length")
-        jumps = jumps.select(F.struct("segment", "length"), F.struct("target_place.segment", "target_place.length"), "length")
-        self._paths = shortest_paths(jumps.toDF("source", "target", "depth"))
-
-        # A source that nothing links to is known by a 128-bit digest of its targets.
-        outer = links.join(nodes.toDF("source"), "source", "left_anti")
+        # A source that nothing links to is known by a 128-bit digest of its targets. One stands for its like.
         digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "target")).alias(half) for half in ("high", "low")))
         self._digests = materialize(outer.groupBy("source").agg(digest.alias("digest")), "digests")
         alike = self._digests.groupBy("digest").agg(F.min("source").alias("source"), F.count("*").alias("weight"))
         self._delegates = materialize(alike, "delegates")
 
-        entered = outer.join(self._delegates, "source").join(targets, "target")
-        entries = entered.select("source", "weight", "target_place.*", F.lit(1).alias("depth"))
-        self._runs = self._runs_from(entries.union(sources.select("source", F.lit(1), "source_place.*", F.lit(0))))
+        # Such a source enters the segments at its targets, one link deep. Any other starts at its own place.
+        entering = outer.join(self._delegates, "source").join(self._placed("target"), "target")
+        entering = entering.select("source", "weight", "target_place.*", F.lit(1).alias("depth"))
+        starting = self._placed("source").select("source", F.lit(1), "source_place.*", F.lit(0))
+        self._runs = self._runs_from(entering.union(starting))
 
     def of_sources(self) -> DataFrame:
         """``source, n_reached, max_depth, in_loop`` for every node. The depth is that of the farthest node reached."""
-        n_nodes = F.sum(F.col("end") - F.col("position")) - F.count_if(F.col("base") + F.col("position") == 0)
-        figures = self._runs.groupBy("source").agg(
-            n_nodes.alias("n_reached"), F.max(F.col("base") + F.col("end") - 1).cast("int").alias("max_depth")
-        )
+        n_reached = F.sum(F.col("end") - F.col("position")) - F.count_if(F.col("base") + F.col("position") == 0)
+        max_depth = F.max(F.col("base") + F.col("end") - 1).cast("int")
+        figures = self._runs.groupBy("source").agg(n_reached.alias("n_reached"), max_depth.alias("max_depth"))
         figures = materialize(figures, "reach")
-        shared = salted_join(self._digests, figures.join(self._delegates, "source").drop("source"), ["digest"], ["source"])
-        loops = self._paths.where(F.col("source") == F.col("target")).select("source.segment", F.lit(True).alias("in_loop"))
+
+        by_digest = figures.join(self._delegates, "source").drop("source")
+        outer = salted_join(self._digests, by_digest, ["digest"], spread_by=["source"])
+        loops = self._paths.where("source = target").select("source.segment", F.lit(True).alias("in_loop"))
         inner = self._places.withColumnRenamed("node", "source").join(figures, "source").join(loops, "segment", "left")
-        return inner.unionByName(shared, allowMissingColumns=True).select(*figures.columns, "in_loop").fillna(False)
+        return inner.unionByName(outer, allowMissingColumns=True).select(*figures.columns, "in_loop").fillna(False)
 
     def of_targets(self) -> DataFrame:
         """``target, n_sources, max_depth`` for every node that another reaches. The depth is that of the farthest.
@@ -78,25 +75,33 @@ class Reach:
             .where(F.col("n_sources") > 0)
         )
 
+    def _placed(self, end: str) -> DataFrame:
+        place = F.struct("segment", "position", "length")
+        return self._places.select(F.col("node").alias(end), place.alias(f"{end}_place"))
+
+    def _between_segments(self, links: DataFrame) -> DataFrame:
+        """A link between segments leaves from the end of one, so it is as long as that segment."""
+        placed = links.join(self._placed("source"), "source").join(self._placed("target"), "target")
+        ends = (F.col(f"{end}_place").dropFields("position").alias(end) for end in ("source", "target"))
+        return placed.where("target_place.position = 0").select(*ends, F.col("source_place.length").alias("depth"))
+
     def _runs_from(self, entries: DataFrame) -> DataFrame:
         """Disjoint runs from ``position`` to ``end``, in which a node's distance is ``base`` plus its position."""
+        base = F.col("depth") - F.col("position")
         onward = self._paths.select("source.segment", F.col("target").alias("next"), F.col("depth").alias("further"))
         arrivals = entries.join(onward, "segment").select(
-            "source", "weight", "next.segment", F.lit(0), "next.length", F.col("depth") - F.col("position") + F.col("further")
+            "source", "weight", "next.segment", F.lit(0), "next.length", base + F.col("further")
         )
         along = Window.partitionBy("source", "segment").orderBy("position")
         return (
             entries.union(arrivals)
             .groupBy("source", "weight", "segment", "position", "length")
-            .agg(F.min(F.col("depth") - F.col("position")).alias("base"))
-            .withColumns({"base": F.min("base").over(along), "end": F.coalesce(F.lead("position").over(along), "length")})
+            .agg(F.min(base).alias("base"))
+            .withColumn("base", F.min("base").over(along))
+            .withColumn("end", F.coalesce(F.lead("position").over(along), "length"))
         )
 
 
-def _place() -> Column:
-    return F.struct("segment", "position", "length")
-
-
 def _block(position: Column) -> Column:
     return F.call_function("shiftright", position, F.col("level"))
 
@@ -116,7 +121,7 @@ def _segments(nodes: DataFrame, links: DataFrame) -> DataFrame:
         rings = materialize(backwards.join(circling, "source", "left_semi"), "rings")
         walks = walks.dropna().union(follow_pointers(rings.join(ring_leaders(rings), "source", "left_anti")))
 
-    placed = nodes.join(walks.withColumnRenamed("source", "node"), "node", "left")
-    placed = placed.select("node", F.coalesce("target", "node").alias("segment"), F.coalesce("hops", F.lit(0)).alias("position"))
+    placed = nodes.join(walks.toDF("node", "segment", "position"), "node", "left").fillna({"position": 0})
+    placed = placed.withColumn("segment", F.coalesce("segment", "node"))
     lengths = materialize(placed.groupBy("segment").agg(F.count("*").alias("length")), "lengths")
     return materialize(placed.join(lengths, "segment"), "segments")

@@ -135,6 +135,6 @@ def _proposals(uses: DataFrame, n_bands: int) -> DataFrame:
     with with_previous(members, ["bucket"], "member") as neighbours:
         a, b = (F.struct(f"{side}.size", f"{side}.domain_id") for side in ("member", "previous"))
         # The smaller domain comes first, since it is that one's resources which are looked up in the other.
-        pairs = neighbours.where(a["domain_id"] != b["domain_id"]).select(F.least(a, b), F.greatest(a, b)).toDF("a", "b")
+        pairs = neighbours.dropna().where(a != b).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
         pairs = pairs.select("a.*", "b.*").toDF("size", "domain_id", "other_size", "other_id")
         return materialize(pairs.distinct(), "proposals")

@@ -118,11 +118,14 @@ def stored_lookups(store: HistoryStore, run_id: int) -> DataFrame:
         store.log.where(in_run)
         .join(Staging(store, run_id).results().select(*LOOKUP, "rcode"), LOOKUP, "left")
         .join(store.records.where(in_run).groupBy(*LOOKUP).agg(answers), LOOKUP, "left")
+        .withColumn("records", F.coalesce("records", F.array().cast(ANSWER_RECORDS)))
     )
-    return with_names(lookups.withColumn("records", F.coalesce("records", F.array().cast(ANSWER_RECORDS))), store.domains)
+    return with_names(lookups, store.domains)
 
 
-def _finish(store: HistoryStore, run_id: int, waves: Sequence[DataFrame], totals: Sequence[int] = (0, 0, 0)) -> RunReport:
+def _finish(
+    store: HistoryStore, run_id: int, waves: Sequence[DataFrame], totals: Sequence[int] = (0, 0, 0)
+) -> RunReport:
     """Store the waves one by one and close the run. Its totals are counted on the way, not read back."""
     n_answers = F.size(F.filter("records", lambda record: record["value"].isNotNull()))
     figures = {

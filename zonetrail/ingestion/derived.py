@@ -43,7 +43,8 @@ def refresh_sightings(records: DataFrame, folder: str) -> DataFrame:
 
 def refresh_value_sketches(records: DataFrame, folder: str) -> DataFrame:
     """Keep one sketch per run and type, by sketching the runs that are new or have grown."""
-    table = UpsertTable(records.sparkSession, folder, ["run_id", "record_type"], sketches.value_sketches(records).schema)
+    schema = sketches.value_sketches(records).schema
+    table = UpsertTable(records.sparkSession, folder, ["run_id", "record_type"], schema)
     with _grown_runs(records, folder) as run_ids:
         if run_ids:
             table.upsert(sketches.value_sketches(_of_runs(records, run_ids)))
@@ -56,7 +57,8 @@ def refresh_known_values(records: DataFrame, folder: str) -> DataFrame:
     table = UpsertTable(records.sparkSession, folder, key, records.select(*key).schema)
     with _grown_runs(records, folder) as run_ids:
         if run_ids:
-            table.upsert(_of_runs(records, run_ids).select(*key).distinct().join(table.all_versions(), key, "left_anti"))
+            values = _of_runs(records, run_ids).select(*key).distinct()
+            table.upsert(values.join(table.all_versions(), key, "left_anti"))
     return table.all_versions()
 
 

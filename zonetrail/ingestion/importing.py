@@ -5,7 +5,7 @@ import uuid
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonetrail.operators.registry import unregistered
+from zonetrail.operators.registry import domain_names, unregistered
 from zonetrail.sources.scratch import temporary_table
 from zonetrail.sources.store import FACT_TABLES, HistoryStore
 
@@ -19,37 +19,25 @@ def import_store(store: HistoryStore, source: HistoryStore, origin: str) -> None
     """
     history, label = source.history(), f"import-{uuid.uuid4().hex}"
 
-    def new_rows(rows: DataFrame, stored: DataFrame) -> DataFrame:
-        noted = rows.withColumnRenamed("id", "source_id").withColumn("origin", F.lit(origin))
-        return noted.join(stored.where(F.col("origin") == origin), "source_id", "left_anti")
-
-    def append(table: str, rows: DataFrame, part: str = label) -> None:
-        if not rows.isEmpty():
-            store.append(table, rows, part)
-
     # There is one row for each run, so numbering them in one task and broadcasting them costs nothing.
     run_id = F.row_number().over(Window.partitionBy("origin").orderBy("source_id")) + F.lit(store.next_run_id() - 1)
-    runs = new_rows(history.runs, store.with_provenance("runs"))
-    append("runs", runs.withColumns({"id": run_id, "finished_at": F.lit(None), "delivery": F.lit(None)}))
-    run_ids = F.broadcast(imported_runs(store, origin))
+    opened = {"id": run_id, "finished_at": F.lit(None), "delivery": F.lit(None)}
+    _append_any(store, "runs", _not_imported(store, "runs", history.runs, origin).withColumns(opened), label)
+    run_ids = F.broadcast(imported_runs(store, origin).toDF("new_run_id", "run_id"))
 
     names = history.domains.groupBy("name").agg(F.min("created_at").alias("created_at"))
-    append("domains", unregistered(names, store.domains))
-    domain_ids = history.domains.select(F.col("id").alias("domain_id"), "name").join(store.domains, "name")
-
-    with temporary_table(domain_ids.groupBy("domain_id").agg(F.min("id").alias("new_domain_id")), "ids") as domain_ids:
+    _append_any(store, "domains", unregistered(names, store.domains), label)
+    namesakes = domain_names(history.domains).join(store.domains, "name").groupBy("domain_id")
+    with temporary_table(namesakes.agg(F.min("id").alias("new_domain_id")), "ids") as domain_ids:
         for table in FACT_TABLES:
-            facts = new_rows(history.by_name()[table], store.with_provenance(table))
-            facts = facts.join(run_ids.toDF("new_run_id", "run_id"), "run_id", "left").join(domain_ids, "domain_id", "left")
+            facts = _not_imported(store, table, history.by_name()[table], origin)
+            facts = facts.join(run_ids, "run_id", "left").join(domain_ids, "domain_id", "left")
             with temporary_table(facts, "facts") as facts:
-                is_sound = F.col("new_run_id").isNotNull() & F.col("new_domain_id").isNotNull()
-                _set_aside(store, table, facts.where(~is_sound).drop("new_run_id", "new_domain_id"), label)
-                moved = {"run_id": F.col("new_run_id"), "domain_id": F.col("new_domain_id")}
-                append(table, facts.where(is_sound).withColumns(moved))
+                _move_facts(store, table, facts, label)
 
-    endings = history.runs.select(F.col("id").alias("source_run_id"), "finished_at").dropna().join(run_ids, "source_run_id")
+    endings = history.runs.select(F.col("id").alias("run_id"), "finished_at").dropna().join(run_ids, "run_id")
     still_open = store.ledger.where(F.col("finished_at").isNull()).drop("finished_at")
-    append("runs", still_open.join(endings.withColumnRenamed("run_id", "id"), "id"), f"finish-{label}")
+    _append_any(store, "runs", still_open.join(endings.withColumnRenamed("new_run_id", "id"), "id"), f"finish-{label}")
 
 
 def imported_runs(store: HistoryStore, origin: str) -> DataFrame:
@@ -58,9 +46,24 @@ def imported_runs(store: HistoryStore, origin: str) -> DataFrame:
     return entries.select(F.col("id").alias("run_id"), F.col("source_id").alias("source_run_id"))
 
 
-def _set_aside(store: HistoryStore, table: str, orphans: DataFrame, label: str) -> None:
+def _not_imported(store: HistoryStore, table: str, rows: DataFrame, origin: str) -> DataFrame:
+    imported = store.with_provenance(table).where(F.col("origin") == origin)
+    noted = rows.withColumnRenamed("id", "source_id").withColumn("origin", F.lit(origin))
+    return noted.join(imported, "source_id", "left_anti")
+
+
+def _move_facts(store: HistoryStore, table: str, facts: DataFrame, label: str) -> None:
+    is_sound = F.col("new_run_id").isNotNull() & F.col("new_domain_id").isNotNull()
+    orphans = facts.where(~is_sound).drop("new_run_id", "new_domain_id")
     quarantine = store.root / f"quarantine_{table}.parquet"
     if quarantine.children():
         orphans = orphans.join(quarantine.read(orphans.schema), ["origin", "source_id"], "left_anti")
     if not orphans.isEmpty():
         (quarantine / f"part={label}").publish(orphans)
+    moved = {"run_id": F.col("new_run_id"), "domain_id": F.col("new_domain_id")}
+    _append_any(store, table, facts.where(is_sound).withColumns(moved), label)
+
+
+def _append_any(store: HistoryStore, table: str, rows: DataFrame, label: str) -> None:
+    if not rows.isEmpty():
+        store.append(table, rows, label)

@@ -66,7 +66,8 @@ def ingest_restart_after_stop(spark: SparkSession, data_dir: str, output: str |
     """A recovery drill: stop a run between its two fact writes, recover it, and total every run."""
     store = _continuing(spark, data_dir, output)
     run_id = store.start_run()
-    results = resolution.resolve_captured(_plan_with_ids(spark, data_dir, store), read_input(spark, data_dir, "responses"))
+    plan = _plan_with_ids(spark, data_dir, store)
+    results = resolution.resolve_captured(plan, read_input(spark, data_dir, "responses"))
     staging = Staging(store, run_id)
     staging.add(facts.in_run(results, run_id))
     staging.append_records()
