@@ -22,14 +22,16 @@ def test_the_linear_time_score_equals_the_sum_over_all_pairs():
     model = FactorizationMachine(chance.normal(size=30), chance.normal(size=(30, 4)), ())
     slots, values = chance.permutation(30)[:12], chance.random(12) / 3
     pairs = itertools.combinations(zip(slots, values), 2)
-    margin = model.weights[slots] @ values + sum(model.factors[i] @ model.factors[j] * x * y for (i, x), (j, y) in pairs)
+    margin = model.weights[slots] @ values
+    margin += sum(model.factors[i] @ model.factors[j] * x * y for (i, x), (j, y) in pairs)
     assert model.chances(slots, values, [0])[0] == pytest.approx(1 / (1 + math.exp(-margin)))
 
 
 def test_interactions_learn_what_no_single_word_tells(spark):
     chance = random.Random(0)
     choices = [(chance.randrange(2), chance.randrange(2)) for _ in range(400)]
-    docs = documents(spark, numbered([f"{['sun', 'fog'][a]} {['day', 'eve'][b]} n{i:03}" for i, (a, b) in enumerate(choices)]))
+    texts = [f"{['sun', 'fog'][a]} {['day', 'eve'][b]} n{i:03}" for i, (a, b) in enumerate(choices)]
+    docs = documents(spark, numbered(texts))
     model = train_quality_model(docs, frame(spark, LABELS, [(i, a ^ b) for i, (a, b) in enumerate(choices[:300])]))
     scores = dict(rows_of(score_quality(docs, model)))
     assert all((scores[i] > 0.5) == (a != b) for i, (a, b) in enumerate(choices[300:], 300))

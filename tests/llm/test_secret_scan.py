@@ -46,7 +46,7 @@ def test_rule_spans_equal_those_of_a_plain_scan(spark):
 
 def test_the_model_tells_unseen_keys_from_unseen_identifiers(spark, model):
     chance = random.Random(1)
-    alphabets = [string.ascii_letters + string.digits + "+/", string.ascii_lowercase + string.digits, "0123456789ABCDEF"]
+    alphabets = [string.digits + others for others in (string.ascii_letters + "+/", string.ascii_lowercase, "ABCDEF")]
     keys = ["".join(chance.choices(alphabet, k=32)) for alphabet in alphabets for _ in range(100)]
     styles = ["_".join, "-".join, "".join, lambda parts: "".join(map(str.title, parts)), lambda p: "_".join(p).upper()]
     names = [style(words(5, seed)) for style in styles for seed in range(1000, 1060)]

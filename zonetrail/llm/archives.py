@@ -48,7 +48,8 @@ def convert_arc_to_warc(
     earliest. Null ranks lowest, and ties, such as repeated captures, go by record id.
 
     Returns ``arc_file, warc_file, n_records, n_revisits, damage`` for each file, and no rows for no files. A
-    damaged file is converted as far as it can be read, and ``damage`` says what was wrong.
+    file with a broken record is converted up to there, and ``damage`` says what was wrong. A file that cannot
+    be read or decompressed fails the job, since a retry may cure that.
     """
     root = Location(spark, source).required().uri
     files, n_files = _files(spark, source, "*.{arc,arc.gz}")

@@ -59,7 +59,7 @@ class JaccardThreshold:
         return np.minimum(sizes, SKETCH_SIZE) - shared + 1
 
     def overlap_test(self, rows: pa.RecordBatch, _cells: np.ndarray) -> PairTest:
-        """Whether two sketches can overlap enough, given that each bit in which their bitmaps differ is a lone value."""
+        """Whether two sketches can overlap enough. Each bit in which their bitmaps differ is a lone value."""
         sizes = rows["size"].to_numpy()
         bits = flat_bytes(rows["payload"])[0].view(np.uint64).reshape(len(sizes), -1)
 

@@ -84,7 +84,7 @@ def with_fingerprint(
     with_terms = _looked_up if lexicon.size <= MAX_SHARED_TERMS else _joined
     texts = with_terms(rows.select(F.struct("*").alias("row"), whole_text(text)), lexicon)
     others = (F.col("row")[column].alias(column) for column in rows.drop(name).columns)
-    return texts.select("row", let(F.sort_array("terms"), signatures).alias("signed")).select(*others, F.col("signed").alias(name))
+    return texts.select(*others, let(F.sort_array("terms"), signatures).alias(name))
 
 
 def likeness(fingerprint: Column, other: Column) -> Column:
@@ -125,6 +125,6 @@ def _looked_up(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
 def _joined(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Add each text's lexicon ``terms`` by a join, which a lexicon of any size allows."""
     texts = texts.withColumn("digest", F.unhex(F.md5("text")))
-    occurrences = texts.dropDuplicates(["digest"]).select("digest", F.explode(_distinct_terms(F.col("text"))).alias("term"))
+    occurrences = texts.dropDuplicates(["digest"]).withColumn("term", F.explode(_distinct_terms(F.col("text"))))
     found = occurrences.join(lexicon.terms, "term").groupBy("digest").agg(F.collect_list("term").alias("terms"))
     return texts.join(found, "digest", "left").withColumn("terms", F.coalesce("terms", F.array()))

@@ -134,7 +134,8 @@ def _confirmed_components(
     candidates, n_candidates = materialize_measuring(candidates, "candidates", F.count("*"))
     wanted = F.broadcast(candidates) if n_candidates <= MAX_BROADCAST_CANDIDATES else candidates
     found = texts.join(wanted, "key").select("group", "node", "text").dropDuplicates(["node"])
-    with temporary_table(found.mapInArrow(with_sets, "group long, node long, size long, payload binary"), "sets") as sets:
+    sets = found.mapInArrow(with_sets, "group long, node long, size long, payload binary")
+    with temporary_table(sets, "sets") as sets:
         discard(candidates)
         weight = F.greatest("size", F.lit(SHINGLES_PER_BLOCK // MEMBERS_PER_BLOCK))
         links = link_within_groups(sets, threshold.exact_test, weight, SHINGLES_PER_BLOCK)

@@ -156,7 +156,8 @@ class _Lanes:
 
     def fill(self, parts: pa.Table) -> pa.Table:
         lane = parts["lane"][0].as_py()
-        parts = parts.take(np.lexsort([scrambled(parts["place"].to_numpy().astype(np.uint64)), parts["queue"].to_numpy()]))
+        shuffled = scrambled(parts["place"].to_numpy().astype(np.uint64))
+        parts = parts.take(np.lexsort([shuffled, parts["queue"].to_numpy()]))
         data, byte_bounds = flat_bytes(parts["ids"].combine_chunks())
         queued, part_bounds = data.view(self.id_type), byte_bounds // np.dtype(self.id_type).itemsize
 

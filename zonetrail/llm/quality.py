@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -156,8 +157,8 @@ def _magnitude(number: float) -> float:
 def _descend(model: FactorizationMachine, sample: pa.Table, steps: int, chance: np.random.Generator) -> None:
     """Lower the model's log loss on the sample in place, by AdaGrad on small random batches."""
     by_id, labels = np.argsort(sample["doc_id"].to_numpy()), sample["label"].to_numpy()
-    all_slots, all_values = (sample[name].combine_chunks() for name in ("slots", "values"))
-    bounds, all_slots, all_values = all_slots.offsets.to_numpy(), all_slots.values.to_numpy(), all_values.values.to_numpy()
+    all_slots, all_values = (pc.list_flatten(sample[name]).to_numpy() for name in ("slots", "values"))
+    bounds = bounds_of(pc.list_value_length(sample["slots"]).to_numpy())
 
     # Factors of zero would have no gradient. Those of unseen features stay zero, and so stay silent.
     seen = np.unique(all_slots)

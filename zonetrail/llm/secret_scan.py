@@ -8,6 +8,7 @@ catches keys that no rule describes. Everything that touches a text is a column
 import math
 import string
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -82,7 +83,8 @@ def labelled_samples(docs: DataFrame, max_documents: int = 1000) -> DataFrame:
     rows = [F.struct(text.alias("text"), F.lit(False).alias("random")) for text in ordinary]
     rows += [F.struct(text.alias("text"), F.lit(True).alias("random")) for text in random]
     phrases = chosen.select(F.posexplode(triples).alias("position", "phrase"))
-    return phrases.select(F.array(*rows)[F.pmod(F.hash(phrase, "position"), F.lit(len(rows)))].alias("row")).select("row.*")
+    style = F.pmod(F.hash(phrase, "position"), F.lit(len(rows)))
+    return phrases.select(F.array(*rows)[style].alias("row")).select("row.*")
 
 
 def find_secrets(docs: DataFrame, model: RandomnessModel, min_evidence: float = 10.0) -> DataFrame:
@@ -111,14 +113,12 @@ def find_secrets(docs: DataFrame, model: RandomnessModel, min_evidence: float =
     ]
     found = F.concat(*(_spans(F.col("text"), rank, *search) for rank, search in enumerate(searches)))
     kinds = F.lit([*RULE_KINDS, MODEL_KIND])
-    spans = F.transform(
-        F.sort_array(found),
-        lambda span: F.struct(kinds[span["rank"]].alias("kind"), span["start"].alias("start"), span["end"].alias("end")),
-    )
+    spans = F.transform(F.sort_array(found), lambda span: F.struct(kinds[span["rank"]], span["start"], span["end"]))
+    spans = spans.cast("array<struct<kind: string, start: int, end: int>>")
     return docs.select("doc_id", whole_text()).select("doc_id", spans.alias("spans"))
 
 
-def _spans(text: Column, rank: int, pattern: str, accepts) -> Column:
+def _spans(text: Column, rank: int, pattern: str, accepts: Callable[[Column], Column]) -> Column:
     """``start, rank, end`` of the accepted matches, placed by adding up the matches and the gaps between them."""
 
     def span(match: Column, end: Column) -> Column:
@@ -136,9 +136,11 @@ def _spans(text: Column, rank: int, pattern: str, accepts) -> Column:
 def _transitions(token: Column) -> Column:
     """The place in a model's table of each two neighbouring characters."""
     codes = F.transform(F.split(token, ""), lambda character: F.instr(F.lit(ALPHABET), character) - 1)
-    return let(
-        codes, lambda codes: F.transform(F.slice(codes, 2, F.size(codes)), lambda code, i: codes[i] * len(ALPHABET) + code)
-    )
+
+    def pairs(codes: Column) -> Column:
+        return F.transform(F.slice(codes, 2, F.size(codes)), lambda code, i: codes[i] * len(ALPHABET) + code)
+
+    return let(codes, pairs)
 
 
 def _chain(counts: dict[int, int]) -> list[float]:
@@ -154,8 +156,8 @@ def _chain(counts: dict[int, int]) -> list[float]:
 
     chances = []
     for pair, (first, second) in enumerate(pairs):
-        to_class = (between_classes[class_of[first], class_of[second]] + 1) / (after_class[class_of[first]] + len(CLASSES))
-        by_class = to_class / len(class_of[second])
+        leaving, entering = class_of[first], class_of[second]
+        by_class = (between_classes[leaving, entering] + 1) / (after_class[leaving] + len(CLASSES)) / len(entering)
         by_character = (counts.get(pair, 0) + len(ALPHABET) * by_class) / (after_character[first] + len(ALPHABET))
         chances.append(CLASS_SHARE * by_class + (1 - CLASS_SHARE) * by_character)
     return chances
