@@ -40,7 +40,7 @@ def odd_rows() -> list[tuple]:
         (4, "", "books"),
         (5, " \r\n", None),
         (6, prose(60_000, "long"), "books"),
-        (7, "naïve 😀 text with wide \x00 spaces", "web"),
+        (7, "naïve 😀 text\u00a0with\u2003wide \x00 spaces", "web"),
         (7, prose(30, "reused"), "code"),
         (-8, "One", "code"),
         (2**62, "x" * 3000, "web"),

@@ -28,7 +28,7 @@ def test_every_row_gets_its_group(spark, rows):
 
 def test_only_runs_of_ascii_white_space_are_normalised(spark):
     long = prose(5000, 0)
-    texts = ["a b", "a\tb", "a \x0b\x0c\r\n b", " a b", "a b ", "A b", "a b", "a\x1cb", long + "x", long + "y"]
+    texts = ["a b", "a\tb", "a \x0b\x0c\r\n b", " a b", "a b ", "A b", "a\u00a0b", "a\x1cb", long + "x", long + "y"]
     found = exact_duplicates(documents(spark, numbered(texts))).orderBy("doc_id")
     assert [row.keep_id for row in found.collect()] == [0, 0, 0, 3, 4, 5, 6, 7, 8, 9]
 
