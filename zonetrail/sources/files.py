@@ -68,7 +68,8 @@ class Location:
         """The Parquet table here. With a schema it has just those columns, and no file is opened to infer them."""
         if schema is None:
             return self.spark.read.parquet(self.pattern)
-        return self.spark.read.schema(schema).parquet(self.pattern).select(*schema.fieldNames())
+        quoted = ("`" + name.replace("`", "``") + "`" for name in schema.fieldNames())
+        return self.spark.read.schema(schema).parquet(self.pattern).select(*quoted)
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
