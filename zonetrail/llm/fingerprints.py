@@ -84,7 +84,9 @@ def with_fingerprint(
     with_terms = _looked_up if lexicon.size <= MAX_SHARED_TERMS else _joined
     texts = with_terms(rows.select(F.struct("*").alias("row"), whole_text(text)), lexicon)
     others = (F.col("row")[column].alias(column) for column in rows.drop(name).columns)
-    return texts.select(*others, let(F.sort_array("terms"), signatures).alias(name))
+    # In one select, the caller's own text column would shadow the one that is being signed.
+    signed = texts.select("row", let(F.sort_array("terms"), signatures).alias("signatures"))
+    return signed.select(*others, signed["signatures"].alias(name))
 
 
 def likeness(fingerprint: Column, other: Column) -> Column:
