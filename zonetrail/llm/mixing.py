@@ -18,6 +18,10 @@ from zonetrail.sources.scratch import materialize, temporary_table
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
+# Decimals add up exactly, so the sums do not depend on where the rows are cut into ranges.
+EXPECTATION = "decimal(16, 12)"
+TOTAL_EXPECTATION = "decimal(30, 12)"
+
 
 def plan_mix(docs: DataFrame, weights: Weights, share: float = 1.0, max_epochs: int = 3, seed: int = 0) -> DataFrame:
     """``doc_id, size, source_size, target, taken, copies, source, key`` for every row of ``docs``.
@@ -40,15 +44,15 @@ def plan_mix(docs: DataFrame, weights: Weights, share: float = 1.0, max_epochs:
     with temporary_table(sizes, "sizes") as sizes:
         sources = sizes.groupBy("origin").agg(F.sum("size").alias("source_size"))
         targets = _with_targets(materialize(_with_weights(sources, weights), "sources"), share, max_epochs)
-        lined_up = with_total_before(sizes, "position", F.lit(1), ["origin"], ["size", F.xxhash64("key", F.lit(seed))])
-
-    # A source's documents share one expectation, so its prefix sum is their count times that, with no drift.
-    expected = F.coalesce(F.try_divide("target", "source_size"), F.lit(1.0))
-    whole, fraction = F.floor(expected), expected - F.floor(expected)
-    offset = F.pmod(F.xxhash64("origin", F.lit(seed)), F.lit(2**32)) / 2**32
-    before, after = (F.floor(offset + fraction * (F.col("position") + step)) for step in (0, 1))
-    copies = whole + F.least(after - before, F.lit(1))
-    return lined_up.join(targets, "origin").select(
+        expected = F.coalesce(F.try_divide("target", "source_size"), F.lit(1.0)).cast(EXPECTATION)
+        expecting = sizes.join(targets.withColumn("expected", expected), "origin")
+        order = ["size", F.xxhash64("key", F.lit(seed))]
+        lined_up = with_total_before(expecting, "expected_before", F.col("expected"), ["origin"], order)
+
+    offset = (F.pmod(F.xxhash64("origin", F.lit(seed)), F.lit(2**32)) / 2**32).cast(EXPECTATION)
+    start = F.col("expected_before").cast(TOTAL_EXPECTATION) + offset
+    copies = (F.floor(start + F.col("expected")) - F.floor(start)).cast("long")
+    return lined_up.select(
         "key.doc_id",
         "size",
         "source_size",
