@@ -4,6 +4,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -18,7 +19,7 @@ from zonetrail.llm.packing import pack_sequences, packed_pieces
 from zonetrail.llm.round_robin import Mixture
 from zonetrail.llm.tokenizing import BatchEncoder
 
-FRAGMENTS = [*"   \n\t\x0b\x1c\x00\x7f\x85\xa0   　aàé😀1.'", "'s", "the", "<|endoftext|>"]
+FRAGMENTS = [*"   \n\t\x0b\x1c\x00\x7f\x85\xa0\u1680\u2003\u205f\u3000aàé😀1.'", "'s", "the", "<|endoftext|>"]
 MIXED = [(i, prose(5 + i * 7 % 200, i), ["web", "web", "web", "books", "code", None][i % 6]) for i in range(240)]
 
 
@@ -36,6 +37,17 @@ def test_encoding_each_word_once_gives_the_tokenizer_ids(encoders, texts):
     assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_merging_by_rank_gives_the_tokenizer_ids(samples):
+    definition = Path(tokenizer_file(PACKING_TOKENIZER)).read_text()
+    encoder, tokenizer = BatchEncoder(definition, np.uint16), Tokenizer.from_str(definition)
+    texts = pq.read_table(samples / "sf0.01/documents.parquet")["text"].to_pylist()
+    texts += [f"a{c}b {c}{c} 1{c}.{c}  {c}" for c in map(chr, [*range(0x250), *range(0x2010, 0x2028)])]
+    texts += [text * 2 for i in range(tokenizer.get_vocab_size()) if (text := tokenizer.decode([i])).isascii()]
+    assert encoder._by_rank
+    for text, ids in zip(texts, encoder.encode(pa.array(texts)), strict=True):
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.tuples(st.integers(1, 400), st.integers(1, 9)), min_size=1, max_size=6), st.integers(1, 6))
 def test_deficits_stay_small_across_windows_and_lanes(queues, windows_per_lane):

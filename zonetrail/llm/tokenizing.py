@@ -2,14 +2,18 @@
 
 A byte-level BPE tokenizer never joins a space to a visible character before it. Texts are cut at such
 places, the distinct words go through the tokenizer, and their ids are gathered again. Any other kind
-of tokenizer is given the texts themselves.
+of tokenizer is given the texts themselves. Where it is sure to give the same ids, the merging is left to
+``tiktoken``, which does it three times as fast from the same vocabulary.
 """
 
 import itertools
+import json
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -21,6 +25,15 @@ WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
 BYTES_PER_SWEEP = 2**20
 WORDS_PER_CALL = 256
 
+# How a byte-level tokenizer splits text, and the bytes that it spells as themselves. The others follow from U+0100.
+BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+
+# The two libraries may know different Unicode versions, but none differs on Latin letters and common punctuation.
+UNSETTLED_CHARACTER = r"[^\x00-\u024f\u2010-\u2027]"
+# Merging by rank takes quadratic time on one endless word.
+MAX_CHARS_BY_RANK = 16_384
+
 
 class BatchEncoder:
     """The ids that ``Tokenizer.encode(text, add_special_tokens=False)`` gives, never padded or truncated."""
@@ -38,6 +51,9 @@ class BatchEncoder:
             and not splitter.add_prefix_space
             and not any(t.lstrip or t.rstrip or " " in t.content or not t.content.isascii() for t in added)
         )
+        self._by_rank = _rank_encoding(json.loads(definition)["model"]) if self._by_word else None
+        exceptions = [UNSETTLED_CHARACTER, *(re.escape(token.content) for token in added)]
+        self._needs_tokenizer = re.compile("|".join(exceptions)).search
         # A byte-level token spells each of its bytes as one character.
         self._token_bytes = np.array([len(tokenizer.id_to_token(i) or "") for i in range(tokenizer.get_vocab_size())])
 
@@ -67,9 +83,26 @@ class BatchEncoder:
         return np.concatenate(ids), bounds_of(n_ids)
 
     def _ids(self, text: str) -> np.ndarray:
+        if self._by_rank and len(text) <= MAX_CHARS_BY_RANK and not self._needs_tokenizer(text):
+            return self._by_rank.encode_to_numpy(text).astype(self._id_type)
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self._id_type)
 
 
+def _rank_encoding(model: dict) -> tiktoken.Encoding | None:
+    """The model as a table of ranks, if it is plain BPE whose ids are the 256 bytes and then its merges in order."""
+    variations = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
+    if model.get("type", "BPE") != "BPE" or any(map(model.get, variations)):
+        return None
+    unprintable = sorted(set(range(256)) - set(PRINTABLE_BYTES))
+    as_bytes = dict(enumerate(unprintable, start=0x100))
+    merged = ["".join(pair).replace(" ", "") for pair in model["merges"]]
+    tokens = sorted(model["vocab"], key=model["vocab"].get)[: 256 + len(merged)]
+    if tokens[256:] != merged or set(tokens[:256]) != set(map(chr, [*PRINTABLE_BYTES, *as_bytes])):
+        return None
+    ranks = {token.translate(as_bytes).encode("latin-1"): model["vocab"][token] for token in tokens}
+    return tiktoken.Encoding("ranks", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
 def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     bounds = []
     for start in range(0, len(data) + 1, BYTES_PER_SWEEP):
