@@ -9,13 +9,17 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 from zonetrail.sources.files import Location
 from zonetrail.sources.literals import literal_frame
 
+# Changes are folded among themselves until they take this share of the last snapshot's bytes.
+SNAPSHOT_SHARE = 0.25
+
 
 class UpsertTable:
     """Each version is a folder with just the rows that changed, and a read keeps the newest row of each key.
 
-    A write costs as much as its changes, whatever the size of the table. Every ``snapshot_every``
-    versions the whole table is also written out, so that no read has to merge more than that many.
-    Such a snapshot is in the order of ``sorted_by``, which lets filters on that column skip most of it.
+    A write costs as much as its changes, whatever the size of the table. So that no read has to merge more
+    than ``snapshot_every`` folders, the changes are folded into one that often. The whole table is written
+    out only once they have grown to a good share of it, and then in the order of ``sorted_by``, which lets
+    filters on that column skip most of it.
     """
 
     def __init__(
@@ -44,8 +48,7 @@ class UpsertTable:
             version = max(map(int, (self.root / "changes").children()), default=-1) + 1
         self._write(changes, "changes", version)
         if len(self._folders(version + 1)) > self.snapshot_every:
-            whole = self.read(version + 1)
-            self._write(whole.orderBy(self.sorted_by) if self.sorted_by else whole, "snapshots", version)
+            self._compact(version)
 
     def read(self, before: int | None = None, where: Column | None = None) -> DataFrame:
         """The table as it is now, or as it was before the given version.
@@ -54,15 +57,25 @@ class UpsertTable:
         """
         folders = self._folders(before)
         rows = self._scan(folders) if where is None else self._scan(folders).where(where)
-        if len(folders) > 1:
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("version"))
-            rows = rows.withColumn("age", F.row_number().over(newest_first)).where(F.col("age") == 1)
-        return self._present(rows)
+        return self._present(self._newest(rows) if len(folders) > 1 else rows)
 
     def all_versions(self, before: int | None = None) -> DataFrame:
         """:meth:`read` without its shuffle, so a key that was written twice may appear twice."""
         return self._present(self._scan(self._folders(before)))
 
+    def _compact(self, version: int) -> None:
+        oldest, *later = self._folders(version + 1)
+        n_later_bytes = sum((self.root / folder).size() for folder in later)
+        if oldest.startswith("snapshots") and n_later_bytes < SNAPSHOT_SHARE * (self.root / oldest).size():
+            self._write(self._newest(self._scan(later)), "folded", version)
+        else:
+            whole = self.read(version + 1)
+            self._write(whole.orderBy(self.sorted_by) if self.sorted_by else whole, "snapshots", version)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("version"))
+        return rows.withColumn("age", F.row_number().over(newest_first)).where(F.col("age") == 1)
+
     def _present(self, rows: DataFrame) -> DataFrame:
         return rows.where(~F.col("deleted")).select(*self.schema.fieldNames())
 
@@ -78,11 +91,11 @@ class UpsertTable:
         return self.spark.read.schema(stored).parquet(*((self.root / folder).pattern for folder in folders))
 
     def _folders(self, before: int | None) -> list[str]:
-        """The last snapshot before a version, and the changes between the two."""
-        snapshots, changes = (
-            [version for version in map(int, (self.root / kind).children()) if before is None or version < before]
-            for kind in ("snapshots", "changes")
-        )
-        base = max(snapshots, default=-1)
-        later = [f"changes/{version}" for version in changes if version > base]
-        return [f"snapshots/{base}", *later] if snapshots else later
+        """The last snapshot before a version, the last folding of the changes since, and the changes after that."""
+        folders, covered = [], -1
+        for kind in ("snapshots", "folded", "changes"):
+            versions = sorted(map(int, (self.root / kind).children()))
+            versions = [version for version in versions if covered < version and (before is None or version < before)]
+            folders += [f"{kind}/{version}" for version in (versions if kind == "changes" else versions[-1:])]
+            covered = max(versions, default=covered)
+        return folders
