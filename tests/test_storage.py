@@ -1,5 +1,8 @@
 """The history store, upsert tables and scratch space."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import AnalysisException
@@ -164,3 +167,26 @@ def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_DIR):
         scratch.shared_folder(spark)
+
+
+def test_a_step_leaves_only_its_result_in_scratch_space(spark):
+    files = []
+
+    def step():
+        halfway = scratch.materialize(spark.range(3), "halfway")
+        files.extend(Path(urlparse(file).path) for file in halfway.inputFiles())
+        return halfway.where("id > 0")
+
+    assert_rows(scratch.materialize_step(step, "result"), [(1,), (2,)])
+    assert files and not any(file.exists() for file in files)
+
+
+def test_small_changes_to_a_large_table_are_folded_without_rewriting_it(spark, tmp_path):
+    rows = spark.range(0, 20_000, 1, 1).selectExpr("id AS key", "xxhash64(id) AS value")
+    table = UpsertTable(spark, str(tmp_path), ["key"], rows.schema, snapshot_every=3)
+    table.upsert(rows)
+    for key in range(1, 9):
+        table.upsert(frame(spark, "key long, value long, deleted boolean", [(key, 0, key % 2 == 1)]))
+    assert [path.name for path in (tmp_path / "snapshots").iterdir()] == ["3"]
+    assert_rows(table.read().where("key BETWEEN 1 AND 8"), [(2, 0), (4, 0), (6, 0), (8, 0)])
+    assert (table.read().count(), table.read(before=7).count()) == (19_996, 19_997)

@@ -5,8 +5,9 @@ A written table cuts the lineage and, unlike a cached one, outlives the executor
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -18,6 +19,7 @@ SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _application_folders: dict[tuple[str, str], TemporaryFolder] = {}
 _table_folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
+_step_folders: ContextVar[list[TemporaryFolder]] = ContextVar("step_folders")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -68,6 +70,7 @@ def materialize(rows: DataFrame, purpose: str, **layout: str) -> DataFrame:
     rows.write.parquet(f"{folder.uri}/rows", **layout)
     table = Location(rows.sparkSession, f"{folder.uri}/rows").read(rows.schema)
     _table_folders[table] = folder
+    _step_folders.get([]).append(folder)
     return table
 
 
@@ -78,6 +81,19 @@ def materialize_measuring(rows: DataFrame, purpose: str, measure: Column) -> tup
     return stored, observation.get["measure"]
 
 
+def materialize_step(step: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Like :func:`materialize` for what a function returns, and then free all tables that it made on the way."""
+    entered = _step_folders.set(folders := [])
+    try:
+        rows = step()
+    finally:
+        _step_folders.reset(entered)
+    table = materialize(rows, purpose)
+    for folder in folders:
+        folder.remove()
+    return table
+
+
 def discard(*tables: DataFrame) -> None:
     """Free tables that :func:`materialize` returned, once nothing will read them again."""
     for table in tables:
