@@ -8,6 +8,8 @@ like any other. Texts of any length are processed whole, further columns are car
 names, and an empty table gives an empty result.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from zonetrail.llm import jobs
@@ -17,7 +19,7 @@ from zonetrail.llm.mixing import mix_sources
 from zonetrail.llm.near_dedup import drop_near_duplicates
 from zonetrail.llm.packing import pack_sequences, packed_pieces
 from zonetrail.llm.quality import drop_low_quality
-from zonetrail.sources.scratch import discard, materialize
+from zonetrail.sources.scratch import discard, materialize_step
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,7 +60,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read back."""
     docs, superseded = read_table(spark, sf_dir, "documents"), []
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = materialize_step(partial(stage, spark, docs, sf_dir), name)
         discard(*superseded)
         superseded = [docs]
     return docs
