@@ -20,7 +20,8 @@ def test_collect_then_validate_then_run_a_job(spark, tmp_path, collect, capsys):
     assert main(collect) == main([*collect, "--incremental"]) == 0
     assert main(["validate", str(tmp_path / "store")]) == 0
     printed = capsys.readouterr().out
-    assert "Nameservers with several domains: ok, 1 rows" in printed and "[a, b]" in printed
+    assert "Nameservers with several domains: ok, 1 rows" in printed
+    assert "|2|a|1|true|" in printed.replace(" ", "") and "|2|b|1|false|" in printed.replace(" ", "")
 
     assert main(["run", "run_ledger", str(tmp_path / "store"), "--result", str(tmp_path / "ledger")]) == 0
     assert_rows(spark.read.parquet(str(tmp_path / "ledger")), [(1, True, 3, 3, 2, 1), (2, True, 0, 1, 0, 1)])
