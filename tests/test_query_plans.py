@@ -52,9 +52,13 @@ def test_the_audit_and_the_features_scan_each_fact_table_just_twice(spark, awkwa
         assert scanned.count("dns_records") == scanned.count("resolution_log") == 2
 
 
-def test_nameserver_lists_are_assembled_after_the_last_shuffle(plan_of):
-    tree = plan_of("shared_nameservers").split("\n\n")[0]
+def test_nameserver_lists_are_assembled_last_from_one_scan(strained_spark, awkward_dir, capsys):
+    result = JOBS["shared_nameservers"](strained_spark, awkward_dir)
+    result.collect()
+    result.explain("formatted")
+    tree = capsys.readouterr().out.split("Initial Plan")[0]
     assert tree.rindex("ObjectHashAggregate") < tree.index("Exchange")
+    assert tree.count("Scan parquet") == 2
 
 
 def test_type_filters_and_column_choices_reach_the_scan(plan_of):
