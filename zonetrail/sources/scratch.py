@@ -16,6 +16,7 @@ from zonetrail.sources.files import Location, TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 _application_folders: dict[tuple[str, str], TemporaryFolder] = {}
 _table_folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
@@ -66,9 +67,9 @@ def materialize(rows: DataFrame, purpose: str, **layout: str) -> DataFrame:
     ``layout`` goes to the Parquet writer, and may name a ``partitionBy`` column and a ``compression``.
     """
     folder = scratch_folder(rows.sparkSession, purpose)
-    # Nobody else knows the path, so there is no need for a draft and a rename.
-    rows.write.parquet(f"{folder.uri}/rows", **layout)
-    table = Location(rows.sparkSession, f"{folder.uri}/rows").read(rows.schema)
+    # Nobody else knows the path, so there is no need for a draft, a rename or a marker.
+    rows.write.option(SUCCESS_MARKER, False).parquet(folder.uri, mode="append", **layout)
+    table = Location(rows.sparkSession, folder.uri).read(rows.schema)
     _table_folders[table] = folder
     _step_folders.get([]).append(folder)
     return table
