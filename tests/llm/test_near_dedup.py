@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, edited, nulls_last, numbered, odd_rows, prose
 from tests.support import assert_rows, frame, rows_of
-from zonetrail.llm import jobs, near_dedup
+from zonetrail.llm import group_links, jobs, near_dedup
 from zonetrail.llm.bottom_k import SKETCH_SIZE, JaccardThreshold, bitmaps
 from zonetrail.llm.group_links import link_within_groups
 from zonetrail.llm.near_dedup import drop_near_duplicates, near_duplicates
@@ -56,6 +56,21 @@ def test_crowds_that_are_split_into_blocks_lose_no_link(strained_spark, monkeypa
     assert_rows(found.drop("key"), by_brute_force(rows, 2))
 
 
+def test_copies_that_resemble_only_their_original_need_no_visits(spark, monkeypatch):
+    original, visits, n_visits = prose(300, "original"), group_links._visits, []
+    texts = [edited(original, 6, seed) for seed in range(400)] + [original]
+
+    def counted(*arguments):
+        n_visits.append((rows := visits(*arguments)).count())
+        return rows
+
+    monkeypatch.setattr(group_links, "_visits", counted)
+    monkeypatch.setattr(near_dedup, "MEMBERS_PER_BLOCK", 32)
+    found = near_duplicates(documents(spark, numbered(texts)))
+    assert_rows(found.select("component_id"), [(0,)] * len(texts))
+    assert n_visits[-1] == 0
+
+
 def test_a_crowd_of_matching_members_takes_linear_work(spark):
     n_compared = spark.sparkContext.accumulator(0)
 

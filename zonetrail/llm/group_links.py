@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonetrail.llm.batches import bounded, ranges, runs
-from zonetrail.sources.scratch import discard, materialize, materialize_measuring
+from zonetrail.sources.scratch import discard, materialize, materialize_measuring, temporary_table
 
 # Given rows and the cell of each, a matcher returns a test of pairs of row numbers. In one call of that
 # test, all pairs of a cell have the same first row.
@@ -28,30 +28,40 @@ CELL = ("group", "block", "party")
 PAYLOAD_BYTES_PER_SWEEP = 4 * 2**20
 
 
-def link_within_groups(members: DataFrame, matcher: Matcher, weight: Column, block_weight: int) -> DataFrame:
+def link_within_groups(
+    members: DataFrame, matcher: Matcher, weight: Column, block_weight: int, oddness: Column | None = None
+) -> DataFrame:
     """Edges ``a, b`` that connect exactly the nodes which chains of matches within groups connect.
 
-    ``members`` has the numbers ``group``, ``node`` and ``size`` and a binary ``payload``. It is read
-    several times, so it should come from a table. The members of a block weigh about ``block_weight``.
+    ``members`` has the numbers ``group``, ``node`` (not negative) and ``size``, and a binary ``payload``. It is
+    read several times, so it should come from a table. The members of a block weigh about ``block_weight``.
+    A group is led by its member of least ``oddness``, which affects only how much work it takes.
     """
     n_parts = F.ceil(F.sum(weight) / block_weight).cast("int")
-    crowds = members.groupBy("group").agg(n_parts.alias("n_blocks"), F.min("node").alias("leader"))
+    leader = F.min("node") if oddness is None else F.min_by("node", oddness)
+    crowds = members.groupBy("group").agg(n_parts.alias("n_blocks"), leader.alias("leader"))
     crowds, n_crowds = materialize_measuring(crowds.where(F.col("n_blocks") > 1), "crowds", F.count("*"))
-
-    blocks = F.when(F.col("node") == F.col("leader"), _every("n_blocks")).otherwise(_own("n_blocks"))
-    at_home = members.join(crowds, "group", "left").fillna({"n_blocks": 1}).withColumn("block", F.explode(blocks))
-    at_home = at_home.withColumns({"party": F.lit(0), "visits": F.lit(False), "label": F.col("node")})
-    links = materialize(_linked(at_home, matcher), "links")
+    links = materialize(_linked_at_home(members.join(crowds, "group", "left"), matcher), "links")
     if n_crowds:
         labels = links.select("group", F.col("a").alias("node"), F.col("b").alias("label"))
         crowded = members.join(crowds, "group").join(labels, ["group", "node"], "left")
-        crowded = materialize(crowded.withColumn("label", F.coalesce("label", "node")), "crowded")
-        links = links.union(materialize(_linked(_visits(crowded, n_parts), matcher), "links"))
-        discard(crowded)
+        with temporary_table(crowded.withColumn("label", F.coalesce("label", "node")), "crowded") as crowded:
+            links = links.union(materialize(_linked(_visits(crowded, n_parts), matcher), "links"))
     discard(crowds)
     return links.select("a", "b")
 
 
+def _linked_at_home(members: DataFrame, matcher: Matcher) -> DataFrame:
+    """Link the members of each block. Whatever reaches the leader is linked straight to it."""
+    leads = F.col("node") == F.col("leader")
+    blocks = F.when(leads, _every("n_blocks")).otherwise(_own("n_blocks"))
+    # Links lead to the least label, so the leader goes by its complement, which is negative.
+    label = F.when(leads, F.bitwise_not("node")).otherwise(F.col("node"))
+    at_home = members.fillna({"n_blocks": 1}).withColumn("block", F.explode(blocks))
+    links = _linked(at_home.withColumns({"party": F.lit(0), "visits": F.lit(False), "label": label}), matcher)
+    return links.withColumn("b", F.greatest("b", F.bitwise_not("b")))
+
+
 def _visits(crowded: DataFrame, n_parts: Column) -> DataFrame:
     """Put the members that have not reached their leader in parties, and each party beside each block."""
     astray = F.col("label") != F.col("leader")

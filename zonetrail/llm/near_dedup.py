@@ -127,18 +127,21 @@ def _confirmed_components(
     def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text", TEXT_BYTES_PER_STEP):
             sets = [shingle_set(text, shingle_words) for text in batch["text"].to_pylist()]
-            sizes = np.array([len(shingles) for shingles in sets])
-            payloads = binary_array(np.concatenate(sets), bounds_of(sizes))
-            yield pa.record_batch({"group": batch["group"], "node": batch["node"], "size": sizes, "payload": payloads})
+            sizes, shingles = np.array(list(map(len, sets))), np.concatenate(sets)
+            # A batch is a random sample of any crowd. Copies have shingles of their own, and their original has none.
+            numbers, bounds = pa.array(shingles).dictionary_encode().indices.to_numpy(), bounds_of(sizes)
+            n_own = np.add.reduceat(np.bincount(numbers)[numbers] == 1, bounds[:-1], dtype=np.int64)
+            columns = {"size": sizes, "payload": binary_array(shingles, bounds), "oddness": (n_own + 1) / sizes}
+            yield pa.record_batch({"group": batch["group"], "node": batch["node"], **columns})
 
     candidates, n_candidates = materialize_measuring(candidates, "candidates", F.count("*"))
     wanted = F.broadcast(candidates) if n_candidates <= MAX_BROADCAST_CANDIDATES else candidates
     found = texts.join(wanted, "key").select("group", "node", "text").dropDuplicates(["node"])
-    sets = found.mapInArrow(with_sets, "group long, node long, size long, payload binary")
+    sets = found.mapInArrow(with_sets, "group long, node long, size long, payload binary, oddness double")
     with temporary_table(sets, "sets") as sets:
         discard(candidates)
         weight = F.greatest("size", F.lit(SHINGLES_PER_BLOCK // MEMBERS_PER_BLOCK))
-        links = link_within_groups(sets, threshold.exact_test, weight, SHINGLES_PER_BLOCK)
+        links = link_within_groups(sets, threshold.exact_test, weight, SHINGLES_PER_BLOCK, F.col("oddness"))
     return connected_components(links, links.count())
 
 
