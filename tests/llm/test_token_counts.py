@@ -1,12 +1,14 @@
+import struct
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers.models import Unigram
 
-from tests.llm.corpus import documents, odd_rows, prose
+from tests.llm.corpus import documents, numbered, odd_rows, prose
 from tests.support import assert_rows
 from zonetrail.llm import token_counts
 from zonetrail.llm.documents import tokenizer_file
@@ -33,16 +35,26 @@ def test_a_tie_goes_to_the_longest_last_piece_even_if_that_takes_more_pieces():
     assert ViterbiCounter(scores, False).count("abcd") == 3
 
 
-def test_counts_equal_the_best_path_of_sentencepiece_in_unigram_mode():
-    # The model's type field, 2 for BPE and 1 for unigram, followed by its vocabulary size.
+def as_unigram_model(model: bytes) -> bytes:
+    """A SentencePiece BPE model rewritten as a unigram one. Its scores are coarse, so that ties are common."""
+    rewritten, place, rank = bytearray(model), 0, 1
+    # The pieces come first, each as a tag, its size, a tag, its text's size, its text, a tag and its score.
+    while model[place] == 0x0A:
+        struct.pack_into("<f", rewritten, place + 5 + model[place + 3], -rank.bit_length() / 2)
+        place, rank = place + 2 + model[place + 1], rank + 1
+    # The model's type, 2 for BPE and 1 for unigram, followed by its vocabulary size.
     bpe, unigram = (b"\x18%c\x20\x80\xfa\x01" % model_type for model_type in (2, 1))
-    model = Path(tokenizer_file(COUNTING_VOCABULARY)).read_bytes()
     assert model.count(bpe) == 1
-    processor = SentencePieceProcessor(model_proto=model.replace(bpe, unigram))
-    scores = {piece: processor.get_score(processor.piece_to_id(piece)) for piece in piece_scores(processor)}
-    counter = ViterbiCounter(scores, byte_fallback=True)
-    for text in [prose(20, seed) for seed in range(100)] + ["one\ntwo", "a𒀱b"]:
-        assert counter.count(processor.normalize(text)) == len(processor.nbest_encode(text, nbest_size=2)[0])
+    return bytes(rewritten.replace(bpe, unigram))
+
+
+def test_counts_equal_those_of_sentencepiece_with_a_unigram_model(spark, samples, tmp_path):
+    path = tmp_path / "unigram.model"
+    path.write_bytes(as_unigram_model(Path(tokenizer_file(COUNTING_VOCABULARY)).read_bytes()))
+    processor = SentencePieceProcessor(model_file=str(path))
+    texts = pq.read_table(samples / "sf0.001/documents.parquet")["text"].to_pylist() + ["one\n  two ", "a𒀱b", ""]
+    found = count_tokens(documents(spark, numbered(texts)), str(path))
+    assert_rows(found.drop("n_bytes"), [(n, len(processor.encode(text))) for n, text in enumerate(texts)])
 
 
 def test_forgetting_words_changes_no_count(monkeypatch):
