@@ -8,7 +8,7 @@ any edit that misses its terms.
 
 import math
 import random
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -31,6 +31,9 @@ TERMS_PER_SLOT = 4
 
 SEPARATOR = "-"
 
+# From a text to its distinct lexicon terms.
+TermsOf = Callable[[Column], Column]
+
 
 @dataclass(frozen=True)
 class Lexicon:
@@ -76,16 +79,19 @@ def with_fingerprint(
     def in_subset(terms: Column, mask: int, bits: int) -> Column:
         return F.filter(terms, lambda term: term.bitwiseAND(mask) == bits)
 
-    def signatures(terms: Column) -> Column:
-        whole = F.coalesce(_signature(terms), F.hex(F.xxhash64("text")))
+    def signatures(content: Column, terms: Column) -> Column:
+        whole = F.coalesce(_signature(terms), F.hex(F.xxhash64(content)))
         partial = F.transform(F.array(*(in_subset(terms, *subset) for subset in subsets)), _signature)
         return F.lower(F.array_join(F.array_prepend(partial, whole), SEPARATOR, ""))
 
-    with_terms = _looked_up if lexicon.size <= MAX_SHARED_TERMS else _joined
-    texts = with_terms(rows.select(F.struct("*").alias("row"), whole_text(text)), lexicon)
-    others = (F.col("row")[column].alias(column) for column in rows.drop(name).columns)
-    # In one select, the caller's own text column would shadow the one that is being signed.
-    signed = texts.select("row", let(F.sort_array("terms"), signatures).alias("signatures"))
+    def fingerprint(content: Column) -> Column:
+        return let(F.sort_array(terms_of(content)), lambda terms: signatures(content, terms))
+
+    with_lexicon = _looked_up if lexicon.size <= MAX_SHARED_TERMS else _joined
+    texts, terms_of = with_lexicon(rows.select(F.struct("*").alias("row"), whole_text(text)), lexicon)
+    # This uses each column just once, so the optimiser inlines them all, and no row ever carries the lexicon.
+    signed = texts.select("row", let(F.col("text"), fingerprint).alias("signatures"))
+    others = (signed["row"][column].alias(column) for column in rows.drop(name).columns)
     return signed.select(*others, signed["signatures"].alias(name))
 
 
@@ -108,8 +114,8 @@ def _signature(terms: Column) -> Column:
     return F.when(F.size(terms) > 0, F.hex(F.xxhash64(terms)))
 
 
-def _looked_up(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Add each text's lexicon ``terms`` without a shuffle, from a hash table that a scalar subquery builds."""
+def _looked_up(texts: DataFrame, lexicon: Lexicon) -> tuple[DataFrame, TermsOf]:
+    """Find the texts' lexicon terms without a shuffle, in a hash table that a scalar subquery builds."""
     n_slots = lexicon.size // TERMS_PER_SLOT + 1
 
     def slot_of(term: Column) -> Column:
@@ -119,14 +125,16 @@ def _looked_up(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
     every_slot = filled.unionByName(texts.sparkSession.range(n_slots), allowMissingColumns=True)
     slots = every_slot.groupBy("id").agg(F.collect_list("term").alias("terms"))
     table = slots.agg(F.sort_array(F.collect_list(F.struct("id", "terms"))).alias("slots")).select("slots.terms")
-    terms = F.filter(_distinct_terms(F.col("text")), lambda term: F.array_contains(F.col("table")[slot_of(term)], term))
-    # The table is used just once, so the optimiser inlines it and no row ever carries it.
-    return texts.withColumn("table", table.scalar()).select("row", "text", terms.alias("terms"))
+
+    def terms_of(text: Column) -> Column:
+        return F.filter(_distinct_terms(text), lambda term: F.array_contains(F.col("table")[slot_of(term)], term))
+
+    return texts.withColumn("table", table.scalar()), terms_of
 
 
-def _joined(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Add each text's lexicon ``terms`` by a join, which a lexicon of any size allows."""
+def _joined(texts: DataFrame, lexicon: Lexicon) -> tuple[DataFrame, TermsOf]:
+    """Find the texts' lexicon terms by a join, which a lexicon of any size allows."""
     texts = texts.withColumn("digest", F.unhex(F.md5("text")))
     occurrences = texts.dropDuplicates(["digest"]).withColumn("term", F.explode(_distinct_terms(F.col("text"))))
     found = occurrences.join(lexicon.terms, "term").groupBy("digest").agg(F.collect_list("term").alias("terms"))
-    return texts.join(found, "digest", "left").withColumn("terms", F.coalesce("terms", F.array()))
+    return texts.join(found, "digest", "left"), lambda text: F.coalesce("terms", F.array())
