@@ -3,6 +3,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -35,7 +36,7 @@ def test_the_length_is_exact_and_matches_never_cross_documents(spark):
     enough, short, split = (prose(99, seed).replace("é", "e")[:n] for seed, n in enumerate((199, 199, 300)))
     texts = [f"<{enough}é", f"[{enough}è", f"<{short}>", f"[{short}]", split[:150], split[150:], split]
     found = remove_repeats(documents(spark, numbered(texts), 1).orderBy("doc_id"), n_batches=1).orderBy("doc_id")
-    assert [row.kept_text for row in found.collect()] == ["<�", "[�", *texts[2:]]
+    assert [row.kept_text for row in found.collect()] == ["<\ufffd", "[\ufffd", *texts[2:]]
 
 
 @pytest.mark.parametrize("length, n_batches", [(8, 1), (40, 3)])
@@ -51,6 +52,12 @@ def test_families_that_span_steps_and_tasks_match_brute_force(strained_spark, mo
     assert_rows(found.drop("kept_text"), by_brute_force(numbered(texts), length))
 
 
+@pytest.mark.parametrize("period", [b"x", b"spam ", b"buy now and save "])
+def test_periodic_text_takes_few_entries(period):
+    batch = pa.record_batch({"document": [1], "text": [period * (1_000_000 // len(period))]})
+    assert sum(map(len, suffixes.Windows(200).sample([batch]))) < 200
+
+
 def test_levels_merge_like_a_binary_counter_and_are_scanned_without_a_shuffle(spark, monkeypatch, capsys):
     materialize = suffix_dedup.materialize
 

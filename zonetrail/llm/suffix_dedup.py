@@ -22,8 +22,8 @@ from zonetrail.llm.suffixes import Windows
 from zonetrail.sources.scratch import discard, freeing_shuffles, materialize, scratch_folder, temporary_table
 
 SUFFIX = ("head", "document", "start", "n_windows")
-SAMPLED = "head binary, document long, start int, n_windows int, repeated boolean, leads boolean"
-STRETCHES = "family long, document long, doc_id long, start int, stretch binary"
+SAMPLED = "head binary, document long, start int, n_windows int, n_copies int, repeated boolean, leads boolean"
+STRETCHES = "family long, document long, doc_id long, start int, n_copies int, stretch binary"
 FINDINGS = "document long, doc_id long, start long, end long, digest binary"
 
 
@@ -103,7 +103,7 @@ class SuffixIndex:
     def repeated_spans(self) -> DataFrame:
         """``document, doc_id, spans`` for each document added so far that has a repeat, as a table of its own."""
         windows = self._windows
-        match = F.struct("family", "start", "n_windows")
+        match = F.struct("family", "start", "n_windows", "n_copies")
         matches = _union(self._matches).groupBy("document").agg(F.collect_set(match).alias("matches"))
         stretches = _union(self._texts).join(matches, "document").mapInArrow(windows.cut, STRETCHES)
         with freeing_shuffles(self._spark):
@@ -128,7 +128,7 @@ class SuffixIndex:
         scanned = _union([level.suffixes.withColumn("fresh", F.lit(level is fresh)) for level in self._levels])
         neighbours = Window.partitionBy("head")
         matched = (F.count("*").over(neighbours) > 1) & F.max("fresh").over(neighbours)
-        self._record(scanned.withColumn("matched", matched).where("matched"))
+        self._record(scanned.withColumns({"matched": matched, "n_copies": F.lit(1)}).where("matched"))
 
         merging = [self._levels.pop()]
         while self._levels and self._levels[-1].n_batches == sum(level.n_batches for level in merging):
@@ -145,7 +145,7 @@ class SuffixIndex:
         return merged
 
     def _record(self, suffixes: DataFrame) -> None:
-        matches = suffixes.select("document", F.xxhash64("head").alias("family"), "start", "n_windows")
+        matches = suffixes.select("document", F.xxhash64("head").alias("family"), "start", "n_windows", "n_copies")
         self._matches.append(materialize(matches, "matches"))
 
 

@@ -14,7 +14,7 @@ import pyarrow as pa
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 
-from zonetrail.llm.batches import GOLDEN, binary_array, bounded, flat_bytes, ranges, runs
+from zonetrail.llm.batches import GOLDEN, binary_array, bounded, bounds_of, flat_bytes, ranges, runs
 
 HASHED_BYTES = 8
 WINDOWS_PER_SWEEP = 2**15
@@ -37,7 +37,7 @@ class Windows:
         return max(self.length // 4, HASHED_BYTES)
 
     def sample(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """From ``document, text``, the elected suffixes: ``head, document, start, n_windows, repeated, leads``.
+        """The elected suffixes of texts: ``head, document, start, n_windows, n_copies, repeated, leads``.
 
         Of the suffixes that share a head within a step, all are marked repeated and one leads, so a passage
         that fills a third of the corpus enters the index only once for each step.
@@ -47,7 +47,7 @@ class Windows:
             sweeps = range(0, len(data) - self.length + 1, WINDOWS_PER_SWEEP)
             if not sweeps:
                 continue
-            places, starts, n_windows = np.hstack([self._elect(data, bounds, first) for first in sweeps])
+            places, starts, n_windows, n_copies = np.hstack([self._elect(data, bounds, first) for first in sweeps])
             rows = np.searchsorted(bounds, starts, side="right") - 1
             heads = _strings_at(data, places, self.head_length)
             repeated, leads = _repeats(heads)
@@ -57,13 +57,14 @@ class Windows:
                     "document": batch["document"].take(rows),
                     "start": (starts - bounds[rows]).astype(np.int32),
                     "n_windows": n_windows.astype(np.int32),
-                    "repeated": repeated,
+                    "n_copies": n_copies.astype(np.int32),
+                    "repeated": repeated | (n_copies > 1),
                     "leads": leads,
                 }
             )
 
     def _elect(self, data: np.ndarray, bounds: np.ndarray, first: int) -> np.ndarray:
-        """For one sweep of windows: each elected place, the first window that elects it, and how many do."""
+        """For one sweep: each elected place, its first window, its number of windows, and its stretch's copies."""
         n_windows = min(WINDOWS_PER_SWEEP, len(data) - self.length + 1 - first)
         n_choices = self.length - self.head_length + 1
         words = np.ndarray(n_windows + n_choices - 1, "<u8", data, offset=first, strides=(1,))
@@ -79,24 +80,36 @@ class Windows:
         for end in bounds[slice(*np.searchsorted(bounds, [first + 1, first + n_windows + self.length]))] - first:
             least[max(end - self.length + 1, 0) : end] = nothing
         starts, sizes = runs(least)
-        places = (least[starts] % 2**24).astype(np.int64)
-        return np.stack([first + places, first + starts, sizes])[:, least[starts] != nothing]
+        starts, sizes = np.stack([starts, sizes])[:, least[starts] != nothing]
+        hashes, places = np.divmod(least[starts], 2**24)
+        own = np.flatnonzero(~self._echoes(data[first : first + n_windows + self.length - 1], starts, sizes, hashes))
+        n_copies = np.diff(own, append=len(starts))
+        return np.stack([first + places[own].astype(np.int64), first + starts[own], sizes[own], n_copies])
+
+    def _echoes(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        """Which stretches equal the one just before. Periodic text has one for each period, and one entry will do."""
+        echoes = np.zeros(len(starts), bool)
+        echoes[1:] = (hashes[1:] == hashes[:-1]) & (sizes[1:] == sizes[:-1]) & (np.diff(starts) == sizes[1:])
+        for period in np.unique(sizes[echoes]):
+            n_breaks = bounds_of(data[period:] != data[:-period])
+            alike = np.flatnonzero(echoes & (sizes == period))
+            echoes[alike] = n_breaks[starts[alike] + self.length - 1] == n_breaks[starts[alike] - period]
+        return echoes
 
     def cut(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """From ``document, doc_id, text, matches``, a row ``family, document, doc_id, start, stretch`` for each match."""
+        """A row ``family, document, doc_id, start, n_copies, stretch`` for each of the ``matches`` in each text."""
         for batch in batches:
             data, bounds = flat_bytes(batch["text"])
             all_rows = np.repeat(np.arange(len(batch)), batch["matches"].value_lengths().to_numpy())
             for first in range(0, len(all_rows), STRETCHES_PER_STEP):
                 rows = all_rows[first : first + STRETCHES_PER_STEP]
-                family, start, n_windows = batch["matches"].flatten().slice(first, len(rows)).flatten()
+                family, start, n_windows, n_copies = batch["matches"].flatten().slice(first, len(rows)).flatten()
                 begins = bounds[rows] + start.to_numpy()
                 ends = begins + n_windows.to_numpy() + self.length - 1
                 stretches = pa.array([data[a:b].tobytes() for a, b in zip(begins.tolist(), ends.tolist())], pa.binary())
                 owners = batch.select(["document", "doc_id"]).take(rows).columns
-                yield pa.record_batch(
-                    [family, *owners, start, stretches], ["family", "document", "doc_id", "start", "stretch"]
-                )
+                names = ["family", "document", "doc_id", "start", "n_copies", "stretch"]
+                yield pa.record_batch([family, *owners, start, n_copies, stretches], names)
 
     def compare(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """From stretches sorted by family, ``document, doc_id, start, end, digest``.
@@ -120,8 +133,9 @@ class Windows:
             return pa.record_batch([*owners, *columns], ["document", "doc_id", "start", "end", "digest"])
 
         # Equal stretches repeat in all their windows, and one of them stands for the others.
-        copied, leads = (np.flatnonzero(flags & (n_windows > 0)) for flags in _repeats(batch["stretch"]))
-        yield spans(copied, 0, n_windows[copied])
+        n_copies, (copied, leads) = batch["n_copies"].to_numpy(), _repeats(batch["stretch"])
+        copied, leads = (np.flatnonzero(flags & (n_windows > 0)) for flags in (copied | (n_copies > 1), leads))
+        yield spans(copied, 0, (n_windows * n_copies)[copied])
 
         rows, places = np.repeat(leads, n_windows[leads]), ranges(bounds[leads], n_windows[leads])
         is_open = (family == family[0]) | (family == family[-1])
