@@ -17,6 +17,8 @@ def bounded(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int) -> I
         slice_of_row = np.cumsum(pc.binary_length(batch[column]).to_numpy(), dtype=np.int64) // max_bytes
         for start, size in zip(*runs(slice_of_row)):
             yield batch.slice(start, size)
+        # Workers outlive their tasks, and NumPy cannot use the memory that Arrow holds on to.
+        pa.default_memory_pool().release_unused()
 
 
 def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
