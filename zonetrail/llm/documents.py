@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonetrail.sources.files import Location
+from zonetrail.sources.scratch import freeing_shuffles, materialize_measuring
 
 # The members of a regular expression's character class.
 WHITE_SPACE = r"\x20\x09-\x0D"
@@ -38,17 +39,22 @@ def document_key(*also: str) -> Column:
 
 
 def repeat_documents(docs: DataFrame, copies: DataFrame, key: Column) -> DataFrame:
-    """The rows of ``docs``, each as often as the rows of the ``key, copies`` table say together.
+    """The rows of ``docs``, each as often as a ``key, copies`` table with one row for each of them says.
 
-    Of rows that share a key, one stands for all: the first by its other columns.
+    Of rows that share a key, one stands for all and gets all their copies: the first by its other columns.
+    The decisions are stored first. Spark then knows their size, and sends them to the texts if they are few.
     """
-    twins = Window.partitionBy("key").orderBy(F.col("row").dropFields("text").cast("string"))
-    ranked = docs.select(key, F.struct("*").alias("row")).withColumn("rank", F.row_number().over(twins))
-    totals = copies.where(F.col("copies") > 0).groupBy("key").agg(F.sum("copies").alias("copies"))
-    wanted = ranked.where(F.col("rank") == 1).join(totals, "key")
-    return wanted.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    totals = copies.groupBy("key").agg(F.sum("copies").alias("copies"), (F.count("*") > 1).alias("shared"))
+    with freeing_shuffles(docs.sparkSession):
+        wanted, n_shared = materialize_measuring(totals.where(F.col("copies") > 0), "wanted", F.count_if("shared"))
+
+    rows = docs.select(key, F.struct("*").alias("row"))
+    if n_shared:
+        twins = Window.partitionBy("key").orderBy(F.col("row").dropFields("text").cast("string"))
+        rows = rows.withColumn("rank", F.row_number().over(twins)).where(F.col("rank") == 1)
+    return rows.join(wanted, "key").select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def kept_documents(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that the ``key, kept`` table keeps."""
-    return repeat_documents(docs, decisions.where("kept").select("key", F.lit(1).alias("copies")), document_key())
+    """The rows of ``docs`` that a ``key, kept`` table with one row for each of them keeps."""
+    return repeat_documents(docs, decisions.select("key", F.col("kept").cast("int").alias("copies")), document_key())
