@@ -23,7 +23,7 @@ from zonetrail.llm.batches import binary_array, bounded, bounds_of, flat_bytes,
 from zonetrail.llm.documents import whole_text
 from zonetrail.llm.prefix_sums import with_total_before
 from zonetrail.llm.round_robin import Mixture
-from zonetrail.llm.tokenizing import BatchEncoder
+from zonetrail.llm.tokenizing import worker_encoder
 from zonetrail.sources.scratch import materialize
 
 # A sequence has no room for more proportions than this, so the smallest of more sources share a queue.
@@ -91,9 +91,9 @@ def _tokenized(docs: DataFrame, definition: str, end_id: int, id_type: type[np.i
     ending = id_type(end_id).tobytes()
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, queued = None, Counter()
+        queued = Counter()
         for batch in bounded(batches, "text", TEXT_BYTES_PER_STEP):
-            encoder = encoder or BatchEncoder(shared.value, id_type)
+            encoder = worker_encoder(shared.value, id_type)
             columns = {"doc_id": batch["doc_id"], "source": batch["source"], "doc_tokens": [], "ahead": [], "ids": []}
             for ids, source in zip(encoder.encode(batch["text"]), batch["source"].to_pylist()):
                 columns["doc_tokens"].append(len(ids) + 1)

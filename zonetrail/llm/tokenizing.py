@@ -6,6 +6,7 @@ of tokenizer is given the texts themselves. Where it is sure to give the same id
 ``tiktoken``, which does it three times as fast from the same vocabulary.
 """
 
+import functools
 import itertools
 import json
 import re
@@ -69,7 +70,7 @@ class BatchEncoder:
         numbers, n_ids = words.indices.to_numpy(), np.diff(id_bounds)
         for first, last in itertools.pairwise(np.searchsorted(word_bounds, text_bounds.astype(np.int32))):
             own = numbers[first:last]
-            yield ids[ranges(id_bounds[own], n_ids[own])]
+            yield ids.take(ranges(id_bounds.take(own), n_ids.take(own)))
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All the words' ids, and the bounds of each word there. Neighbours that cannot fuse share a call."""
@@ -88,6 +89,12 @@ class BatchEncoder:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self._id_type)
 
 
+@functools.lru_cache(maxsize=1)
+def worker_encoder(definition: str, id_type: type[np.integer]) -> BatchEncoder:
+    """The encoder of this process. Building one costs as much as encoding 4 MB, so a worker's tasks share it."""
+    return BatchEncoder(definition, id_type)
+
+
 def _rank_encoding(model: dict) -> tiktoken.Encoding | None:
     """The model as a table of ranks, if it is plain BPE whose ids are the 256 bytes and then its merges in order."""
     variations = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
