@@ -3,11 +3,22 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, at, files_in, frame, history_of, history_rows, rows_of, write_tables
+from tests.support import (
+    assert_rows,
+    at,
+    files_in,
+    frame,
+    history_of,
+    history_rows,
+    rows_of,
+    task_metrics,
+    write_tables,
+)
 from zonetrail.ingestion import derived
 from zonetrail.ingestion.derived import refresh_silver
 from zonetrail.operators import availability, changes, incremental, parsing, runs, state, targets
 from zonetrail.plans import history as history_jobs
+from zonetrail.sources.files import MAX_OPEN_FILES, Location
 
 DAY = 1440
 
@@ -81,6 +92,38 @@ def test_the_parsed_table_gains_only_the_rows_it_lacks(story, tmp_path):
     assert sorted(path.name for path in tmp_path.glob("part=[12]/run_id=*")) == ["run_id=3", "run_id=4", "run_id=6"]
 
 
+def mail_records(spark, n_records, n_runs):
+    """Made-up MX records in a single input partition, with their runs interleaved."""
+    return spark.range(n_records, numPartitions=1).select(
+        "id",
+        (F.col("id") % n_runs).alias("run_id"),
+        F.col("id").alias("domain_id"),
+        F.lit("MX").alias("record_type"),
+        F.lit(f"10 {'mail.' * 40}test.").alias("value"),
+        F.lit(300).alias("ttl"),
+        F.lit(at(0)).alias("collected_at"),
+    )
+
+
+@pytest.mark.parametrize("n_runs", [3, MAX_OPEN_FILES, MAX_OPEN_FILES + 1])
+def test_a_task_needs_no_more_memory_to_parse_a_longer_history(spark, tmp_path, monkeypatch, n_runs):
+    monkeypatch.setattr(derived, "RECORDS_PER_TASK", 40_000)
+
+    def peak_memory(n_records):
+        records, folder = mail_records(spark, n_records, n_runs), str(tmp_path / f"table-{n_records}")
+        tasks = task_metrics(spark, tmp_path / f"log-{n_records}", lambda: refresh_silver(records, folder))
+        assert Location(spark, folder).read().where(f"mx_priority = 10 AND run_id = id % {n_runs}").count() == n_records
+        return max(task["Peak Execution Memory"] for task in tasks)
+
+    assert peak_memory(400_000) < 1.5 * peak_memory(40_000)
+
+
+def test_the_parsed_table_catches_up_over_many_runs_at_once(spark, tmp_path):
+    for n_records in (50, 120, 120):
+        records = mail_records(spark, n_records, n_runs=40)
+        assert_rows(refresh_silver(records, str(tmp_path)), rows_of(parsing.silver_records(records)))
+
+
 def test_a_snapshot_can_be_of_any_run(spark):
     history = history_of(spark, [(1, "old", "A", "ok", ["x"]), (2, "new", "A", "ok", ["y"])])
     for run_id, name in {1: "old", None: "new"}.items():

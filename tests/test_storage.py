@@ -8,7 +8,7 @@ from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tests.support import START, assert_rows, files_in, frame, history_rows, rows_of, write_tables
+from tests.support import START, assert_rows, files_in, frame, history_rows, rows_of, task_metrics, write_tables
 from zonetrail import HistoryStore
 from zonetrail.schemas import HISTORY_TABLES
 from zonetrail.sources import scratch
@@ -124,6 +124,15 @@ def test_publishing_never_overwrites(spark, tmp_path):
         Location(spark, str(tmp_path)).publish(spark.range(1))
 
 
+def test_publishing_by_partition_sorts_nothing_and_leaves_the_session_as_it_was(spark, tmp_path):
+    rows, table = spark.range(30, numPartitions=1).withColumn("day", F.col("id") % 3), Location(spark, f"{tmp_path}/t")
+    tasks = task_metrics(spark, tmp_path / "log", lambda: table.publish(rows, ["day"]))
+    assert [task["Peak Execution Memory"] for task in tasks] == [0]
+    assert table.children() == ["day=0", "day=1", "day=2"]
+    assert_rows(table.read(rows.schema), [(number, number % 3) for number in range(30)])
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
 def test_upserts_deletes_and_snapshots(spark, tmp_path):
     schema = "key string, amount int, deleted boolean"
     versions = [

@@ -11,20 +11,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonetrail.operators import parsing, sketches, state
-from zonetrail.sources.files import Location
+from zonetrail.sources.files import MAX_OPEN_FILES, Location
 from zonetrail.sources.upserts import UpsertTable
 
+RECORDS_PER_TASK = 500_000
+
 
 def refresh_silver(records: DataFrame, folder: str) -> DataFrame:
     """Keep the parsed records, partitioned by run. Only runs that have gained rows are read in full."""
     table = Location(records.sparkSession, folder)
     schema, parts = parsing.silver_records(records).schema, table.children()
-    unparsed = records
+    unparsed, sizes = records, _run_sizes(records)
     if parts:
         parsed = table.read(schema)
-        grown = records.groupBy("run_id").count().subtract(parsed.groupBy("run_id").count())
-        in_grown_run = F.col("run_id").isin(_run_ids(grown))
+        sizes = dict(sizes.items() - _run_sizes(parsed).items())
+        in_grown_run = F.col("run_id").isin(sorted(sizes))
         unparsed = records.where(in_grown_run).join(parsed.where(in_grown_run), "id", "left_anti")
+    if len(sizes) > MAX_OPEN_FILES:
+        # A task that met this many runs would sort its whole input, so each gets a small share of adjacent runs.
+        unparsed = unparsed.repartitionByRange(sum(sizes.values()) // RECORDS_PER_TASK + 1, "run_id", "id")
     (table / f"part={len(parts)}").publish(parsing.silver_records(unparsed), partition_by=["run_id"])
     return table.read(schema)
 
@@ -71,7 +76,7 @@ def _grown_runs(records: DataFrame, folder: str) -> Iterator[list[int]]:
     notes = Location(records.sparkSession, folder) / "run_sizes"
     n_notes = len(notes.children())
     known = json.loads((notes / str(n_notes - 1)).read_text()) if n_notes else {}
-    sizes = dict(records.groupBy("run_id").count().collect())
+    sizes = _run_sizes(records)
     grown = sorted(run_id for run_id, size in sizes.items() if known.get(str(run_id)) != size)
     yield grown
     if grown:
@@ -83,5 +88,5 @@ def _of_runs(records: DataFrame, run_ids: list[int]) -> DataFrame:
     return records.where(F.col("run_id").isin(run_ids))
 
 
-def _run_ids(rows: DataFrame) -> list[int]:
-    return sorted(run.run_id for run in rows.select("run_id").distinct().collect())
+def _run_sizes(records: DataFrame) -> dict[int, int]:
+    return dict(records.groupBy("run_id").count().collect())
