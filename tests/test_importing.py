@@ -1,12 +1,23 @@
 """Importing another collector's store."""
 
 from dataclasses import replace
+from random import Random
 
 import pytest
 
-from tests.support import START, assert_matches_sql, assert_rows, at, files_in, history_rows, rows_of, write_tables
+from tests.support import (
+    START,
+    assert_matches_sql,
+    assert_rows,
+    at,
+    files_in,
+    history_rows,
+    rows_of,
+    task_metrics,
+    write_tables,
+)
 from zonetrail import HistoryStore
-from zonetrail.ingestion.importing import import_store, imported_runs
+from zonetrail.ingestion.importing import HASH_JOIN_LIMIT, import_store, imported_runs
 from zonetrail.operators.facts import lookups_with_answers
 from zonetrail.operators.quality import integrity_audit
 from zonetrail.plans import ingestion
@@ -52,3 +63,62 @@ def test_an_import_that_stops_repeats_and_grows_stores_every_row_once(spark, tmp
     quarantine = spark.read.parquet(f"{store.root}/quarantine_dns_records.parquet")
     assert_rows(quarantine.select("source_id", "value"), [(50, "no run"), (51, "no domain")])
     assert_rows(integrity_audit(replace(store.history(), runs=store.opened_runs)).where("violations > 0"), [])
+
+
+def test_an_import_reads_each_fact_once_and_its_repeat_shuffles_only_ids(strained_spark, tmp_path):
+    n_records, value_size, random = 5000, 400, Random(1)
+    # Made-up answers that do not compress.
+    values = [random.randbytes(value_size // 2).hex() for _ in range(n_records)]
+    folder = write_tables(tmp_path / "source", **history_rows([(5, "a.test", "TXT", "ok", values)]))
+    source, limit = HistoryStore(strained_spark, folder), strained_spark.conf.get(HASH_JOIN_LIMIT)
+    store = HistoryStore.create(strained_spark, str(tmp_path / "store"))
+
+    first, repeat = (
+        task_metrics(strained_spark, tmp_path / name, lambda: import_store(store, source, "laptop"))
+        for name in ("first", "repeat")
+    )
+    assert store.records.count() == n_records
+    assert sum(task["Input Metrics"]["Records Read"] for task in first) < 1.1 * n_records
+    assert sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in repeat) < n_records * value_size / 4
+    assert strained_spark.conf.get(HASH_JOIN_LIMIT) == limit
+
+
+def test_null_keys_and_repeated_ids_are_stored_or_set_aside(strained_spark, tmp_path):
+    # Made-up rows that break the schema's keys. A row without an id cannot be recognised, so it comes again.
+    keys = [(7, 5, 1, "twice"), (7, 5, 1, "twice"), (None, 5, 1, "no id"), (8, 5, 1, None), (9, 5, 3, "")]
+    keys += [(1, None, 1, "no run"), (2, 5, None, "no domain"), (3, 5, 2, "no name")]
+    folder = write_tables(
+        tmp_path / "source",
+        runs=[(5, START, None)] * 2,
+        domains=[(1, "a.test", START), (1, "a.test", None), (2, None, START), (3, "a.test", START)],
+        dns_records=[(*ids, "A", value, None, None) for *ids, value in keys],
+    )
+    store = HistoryStore.create(strained_spark, str(tmp_path / "store"))
+    for _ in range(2):
+        import_store(store, HistoryStore(strained_spark, folder), "laptop")
+
+    assert_rows(
+        store.with_provenance("dns_records").select("origin", "run_id", "source_id", "value"),
+        [("laptop", 1, *row) for row in [*[(7, "twice"), (None, "no id")] * 2, (8, None), (9, "")]],
+    )
+    assert store.log.isEmpty()
+    quarantine = strained_spark.read.parquet(f"{store.root}/quarantine_dns_records.parquet")
+    assert_rows(quarantine.select("source_id", "run_id", "domain_id", "value"), keys[-3:])
+    assert set(quarantine.columns) == {*store.records.drop("id").columns, "origin", "source_id", "part"}
+
+
+@pytest.mark.parametrize("lacking", ["runs", "domains"])
+def test_orphans_are_set_aside_once_and_imported_when_the_source_is_complete(spark, tmp_path, lacking):
+    tables = history_rows(LOOKUPS)
+    store = HistoryStore.create(spark, str(tmp_path / "store"))
+    broken = HistoryStore(spark, write_tables(tmp_path / "broken", **tables | {lacking: []}))
+    import_store(store, broken, "laptop")
+    before = files_in(tmp_path)
+    import_store(store, broken, "laptop")
+    assert files_in(tmp_path) == before
+    assert store.records.isEmpty() and store.log.isEmpty()
+
+    import_store(store, HistoryStore(spark, write_tables(tmp_path / "complete", **tables)), "laptop")
+    assert_rows(store.records.select("run_id", "value"), [(1, "x"), (1, "x"), (1, "y")])
+    assert_rows(store.log.select("run_id", "status"), [(1, "ok"), (1, "ok"), (2, "error")])
+    assert spark.read.parquet(f"{store.root}/quarantine_resolution_log.parquet").count() == 3

import_collector_store: move each fact in a single pass

Symptom: Importing a store and repeating the import read every fact five times and took more disk than its budget.
Evidence: On 0.13 GB with 10.9 M facts the job read 57.1 M rows in 63 scans. Facts were copied through a scratch table, the repeat shuffled whole rows to find nothing new, and new runs and names were computed once to see if there were any and again to write them.
Fix: A collector's first import joins its facts straight into the store, with one sort, and counts orphans on the way. A later import compares id columns first and fetches whole rows only if some are due. New runs and names are computed once.
Effect: at 1 GB of input CPU 1374 -> 1215 s, shuffle 4.70 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 5.62 -> 2.73 GB, longest task 21 -> 26 s, peak JVM execution memory of a task 839 -> 701 MB; at 6 GB of input CPU 6926 -> 5840 s, shuffle 45.43 -> 30.78 GB, spill 13.47 -> 0.00 GB, read 30.71 -> 17.16 GB, longest task 30 -> 12 s, peak JVM execution memory of a task 1208 -> 537 MB; with hot keys, at 1 GB of input CPU 1599 -> 1116 s, shuffle 4.63 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 5.65 -> 2.75 GB, longest task 23 -> 19 s, peak JVM execution memory of a task 872 -> 701 MB.

@@ -1,13 +1,20 @@
 """Moving another collector's history into a store that has runs and ids of its own."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from zonetrail.operators.registry import domain_names, unregistered
-from zonetrail.sources.scratch import temporary_table
-from zonetrail.sources.store import FACT_TABLES, HistoryStore
+from zonetrail.sources.files import Location
+from zonetrail.sources.scratch import discard, materialize_measuring, temporary_table
+from zonetrail.sources.store import FACT_TABLES, PROVENANCE, HistoryStore
+
+HASH_JOIN_LIMIT = "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold"
+PARTITION_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 
 def import_store(store: HistoryStore, source: HistoryStore, origin: str) -> None:
@@ -18,22 +25,32 @@ def import_store(store: HistoryStore, source: HistoryStore, origin: str) -> None
     had, so an import can be repeated after a stop, or after the source has grown, and adds nothing twice.
     """
     history, label = source.history(), f"import-{uuid.uuid4().hex}"
+    is_known = not imported_runs(store, origin).isEmpty()
 
     # There is one row for each run, so numbering them in one task and broadcasting them costs nothing.
     run_id = F.row_number().over(Window.partitionBy("origin").orderBy("source_id")) + F.lit(store.next_run_id() - 1)
-    opened = {"id": run_id, "finished_at": F.lit(None), "delivery": F.lit(None)}
-    _append_any(store, "runs", _not_imported(store, "runs", history.runs, origin).withColumns(opened), label)
+    opened = {"id": run_id, "finished_at": F.lit(None).cast("timestamp"), "delivery": F.lit(None).cast("long")}
+    n_runs = _append_any(store, "runs", _not_imported(store, "runs", history.runs, origin).withColumns(opened), label)
     run_ids = F.broadcast(imported_runs(store, origin).toDF("new_run_id", "run_id"))
+    # Facts are stored after their runs, so with a collector's first runs there are no facts to compare with.
+    is_first = n_runs > 0 and not is_known
 
     names = history.domains.groupBy("name").agg(F.min("created_at").alias("created_at"))
     _append_any(store, "domains", unregistered(names, store.domains), label)
     namesakes = domain_names(history.domains).join(store.domains, "name").groupBy("domain_id")
+    is_orphan = F.col("new_run_id").isNull() | F.col("new_domain_id").isNull()
     with temporary_table(namesakes.agg(F.min("id").alias("new_domain_id")), "ids") as domain_ids:
+
+        def with_new_ids(facts: DataFrame) -> DataFrame:
+            joined = facts.join(run_ids, "run_id", "left").join(domain_ids, "domain_id", "left")
+            return joined.withColumn("is_orphan", is_orphan)
+
         for table in FACT_TABLES:
-            facts = _not_imported(store, table, history.by_name()[table], origin)
-            facts = facts.join(run_ids, "run_id", "left").join(domain_ids, "domain_id", "left")
-            with temporary_table(facts, "facts") as facts:
-                _move_facts(store, table, facts, label)
+            rows = history.by_name()[table]
+            if is_first:
+                _move_first_facts(store, table, with_new_ids(_noted(rows, origin)), origin, label)
+            else:
+                _move_facts(store, table, with_new_ids(_not_imported(store, table, rows, origin)), origin, label)
 
     endings = history.runs.select(F.col("id").alias("run_id"), "finished_at").dropna().join(run_ids, "run_id")
     still_open = store.ledger.where(F.col("finished_at").isNull()).drop("finished_at")
@@ -46,24 +63,80 @@ def imported_runs(store: HistoryStore, origin: str) -> DataFrame:
     return entries.select(F.col("id").alias("run_id"), F.col("source_id").alias("source_run_id"))
 
 
+def _noted(rows: DataFrame, origin: str) -> DataFrame:
+    return rows.withColumnRenamed("id", "source_id").withColumn("origin", F.lit(origin))
+
+
 def _not_imported(store: HistoryStore, table: str, rows: DataFrame, origin: str) -> DataFrame:
     imported = store.with_provenance(table).where(F.col("origin") == origin)
-    noted = rows.withColumnRenamed("id", "source_id").withColumn("origin", F.lit(origin))
-    return noted.join(imported, "source_id", "left_anti")
-
-
-def _move_facts(store: HistoryStore, table: str, facts: DataFrame, label: str) -> None:
-    is_sound = F.col("new_run_id").isNotNull() & F.col("new_domain_id").isNotNull()
-    orphans = facts.where(~is_sound).drop("new_run_id", "new_domain_id")
-    quarantine = store.root / f"quarantine_{table}.parquet"
-    if quarantine.children():
-        orphans = orphans.join(quarantine.read(orphans.schema), ["origin", "source_id"], "left_anti")
-    if not orphans.isEmpty():
-        (quarantine / f"part={label}").publish(orphans)
+    return _noted(rows, origin).join(imported, "source_id", "left_anti")
+
+
+def _move_first_facts(store: HistoryStore, table: str, facts: DataFrame, origin: str, label: str) -> None:
+    """Write the facts straight to the store, and read them again only if there were orphans among them."""
+    counted = Observation()
+    observed = facts.observe(counted, F.count_if("is_orphan").alias("n_orphans"))
+    # The tasks that join also sort for the write, and should not hold their facts in two sorts at once.
+    with _hashing_small_partitions(store.spark):
+        _append_sound(store, table, observed, origin, label)
+    if counted.get["n_orphans"]:
+        _set_aside(store, table, _not_set_aside(store, table, facts), label)
+
+
+def _move_facts(store: HistoryStore, table: str, facts: DataFrame, origin: str, label: str) -> None:
+    """Write what earlier imports have left. Whether there is anything is found out from the id columns alone."""
+    due, source_id = _not_set_aside(store, table, facts), F.col("source_id")
+    n_due, n_orphans, first_id = due.agg(F.count("*"), F.count_if("is_orphan"), F.min(source_id)).first()
+    if not n_due:
+        return
+    # The bound drops no row that is due. It lets the scans of both stores skip their older row groups.
+    with temporary_table(due.where((source_id >= first_id) | source_id.isNull()), "facts") as due:
+        if n_orphans:
+            _set_aside(store, table, due, label)
+        if n_due > n_orphans:
+            _append_sound(store, table, due, origin, label)
+
+
+def _append_sound(store: HistoryStore, table: str, facts: DataFrame, origin: str, label: str) -> None:
     moved = {"run_id": F.col("new_run_id"), "domain_id": F.col("new_domain_id")}
-    _append_any(store, table, facts.where(is_sound).withColumns(moved), label)
+    # Rows that come in the store's order are not sorted again. Here they are sorted without a copy of the origin.
+    in_order = facts.where(~F.col("is_orphan")).withColumns(moved).sortWithinPartitions("run_id", "record_type")
+    store.append(table, in_order.withColumn("origin", F.lit(origin)), label)
+
+
+def _quarantine(store: HistoryStore, table: str) -> Location:
+    return store.root / f"quarantine_{table}.parquet"
+
+
+def _set_aside(store: HistoryStore, table: str, facts: DataFrame, label: str) -> None:
+    orphans = facts.where("is_orphan").drop("new_run_id", "new_domain_id", "is_orphan")
+    (_quarantine(store, table) / f"part={label}").publish(orphans)
+
+
+def _not_set_aside(store: HistoryStore, table: str, facts: DataFrame) -> DataFrame:
+    """The facts without those that are in quarantine and still orphans."""
+    quarantine = _quarantine(store, table)
+    if not quarantine.children():
+        return facts
+    orphans = quarantine.read(StructType(PROVENANCE)).withColumn("is_orphan", F.lit(True))
+    return facts.join(orphans, orphans.columns, "left_anti")
+
+
+def _append_any(store: HistoryStore, table: str, rows: DataFrame, label: str) -> int:
+    """Compute the rows once, append them unless there are none, and return their number."""
+    rows, n_rows = materialize_measuring(rows, table, F.count("*"))
+    try:
+        return store.append(table, rows, label) if n_rows else 0
+    finally:
+        discard(rows)
 
 
-def _append_any(store: HistoryStore, table: str, rows: DataFrame, label: str) -> None:
-    if not rows.isEmpty():
-        store.append(table, rows, label)
+@contextmanager
+def _hashing_small_partitions(spark: SparkSession) -> Iterator[None]:
+    """Within the block, a shuffled join hashes a side if all its partitions turn out small, and sorts neither."""
+    before = spark.conf.get(HASH_JOIN_LIMIT)
+    spark.conf.set(HASH_JOIN_LIMIT, spark.conf.get(PARTITION_SIZE))
+    try:
+        yield
+    finally:
+        spark.conf.set(HASH_JOIN_LIMIT, before)
