@@ -1,5 +1,6 @@
 """Describing the columns of tables."""
 
+from collections import defaultdict
 from collections.abc import Mapping
 from functools import reduce
 
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 from zonetrail.functions.bitmaps import bit_of, block_of
 from zonetrail.sources.literals import literal_frame
 
+NUMBER_TYPES = ("int", "bigint", "timestamp")
+
 
 def describe_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each column of the named tables with its position, its type, and exact row, null and distinct counts."""
@@ -17,17 +20,16 @@ def describe_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
         for table_name, table in tables.items()
         for ordinal, (column_name, data_type) in enumerate(table.dtypes, start=1)
     ]
-    cells = [
-        tables[table_name].select(F.lit(number), *_text_or_number(column_name, data_type))
-        for number, (table_name, column_name, _, data_type) in enumerate(columns)
-    ]
+    # One scan of a table takes its texts and another its numbers, so that no task holds the values of both.
+    texts, numbers = defaultdict(list), defaultdict(list)
+    for number, (table_name, column_name, _, data_type) in enumerate(columns):
+        chosen = numbers if data_type in NUMBER_TYPES else texts
+        chosen[table_name].append(_text_or_number(column_name, data_type).alias(str(number)))
     # Ids lie close together, so bitmaps shrink their shuffle up to 64 times. A text is a word of one bit.
-    bit = F.when(F.col("text").isNotNull(), 1).otherwise(bit_of("number"))
+    cell = F.col("cell")
+    kinds = [(numbers, block_of(cell), bit_of(cell)), (texts, cell, F.when(cell.isNotNull(), 1))]
     counts = (
-        reduce(DataFrame.union, cells)
-        .toDF("column", "text", "number")
-        .groupBy("column", "text", block_of("number"))
-        .agg(F.count("*").alias("n_rows"), F.bit_or(bit).alias("word"))
+        reduce(DataFrame.union, [_words(tables, chosen, key, bit) for chosen, key, bit in kinds if chosen])
         .groupBy("column")
         .agg(
             F.sum("n_rows").alias("n_rows"),
@@ -43,10 +45,15 @@ def describe_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     return declared.join(counts, "column", "left").drop("column").fillna(0)
 
 
-def _text_or_number(name: str, data_type: str) -> tuple[Column, Column]:
-    """A column as ``text`` or as a 64-bit ``number``, with the other left null."""
+def _words(tables: Mapping[str, DataFrame], chosen: Mapping[str, list[Column]], key: Column, bit: Column) -> DataFrame:
+    """``column, n_rows, word`` for each ``key`` in the tables' chosen columns, which are named by their numbers."""
+    scans = [tables[name].select(columns).unpivot([], None, "column", "cell") for name, columns in chosen.items()]
+    by_key = reduce(DataFrame.union, scans).groupBy(F.col("column").cast("int").alias("column"), key.alias("key"))
+    return by_key.agg(F.count("*").alias("n_rows"), F.bit_or(bit).alias("word")).drop("key")
+
+
+def _text_or_number(name: str, data_type: str) -> Column:
+    """A column as text or as a 64-bit number."""
     if data_type == "timestamp":
-        return F.lit(None), F.unix_micros(name)
-    if data_type in ("int", "bigint"):
-        return F.lit(None), F.col(name).cast("long")
-    return F.col(name).cast("string"), F.lit(None).cast("long")
+        return F.unix_micros(name)
+    return F.col(name).cast("long" if data_type in NUMBER_TYPES else "string")
