@@ -55,6 +55,28 @@ def test_a_value_that_returns_has_a_second_period(story):
     )
 
 
+def test_periods_span_distant_runs_despite_nulls_and_repeats(strained_spark):
+    # Made-up rows. The runs lie in three bitmap blocks and out of time order, and run 64 is logged twice.
+    answers = {63: ["x", "", None], 64: ["x", "x", None], 200: ["x", ""], 2: ["y"]}
+    times = [(63, None), (64, at(1)), (64, at(1)), (200, at(2)), (2, at(3))]
+    series = [(1, "A"), (None, "A"), (1, None)]
+    log = frame(strained_spark, "resolution_log", [(1, run, *key, "ok", time) for key in series for run, time in times])
+    held = [(run, value) for run, values in answers.items() for value in values] + [(None, "z")]
+    rows = [(1, run, *key, value, None, None) for key in series for run, value in held]
+    records = frame(strained_spark, "dns_records", rows)
+    assert_rows(
+        changes.record_validity_intervals(log, records),
+        [
+            (1, "A", "x", 63, None, at(3), 4, False),
+            (1, "A", None, 63, None, at(2), 3, False),
+            (1, "A", "", 63, None, at(1), 1, False),
+            (1, "A", "", 200, at(2), at(3), 1, False),
+            (1, "A", "y", 2, at(3), None, 1, True),
+        ],
+    )
+    assert changes.record_validity_intervals(log, records.limit(0)).isEmpty()
+
+
 def test_merging_a_run_twice_changes_nothing(story):
     assert state.merge_sightings(state.sightings(story.records), story.records.where(F.col("run_id") == 6)).isEmpty()
 

@@ -17,6 +17,7 @@ SHUFFLES = {
     "records_per_domain": 4,
     "ttl_by_domain": 3,
     "record_changes": 5,
+    "record_validity_intervals": 5,
     "approx_nameserver_reach": 1,
 }
 

record_validity_intervals: shuffle the changes once, not twice

Symptom: Folding a history into periods shuffled 4.09 times its input and took more disk than its budget.
Evidence: On 0.12 GB, six shuffles wrote and read 476 MB. The same 2.3 M additions and removals were shuffled by step (81 MB) and then again by value (93 MB).
Fix: changed_values cancels unchanged values in a window over each value, and the periods reuse that shuffle and sort. Nothing is broadcast, and a busy domain's changes still spread by value. record_changes, address_rotation, nameserver_migrations, domain_features and record_change_forecast use the same step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 674 -> 542 s, shuffle 5.11 -> 3.92 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 2756 -> 2171 s, shuffle 32.08 -> 24.78 GB, spill 0.00 -> 0.00 GB, read 4.18 -> 4.18 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 711 -> 539 s, shuffle 7.03 -> 4.41 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 973 -> 537 MB.

@@ -38,6 +38,9 @@ def presence(rows: DataFrame, keys: Sequence[str], *measures: Column) -> DataFra
 def changed_values(steps: DataFrame, held: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each step once for every ``value`` that just one of its two runs has, and whether it ``is_added``.
 
+    The changes of a key's value come out together, sorted by the steps' other columns from left to right.
+    A window over them in that order needs no further shuffle or sort.
+
     Args:
         steps: Distinct rows of ``keys, prev_run_id, run_id`` and anything else that describes the step.
             A null run stands for the empty set.
@@ -46,15 +49,16 @@ def changed_values(steps: DataFrame, held: DataFrame, keys: Sequence[str]) -> Da
     first, second = block_of("prev_run_id"), block_of("run_id")
     blocks = F.when(first != second, F.array(first, second)).otherwise(F.array(F.coalesce(first, second)))
     block, runs = F.col("block"), F.col("runs")
-    # Unchanged values drop out in the join itself. Only a step that spans two blocks needs the grouping.
+    of_value = Window.partitionBy(*keys, "value").orderBy(*steps.drop(*keys).columns)
+    same_step = of_value.rangeBetween(Window.currentRow, Window.currentRow)
+    # Unchanged values drop out in the join itself, unless the step spans two blocks and meets them once in each.
     return (
         steps.withColumn("block", F.explode(blocks))
         .join(held, [*keys, "block"])
         .withColumns({"in_old": holds(block, runs, "prev_run_id"), "in_new": holds(block, runs, "run_id")})
         .where(differs())
-        .groupBy(*steps.columns, "value")
-        .agg(F.bool_or("in_old").alias("in_old"), F.bool_or("in_new").alias("in_new"))
-        .where(differs())
+        .withColumn("n_sides", F.count("*").over(same_step))
+        .where(F.col("n_sides") == 1)
         .select(*steps.columns, "value", F.col("in_new").alias("is_added"))
     )
 
